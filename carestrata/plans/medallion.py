@@ -136,6 +136,12 @@ class Warehouse:
         bronze = self.bronze.store.version(version.facts["bronze_version"])
         return catalog.datasets(version, bronze, as_of=date.fromisoformat(version.facts["as_of"]))
 
+    def create_views(self) -> None:
+        """Make each published table a temporary view of the session, for use in SQL."""
+        tables = self.published()
+        for name in filter(tables.is_given, catalog.TABLES):
+            tables[name].createOrReplaceTempView(name)
+
     def _write_stage(self, names: list[str], draft: Draft, whole: Datasets, added: Datasets) -> None:
         def write(name: str) -> None:
             build, layout = catalog.TABLES[name].build, catalog.layout(name, self.label)

@@ -42,10 +42,10 @@ class ReferenceSql:
     def __contains__(self, name: str) -> bool:
         return name in self._texts
 
-    def statement(self, name: str, existing: Collection[str] = ()) -> str:
+    def statement(self, name: str, existing: Collection[str] = (), over_files: bool = False) -> str:
         """One self-contained statement: `name` and all that it selects from, except the `existing` tables."""
         texts = dict(self._texts)
-        if texts[name].startswith(OVER_FILES):
+        if over_files or texts[name].startswith(OVER_FILES):
             texts |= dict.fromkeys(_RECORD_SOURCES, "SELECT * FROM file_record\n")
             existing = set(existing) - set(_RECORD_SOURCES)
         ordered: dict[str, str] = {}

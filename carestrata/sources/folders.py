@@ -7,11 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata import tasks
+from carestrata.functions.sql import literal
 from carestrata.operators.relational import project
 from carestrata.sources.feed import batch_bytes
 from carestrata.sources.paths import SharedPath
 
 _HIDDEN = "left(file_name, 1) IN ('.', '_')"
+
+# Spark's file sources trip over some characters in a name: Hadoop cannot open a name with a colon, and
+# for each name with a wildcard character a file stream reads its whole micro-batch once more. They are
+# therefore shown only plain names. A glob cannot repeat a class, so this one nests a copy per position.
+_LONGEST_PLAIN_NAME = 255
+_AWKWARD_CHARACTERS = r"\[\]\{\}\*\?\\:"
+_PLAIN_NAME_GLOB = f"{{,[!{_AWKWARD_CHARACTERS}]" * _LONGEST_PLAIN_NAME + "}" * _LONGEST_PLAIN_NAME
+_PLAIN_NAME = rf"^[^{_AWKWARD_CHARACTERS}]{{1,{_LONGEST_PLAIN_NAME}}}\z"
+
 # By default a file stream ignores files a week older than the newest one; late deliveries are older.
 _ANY_AGE = "365000d"
 _COPY_BYTES_PER_TASK = 1 << 30
@@ -30,27 +40,28 @@ def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> D
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of the data files that Spark's file sources skip in silence: empty and hidden ones."""
-    return list_folder(spark, folder).where(f"file_size = 0 OR {_HIDDEN}")
+    """The listing of the data files that Spark's file sources do not read: empty, hidden or oddly named ones."""
+    return list_folder(spark, folder).where(f"file_size = 0 OR {_HIDDEN} OR file_name NOT RLIKE {literal(_PLAIN_NAME)}")
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     """file_name, modified_at and content of the files in a listing."""
-    reader = partial(tasks.read_files, SharedPath(listing.sparkSession, folder).qualified())
-    schema = "file_name string, modified_at timestamp, content binary"
-    read = listing.select("file_name", "modified_at").repartition("file_name").mapInArrow(reader, schema)
+    spark = listing.sparkSession
+    shares = listing.select("file_name", "modified_at").repartition(spark.sparkContext.defaultParallelism, "file_name")
+    reader = partial(tasks.read_files, SharedPath(spark, folder).qualified())
+    read = shares.mapInArrow(reader, "file_name string, modified_at timestamp, content binary")
     return project(read, "file_name", "modified_at", content="string(content)")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """file_name, modified_at and the whole content of every data file."""
-    visible = _whole_files(spark.read.format("binaryFile").load(folder))
+    visible = _whole_files(spark.read.format("binaryFile").load(folder, pathGlobFilter=_PLAIN_NAME_GLOB))
     return visible.unionByName(read_listed(overlooked_files(spark, folder), folder))
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_folder`, as a stream of the files not seen before. It lacks the `overlooked_files`."""
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", _PLAIN_NAME_GLOB)
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     return _whole_files(reader.load(folder, maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes(spark)))
 

@@ -5,29 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.sources.feed import Feed
-from carestrata.sources.store import TableStore
-from carestrata.streaming import claim_totals, duplicates, late_links, upsert
+from carestrata.sources.store import TableStore, Version
+from carestrata.streaming import claim_totals, duplicates, late_links, typed_tables, upsert
 from carestrata.streaming.runner import catch_up
 
+# For each stream: what it reads of a feed, and what it does with each micro-batch.
+STREAMS = {
+    "typed_tables": (lambda feed: feed.stream("bundle_files"), typed_tables.append_records),
+    "duplicate_loads": (lambda feed: feed.stream("bundle_files"), duplicates.flag_repeats),
+    "current_records": (lambda feed: feed.stream("bundle_entries"), upsert.merge_load),
+    "claim_totals": (
+        lambda feed: claim_totals.claim_versions(feed.stream("bundle_entries")),
+        claim_totals.update_totals,
+    ),
+    "late_links": (
+        lambda feed: late_links.arrivals(feed.stream("bundle_entries"), feed.stream("reference_entries")),
+        late_links.resolve,
+    ),
+}
+
+
+def _caught_up(name: str, spark: SparkSession, data_dir: str, output: str | None) -> Version:
+    source, step = STREAMS[name]
+    return catch_up(source(Feed(spark, data_dir)), TableStore(spark, output), step)
+
 
 def stream_late_reference_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The visits that arrived before their organization, and whether it has released them since."""
-    feed = Feed(spark, data_dir)
-    arrivals = late_links.arrivals(feed.stream("bundle_entries"), feed.stream("reference_entries"))
-    return late_links.late_visits(catch_up(arrivals, TableStore(spark, output), late_links.resolve))
+    return late_links.late_visits(_caught_up("late_links", spark, data_dir, output))
 
 
 def stream_duplicate_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The files that repeat records of an earlier file."""
-    files = Feed(spark, data_dir).stream("bundle_files")
-    return catch_up(files, TableStore(spark, output), duplicates.flag_repeats)[duplicates.FLAGGED]
+    return _caught_up("duplicate_loads", spark, data_dir, output)[duplicates.FLAGGED]
 
 
 def stream_claim_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Claims and their amount per year and type, each claim counted by its latest version."""
-    versions = claim_totals.claim_versions(Feed(spark, data_dir).stream("bundle_entries"))
-    tables = catch_up(versions, TableStore(spark, output), claim_totals.update_totals)
-    return tables[claim_totals.TOTALS].select(*claim_totals.TOTAL_COLUMNS)
+    totals = _caught_up("claim_totals", spark, data_dir, output)[claim_totals.TOTALS]
+    return totals.select(*claim_totals.TOTAL_COLUMNS)
 
 
 def upsert_corrected_records(

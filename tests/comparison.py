@@ -32,6 +32,10 @@ class Expected:
     def __getitem__(self, name: str) -> pa.Table:
         return self.connection.sql(self.statements.statement(name, existing=_SHARED_TABLES)).to_arrow_table()
 
+    def over_files(self, name: str) -> pa.Table:
+        """The result with all records taken from the bundle files."""
+        return self.connection.sql(self.statements.statement(name, _SHARED_TABLES, over_files=True)).to_arrow_table()
+
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times as naive UTC."""
