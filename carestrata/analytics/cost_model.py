@@ -102,4 +102,5 @@ def load_model(store: TableStore) -> PipelineModel:
 
 
 def _in_dollars(log_cost: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, greatest(round(exp({log_cost}), 2), 0.01D) AS predicted_usd FROM __THIS__")
+    whole_cents = f"greatest(round(exp({log_cost}), 2), 0.01D)"
+    return SQLTransformer(statement=f"SELECT *, {whole_cents} AS predicted_usd FROM __THIS__")

@@ -24,7 +24,8 @@ def current_visits(tables: Datasets, *columns: str) -> DataFrame:
 def by_condition(tables: Datasets) -> DataFrame:
     """Visits and their cost per condition diagnosed, visit type and year. A visit counts for each condition."""
     visits = current_visits(tables, "type_text", "start_at")
-    diagnosed = project(current(tables, CONDITION, "encounter_id", "code_text"), "encounter_id", condition=CONDITION_NAME)
+    conditions = current(tables, CONDITION, "encounter_id", "code_text")
+    diagnosed = project(conditions, "encounter_id", condition=CONDITION_NAME)
     paired = diagnosed.where("condition IS NOT NULL").distinct().join(visits, "encounter_id")
     described = extend(paired, visit_type="type_text", visit_year=utc_year("start_at"))
     return aggregate(described, "condition", "visit_type", "visit_year", visits="count(*)", cost_usd="sum(cost_usd)")

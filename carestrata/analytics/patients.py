@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from carestrata.datasets import Datasets
 from carestrata.functions.sql import is_in
 from carestrata.functions.times import utc_date
+from carestrata.gold.views import for_measures
 from carestrata.gold.vocabulary import BLOOD_PRESSURES, CLINICAL
 from carestrata.operators.overlap import shared_owners
 from carestrata.operators.relational import aggregate, lookup, project
@@ -43,7 +44,7 @@ def life_trend(tables: Datasets, measures: tuple[str, ...] = LIFE_MEASURES) -> D
 
     The window runs over yearly means, so it holds a lifetime's years however many readings a patient has.
     """
-    readings = tables["gold_fact_vitals"].where(is_in("measure", measures))
+    readings = for_measures(tables, *measures)["gold_fact_vitals"].where(is_in("measure", measures))
     yearly = aggregate(readings, "patient_id", "measure", "measured_year", readings="count(*)", mean="avg(value)")
     births = project(tables["patients"], "patient_id", birth_year="year(birth_date)")
     lifetime = "OVER (PARTITION BY patient_id, measure ORDER BY measured_year)"

@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # Said in the comment of every stored table, so that nobody takes invented patients for real ones.
 DEFAULT_LABEL = "SYNTHETIC"
 
+# Fewer records than this are not worth a task and a file of their own.
+MIN_TASK_ROWS = 50_000
+
 # One bronze row is a whole file. Small row groups, checked for size after every row, keep a reader's
 # batch of rows within memory.
 _WHOLE_FILE_ROWS = {
@@ -68,7 +71,7 @@ TABLES = {
     ),
     "gold_fact_encounter": Definition(
         "Visits with class name, length and cost.",
-        lambda t: facts.resolved_visits(t["silver_encounter"], t["silver_claim"]),
+        lambda t: facts.resolved_visits(t["silver_encounter"], views.visit_claims(t)),
     ),
     "gold_fact_condition": Definition(
         "Diagnoses, split into clinical conditions and social findings.",

@@ -19,6 +19,7 @@ from carestrata.landing.plan import BATCHES, SAMPLE_SIZE, batch_progress, with_l
 from carestrata.plans import count_check
 from carestrata.plans.backfill import backfill
 from carestrata.plans.medallion import Warehouse
+from carestrata.plans.status import run_history
 from carestrata.profiling.document import profile_bundles
 from carestrata.profiling.files import SizeSpreadSample
 from carestrata.profiling.source import profile_source
@@ -57,7 +58,11 @@ def _copy(spark: SparkSession, args: Arguments) -> None:
 def _update(spark: SparkSession, args: Arguments) -> bool:
     """Load new files, rebuild what they affect, and publish if every stopping rule holds."""
     warehouse = Warehouse(spark, args.warehouse, args.label)
-    run = (warehouse.full_refresh if args.full_refresh else warehouse.update)(args.landing, args.as_of)
+    if args.full_refresh:
+        run = warehouse.full_refresh(args.landing, args.as_of)
+    else:
+        warehouse.bronze.load(args.landing)
+        run = warehouse.build(args.as_of, from_start=args.rebuild)
     _show(run.summary(), args)
     _show(results_table(spark, run.rule_results), args)
     print("Published." if run.published else f"Not published: {', '.join(run.failed_rules)}")
@@ -71,6 +76,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
     return warehouse.store.latest().is_published
 
 
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """List the runs so far, and what readers saw after each."""
+    _show(run_history(Warehouse(spark, args.warehouse)), args)
+
+
 def _drift(spark: SparkSession, args: Arguments) -> bool:
     """List the files in which the landing folder differs from what was loaded."""
     loaded = Warehouse(spark, args.warehouse).bronze.store.published()["bronze_bundles"]
@@ -171,10 +181,13 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("update", _update, "--landing", "--warehouse", "--as-of", "--label")
     option("--full-refresh", action="store_true", help="forget what was loaded and read the whole folder again")
+    option("--rebuild", action="store_true", help="derive all tables from bronze again, after changing a definition")
 
     option = command("backfill", _backfill, "--source", "--landing", "--warehouse", "--as-of", "--label")
     option("--through", type=int, choices=BATCHES, default=BATCHES[-1], help="last batch to do in this run")
 
+    command("history", _history, "--warehouse")
+
     command("drift", _drift, "--landing", "--warehouse")
 
     option = command("check-counts", _check_counts, "--source", "--warehouse", "--output")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carestrata.functions.sql import literal
-from carestrata.operators.records import REFERENCE_TYPES, of_type
+from carestrata.operators.records import REFERENCE_TYPES, is_parsed, may_mention, of_type
 from carestrata.operators.relational import project, union_all
 from carestrata.session import scratch_table
 from carestrata.silver.typed import TYPED_TABLES, flatten_together
@@ -69,6 +69,16 @@ class Datasets:
             for table in typed
         )
 
+    def narrowed(self, resource_type: str, *texts: str) -> Datasets:
+        """For a job that wants only those records of a type that hold one of `texts`, such as a few codes.
+
+        Raw entries that cannot hold any are dropped before they are parsed. The job must still filter exactly.
+        """
+        if self.is_given(TYPED_TABLES[resource_type].name) or is_parsed(self["patient_entries"]):
+            return self
+        entries = self["patient_entries"].where(f"NOT resource_type <=> '{resource_type}' OR {may_mention(*texts)}")
+        return Datasets(self._definitions, ChainMap({"patient_entries": entries}, self._given), self.as_of)
+
     def flattened_once(self, resource_types: Sequence[str], *columns: str) -> Datasets:
         """For a job that reads many typed tables: flatten their `columns` in one scan, into scratch space."""
         typed = [TYPED_TABLES[name] for name in resource_types]

@@ -13,6 +13,7 @@ from carestrata.functions.links import search_key
 from carestrata.functions.sql import translate
 from carestrata.functions.times import utc_year
 from carestrata.gold import dimensions, facts
+from carestrata.gold.vocabulary import MEASURE_NAMES, VISIT_CLAIM_TYPE
 from carestrata.operators.relational import latest, project
 from carestrata.silver import typed
 
@@ -26,6 +27,19 @@ def current(tables: Datasets, table: typed.TypedTable, *columns: str, key: str |
     return latest(versions.select(key, *columns, "loaded_at", "file_name", "entry_index"), key).select(key, *columns)
 
 
+def for_measures(tables: Datasets, *measures: str) -> Datasets:
+    """The datasets for a job that reads only some of the named vital signs."""
+    codes = {name: code for code, name in MEASURE_NAMES.items()}
+    if unknown := set(measures) - codes.keys():
+        raise ValueError(f"Unknown measure {min(unknown)!r}; choose one of {sorted(codes)}")
+    return tables.narrowed("Observation", *(codes[name] for name in measures))
+
+
+def visit_claims(tables: Datasets) -> DataFrame:
+    """At least those rows of silver_claim that make up the cost of a visit."""
+    return tables.narrowed("Claim", VISIT_CLAIM_TYPE)["silver_claim"]
+
+
 def readings(tables: Datasets) -> DataFrame:
     """patient_id, effective_at, code, value_num, unit and is_component of every observation and component."""
     if not tables.is_given("silver_observation_component"):
@@ -62,7 +76,7 @@ def costed_visits(tables: Datasets) -> DataFrame:
     """`visits` with claim_cost_usd."""
     if tables.is_given("gold_fact_encounter"):
         return tables["visits"]
-    return facts.with_visit_cost(tables["visits"], tables["silver_claim"])
+    return facts.with_visit_cost(tables["visits"], visit_claims(tables))
 
 
 def treatments(tables: Datasets) -> DataFrame:

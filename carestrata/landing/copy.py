@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.landing.drift import fingerprints
 from carestrata.landing.plan import BATCHES, LANDED, plan_batches, with_landing_state
-from carestrata.operators.relational import aggregate, project
+from carestrata.operators.relational import aggregate, lookup, project, union_all
 from carestrata.session import checkpoint
-from carestrata.sources.folders import copy_files, list_folder
+from carestrata.sources.folders import copy_files, list_folder, read_folder
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +68,10 @@ def copy_batch(plan: DataFrame, batch: int, source: str, landing: str, plan_only
     log.info("Batch %d: %d %s, %d skipped", batch, totals.pending, "to copy" if plan_only else "copied", skipped)
     actions = project(states, "batch", "file_name", action=f"if({pending}, 'copied', 'skipped')")
     return CopyReport(totals.pending, skipped, totals.bytes, actions)
+
+
+def copy_receipts(reports: Sequence[CopyReport], landing: str) -> DataFrame:
+    """For each of several runs and each of its files: the action, and the size and digest of what landed."""
+    actions = union_all(project(report.files, f"{run} AS run", "*") for run, report in enumerate(reports, start=1))
+    landed = fingerprints(read_folder(actions.sparkSession, landing)).withColumnRenamed("text_sha256", "sha256")
+    return lookup(actions, landed, file_name="file_name")

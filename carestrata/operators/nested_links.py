@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from carestrata import tasks
 from carestrata.functions.documents import text
 from carestrata.functions.sql import literal
+from carestrata.operators.records import as_text, is_parsed, may_mention, with_document
 from carestrata.operators.relational import project
-from carestrata.operators.records import as_text, is_parsed, with_document
 
 # In valid JSON, a quote inside a text is always escaped. So `"reference":` whose first quote has no
 # backslash before it is a member name, and never words inside a value.
@@ -25,7 +25,7 @@ def nested_links(entries: DataFrame, *kept: str, containing: str | None = None)
     cannot have such a link are then passed over without being parsed.
     """
     if containing and not is_parsed(entries):
-        entries = entries.where(f"contains(resource, {literal(containing)}) OR contains(resource, '\\\\u')")
+        entries = entries.where(may_mention(containing))
     found = _with_escaped_links(entries, *kept).selectExpr(*kept, "explode_outer(links) AS link")
     return project(found.where("link IS NOT NULL"), *kept, link=_unescaped("link"))
 

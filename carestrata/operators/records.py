@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
 
 from carestrata.functions.documents import framed, unframed
-from carestrata.functions.sql import is_in
+from carestrata.functions.sql import is_in, literal
 from carestrata.operators.relational import extend, project
 
 REFERENCE_TYPES = ("Practitioner", "Organization", "Location")
@@ -47,6 +47,11 @@ def records(entries: DataFrame, *resource_types: str) -> DataFrame:
     return chosen if is_parsed(entries) else with_document(chosen, "resource", "resource")
 
 
+def may_mention(*texts: str) -> str:
+    """A cheap test on unparsed JSON that is false only if none of `texts` can be in it, even escaped."""
+    return "(" + " OR ".join(f"contains(resource, {literal(text)})" for text in (*texts, "\\")) + ")"
+
+
 def as_text(entries: DataFrame) -> DataFrame:
     """The entries with `resource` as JSON text."""
     return extend(entries, resource="to_json(resource)") if is_parsed(entries) else entries

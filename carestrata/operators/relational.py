@@ -66,12 +66,12 @@ def lookup(rows: DataFrame, table: DataFrame, how: str = "left", /, **on: str) -
     of a shuffle of their own, which a side that was just aggregated by the key does not. Joining on the
     keys' bytes, a different expression, gives each side that shuffle.
     """
-    keys = [f"_key_{position}" for position in range(len(on))]
-
-    def keyed(side: DataFrame, expressions: Iterable[str]) -> DataFrame:
-        return project(side, "*", **{key: f"binary(string({sql}))" for key, sql in zip(keys, expressions)})
-
-    return keyed(rows, on.values()).join(keyed(table, on).drop(*on), keys, how).drop(*keys)
+    names = {column: f"_key_{position}" for position, column in enumerate(on)}
+    computed = {f"{names[column]}_sought": sql for column, sql in on.items() if not sql.isidentifier()}
+    sought = {names[column]: sql if sql.isidentifier() else f"{names[column]}_sought" for column, sql in on.items()}
+    matches = " AND ".join(f"binary(string({left})) = binary(string({right}))" for right, left in sought.items())
+    keyed = project(rows, "*", **computed) if computed else rows
+    return keyed.join(table.withColumnsRenamed(names), F.expr(matches), how).drop(*sought, *computed)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

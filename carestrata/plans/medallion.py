@@ -52,6 +52,11 @@ class Run:
     bronze: Version
     built: Version
 
+    @property
+    def delivery(self) -> int:
+        """The last delivery that had been loaded."""
+        return self.bronze.facts["delivery"]
+
     @property
     def published(self) -> bool:
         return self.built.is_published
@@ -94,7 +99,7 @@ class Warehouse:
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.label = label
         self.bronze = Bronze(spark, f"{self.root}/bronze", label)
-        self.store = TableStore(spark, f"{self.root}/tables")
+        self.store = TableStore(spark, f"{self.root}/tables", catalog.MIN_TASK_ROWS)
 
     def update(self, landing: str, as_of: date = DEFAULT_AS_OF, delivery: int | None = None) -> Run:
         """Load the new files of the landing folder, and bring all tables up to date."""
@@ -111,15 +116,18 @@ class Warehouse:
         self.bronze.replace_with(files)
         return self.build(only=only)
 
-    def build(self, as_of: date = DEFAULT_AS_OF, only: Collection[str] = ALL_TABLES) -> Run:
-        """Bring the derived tables (or `only` some) up to date with bronze."""
+    def build(self, as_of: date = DEFAULT_AS_OF, only: Collection[str] = ALL_TABLES, from_start: bool = False) -> Run:
+        """Bring the derived tables (or `only` some) up to date with bronze.
+
+        After a table's definition or a rule has changed, `from_start` derives all rows from bronze again.
+        """
         bronze, before = self.bronze.store.latest(), self.store.latest()
         basis = {"bronze_generation": runner.generation(bronze), "built_tables": sorted(only)}
-        inputs = {**basis, "bronze_version": bronze.number, "as_of": as_of.isoformat()}
-        if inputs.items() <= before.facts.items():
+        inputs = {**basis, "bronze_version": bronze.number, "as_of": as_of.isoformat(), "label": self.label}
+        continues = not from_start and basis.items() <= before.facts.items()
+        if continues and inputs.items() <= before.facts.items():
             return Run(bronze, before)
 
-        continues = basis.items() <= before.facts.items()
         draft = self.store.draft(empty=not continues)
         unpacked = self.bronze.store.version(before.facts["bronze_version"] if continues else 0)
         for stage in STAGES:
@@ -128,6 +136,11 @@ class Warehouse:
             self._write_stage([name for name in stage if name in only], draft, whole, added)
         return Run(bronze, catalog.commit_if_sound(draft, **inputs))
 
+    def runs(self) -> list[Run]:
+        """Every run that built anything, oldest first."""
+        versions = map(self.store.version, range(1, self.store.latest().number + 1))
+        return [Run(self.bronze.store.version(built.facts["bronze_version"]), built) for built in versions]
+
     def published(self) -> Datasets:
         """What readers see: the last version that passed, with the bronze table as it was then."""
         version = self.store.published()

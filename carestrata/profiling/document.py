@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from carestrata.operators.records import as_text
 from carestrata.operators.relational import aggregate, project, union_all
 from carestrata.profiling import files as file_profiles
 from carestrata.profiling import links, records
@@ -42,7 +41,7 @@ def profile_bundles(files: DataFrame, output: str | None = None) -> str:
     """Profile `files` (file_name, content), store each section as a table, and return the document's path."""
     spark = files.sparkSession
     per_file = ("file_size", "record_count")
-    rows = scratch_table(as_text(unpack(parse_bundles(files), *per_file, keep_empty=True)), "profiled-entries")
+    rows = scratch_table(unpack(parse_bundles(files), *per_file, keep_empty=True), "profiled-entries")
     bundles = rows.where("coalesce(entry_index, 0) = 0")
     entries = rows.where("entry_index IS NOT NULL")
     uses = checkpoint(records.code_uses(entries))

@@ -13,8 +13,8 @@ from carestrata.silver.entries import parse_bundles, record_heads
 from carestrata.sources.folders import list_folder, write_files
 
 # A character that could not be read, and what a two-byte UTF-8 letter looks like when read as Latin-1.
-_REPLACEMENT_CHARACTER = r"\x{FFFD}"
-_DOUBLE_ENCODED = r"\xC3[\x80-\xBF]"
+_REPLACEMENT_CHARACTER = "\ufffd"
+_MISREAD_FIRST_BYTE, _MISREAD_SECOND_BYTE = "\u00c3", r"[\x80-\xBF]"
 
 _SUMMARY_COLUMNS = (
     "files total_bytes min_kb median_kb max_kb transaction_files batch_files other_files non_patient_names"
@@ -52,11 +52,16 @@ def file_summary(bundles: DataFrame) -> DataFrame:
 
 def text_damage(files: DataFrame) -> DataFrame:
     """Unreadable and double-encoded characters in each file's raw text."""
+
+    def occurrences(character: str, followed_by: str = "") -> str:
+        count = f"regexp_count(content, {literal(character + followed_by)})"
+        return f"bigint(if(contains(content, {literal(character)}), {count}, 0))"
+
     counted = project(
         files,
         "file_name",
-        replacement_chars=f"bigint(regexp_count(content, {literal(_REPLACEMENT_CHARACTER)}))",
-        double_encoded=f"bigint(regexp_count(content, {literal(_DOUBLE_ENCODED)}))",
+        replacement_chars=occurrences(_REPLACEMENT_CHARACTER),
+        double_encoded=occurrences(_MISREAD_FIRST_BYTE, _MISREAD_SECOND_BYTE),
     )
     return extend(counted, damaged="replacement_chars + double_encoded > 0")
 

@@ -104,9 +104,13 @@ def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.value_percentiles(from_entries(spark, data_dir)["readings"])
 
 
-def infer_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer one nested schema over all bundle files, and report each type's fields and what needs rescuing."""
-    return schema.merged_shapes(schema.records_and_rescued(parse_bundles(Feed(spark, data_dir).files())))
+def infer_merged_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Infer one nested schema over all bundle files and report each type's fields.
+
+    The records are stored, together with the rescued text of whatever fits no record schema.
+    """
+    rows = schema.records_and_rescued(parse_bundles(Feed(spark, data_dir).files()))
+    return schema.merged_shapes(save(rows, "records_and_rescued", output))
 
 
 def bundle_profile_document(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

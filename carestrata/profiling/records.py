@@ -45,14 +45,13 @@ def record_types(entries: DataFrame) -> DataFrame:
 def field_fill(entries: DataFrame) -> DataFrame:
     """How often each top-level field of each type is filled.
 
-    Each record also gives one row without a field, so the same pass counts the records of the type.
+    The same pass counts the records: each is counted with its first field, or with a null one if it has none.
     """
-    names = f"map_keys(map_filter({members()}, (name, member) -> {filled('member')}))"
-    field = f"explode(array_append(coalesce({names}, array()), {NULL_TEXT}))"
-    fields = project(records(entries), "resource_type", field=field)
-    counts = checkpoint(aggregate(fields, "resource_type", "field", filled="count(*)"))
-    totals = project(counts.where("field IS NULL"), of_type="resource_type", records="filled")
-    both = counts.where("field IS NOT NULL").join(totals, counts.resource_type.eqNullSafe(totals.of_type))
+    fields = records(entries).selectExpr("resource_type", f"posexplode_outer({members()}) AS (place, field, member)")
+    tallies = {"filled": f"count_if({filled('member')})", "firsts": "count_if(coalesce(place, 0) = 0)"}
+    counts = checkpoint(aggregate(fields, "resource_type", "field", **tallies))
+    totals = aggregate(project(counts, "firsts", of_type="resource_type"), "of_type", records="sum(firsts)")
+    both = counts.where("filled > 0").join(totals, counts.resource_type.eqNullSafe(totals.of_type))
     percent = "double(bround(CAST(filled AS DECIMAL(18)) * 100 / CAST(records AS DECIMAL(16)), 1))"
     return project(both, "resource_type", "field", "filled", "records", fill_pct=percent)
 

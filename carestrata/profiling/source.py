@@ -14,8 +14,9 @@ from carestrata.operators.nested_links import link_lists
 from carestrata.operators.relational import aggregate, extend, project, union_all
 from carestrata.profiling.document import write_document
 from carestrata.profiling.links import OFFERED_LINKS, is_search_link, match_search_links
+from carestrata.session import settings
 from carestrata.silver.entries import parse_bundles, unpack
-from carestrata.sources.folders import read_folder
+from carestrata.sources.folders import read_folder, small_file_settings
 from carestrata.sources.store import TableStore, Version
 
 EXTRACT = "extract"
@@ -70,7 +71,8 @@ def profile_source(spark: SparkSession, source: str, output: str | None = None)
     same `output` skips it. The finished profile is also written there as one JSON file.
     """
     store = TableStore(spark, output)
-    done = _save_once(store, EXTRACT, lambda: _extract(read_folder(spark, source)))
+    with settings(spark, small_file_settings(spark)):
+        done = _save_once(store, EXTRACT, lambda: _extract(read_folder(spark, source)))
     extract = done[EXTRACT]
     for name, section in SECTIONS.items():
         done = _save_once(store, name, partial(section, extract))

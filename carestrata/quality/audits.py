@@ -81,7 +81,7 @@ def link_balance(tables: Datasets) -> DataFrame:
     links = scratch_table(quarantine.reference_links(tables), "reference-links")
     keys = quarantine.reference_keys(tables)
     field = ("resource_type", "field")
-    asked = aggregate(project(links, *field, "sought", asked=search_key("link")), *field, "sought", "asked", n="count(*)")
+    asked = aggregate(extend(links, asked=search_key("link")), *field, "sought", "asked", n="count(*)")
     routed = project(
         lookup(asked, keys, type="sought", key="asked"),
         *field,

@@ -182,14 +182,13 @@ def bad_files(bundles: DataFrame) -> DataFrame:
 def duplicate_ids(entries: DataFrame) -> DataFrame:
     """Ids that occur more than once within a type; `versions` tells plain copies from conflicting records.
 
-    The ids are found from two narrow columns first, so the distinct counts run over the duplicates only.
+    A first pass over hashes of the keys finds the suspects, so the distinct counts run over those only.
     """
-    record_key = "to_json(array(resource_type, resource_id))"
-    repeated = aggregate(entries, "resource_type", "resource_id", copies="count(*)").where("copies > 1")
-    digest = f"coalesce({sha256('resource')}, '')"
-    versions = project(entries, "resource_type", "resource_id", "file_name", "loaded_at", digest=digest)
+    hashed = extend(entries, key_hash="xxhash64(resource_type, resource_id)")
+    suspects = aggregate(hashed, "key_hash", n="count(*)").where("n > 1")
+    versions = extend(hashed, digest=f"coalesce(unhex({sha256('resource')}), X'')").drop("resource")
     return aggregate(
-        lookup(versions, project(repeated, key=record_key), "left_semi", key=record_key),
+        lookup(versions, suspects, "left_semi", key_hash="key_hash"),
         "resource_type",
         "resource_id",
         copies="count(*)",
@@ -198,7 +197,7 @@ def duplicate_ids(entries: DataFrame) -> DataFrame:
         first_file="min(file_name)",
         first_loaded_at="min(loaded_at)",
         last_loaded_at="max(loaded_at)",
-    )
+    ).where("copies > 1")
 
 
 def _unknown_records(tables: Datasets, links: DataFrame, *sought_types: str) -> DataFrame:

@@ -25,6 +25,12 @@ SHORTHANDS = {
     "link_target": "replace(@, 'urn:uuid:', '')",
     "link_key": "split_part(@, '|', 2)",
     "in_utc": "make_timestamp(epoch_us(@))",
+    # A trip through VARIANT drops repeated keys, so a document has none if it keeps its number of keys.
+    "strict_json": (
+        """CASE WHEN len(string_split(json(TRY_CAST(@ AS JSON)), '":'))"""
+        """ = len(string_split(coalesce(TRY_CAST(@ AS JSON)::VARIANT::JSON, 'null'), '":'))"""
+        " THEN TRY_CAST(@ AS JSON) END"
+    ),
 }
 
 _RECORD_SOURCES = ("any_record", "patient_record", "reference_record")

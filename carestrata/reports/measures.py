@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from carestrata.datasets import Datasets
-from carestrata.functions.sql import is_in
-from carestrata.gold.vocabulary import ALIVE, CLINICAL, DECEASED
+from carestrata.functions.sql import is_in, translate
+from carestrata.gold.vocabulary import ALIVE, CLINICAL, DECEASED, MEASURE_NAMES
 from carestrata.operators.ranking import top_with_ties
 from carestrata.operators.relational import aggregate, lookup, project
 
@@ -48,10 +48,11 @@ def _patients(fact: str, condition: str = "true") -> Measure:
     return Measure(fact, whole, (f"bool_or({condition})",), combined, grain=("patient_id",))
 
 
-def _for_one(column: str, measure: Measure) -> Measure:
-    """The measure where its group has a single value of `column`, else null."""
-    whole, combined = (f"if(min({column}) = max({column}), {sql}, NULL)" for sql in (measure.whole, measure.combined))
-    return replace(measure, whole=whole, combined=combined, grain=(column,))
+def _for_one_vital(measure: Measure) -> Measure:
+    """The measure where its group holds a single vital sign, else null."""
+    number = translate("measure", {name: position for position, name in enumerate(MEASURE_NAMES.values())})
+    whole, combined = (f"if(min({number}) = max({number}), {sql}, NULL)" for sql in (measure.whole, measure.combined))
+    return replace(measure, whole=whole, combined=combined, grain=("measure",))
 
 
 MEASURES = {
@@ -75,7 +76,7 @@ MEASURES = {
     "uses": _count("treatments"),
     "readings": _count("gold_fact_vitals"),
     # A mean over kilograms and blood pressures together would mean nothing.
-    "average_value": _for_one("measure", _mean("gold_fact_vitals", "value")),
+    "average_value": _for_one_vital(_mean("gold_fact_vitals", "value")),
     "claims": _count("gold_fact_claim"),
     "patients_billed": _patients("gold_fact_claim"),
     "claim_amount_usd": _sum("gold_fact_claim", "amount_usd"),

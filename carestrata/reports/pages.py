@@ -10,7 +10,8 @@ from carestrata.datasets import Datasets
 from carestrata.functions.sql import NULL_INT, NULL_TEXT, fan_out, is_in, literal, row
 from carestrata.gold.dimensions import BAND_ORDER
 from carestrata.gold.facts import INPUT_COLUMNS, INPUT_TYPES
-from carestrata.gold.vocabulary import AGE_BANDS, BLOOD_PRESSURES, CHART_YEARS, CLINICAL, MEASURE_NAMES
+from carestrata.gold.views import for_measures
+from carestrata.gold.vocabulary import AGE_BANDS, BLOOD_PRESSURES, CHART_YEARS, CLINICAL
 from carestrata.operators.ranking import top_with_ties
 from carestrata.operators.relational import aggregate, extend, project, side_by_side, union_all
 from carestrata.reports.measures import chart
@@ -119,7 +120,8 @@ def diagnosis_trend(tables: Datasets) -> DataFrame:
 
 def condition_age_pivot(tables: Datasets, size: int = 10) -> DataFrame:
     """The commonest clinical conditions, with their patients spread over one column per age band."""
-    cells = chart(tables, ["patients_affected"], ["condition_kind", "condition", "age_band"], {"condition_kind": [CLINICAL]})
+    by = ["condition_kind", "condition", "age_band"]
+    cells = chart(tables, ["patients_affected"], by, only={"condition_kind": [CLINICAL]})
     columns = {f"age_{band.replace('-', '_').replace('+', '_plus')}": literal(band) for band in AGE_BANDS}
     spread = {
         name: f"sum(if(age_band <=> {band}, patients_affected, 0))"
@@ -144,14 +146,14 @@ def treatments_by_year(tables: Datasets) -> DataFrame:
 
 def vital_trend(tables: Datasets, measure: str = DEFAULT_MEASURE) -> DataFrame:
     """The yearly average of one measure."""
-    only = {"measure": [_known(measure)], "measured_year": CHART_YEARS}
-    return chart(tables, ["readings", "average_value"], ["measure", "measured_year"], only).drop("measure")
+    by, only = ["measure", "measured_year"], {"measure": [measure], "measured_year": CHART_YEARS}
+    return chart(for_measures(tables, measure), ["readings", "average_value"], by, only).drop("measure")
 
 
 def vitals_by_age(tables: Datasets, measure: str = DEFAULT_MEASURE) -> DataFrame:
     """The average of one measure by age band and gender, and of the blood pressures by age band alone."""
-    only = {"measure": [_known(measure), *BLOOD_PRESSURES]}
-    cells = chart(tables, ["readings", "average_value"], ["measure", "age_band", "gender"], only)
+    by, shown = ["measure", "age_band", "gender"], [measure, *BLOOD_PRESSURES]
+    cells = chart(for_measures(tables, *shown), ["readings", "average_value"], by, {"measure": shown})
     return aggregate(
         extend(cells, gender=f"if(measure = {literal(measure)}, gender, NULL)"),
         "measure",
@@ -214,9 +216,3 @@ REPORTS = {
 
 def _cards(tables: Datasets, groups: Sequence[Sequence[str]]) -> DataFrame:
     return side_by_side(chart(tables, measures) for measures in groups)
-
-
-def _known(measure: str) -> str:
-    if measure not in MEASURE_NAMES.values():
-        raise ValueError(f"Unknown measure {measure!r}; choose one of {sorted(MEASURE_NAMES.values())}")
-    return measure

@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import VariantType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,10 +26,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    # One update compiles several hundred classes, which the next one needs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Documents are stored to be read whole, about once, so splitting them into columns does not pay.
+_UNSHREDDED = {"spark.sql.variant.inferShreddingSchema": "false"}
+# Nothing reads a path before its write has returned, so no marker file need say that it is complete.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def start_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start (or reuse) a session suited to these jobs. Without `master`, spark-submit decides."""
@@ -64,10 +72,17 @@ def scratch_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ())
     """Like `checkpoint`, but as Parquet: readers can prune it, and Spark knows its true size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
+    """Write `rows` to a path that must be new."""
+    has_documents = any(isinstance(column.dataType, VariantType) for column in rows.schema)
+    with settings(rows.sparkSession, _UNSHREDDED if has_documents else {}):
+        rows.write.options(**_NO_MARKER, **options).parquet(path, partitionBy=list(partition_by) or None)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -3,7 +3,8 @@ SELECT p.file_name, p.entry_index, p.resource_id AS medication_request_id, p.pat
             WHEN m.full_url IS NOT NULL THEN 'linked'
             WHEN (p.r->>'$.medicationReference.reference') IS NULL THEN 'none'
             ELSE 'broken_link' END AS route,
-       if(route = 'linked', m.r->>'$.code.coding[0].code', p.r->>'$.medicationCodeableConcept.coding[0].code') AS rx_code,
+       if(route = 'linked', m.r->>'$.code.coding[0].code',
+          p.r->>'$.medicationCodeableConcept.coding[0].code') AS rx_code,
        if(route = 'linked', m.r->>'$.code.text', p.r->>'$.medicationCodeableConcept.text') AS medicine
 FROM distinct_record AS p
 LEFT JOIN addressed_record AS m

@@ -66,6 +66,18 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _whole_files(reader.load(folder, maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes(spark)))
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many small files.
+
+    By default Spark reckons 4 MB for opening a file, which gives each few dozen bundles a task of their own,
+    and looks up the files of a micro-batch with one task per file.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": str(128 << 10),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's content, as UTF-8, to a file of its file_name and modified_at."""
     columns = project(files, "file_name", content="binary(content)", micros="unix_micros(modified_at)")

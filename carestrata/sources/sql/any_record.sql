@@ -1,11 +1,3 @@
--- The rows of both entry tables, with the record as `r`: null unless it is valid JSON with no key twice.
-WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, *, TRY_CAST(resource AS JSON) AS parsed
-    FROM (SELECT *, false AS is_reference FROM bundle_entries UNION ALL SELECT *, true FROM reference_entries)
-), key_twice AS (
-    SELECT row_id FROM numbered, json_tree(parsed) AS node
-    GROUP BY row_id, node.parent, node.key HAVING count(*) > 1
-)
-SELECT * EXCLUDE (parsed) REPLACE (in_utc(loaded_at) AS loaded_at),
-       CASE WHEN row_id NOT IN (SELECT row_id FROM key_twice) THEN parsed END AS r
-FROM numbered
+-- The rows of both entry tables, with the parsed record as `r`.
+SELECT * REPLACE (in_utc(loaded_at) AS loaded_at), strict_json(resource) AS r
+FROM (SELECT *, false AS is_reference FROM bundle_entries UNION ALL SELECT *, true FROM reference_entries)

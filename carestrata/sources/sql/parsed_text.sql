@@ -1,22 +1,12 @@
 -- The text of every bundle file (`changed` is false) and of every later change, parsed.
-WITH texts AS MATERIALIZED (
-    SELECT *, TRY_CAST(content AS JSON) AS parsed
-    FROM (
-        SELECT file_name, content, false AS changed FROM bundle_files
-        UNION ALL
-        SELECT file_name, content, true FROM landing_changes WHERE content IS NOT NULL
-    )
-), key_twice AS (
-    SELECT DISTINCT file_name, changed, true AS invalid FROM texts, json_tree(parsed) AS node
-    GROUP BY file_name, changed, node.parent, node.key HAVING count(*) > 1
-), checked AS (
-    SELECT file_name, changed, content, CASE WHEN invalid IS NULL THEN parsed END AS bundle
-    FROM texts LEFT JOIN key_twice USING (file_name, changed)
-)
 SELECT file_name, changed, strlen(content) AS file_size, sha256(content) AS text_sha256,
        bundle IS NOT NULL AS is_json,
        bundle->>'$.resourceType' AS bundle_resource_type,
        bundle->>'$.type' AS bundle_type,
        CASE WHEN json_type(bundle, '$.entry') = 'ARRAY' THEN json_extract(bundle, '$.entry[*]') END AS entries,
        len(entries)::INTEGER AS record_count
-FROM checked
+FROM (
+    SELECT file_name, content, false AS changed, strict_json(content) AS bundle FROM bundle_files
+    UNION ALL
+    SELECT file_name, content, true, strict_json(content) FROM landing_changes WHERE content IS NOT NULL
+)

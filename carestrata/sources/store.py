@@ -12,22 +12,18 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType
 
 from carestrata.operators.relational import project
-from carestrata.session import scratch_folder, settings
+from carestrata.session import scratch_folder, write_parquet
 from carestrata.sources.paths import SharedPath
 
-# Documents are stored to be read whole, about once, so splitting them into columns does not pay.
-_UNSHREDDED = {"spark.sql.variant.inferShreddingSchema": "false"}
-# The manifest, not a marker file, says that a part is complete.
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -42,10 +38,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class Table:
-    """What a manifest knows about one table. `counts` holds "rows" and the layout's counters."""
+    """What a manifest knows about one table: the rows of each part, and `counts` of "rows" and counters."""
 
     schema: dict[str, Any]
-    parts: list[str]
+    parts: dict[str, int]
     counts: dict[str, int]
     comment: str
     partitioned: bool
@@ -78,24 +74,15 @@ class Version(Mapping[str, DataFrame]):
 
     def added_since(self, earlier: Version) -> Mapping[str, DataFrame]:
         """The tables with only those rows that were written after an `earlier` version."""
-        old_parts = {part for table in earlier.tables.values() for part in table.parts}
+        old = {part for table in earlier.tables.values() for part in table.parts}
         added = {
-            name: dataclasses.replace(table, parts=[part for part in table.parts if part not in old_parts])
+            name: dataclasses.replace(table, parts={part: n for part, n in table.parts.items() if part not in old})
             for name, table in self.tables.items()
         }
         return Version(self.store, tables=added)
 
     def __getitem__(self, name: str) -> DataFrame:
-        spark, table = self.store.spark, self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        folder = f"{self.store.root}/{name}"
-        paths = [f"{folder}/{part}" for part in table.parts]
-        if not paths:
-            nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in schema}
-            return project(spark.range(0), **nulls)
-        if table.partitioned:
-            return spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("part")
-        return spark.read.schema(schema).parquet(*paths)
+        return self._read(name, self.tables[name].parts)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -106,6 +93,20 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def _read(self, name: str, parts: Mapping[str, int]) -> DataFrame:
+        spark, table = self.store.spark, self.tables[name]
+        schema = StructType.fromJson(table.schema)
+        if not parts:
+            nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()})" for column in schema}
+            return project(spark.range(0), **nulls)
+        folder = f"{self.store.root}/{name}"
+        reader, paths = spark.read.schema(schema), [f"{folder}/{part}" for part in parts]
+        if table.partitioned:
+            rows = reader.option("basePath", folder).parquet(*paths).drop("part")
+        else:
+            rows = reader.parquet(*paths)
+        return self.store.in_few_tasks(rows, sum(parts.values()))
+
 
 class Draft(Version):
     """The next version while it is being written. Its writer can read it; nobody else sees it."""
@@ -119,9 +120,18 @@ class Draft(Version):
         added, before = self._write(name, rows, layout), self.tables.get(name)
         if before:
             counts = {key: value + before.counts.get(key, 0) for key, value in added.counts.items()}
-            added = dataclasses.replace(added, parts=before.parts + added.parts, counts=counts)
+            added = dataclasses.replace(added, parts=before.parts | added.parts, counts=counts)
         self.tables[name] = added
 
+    def merge_small_parts(self) -> None:
+        """Rewrite the smaller half of the parts of any unpartitioned table that has too many, as one part."""
+        for name, table in self.tables.items():
+            if len(table.parts) > MAX_PARTS and not table.partitioned:
+                by_size = sorted(table.parts.items(), key=lambda part: part[1])
+                small, kept = dict(by_size[: len(by_size) // 2]), dict(by_size[len(by_size) // 2 :])
+                merged = self._write(name, self._read(name, small), Layout())
+                self.tables[name] = dataclasses.replace(table, parts=kept | merged.parts)
+
     def commit(self, publish: bool = True, **facts: Any) -> Version:
         """Keep this version. Unless it is published, readers go on seeing the last one that was."""
         published_number = self.number if publish else self.published_number
@@ -139,21 +149,28 @@ class Draft(Version):
         counted = Observation()
         counters = {"rows": "true", **layout.counters}
         observed = rows.observe(counted, *(F.expr(f"count_if({v}) AS `{k}`") for k, v in counters.items()))
-        writer = observed.write.options(**_NO_MARKER, **layout.options)
-        has_documents = any(isinstance(column.dataType, VariantType) for column in rows.schema)
-        with settings(rows.sparkSession, _UNSHREDDED) if has_documents else nullcontext():
-            writer.parquet(f"{self.store.root}/{name}/{part}", partitionBy=list(layout.partition_by) or None)
+        write_parquet(observed, f"{self.store.root}/{name}/{part}", layout.partition_by, **layout.options)
         counts = counted.get
-        parts = [part] if counts["rows"] else []
+        parts = {part: counts["rows"]} if counts["rows"] else {}
         return Table(rows.schema.jsonValue(), parts, counts, layout.comment, bool(layout.partition_by))
 
 
 class TableStore:
-    """A set of versioned tables under `root`; by default a new place in the shared folder."""
+    """A set of versioned tables under `root`; by default a new place in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Spark gives every core a share of even the smallest table, and each share becomes a file of whatever is
+    derived from it. With `min_task_rows`, a small table is read in fewer tasks instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, min_task_rows: int | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "tables")).rstrip("/")
+        self._min_task_rows = min_task_rows
+
+    def in_few_tasks(self, rows: DataFrame, row_count: int) -> DataFrame:
+        if self._min_task_rows and row_count < self._min_task_rows * self.spark.sparkContext.defaultParallelism:
+            return rows.coalesce(row_count // self._min_task_rows + 1)
+        return rows
 
     def manifest(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{number:010d}.json")

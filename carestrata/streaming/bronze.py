@@ -8,15 +8,12 @@ from carestrata.catalog import DEFAULT_LABEL, layout
 from carestrata.operators.relational import extend
 from carestrata.session import settings
 from carestrata.silver.entries import bronze_rows
-from carestrata.sources.folders import overlooked_files, read_listed, stream_folder
+from carestrata.sources.folders import overlooked_files, read_listed, small_file_settings, stream_folder
 from carestrata.sources.store import Draft, TableStore, Version
 from carestrata.streaming import runner
 
 TABLE = "bronze_bundles"
 
-# Spark reckons 4 MB for opening a file, which would give each few dozen small bundles a task of their own.
-_SMALL_FILE_PACKING = {"spark.sql.files.openCostInBytes": str(128 << 10)}
-
 
 class Bronze:
     """The append-only table of files as they arrived. Bad files are kept and counted, as evidence.
@@ -39,14 +36,15 @@ class Bronze:
             draft.facts["delivery"] = delivery
 
         arriving = stream_folder(self.spark, landing)
-        with settings(self.spark, _SMALL_FILE_PACKING):
-            stream = runner.start_stream(arriving, self.store, append)
-        try:
-            overlooked = overlooked_files(self.spark, landing)
-            has_overlooked = not overlooked.isEmpty()
-            stream.awaitTermination()
-        finally:
-            stream.stop()
+        with settings(self.spark, small_file_settings(self.spark)):
+            # The warehouse tells new files from old by their parts, so parts must stay as they were written.
+            stream = runner.start_stream(arriving, self.store, append, merge_parts=False)
+            try:
+                overlooked = overlooked_files(self.spark, landing)
+                has_overlooked = not overlooked.isEmpty()
+                stream.awaitTermination()
+            finally:
+                stream.stop()
         loaded = runner.finish(arriving, self.store, append)
 
         draft = self.store.draft()

@@ -14,12 +14,14 @@ Step = Callable[[DataFrame, Draft], None]
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def start_stream(source: DataFrame, store: TableStore, step: Step, every: str | None = None) -> StreamingQuery:
+def start_stream(
+    source: DataFrame, store: TableStore, step: Step, every: str | None = None, merge_parts: bool = True
+) -> StreamingQuery:
     """Apply `step` to each micro-batch and commit all the tables it wrote together.
 
     The stream stops once it has caught up, unless `every` (such as "1 minute") says how often to look for
     more. Spark repeats the last micro-batch after a crash; each commit records its batch's number, so a
-    repeat is recognised and skipped.
+    repeat is recognised and skipped. `merge_parts` keeps a long-running stream from piling up small files.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -29,6 +31,8 @@ def start_stream(source: DataFrame, store: TableStore, step: Step, every: str |
             raise RuntimeError(f"The stream's checkpoint under {store.root} was lost; refresh in full")
         if batch_id > draft.facts.get("batch_id", -1):
             step(batch, draft)
+            if merge_parts:
+                draft.merge_small_parts()
             draft.commit(stream_id=stream_id, batch_id=batch_id)
 
     checkpoint = f"{store.root}/_stream/{generation(store.latest())}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from carestrata.catalog import layout
+from carestrata.catalog import MIN_TASK_ROWS, layout
 from carestrata.functions.sql import literal
 from carestrata.operators.records import RECORD_GROUP, VISIT_RECORD_TYPES, of_type
 from carestrata.operators.relational import aggregate, extend, project, union_all
@@ -23,7 +23,7 @@ def append_records(files: DataFrame, draft: Draft) -> None:
     """
     spark = draft.store.spark
     entries = of_type(unpack(parse_bundles(files), "delivery"), *(table.resource_type for table in TABLES))
-    scratch = TableStore(spark).draft()
+    scratch = TableStore(spark, min_task_rows=MIN_TASK_ROWS).draft()
     scratch.replace("entries", extend(entries, **{RECORD_GROUP: "resource_type"}), Layout(partition_by=[RECORD_GROUP]))
     unpacked = scratch["entries"]
 

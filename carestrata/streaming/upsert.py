@@ -2,7 +2,7 @@
 
 Record ids are random, so any load touches every part of the table, and rewriting it each time would cost
 as much as all loads so far. A merge instead appends its rows and notes, for the few records that now have
-several versions, which one is current; that reads only narrow columns of the stored rows. Once enough
+several versions, which one is current; no record text is shuffled or read back. Once enough
 records have been corrected, the table is rewritten without the versions they replaced.
 """
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.functions.sql import row
 from carestrata.functions.text import sha256
-from carestrata.operators.relational import LOAD_ORDER, aggregate, extend, latest
+from carestrata.operators.relational import LOAD_ORDER, aggregate, extend, lookup
 from carestrata.sources.store import Draft, TableStore, Version
 
 RECORDS, CORRECTIONS, QUARANTINE = "records", "corrections", "quarantine"
@@ -19,6 +20,7 @@ KEY = ["resource_type", "resource_id"]
 
 _HAS_KEY = "resource_type IS NOT NULL AND resource_id IS NOT NULL"
 _ENTRY_KEY = ["file_name", "entry_index"]
+_KEPT_FACTS = {"first_loaded_at": "loaded_at", "resource_sha256": sha256("resource")}
 _REWRITE_AT_SHARE = 0.25
 
 
@@ -36,7 +38,7 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         """One row per record, with its text, the text's digest and the time it was first loaded."""
-        return _current(self.store.published()).drop("merge_number")
+        return _current(self.store.published()).drop("row_id")
 
     def quarantined(self) -> DataFrame:
         """The entries that were set aside because they lack a type or an id."""
@@ -51,21 +53,20 @@ def merge_load(entries: DataFrame, draft: Draft) -> None:
     draft.append(QUARANTINE, rejected)
 
     before = draft.store.latest()
-    incoming = latest(entries, *KEY, first_loaded_at="min(loaded_at)")
-    draft.append(RECORDS, extend(incoming, resource_sha256=sha256("resource"), merge_number=str(draft.number)))
-    if not before.row_count(RECORDS):
-        return
+    row_id = row(merge=str(draft.number), number="monotonically_increasing_id()")
+    draft.append(RECORDS, extend(entries.where(_HAS_KEY), **_KEPT_FACTS, row_id=row_id))
 
+    merged = draft.added_since(before)[RECORDS].select(*KEY).distinct()
+    touched = _join_on_key(draft[RECORDS], merged, "left_semi") if before.row_count(RECORDS) else draft[RECORDS]
     corrections = aggregate(
-        draft[RECORDS].join(draft.added_since(before)[RECORDS], KEY, "left_semi"),
+        touched,
         *KEY,
-        current_merge=f"max_by(merge_number, struct({', '.join(LOAD_ORDER)}, merge_number))",
+        current_row=f"max_by(row_id, struct({', '.join(LOAD_ORDER)}, row_id))",
         earliest="min(first_loaded_at)",
         versions="count(*)",
     ).where("versions > 1")
     if draft.row_count(CORRECTIONS):
-        untouched = draft[CORRECTIONS].join(draft.added_since(before)[RECORDS], KEY, "left_anti")
-        corrections = corrections.union(untouched)
+        corrections = corrections.unionByName(_join_on_key(draft[CORRECTIONS], merged, "left_anti"))
     draft.replace(CORRECTIONS, corrections)
 
     if draft.row_count(CORRECTIONS) > _REWRITE_AT_SHARE * draft.row_count(RECORDS):
@@ -85,9 +86,13 @@ def split_by_load_time(entries: DataFrame, loads: int) -> list[DataFrame]:
     ]
 
 
+def _join_on_key(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    return lookup(rows, table, how, **{name: name for name in KEY})
+
+
 def _current(tables: Version) -> DataFrame:
     stored = tables[RECORDS]
     if not tables.row_count(CORRECTIONS):
         return stored
-    current = stored.join(tables[CORRECTIONS], KEY, "left").where("coalesce(merge_number = current_merge, true)")
+    current = _join_on_key(stored, tables[CORRECTIONS], "left").where("coalesce(row_id = current_row, true)")
     return extend(current, first_loaded_at="coalesce(earliest, first_loaded_at)").select(*stored.columns)

@@ -20,7 +20,8 @@ def spark() -> SparkSession:
         # Far from UTC, so that any dependence on the session's zone fails a test.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = start_session("local[*]", overrides)
+    # As on a cluster, a failed task is tried again.
+    session = start_session("local[*, 2]", overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 

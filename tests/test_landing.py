@@ -16,7 +16,12 @@ from tests import builders as build
 from tests.comparison import assert_same, rows_of
 
 # Made-up contents; one is deliberately not UTF-8.
-SOURCE_FILES = {"é +'[x]%20.json": b"\xff\x00\r\n", "empty.json": b"", "_hidden.json": b"{}", "b.json": b"x" * 3_000_000}
+SOURCE_FILES = {
+    "é +'[x]%20.json": b"\xff\x00\r\n",
+    "empty.json": b"",
+    "_hidden.json": b"{}",
+    "b.json": b"x" * 3_000_000,
+}
 
 
 def contents(folder: Path) -> dict[str, bytes]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from carestrata.session import scratch_folder, shared_folder
 from carestrata.sources.store import Layout, TableStore
@@ -41,6 +42,27 @@ def test_appends_add_up_their_counts_and_can_be_read_apart(spark, store):
     assert [later.added_since(versions[0])["numbers"].count() for later in versions] == [0, 0, 2]
 
 
+def test_small_parts_are_merged_without_changing_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr("carestrata.sources.store.MAX_PARTS", 3)
+    draft = store.draft()
+    for start, end in ((0, 9), (9, 10), (10, 15), (15, 17)):
+        draft.append("numbers", spark.range(start, end))
+    draft.merge_small_parts()
+    assert sorted(draft.tables["numbers"].parts.values()) == [3, 5, 9]
+    assert sorted(row.id for row in draft.commit()["numbers"].collect()) == list(range(17))
+
+
+def test_a_task_that_fails_halfway_is_neither_written_nor_counted_twice(spark, store):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of an executor")
+
+    draft = store.draft()
+    draft.replace("numbers", spark.range(0, 50_000, 1, 2).mapInArrow(fail_once, "id bigint"))
+    assert draft.row_count("numbers") == draft["numbers"].count() == 50_000
+
+
 def test_the_newest_of_many_versions_is_found(store):
     for number in range(1, 19):
         store.draft().commit(number=number)

@@ -48,7 +48,8 @@ def test_ages_follow_the_as_of_date(spark):
 
 
 def test_locations_are_found_by_identifier_then_by_id_else_quarantined(spark):
-    visits = [build.visit(key, location=[{"location": build.search("Location", key)}]) for key in ("loc-1", "home", "x")]
+    keys = ("loc-1", "home", "x")
+    visits = [build.visit(key, location=[{"location": build.search("Location", key)}]) for key in keys]
     others = [build.visit("none", location=None), build.history("p")[0], *build.reference_records()]
     tables = build.tables_of(spark, visits + others)
     assert rows_of(tables["silver_encounter"].select("encounter_id", "location_id", "location_match")) == [
@@ -122,4 +123,5 @@ def test_the_gate_counts_and_names_what_is_broken(spark, odd_feed, expected_of_o
     assert_same(totals.drop("checked_at"), expected_of_odd["reconciliation_totals"])
     version = TableStore(spark, f"{tmp_path}/tables").latest()
     assert not version.is_published
-    assert {"reconciliation.all_files_are_bundles", "reconciliation.no_id_loaded_twice"} < set(version.facts["failed_rules"])
+    broken = {"reconciliation.all_files_are_bundles", "reconciliation.no_id_loaded_twice"}
+    assert broken < set(version.facts["failed_rules"])

@@ -12,6 +12,7 @@ from carestrata import catalog
 from carestrata.cli import main
 from carestrata.plans.backfill import LoadMismatch, backfill
 from carestrata.plans.medallion import ALL_TABLES, APPENDED, Warehouse
+from carestrata.plans.status import run_history
 from carestrata.reports.export import MODEL, QUALITY_MODEL, YEARS
 from carestrata.reports.pages import REPORTS
 from carestrata.session import checkpoint, in_parallel
@@ -62,8 +63,7 @@ def test_tables_built_over_several_runs_and_a_crash_equal_tables_built_at_once(s
 
 def test_a_run_leaves_the_rows_of_earlier_files_where_they_are(story):
     for name in APPENDED:
-        earlier = story.first.built.tables[name].parts
-        assert story.second.built.tables[name].parts[: len(earlier)] == earlier
+        assert story.first.built.tables[name].parts.items() < story.second.built.tables[name].parts.items()
 
 
 def test_late_reference_data_clears_the_quarantine(story):
@@ -78,6 +78,14 @@ def test_a_failed_gate_keeps_the_file_but_changes_nothing_for_readers(story):
     assert story.warehouse.published()["gold_dim_patient"].count() == 2
 
 
+def test_the_history_tells_what_readers_saw_after_each_run(story):
+    assert rows_of(run_history(story.warehouse)) == [
+        (1, 1, 1, 20, True, 1, 1, 1, 100.25),
+        (2, 2, 3, 44, True, 2, 2, 2, 200.5),
+        (3, 1, 4, 64, False, 2, 2, 2, 200.5),
+    ]
+
+
 def test_a_run_with_nothing_new_does_nothing(story):
     assert story.warehouse.update(story.landing).built.number == story.third.built.number
 
@@ -100,6 +108,14 @@ def test_a_full_refresh_forgets_a_bad_file_that_was_taken_away(spark, tmp_path):
     assert warehouse.bronze.load(landing).number == refreshed.bronze.number
 
 
+def test_a_rebuild_derives_every_row_again_from_bronze(spark):
+    warehouse, only = Warehouse(spark), ["silver_entries"]
+    first = warehouse.rebuild_from(build.frame(spark, "bundle_files", build.file_rows(build.sound_files("a"))), only)
+    again = warehouse.build(only=only, from_start=True)
+    before, after = (run.built.tables["silver_entries"] for run in (first, again))
+    assert before.counts == after.counts and before.parts.keys().isdisjoint(after.parts)
+
+
 def test_a_backfill_resumes_at_the_first_unfinished_batch(spark, tmp_path):
     files = {f"{number:02}.json": build.bundle([build.record("Patient", f"{number:02}")]) for number in range(51)}
     source, landing = build.land(tmp_path / "source", files), str(tmp_path / "landing")
@@ -131,7 +147,7 @@ def test_a_backfill_stops_when_loaded_and_landed_files_differ(spark, tmp_path):
         (["report", "visit_class_costs"], "200.5"),
         (["report", "vital_trend", "--measure", "Systolic BP"], "120.0"),
         (["chart", "visits", "--by", "organization", "gender", "--only", "visit_year", "2021"], "Test Clinic"),
-        (["sql", "SELECT organization FROM IDENTIFIER(:t)", "--parameter", "t", "gold_dim_organization"], "Test Clinic"),
+        (["sql", "SELECT * FROM IDENTIFIER(:t)", "--parameter", "t", "gold_dim_organization"], "Test Clinic"),
     ],
 )
 def test_commands_read_the_published_tables(story, capsys, arguments, printed):
