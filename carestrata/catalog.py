@@ -95,12 +95,14 @@ TABLES = {
         "Files, records and megabytes per minute of landing.",
         lambda t: statistics.load_statistics(t["bronze_bundles"]),
     ),
+    "load_checks": Definition("Bad files and repeated ids among all that was loaded.", gate.load_checks),
     "reconciliation": Definition("The totals that decide whether a run is published.", gate.reconciliation),
 }
 
 VIEWS = {
     "patient_entries": Definition("The entries that supply patients' records.", lambda t: t["silver_entries"]),
     "reference_entries": Definition("The entries that supply reference data.", lambda t: t["silver_entries"]),
+    "row_counts": Definition("The rows of each table that the gate counts.", gate.row_counts),
     "readings": Definition("Observations and their components together.", views.readings),
     "patients": Definition("One row per patient id, by its latest record.", views.patients),
     "organization_names": Definition("One name per organization_key.", views.organization_names),

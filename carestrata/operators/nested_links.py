@@ -9,7 +9,7 @@ from carestrata import tasks
 from carestrata.functions.documents import text
 from carestrata.functions.sql import literal
 from carestrata.operators.records import as_text, is_parsed, may_mention, with_document
-from carestrata.operators.relational import project
+from carestrata.operators.relational import extend, project
 
 # In valid JSON, a quote inside a text is always escaped. So `"reference":` whose first quote has no
 # backslash before it is a member name, and never words inside a value.
@@ -26,14 +26,19 @@ def nested_links(entries: DataFrame, *kept: str, containing: str | None = None)
     """
     if containing and not is_parsed(entries):
         entries = entries.where(may_mention(containing))
-    found = _with_escaped_links(entries, *kept).selectExpr(*kept, "explode_outer(links) AS link")
-    return project(found.where("link IS NOT NULL"), *kept, link=_unescaped("link"))
+    listed = project(_with_valid_text(entries), *kept, links=_escaped_links("_valid_text"))
+    found = listed.selectExpr(*kept, "explode_outer(links) AS link").where("link IS NOT NULL")
+    return project(found, *kept, link=_unescaped("link"))
 
 
 def link_lists(entries: DataFrame, *kept: str) -> DataFrame:
     """One row per entry, with all its links as the array `links` beside the `kept` columns."""
-    links = f"coalesce(transform(links, link -> {_unescaped('link')}), array())"
-    return project(_with_escaped_links(entries, *kept), *kept, links=links)
+    return project(_with_valid_text(entries), *kept, links=links_in("_valid_text"))
+
+
+def links_in(json_text: str) -> str:
+    """The array of all links in text that is valid JSON and spells its member names without escapes."""
+    return f"coalesce(transform({_escaped_links(json_text)}, link -> {_unescaped('link')}), array())"
 
 
 def link_paths(entries: DataFrame, *kept: str) -> DataFrame:
@@ -45,17 +50,19 @@ def link_paths(entries: DataFrame, *kept: str) -> DataFrame:
     return as_text(entries).select(*kept, walk("resource").alias("links"))
 
 
-def _with_escaped_links(entries: DataFrame, *kept: str) -> DataFrame:
+def _with_valid_text(entries: DataFrame) -> DataFrame:
     if is_parsed(entries):
-        valid_text = "to_json(resource)"
-    else:
-        # Writing the document out again spells member names plainly. It is slow, and almost never needed.
-        entries = with_document(entries, "resource", "_document")
-        valid_text = (
-            f"CASE WHEN _document IS NULL THEN NULL WHEN resource RLIKE {literal(_ESCAPED_LETTER)}"
-            " THEN to_json(_document) ELSE resource END"
-        )
-    return project(entries, *kept, links=f"regexp_extract_all({valid_text}, {literal(_LINK_MEMBER)}, 1)")
+        return extend(entries, _valid_text="to_json(resource)")
+    # Writing the document out again spells member names plainly. It is slow, and almost never needed.
+    valid_text = (
+        f"CASE WHEN _document IS NULL THEN NULL WHEN resource RLIKE {literal(_ESCAPED_LETTER)}"
+        " THEN to_json(_document) ELSE resource END"
+    )
+    return extend(with_document(entries, "resource", "_document"), _valid_text=valid_text)
+
+
+def _escaped_links(json_text: str) -> str:
+    return f"regexp_extract_all({json_text}, {literal(_LINK_MEMBER)}, 1)"
 
 
 def _unescaped(json_string: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +12,7 @@ from carestrata import catalog
 from carestrata.datasets import Datasets
 from carestrata.gold.vocabulary import DEFAULT_AS_OF
 from carestrata.operators.relational import small_table
-from carestrata.quality import rules
+from carestrata.quality import gate, quarantine, rules
 from carestrata.session import in_parallel, scratch_folder
 from carestrata.silver.typed import ENCOUNTER, TYPED_TABLES
 from carestrata.sources.store import Draft, TableStore, Version
@@ -37,12 +37,15 @@ APPENDED = frozenset({"silver_entries", *_TYPED, *_PLAIN_GOLD})
 # The tables of a stage read only earlier stages, and are written at the same time.
 STAGES = (
     ("silver_entries", "gold_load_statistics"),
-    (*_TYPED, "gold_record_counts"),
+    ("load_checks", "gold_record_counts", *_TYPED),
     ("quarantine", "silver_encounter", "gold_dim_patient", *_PLAIN_GOLD),
     ("reconciliation", "gold_fact_encounter"),
 )
 ALL_TABLES = tuple(name for stage in STAGES for name in stage)
-GATE_TABLES = tuple(name for name in ALL_TABLES if not name.startswith("gold_"))
+GATE_TABLES = tuple(name for name in ALL_TABLES if not name.startswith(("gold_dim_", "gold_fact_")))
+
+# Steps on the way to other tables. They are stored, but are not among the datasets offered to readers.
+_INTERMEDIATE = (ENCOUNTER.name, "load_checks")
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class Run:
             {"dataset": name, "row_count": version.row_count(name), "published": version.is_published}
             for version in (self.bronze, self.built)
             for name in sorted(version)
-            if name != ENCOUNTER.name
+            if name not in _INTERMEDIATE
         ]
         return small_table(self.built.store.spark, rows, "dataset string, row_count bigint, published boolean")
 
@@ -131,9 +134,11 @@ class Warehouse:
         draft = self.store.draft(empty=not continues)
         unpacked = self.bronze.store.version(before.facts["bronze_version"] if continues else 0)
         for stage in STAGES:
-            whole = catalog.datasets(draft, bronze, as_of=as_of)
+            names = [name for name in stage if name in only]
+            recounted = {"row_counts": draft.recount(gate.COUNTED_TABLES)} if "reconciliation" in names else {}
+            whole = catalog.datasets(recounted, draft, bronze, as_of=as_of)
             added = catalog.datasets(draft.added_since(before), bronze.added_since(unpacked), as_of=as_of)
-            self._write_stage([name for name in stage if name in only], draft, whole, added)
+            self._write_stage(names, draft, whole, added)
         return Run(bronze, catalog.commit_if_sound(draft, **inputs))
 
     def runs(self) -> list[Run]:
@@ -156,11 +161,15 @@ class Warehouse:
             tables[name].createOrReplaceTempView(name)
 
     def _write_stage(self, names: list[str], draft: Draft, whole: Datasets, added: Datasets) -> None:
-        def write(name: str) -> None:
-            build, layout = catalog.TABLES[name].build, catalog.layout(name, self.label)
-            if name in APPENDED:
-                draft.append(name, build(added), layout)
-            else:
-                draft.replace(name, build(whole), layout)
-
-        in_parallel(self.spark, write, names)
+        pieces = []
+        for name in names:
+            if name not in APPENDED:
+                draft.drop(name)
+            builders = quarantine.CHECKS if name == "quarantine" else [catalog.TABLES[name].build]
+            pieces += [(name, build) for build in builders]
+
+        def write(piece: tuple[str, Callable[[Datasets], DataFrame]]) -> None:
+            name, build = piece
+            draft.append(name, build(added if name in APPENDED else whole), catalog.layout(name, self.label))
+
+        in_parallel(self.spark, write, pieces)

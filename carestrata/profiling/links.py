@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from carestrata.functions.documents import value
-from carestrata.functions.sql import is_in, literal
+from carestrata.functions.sql import literal
 from carestrata.operators.nested_links import nested_links
 from carestrata.operators.records import REFERENCE_TYPES, records
 from carestrata.operators.relational import aggregate, extend, lookup, project
@@ -17,12 +17,7 @@ SEARCH_KIND = "conditional (search, e.g. Practitioner?identifier=...)"
 _BY_IDENTIFIER = "?identifier="
 _SEARCH_LINK = rf"(?s)^(?:{'|'.join(REFERENCE_TYPES)})\?identifier=."
 
-# The search links that a reference record answers to: one for each of its identifiers.
-OFFERED_LINKS = (
-    f"if({is_in('resource_type', REFERENCE_TYPES)},"
-    f" transform({value('identifier', 'array<struct<system:string,value:string>>')},"
-    f" id -> concat(resource_type, '{_BY_IDENTIFIER}', id.system, '|', id.value)), NULL)"
-)
+IDENTIFIERS = "array<struct<system:string,value:string>>"
 
 
 def is_search_link(link: str) -> str:
@@ -59,14 +54,15 @@ def link_kinds(entries: DataFrame) -> DataFrame:
 def search_links(entries: DataFrame, reference_entries: DataFrame) -> DataFrame:
     """How many of the search links in `entries` find a reference record by system and value."""
     links = nested_links(entries, containing=_BY_IDENTIFIER).where(is_search_link("link"))
-    offers = project(records(reference_entries, *REFERENCE_TYPES), link=f"explode({OFFERED_LINKS})")
-    return match_search_links(links, offers)
+    targets = extend(records(reference_entries, *REFERENCE_TYPES), identifier=value("identifier", IDENTIFIERS))
+    return match_search_links(links, targets)
 
 
-def match_search_links(links: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per target type, the `links` that are and are not among the `offers`; both have the column link."""
-    asked = aggregate(links, "link", n="count(*)")
-    matched = asked.join(project(offers, "link", offered="true").distinct(), "link", "left")
+def match_search_links(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per target type, how many `links` name an identifier of one of `targets` (resource_type, identifier)."""
+    offer = f"concat(resource_type, '{_BY_IDENTIFIER}', system, '|', value)"
+    offers = project(targets.selectExpr("resource_type", "inline(identifier)"), link=offer, offered="true")
+    matched = aggregate(links, "link", n="count(*)").join(offers.distinct(), "link", "left")
     return aggregate(
         extend(matched, target_type="substring_index(link, '?', 1)"),
         "target_type",

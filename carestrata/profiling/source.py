@@ -8,58 +8,81 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.functions.documents import present, text
-from carestrata.functions.sql import NULL_TEXT, choose, literal
-from carestrata.operators.nested_links import link_lists
+from carestrata.functions.documents import value
+from carestrata.functions.sql import NULL_TEXT, literal
+from carestrata.operators.nested_links import links_in
+from carestrata.operators.records import REFERENCE_TYPES, of_type
 from carestrata.operators.relational import aggregate, extend, project, union_all
 from carestrata.profiling.document import write_document
-from carestrata.profiling.links import OFFERED_LINKS, is_search_link, match_search_links
+from carestrata.profiling.links import IDENTIFIERS, is_search_link, match_search_links
 from carestrata.session import settings
-from carestrata.silver.entries import parse_bundles, unpack
+from carestrata.silver.entries import parse_bundles
 from carestrata.sources.folders import read_folder, small_file_settings
 from carestrata.sources.store import TableStore, Version
 
 EXTRACT = "extract"
 
+_PROFILED_FIELDS = (
+    "struct<resourceType:string, gender:string, birthDate:string, deceasedDateTime:string,"
+    f" address:array<struct<state:string>>, period:struct<start:string>, identifier:{IDENTIFIERS}>"
+)
+# The text of all of a file's records. The first way is much faster, but gives up on very long values.
+_RECORDS_TEXT = (
+    "coalesce(get_json_object(content, '$.entry[*].resource'),"
+    f" to_json({value('entry', 'array<struct<resource:variant>>', 'bundle')}))"
+)
+
 
 def _extract(files: DataFrame) -> DataFrame:
-    """The little that the sections need of each record, so that the source is read and parsed only once."""
-    traits = (text("gender"), text("address[0].state"), f"string({present('deceasedDateTime')})")
-    picked = {
-        "traits": f"if(resource_type = 'Patient', array_join(array({', '.join(traits)}), '|', ''), NULL)",
-        "main_date": choose("resource_type", {"Patient": text("birthDate"), "Encounter": text("period.start")}),
-        "offers": OFFERED_LINKS,
-    }
-    entries = extend(unpack(parse_bundles(files), keep_empty=True), **picked)
-    linked = link_lists(entries, "file_name", "bundle_type", "entry_index", "resource_type", *picked)
-    return extend(linked, links=f"filter(links, link -> {is_search_link('link')})")
+    """The little that the sections need of each file, so that the source is read only once."""
+    links = links_in(f"if(record_count > 0, {_RECORDS_TEXT}, NULL)")
+    return project(
+        parse_bundles(files),
+        "file_name",
+        "bundle_type",
+        "record_count",
+        records=value("entry", f"array<struct<resource:{_PROFILED_FIELDS}>>", "bundle") + ".resource",
+        links=f"filter({links}, link -> {is_search_link('link')})",
+    )
+
+
+def _records(extract: DataFrame) -> DataFrame:
+    return extract.selectExpr("file_name", "inline(records)").withColumnRenamed("resourceType", "resource_type")
 
 
 def _files(extract: DataFrame) -> DataFrame:
-    counts = {"total": "count_if(coalesce(entry_index, 0) = 0)", "other": "count(entry_index)"}
+    counts = {"total": "count(*)", "other": "coalesce(sum(record_count), 0)"}
     return aggregate(extend(extract, item="bundle_type"), "item", **counts)
 
 
 def _resources(extract: DataFrame) -> DataFrame:
-    entries = extend(extract.where("entry_index IS NOT NULL"), item="resource_type")
-    return aggregate(entries, "item", total="count(*)", other="count(DISTINCT file_name)")
+    typed = project(extract, "file_name", item="explode(records.resourceType)")
+    return aggregate(typed, "item", total="count(*)", other="count(DISTINCT file_name)")
+
+
+def _patients(extract: DataFrame) -> DataFrame:
+    traits = "array_join(array(gender, get(address, 0).state, string(deceasedDateTime IS NOT NULL)), '|', '')"
+    return _with_range(extend(of_type(_records(extract), "Patient"), item=traits), "birthDate", "item")
+
+
+def _encounter_dates(extract: DataFrame) -> DataFrame:
+    return extend(_with_range(of_type(_records(extract), "Encounter"), "period.start"), item=NULL_TEXT)
 
 
-def _date_range(extract: DataFrame, resource_type: str, *keys: str) -> DataFrame:
-    chosen = extend(extract.where(f"resource_type = '{resource_type}'"), item="traits")
-    return aggregate(chosen, *keys, total="count(*)", first_value="min(main_date)", last_value="max(main_date)")
+def _with_range(records: DataFrame, column: str, *keys: str) -> DataFrame:
+    return aggregate(records, *keys, total="count(*)", first_value=f"min({column})", last_value=f"max({column})")
 
 
 def _conditional_links(extract: DataFrame) -> DataFrame:
-    links, offers = (project(extract, link=f"explode({column})") for column in ("links", "offers"))
-    return project(match_search_links(links, offers), item="target_type", total="links", other="found")
+    matched = match_search_links(project(extract, link="explode(links)"), of_type(_records(extract), *REFERENCE_TYPES))
+    return project(matched, item="target_type", total="links", other="found")
 
 
-SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
+SECTIONS = {
     "files": _files,
     "resources": _resources,
-    "patients": lambda extract: _date_range(extract, "Patient", "item"),
-    "encounter_dates": lambda extract: extend(_date_range(extract, "Encounter"), item=NULL_TEXT),
+    "patients": _patients,
+    "encounter_dates": _encounter_dates,
     "conditional_links": _conditional_links,
 }
 

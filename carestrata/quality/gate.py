@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from carestrata.datasets import Datasets
-from carestrata.functions.sql import is_in, literal
+from carestrata.functions.sql import is_in, literal, translate
 from carestrata.operators.relational import aggregate, extend, project, side_by_side, union_all
 from carestrata.quality import rules
 from carestrata.silver.typed import TYPED_TABLES
 
 # The finished table of each typed record type. Visits are finished only once their links are resolved.
 SILVER_TABLE_OF = {name: table.name for name, table in TYPED_TABLES.items()} | {"Encounter": "silver_encounter"}
+COUNTED_TABLES = (*SILVER_TABLE_OF.values(), "quarantine")
 
 # Every visit comes with one note and one insurer statement, so these three counts must agree.
 _PER_VISIT = {
@@ -35,50 +36,52 @@ TOTALS = (
 
 def reconciliation(tables: Datasets) -> DataFrame:
     """One row of `TOTALS`, counted from the tables themselves, and whether every gate rule holds."""
-    entries = tables["silver_entries"]
-    totals = side_by_side(
-        [
-            _file_totals(tables["bronze_bundles"]),
-            _record_totals(tables),
-            _files_without_one_patient(entries),
-            _repeated_ids(entries),
-            aggregate(tables["quarantine"], quarantined_issues="count(*)"),
-        ]
-    )
+    totals = side_by_side([tables["load_checks"], _table_totals(tables["gold_record_counts"], tables["row_counts"])])
     broken = " OR ".join(rules.violations("reconciliation").values())
     counts = project(totals, **{name: f"coalesce({name}, 0)" for name in TOTALS})
     return extend(counts, passed=f"NOT ({broken})", checked_at="current_timestamp()")
 
 
-def _file_totals(bundles: DataFrame) -> DataFrame:
-    return aggregate(
-        bundles,
+def load_checks(tables: Datasets) -> DataFrame:
+    """The part of the totals that needs only files and entries, and so can be counted while tables are built."""
+    entries = tables["silver_entries"]
+    files = aggregate(
+        tables["bronze_bundles"],
         files_in_bronze="count(*)",
         files_not_bundles="count_if(NOT bundle_resource_type <=> 'Bundle')",
         records_in_bronze="sum(record_count)",
     )
-
-
-def _record_totals(tables: Datasets) -> DataFrame:
-    """Entries and typed rows are tallied in one ledger, so a type that only one side has still shows."""
-    ledger = [project(tables["silver_entries"], "resource_type", is_entry="true")]
-    for resource_type, name in SILVER_TABLE_OF.items():
-        ledger.append(project(tables[name], resource_type=literal(resource_type), is_entry="false"))
-    sides = {"entries": "count_if(is_entry)", "typed_rows": "count_if(NOT is_entry)"}
-    return aggregate(
-        aggregate(union_all(ledger), "resource_type", **sides),
-        rows_in_silver="sum(entries)",
-        typed_rows_missing=f"sum(abs(entries - typed_rows)) FILTER (WHERE {is_in('resource_type', TYPED_TABLES)})",
-        **{total: f"sum(entries) FILTER (WHERE resource_type = '{name}')" for total, name in _PER_VISIT.items()},
+    histories = entries.where("bundle_type = 'transaction'")
+    per_file = aggregate(histories, "file_name", patients="count_if(resource_type = 'Patient')")
+    per_id = aggregate(entries, "resource_type", "resource_id", copies="count(*)")
+    return side_by_side(
+        [
+            files,
+            aggregate(per_file, patient_files_without_one_patient="count_if(patients <> 1)"),
+            aggregate(per_id, duplicate_resource_ids="count_if(copies > 1)"),
+        ]
     )
 
 
-def _files_without_one_patient(entries: DataFrame) -> DataFrame:
-    histories = entries.where("bundle_type = 'transaction'")
-    per_file = aggregate(histories, "file_name", patients="count_if(resource_type = 'Patient')")
-    return aggregate(per_file, patient_files_without_one_patient="count_if(patients <> 1)")
+def row_counts(tables: Datasets) -> DataFrame:
+    """The `rows` of each `table` in `COUNTED_TABLES`."""
+    return union_all(aggregate(tables[name], table=literal(name), rows="count(*)") for name in COUNTED_TABLES)
 
 
-def _repeated_ids(entries: DataFrame) -> DataFrame:
-    per_id = aggregate(entries, "resource_type", "resource_id", copies="count(*)")
-    return aggregate(per_id, duplicate_resource_ids="count_if(copies > 1)")
+def _table_totals(record_counts: DataFrame, table_rows: DataFrame) -> DataFrame:
+    """Records and typed rows are tallied in one ledger, so a type that only one side has still shows."""
+    type_of_table = translate("table", {table: name for name, table in SILVER_TABLE_OF.items()})
+    ledger = aggregate(
+        union_all([record_counts, extend(table_rows, resource_type=type_of_table)]),
+        "resource_type",
+        records="coalesce(sum(records), 0)",
+        typed_rows="coalesce(sum(rows), 0)",
+        issues="sum(rows) FILTER (WHERE table = 'quarantine')",
+    )
+    return aggregate(
+        ledger,
+        rows_in_silver="sum(records)",
+        typed_rows_missing=f"sum(abs(records - typed_rows)) FILTER (WHERE {is_in('resource_type', TYPED_TABLES)})",
+        quarantined_issues="sum(issues)",
+        **{total: f"sum(records) FILTER (WHERE resource_type = '{name}')" for total, name in _PER_VISIT.items()},
+    )

@@ -29,8 +29,7 @@ def rule_metrics(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def quarantine_reference_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every link to a doctor, organization or location that finds nothing."""
-    tables = from_entries(spark, data_dir)
-    issues = quarantine.broken_reference_links(quarantine.reference_links(tables), quarantine.reference_keys(tables))
+    issues = quarantine.unresolved_references(from_entries(spark, data_dir))
     return save(issues, "quarantine_reference_links", output)
 
 

@@ -145,10 +145,17 @@ def missing_fields(tables: Datasets, required: tuple[RequiredField, ...] = REQUI
     return _issues(checked.where("missing"), MISSING_FIELD, "field", NULL_TEXT, "reason")
 
 
+def unresolved_references(tables: Datasets) -> DataFrame:
+    """Links to doctors, organizations and locations that find nothing in the reference data."""
+    return broken_reference_links(reference_links(tables), reference_keys(tables))
+
+
+CHECKS = (unresolved_references, broken_record_links, missing_fields)
+
+
 def all_issues(tables: Datasets) -> DataFrame:
-    """The quarantine table."""
-    unresolved = broken_reference_links(reference_links(tables), reference_keys(tables))
-    return union_all([unresolved, broken_record_links(tables), missing_fields(tables)])
+    """The quarantine table: what all `CHECKS` find."""
+    return union_all(check(tables) for check in CHECKS)
 
 
 def stricter_checks(tables: Datasets) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.operators.relational import project
+from carestrata.operators.relational import aggregate, project
 from carestrata.session import scratch_folder, write_parquet
 from carestrata.sources.paths import SharedPath
 
@@ -72,6 +73,13 @@ class Version(Mapping[str, DataFrame]):
         """The rows of a table, as counted while it was written; 0 if it does not exist."""
         return self.tables[name].counts["rows"] if name in self.tables else 0
 
+    def recount(self, names: Iterable[str]) -> DataFrame:
+        """The `rows` that the files of each non-empty, unpartitioned `table` really hold, in a single scan."""
+        paths = [f"{self.store.root}/{name}/{part}" for name in names for part in self.tables[name].parts]
+        unread = self.store.spark.read.schema("no_column boolean").parquet(*paths)
+        per_file = aggregate(project(unread, file="_metadata.file_path"), "file", rows="count(*)")
+        return aggregate(project(per_file, "rows", table="split_part(file, '/', -3)"), "table", rows="sum(rows)")
+
     def added_since(self, earlier: Version) -> Mapping[str, DataFrame]:
         """The tables with only those rows that were written after an `earlier` version."""
         old = {part for table in earlier.tables.values() for part in table.parts}
@@ -111,17 +119,24 @@ class Version(Mapping[str, DataFrame]):
 class Draft(Version):
     """The next version while it is being written. Its writer can read it; nobody else sees it."""
 
+    _appending = threading.Lock()
+
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make `rows` the whole content of a table."""
         self.tables[name] = self._write(name, rows, layout)
 
     def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Add `rows` to a table, creating it if need be."""
-        added, before = self._write(name, rows, layout), self.tables.get(name)
-        if before:
-            counts = {key: value + before.counts.get(key, 0) for key, value in added.counts.items()}
-            added = dataclasses.replace(added, parts=before.parts | added.parts, counts=counts)
-        self.tables[name] = added
+        """Add `rows` to a table, creating it if need be. Several appends to one table may run at once."""
+        added = self._write(name, rows, layout)
+        with self._appending:
+            if before := self.tables.get(name):
+                counts = {key: value + before.counts.get(key, 0) for key, value in added.counts.items()}
+                added = dataclasses.replace(added, parts=before.parts | added.parts, counts=counts)
+            self.tables[name] = added
+
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of this version."""
+        self.tables.pop(name, None)
 
     def merge_small_parts(self) -> None:
         """Rewrite the smaller half of the parts of any unpartitioned table that has too many, as one part."""

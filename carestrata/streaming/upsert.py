@@ -71,7 +71,7 @@ def merge_load(entries: DataFrame, draft: Draft) -> None:
 
     if draft.row_count(CORRECTIONS) > _REWRITE_AT_SHARE * draft.row_count(RECORDS):
         draft.replace(RECORDS, _current(draft))
-        del draft.tables[CORRECTIONS]
+        draft.drop(CORRECTIONS)
 
 
 def split_by_load_time(entries: DataFrame, loads: int) -> list[DataFrame]:
