@@ -38,14 +38,14 @@ def visit_cost_model(spark: SparkSession, data_dir: str, output: str | None = No
 
 def record_link_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every link at any depth of every record as an edge, resolved within its file."""
-    return save(link_graph.edges(Feed(spark, data_dir).spread_entries()), "record_link_edges", output)
+    return save(link_graph.edges(Feed(spark, data_dir).entries()), "record_link_edges", output)
 
 
 def statement_link_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each insurer statement, count the records that its links lead to, over any number of hops."""
-    return link_graph.statement_closure(Feed(spark, data_dir).spread_entries())
+    return link_graph.statement_closure(Feed(spark, data_dir).entries())
 
 
 def linked_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the files that share records or link into each other, to find copies and mixed-up histories."""
-    return link_graph.file_groups(Feed(spark, data_dir).spread_entries())
+    return link_graph.file_groups(Feed(spark, data_dir).entries())

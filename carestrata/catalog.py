@@ -30,7 +30,7 @@ MIN_TASK_ROWS = 50_000
 # One bronze row is a whole file. Small row groups, checked for size after every row, keep a reader's
 # batch of rows within memory.
 _WHOLE_FILE_ROWS = {
-    "parquet.block.size": str(32 << 20),
+    "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "10",
     "parquet.enable.dictionary": "false",
@@ -120,9 +120,8 @@ def datasets(*given: Mapping[str, DataFrame], as_of: date = DEFAULT_AS_OF) -> Da
 def from_entries(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> Datasets:
     """The datasets of a feed whose files are already unpacked into entries."""
     feed = Feed(spark, data_dir)
-    patient, reference = feed.entries(), feed.reference_entries()
-    given = {"patient_entries": patient, "reference_entries": reference, "silver_entries": patient.union(reference)}
-    return datasets(given, as_of=as_of)
+    sources = {"patient_entries": feed.entries(), "reference_entries": feed.reference_entries()}
+    return datasets({**sources, "silver_entries": feed.all_entries()}, as_of=as_of)
 
 
 def from_files(spark: SparkSession, data_dir: str) -> Datasets:

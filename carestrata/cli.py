@@ -26,7 +26,7 @@ from carestrata.profiling.source import profile_source
 from carestrata.quality.rules import results_table
 from carestrata.reports.export import export_model, relationship_health
 from carestrata.reports.measures import MEASURES, chart
-from carestrata.reports.pages import REPORTS
+from carestrata.reports.pages import REPORTS, for_display
 from carestrata.session import checkpoint, start_session
 from carestrata.sources.feed import Feed
 from carestrata.sources.folders import list_folder, read_folder
@@ -52,7 +52,8 @@ def _copy(spark: SparkSession, args: Arguments) -> None:
     plan = plan_folder(spark, args.source)
     report = copy_batch(plan, args.batch, args.source, args.landing, args.plan_only)
     print(f"{report.copied} {'to copy' if args.plan_only else 'copied'}, {report.skipped} already there")
-    _show(batch_progress(with_landing_state(plan, list_folder(spark, args.landing, True))).orderBy("batch"), args)
+    landed = list_folder(spark, args.landing, missing_ok=True)
+    _show(batch_progress(with_landing_state(plan, landed)).orderBy("batch"), args)
 
 
 def _update(spark: SparkSession, args: Arguments) -> bool:
@@ -114,8 +115,8 @@ def _sample(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one of the dashboard's queries over the published tables."""
-    report, tables = REPORTS[args.name], Warehouse(spark, args.warehouse).published()
-    _show(report(tables, **_chosen(report, year=args.year, measure=args.measure)), args)
+    parameters = _chosen(REPORTS[args.name], year=args.year, measure=args.measure)
+    _show(for_display(args.name, Warehouse(spark, args.warehouse).published(), **parameters), args)
 
 
 def _chart(spark: SparkSession, args: Arguments) -> None:

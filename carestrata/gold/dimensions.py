@@ -7,22 +7,26 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from carestrata.functions.sql import translate
+from carestrata.functions.sql import literal, translate
 from carestrata.functions.times import completed_years, utc_date, utc_year
 from carestrata.gold.vocabulary import AGE_BANDS, ALIVE, DECEASED, DEFAULT_AS_OF
 from carestrata.operators.relational import extend, project
 
+LAST_BAND = max(AGE_BANDS, key=AGE_BANDS.get)
 BAND_ORDER = translate("age_band", AGE_BANDS)
 
 
-def age_band(age: str) -> str:
-    """The band of an age. An unknown age falls into the last band; `age_years` tells the two apart."""
+def age_band(age: str, unknown: str = LAST_BAND) -> str:
+    """The band of an age, and `unknown` for a null one."""
     younger = " ".join(f"WHEN {age} < {AGE_BANDS[above]} THEN '{band}'" for band, above in pairwise(AGE_BANDS))
-    return f"CASE {younger} ELSE '{max(AGE_BANDS, key=AGE_BANDS.get)}' END"
+    return f"CASE WHEN {age} IS NULL THEN {literal(unknown)} {younger} ELSE '{LAST_BAND}' END"
 
 
-def patients(silver_patient: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Patients with their vital status, and their age at death or, if that is not known, on `as_of`."""
+def patients(silver_patient: DataFrame, as_of: date = DEFAULT_AS_OF, unknown_band: str = LAST_BAND) -> DataFrame:
+    """Patients with their vital status, and their age at death or, if that is not known, on `as_of`.
+
+    A patient without a birth date has no age and goes into `unknown_band`.
+    """
     last_day = f"coalesce({utc_date('deceased_at')}, DATE '{as_of.isoformat()}')"
     return project(
         extend(silver_patient, age=completed_years("birth_date", last_day)),
@@ -33,7 +37,7 @@ def patients(silver_patient: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFram
         vital_status=f"if(is_deceased, '{DECEASED}', '{ALIVE}')",
         death_year=utc_year("deceased_at"),
         age_years="age",
-        age_band=age_band("age"),
+        age_band=age_band("age", unknown_band),
         marital_status="marital_status",
         city="city",
     )

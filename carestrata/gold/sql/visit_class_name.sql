@@ -1,2 +1,4 @@
-SELECT unnest(['AMB', 'EMER', 'IMP', 'HH', 'VR']) AS class_code,
-       unnest(['Outpatient', 'Emergency', 'Inpatient', 'Home health', 'Virtual']) AS class_name
+-- HL7 encounter class codes and their plain names.
+SELECT * FROM (
+    VALUES ('AMB', 'Outpatient'), ('EMER', 'Emergency'), ('IMP', 'Inpatient'), ('HH', 'Home health'), ('VR', 'Virtual')
+) AS classes(class_code, class_name)

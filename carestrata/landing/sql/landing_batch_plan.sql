@@ -1,6 +1,6 @@
 WITH placed AS (
     SELECT *, row_number() OVER (ORDER BY length, file_name, path) - 1 AS place, count(*) OVER () AS n,
-           regexp_matches(file_name, '^(hospital|practitioner)Information') AS is_reference
+           regexp_matches(file_name, '^(hospitalInformation|practitionerInformation)') AS is_reference
     FROM (
         SELECT DISTINCT path, url_decode(string_split(path, '/')[-1]) AS file_name, length
         FROM source_listing WHERE suffix(path, '.json')

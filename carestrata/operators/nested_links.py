@@ -55,8 +55,9 @@ def _with_valid_text(entries: DataFrame) -> DataFrame:
         return extend(entries, _valid_text="to_json(resource)")
     # Writing the document out again spells member names plainly. It is slow, and almost never needed.
     valid_text = (
-        f"CASE WHEN _document IS NULL THEN NULL WHEN resource RLIKE {literal(_ESCAPED_LETTER)}"
-        " THEN to_json(_document) ELSE resource END"
+        "CASE WHEN _document IS NULL THEN NULL"
+        f" WHEN contains(resource, {_BACKSLASH}) AND resource RLIKE {literal(_ESCAPED_LETTER)} THEN to_json(_document)"
+        " ELSE resource END"
     )
     return extend(with_document(entries, "resource", "_document"), _valid_text=valid_text)
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from carestrata.operators.relational import aggregate, extend, project, small_table, union_all
 from carestrata.plans.medallion import Run, Warehouse
+from carestrata.sources.store import Version
 
+_CLAIMS = "gold_fact_claim"
 _RUN_SCHEMA = "delivery int, new_files bigint, files bigint, records bigint, passed boolean, published_delivery int"
 _PUBLISHED_SCHEMA = "published_patients bigint, published_visits bigint, published_claim_usd double"
 
@@ -16,7 +19,7 @@ _PUBLISHED_SCHEMA = "published_patients bigint, published_visits bigint, publish
 def run_history(warehouse: Warehouse) -> DataFrame:
     """One row per run: what had been loaded by then, whether it passed, and what readers saw afterwards."""
     runs = {run.built.number: run for run in warehouse.runs()}
-    claim_totals = _claim_totals([run for run in runs.values() if run.published])
+    claim_totals = _claim_totals([run.built for run in runs.values() if run.published])
     rows, files_before = [], 0
     for run in runs.values():
         files = run.bronze.row_count("bronze_bundles")
@@ -55,8 +58,19 @@ def refresh_inventory(refreshed: Run, loaded_before: DataFrame, changes: DataFra
     return described.select("file_name", "origin", "file_size", "text_sha256", "records", "patient_id")
 
 
-def _claim_totals(runs: Sequence[Run]) -> dict[int, float | None]:
-    if not runs:
+def _claim_totals(versions: Sequence[Version]) -> dict[int, float | None]:
+    """The claim total of each version. One that only adds to its predecessor is not read again in full."""
+    if not versions:
         return {}
-    claims = union_all(project(run.built["gold_fact_claim"], "amount_usd", run=str(run.built.number)) for run in runs)
-    return dict(aggregate(claims, "run", total="sum(amount_usd)").collect())
+    extended = {
+        later.number: earlier
+        for earlier, later in pairwise(versions)
+        if earlier.tables[_CLAIMS].parts.keys() <= later.tables[_CLAIMS].parts.keys()
+    }
+    unread = {v.number: v.added_since(extended[v.number]) if v.number in extended else v for v in versions}
+    claims = union_all(project(tables[_CLAIMS], "amount_usd", number=str(n)) for n, tables in unread.items())
+    totals = dict(aggregate(claims, "number", total="sum(amount_usd)").collect())
+    for number, earlier in extended.items():
+        if totals.get(earlier.number) is not None:
+            totals[number] = totals[earlier.number] + (totals.get(number) or 0)
+    return totals

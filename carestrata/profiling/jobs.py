@@ -48,23 +48,23 @@ def profile_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_field_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level field of each record type is filled."""
     feed = Feed(spark, data_dir)
-    return records.field_fill(feed.spread_entries().union(feed.reference_entries()))
+    return records.field_fill(feed.entries().union(feed.reference_entries()))
 
 
 def profile_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that are a list in one record and an object or text in another."""
     feed = Feed(spark, data_dir)
-    return records.field_shapes(feed.spread_entries().union(feed.reference_entries()))
+    return records.field_shapes(feed.entries().union(feed.reference_entries()))
 
 
 def profile_code_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code systems that each record type uses, how often, and with how many different codes."""
-    return records.code_systems(records.code_uses(Feed(spark, data_dir).spread_entries()))
+    return records.code_systems(records.code_uses(Feed(spark, data_dir).entries()))
 
 
 def profile_top_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten most used codes of each record type. The counts of all code systems are stored."""
-    uses = checkpoint(records.code_uses(Feed(spark, data_dir).spread_entries()))
+    uses = checkpoint(records.code_uses(Feed(spark, data_dir).entries()))
     return records.top_codes(uses, save(records.code_systems(uses), "code_systems", output))
 
 
@@ -75,7 +75,7 @@ def profile_observation_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest main date of each record type."""
-    return records.date_ranges(Feed(spark, data_dir).spread_entries())
+    return records.date_ranges(Feed(spark, data_dir).entries())
 
 
 def profile_patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +85,13 @@ def profile_patient_demographics(spark: SparkSession, data_dir: str) -> DataFram
 
 def profile_link_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link by kind, and the in-file links that point to no record of their file."""
-    return links.link_kinds(Feed(spark, data_dir).spread_entries())
+    return links.link_kinds(Feed(spark, data_dir).entries())
 
 
 def profile_search_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links to doctors, organizations and locations find a target by system and value."""
     feed = Feed(spark, data_dir)
-    return links.search_links(feed.spread_entries().union(feed.reference_entries()), feed.reference_entries())
+    return links.search_links(feed.entries().union(feed.reference_entries()), feed.reference_entries())
 
 
 def approx_patients_per_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,20 @@ def link_balance(tables: Datasets) -> DataFrame:
     return balance
 
 
+def ambiguous_keys(tables: Datasets) -> DataFrame:
+    """The identifiers that several reference rows hold, and the links that ask for each.
+
+    Such a key multiplies every visit that names it, so this is where to look when the gate finds more typed
+    rows than records. One id in several rows is a record sent twice; several ids are a real conflict.
+    """
+    keyed = extend(tables.stacked(REFERENCE_TYPES, "npi", "link_key"), link_key="coalesce(npi, link_key)")
+    holders = {"holders": "count(*)", "ids": "count(DISTINCT resource_id)", "last_file": "max(file_name)"}
+    shared = aggregate(keyed.where("link_key IS NOT NULL"), "resource_type", "link_key", **holders).where("holders > 1")
+    links = project(quarantine.reference_links(tables), resource_type="sought", link_key=search_key("link"))
+    asked = aggregate(links, "resource_type", "link_key", links="count(*)")
+    return shared.join(asked, ["resource_type", "link_key"], "left").fillna(0, ["links"])
+
+
 def location_routes(entries: DataFrame, keys: DataFrame) -> DataFrame:
     """Per record type, how its location links at any depth resolve among the `reference_keys`."""
     links = nested_links(entries, "resource_type", containing=_LOCATION_SEARCH)

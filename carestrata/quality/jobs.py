@@ -69,6 +69,11 @@ def link_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.link_balance(from_entries(spark, data_dir))
 
 
+def ambiguous_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the identifiers that several doctors, organizations or places share, with the links that use them."""
+    return audits.ambiguous_keys(from_entries(spark, data_dir))
+
+
 def location_links_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check location links at any depth in all record types, telling home visits from broken links."""
     tables = from_entries(spark, data_dir)
@@ -84,7 +89,7 @@ def record_accounting(spark: SparkSession, data_dir: str, output: str | None = N
 
 def file_patient_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each file its patient, and count its records that name somebody else."""
-    return audits.file_patients(Feed(spark, data_dir).spread_entries())
+    return audits.file_patients(Feed(spark, data_dir).entries())
 
 
 def visit_document_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

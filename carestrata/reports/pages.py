@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carestrata.datasets import Datasets
 from carestrata.functions.sql import NULL_INT, NULL_TEXT, fan_out, is_in, literal, row
 from carestrata.gold.dimensions import BAND_ORDER
-from carestrata.gold.facts import INPUT_COLUMNS, INPUT_TYPES
+from carestrata.gold.facts import INPUT_TYPES
 from carestrata.gold.views import for_measures
 from carestrata.gold.vocabulary import AGE_BANDS, BLOOD_PRESSURES, CHART_YEARS, CLINICAL
 from carestrata.operators.ranking import top_with_ties
@@ -28,6 +29,7 @@ _HEADLINES = (
     ("readings",),
     ("claims", "claim_amount_usd"),
 )
+_HEADLINE_COLUMNS = ("patient_id", "encounter_id", "start_at", "end_at", "code_text", "claim_type", "total_amount")
 _QUALITY_CARDS = (
     ("files_loaded",),
     ("records_loaded",),
@@ -37,7 +39,7 @@ _QUALITY_CARDS = (
 
 def headline_measures(tables: Datasets) -> DataFrame:
     """All the headline numbers in one row."""
-    return _cards(tables.flattened_once(INPUT_TYPES, *INPUT_COLUMNS), _HEADLINES)
+    return _cards(tables.flattened_once(INPUT_TYPES, *_HEADLINE_COLUMNS), _HEADLINES)
 
 
 def data_quality(tables: Datasets) -> DataFrame:
@@ -189,29 +191,34 @@ def claims_by_age_band(tables: Datasets) -> DataFrame:
     )
 
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        headline_measures,
-        patient_breakdown,
-        visits_by_year_class,
-        visit_class_costs,
-        top_visit_types,
-        top_organizations,
-        top_conditions,
-        diagnosis_trend,
-        condition_age_pivot,
-        top_treatments,
-        treatments_by_year,
-        vital_trend,
-        vitals_by_age,
-        vital_measures,
-        claims_by_year_type,
-        claims_by_age_band,
-        data_quality,
-        location_matches,
-    )
+# Every report, with the order in which a chart shows its rows.
+_DISPLAY_ORDER = {
+    headline_measures: (),
+    patient_breakdown: ("chart", "band_order", "-patients"),
+    visits_by_year_class: ("visit_year", "-visits"),
+    visit_class_costs: ("-average_cost_usd",),
+    top_visit_types: ("rank",),
+    top_organizations: ("ranking", "rank"),
+    top_conditions: ("condition_kind", "rank"),
+    diagnosis_trend: ("chart", "condition_kind", "onset_year", "-diagnoses"),
+    condition_age_pivot: ("-patients",),
+    top_treatments: ("kind", "rank"),
+    treatments_by_year: ("year",),
+    vital_trend: ("measured_year",),
+    vitals_by_age: ("measure", BAND_ORDER, "gender"),
+    vital_measures: ("measure_group", "measure", "-readings"),
+    claims_by_year_type: ("claim_type", "billed_year"),
+    claims_by_age_band: ("band_order",),
+    data_quality: (),
+    location_matches: ("-visits",),
 }
+REPORTS = {report.__name__: report for report in _DISPLAY_ORDER}
+
+
+def for_display(name: str, tables: Datasets, **parameters: object) -> DataFrame:
+    """A report by name, sorted for reading."""
+    rows = REPORTS[name](tables, **parameters)
+    return rows.orderBy(*(F.expr(key).asc_nulls_last() for key in _DISPLAY_ORDER[REPORTS[name]]), *rows.columns)
 
 
 def _cards(tables: Datasets, groups: Sequence[Sequence[str]]) -> DataFrame:

@@ -34,6 +34,8 @@ SESSION_DEFAULTS = {
 
 # Documents are stored to be read whole, about once, so splitting them into columns does not pay.
 _UNSHREDDED = {"spark.sql.variant.inferShreddingSchema": "false"}
+# Tables are partitioned by a dozen values at most, so a task keeps a file open for each instead of sorting.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Nothing reads a path before its write has returned, so no marker file need say that it is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -79,7 +81,7 @@ def scratch_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ())
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write `rows` to a path that must be new."""
     has_documents = any(isinstance(column.dataType, VariantType) for column in rows.schema)
-    with settings(rows.sparkSession, _UNSHREDDED if has_documents else {}):
+    with settings(rows.sparkSession, (_UNSHREDDED if has_documents else {}) | (_UNSORTED if partition_by else {})):
         rows.write.options(**_NO_MARKER, **options).parquet(path, partitionBy=list(partition_by) or None)
 
 

@@ -7,22 +7,26 @@ place in the shared folder) and returns the stored table. A broken FAIL rule kee
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.catalog import from_entries, from_files, write_table
-from carestrata.operators.records import as_text, of_type
+from carestrata.catalog import commit_if_sound, from_entries, layout, write_table
+from carestrata.operators.records import of_type
 from carestrata.operators.relational import union_all
 from carestrata.session import in_parallel, scratch_table
 from carestrata.silver import supporting
-from carestrata.silver.entries import ENTRY_COLUMNS
+from carestrata.silver.entries import parse_bundles, unpack_as_text
 from carestrata.sources.feed import Feed
 from carestrata.sources.store import TableStore, save
 
 
 def silver_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack every bundle file into one row per record. The record is returned as JSON text."""
-    return as_text(write_table(from_files(spark, data_dir), "silver_entries", output)).select(*ENTRY_COLUMNS)
+    """Unpack every bundle file into one row per record, with the record as JSON text."""
+    entries = unpack_as_text(parse_bundles(Feed(spark, data_dir).files()))
+    draft = TableStore(spark, output).draft()
+    draft.replace("silver_entries", entries, replace(layout("silver_entries"), partition_by=()))
+    return commit_if_sound(draft)["silver_entries"]
 
 
 def silver_practitioner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,10 +3,10 @@ SELECT resource_id AS observation_id, link_target(r->>'$.subject.reference') AS
        r->>'$.category[0].coding[0].code' AS category, r->>'$.code.coding[0].system' AS code_system,
        r->>'$.code.coding[0].code' AS code, r->>'$.code.text' AS code_text,
        iso_time(r->>'$.effectiveDateTime') AS effective_at,
-       ['quantity', 'component', 'code', 'text'][list_position(
-           [shape IS NOT NULL
-            FOR shape IN json_extract_string(r, ['valueQuantity', 'component', 'valueCodeableConcept', 'valueString'])],
-           true)] AS value_type,
+       CASE WHEN json_type(r, '$.valueQuantity') <> 'NULL' THEN 'quantity'
+            WHEN json_type(r, '$.component') <> 'NULL' THEN 'component'
+            WHEN json_type(r, '$.valueCodeableConcept') <> 'NULL' THEN 'code'
+            WHEN json_type(r, '$.valueString') <> 'NULL' THEN 'text' END AS value_type,
        as_number(r->>'$.valueQuantity.value') AS value_num, r->>'$.valueQuantity.unit' AS unit,
        r->>'$.valueCodeableConcept.coding[0].code' AS value_code,
        r->>'$.valueCodeableConcept.text' AS value_code_text, r->>'$.valueString' AS value_text,

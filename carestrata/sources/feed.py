@@ -54,16 +54,13 @@ class Feed:
         return spread(self.table("bundle_files"), "file_name")
 
     def entries(self) -> DataFrame:
-        """The records of the patient files."""
-        return self.table("bundle_entries")
-
-    def spread_entries(self) -> DataFrame:
-        """The same records, for jobs that walk through every one of them."""
-        return spread(self.entries(), "file_name", "entry_index")
+        """The records of the patient files, for jobs that parse them."""
+        return spread(self.table("bundle_entries"), "file_name", "entry_index")
 
     def reference_entries(self) -> DataFrame:
         """The records of the reference files: doctors, organizations and places."""
         return self.table("reference_entries")
 
     def all_entries(self) -> DataFrame:
-        return self.entries().unionByName(self.reference_entries())
+        """The records of both kinds of file, for jobs that only count or compare them."""
+        return self.table("bundle_entries").union(self.reference_entries())

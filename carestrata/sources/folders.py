@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata import tasks
 from carestrata.functions.sql import literal
 from carestrata.operators.relational import project
+from carestrata.session import scratch_table
 from carestrata.sources.feed import batch_bytes
 from carestrata.sources.paths import SharedPath
 
@@ -27,21 +28,23 @@ _ANY_AGE = "365000d"
 _COPY_BYTES_PER_TASK = 1 << 30
 
 
-def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
-    """file_name, file_size and modified_at of every data file, empty ones included.
+def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False, only: str = "true") -> DataFrame:
+    """file_name, file_size and modified_at of every data file (or `only` some), as the folder is now.
 
     Checksums, markers and unfinished copies (names that start with '.' or '_' and are not JSON) are not data.
+    The listing is written out. Spark would otherwise take it for the single row that it grows from, and
+    broadcast it however long it is.
     """
     lister = partial(tasks.list_files, SharedPath(spark, folder).qualified(), missing_ok)
     schema = "file_name string, file_size bigint, modified_micros bigint"
     listed = spark.range(1, numPartitions=1).mapInArrow(lister, schema)
-    data = listed.where(f"NOT {_HIDDEN} OR endswith(file_name, '.json')")
-    return project(data, "file_name", "file_size", modified_at="timestamp_micros(modified_micros)")
+    files = project(listed, "file_name", "file_size", modified_at="timestamp_micros(modified_micros)")
+    return scratch_table(files.where(f"(NOT {_HIDDEN} OR endswith(file_name, '.json')) AND ({only})"), "listing")
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of the data files that Spark's file sources do not read: empty, hidden or oddly named ones."""
-    return list_folder(spark, folder).where(f"file_size = 0 OR {_HIDDEN} OR file_name NOT RLIKE {literal(_PLAIN_NAME)}")
+    return list_folder(spark, folder, only=f"file_size = 0 OR {_HIDDEN} OR file_name NOT RLIKE {literal(_PLAIN_NAME)}")
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def upsert_corrected_records(
 ) -> DataFrame:
     """Merge the feed's entries, in `loads` commits, and tell which entry is current for each record."""
     table = upsert.CurrentRecords(spark, output)
-    for load in upsert.split_by_load_time(Feed(spark, data_dir).entries(), loads):
+    for load in upsert.split_by_load_time(Feed(spark, data_dir).table("bundle_entries"), loads):
         table.merge(load)
     provenance = ("file_name", "entry_index", "loaded_at", "first_loaded_at", "resource_sha256")
     return table.read().select(*upsert.KEY, *provenance)

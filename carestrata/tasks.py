@@ -11,7 +11,7 @@ import shutil
 import sys
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
@@ -29,39 +29,37 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 def link_paths(records: pa.Array) -> pa.Array:
     """For each JSON text, the (path, link) of every member named "reference" that holds text."""
-    decoder = json.JSONDecoder(object_pairs_hook=_object_with_unique_keys, parse_constant=_reject_constant)
-    return pa.array([_links_in(record, decoder) for record in records.to_pylist()], _LINK_PATHS)
+    decoder = json.JSONDecoder(object_pairs_hook=_links_of_object, parse_constant=_reject_constant)
 
+    def links_of(record: str | None) -> list[tuple[bytes, bytes]]:
+        try:
+            found = _links_below(decoder.decode(record or ""))
+        except (ValueError, RecursionError):
+            return []
+        # JSON can spell half a surrogate pair, which UTF-8 cannot hold; like Spark, put '?' in its place.
+        return [(at.removeprefix(".").encode(errors="replace"), link.encode(errors="replace")) for at, link in found]
 
-def _links_in(record: str | None, decoder: json.JSONDecoder) -> list[tuple[str, str]]:
-    try:
-        pending = [("", decoder.decode(record or ""))]
-    except (ValueError, RecursionError):
-        return []
-    found = []
-    while pending:
-        path, node = pending.pop()
-        if type(node) is list:
-            pending.extend((f"{path}[{position}]", element) for position, element in enumerate(node))
-        elif type(node) is dict:
-            for name, member in node.items():
-                if type(member) is not str:
-                    pending.append((f"{path}.{name}", member))
-                elif name == "reference":
-                    found.append((_encodable(f"{path}.{name}".removeprefix(".")), _encodable(member)))
-    return found
-
-
-def _encodable(text: str) -> str:
-    """JSON can spell half a surrogate pair, which UTF-8 cannot hold; like Spark, put '?' in its place."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
-
-
-def _object_with_unique_keys(pairs: list[tuple[str, object]]) -> dict[str, object]:
-    members = dict(pairs)
-    if len(members) < len(pairs):
+    return pa.array(map(links_of, records.to_pylist()), _LINK_PATHS, size=len(records))
+
+
+def _links_of_object(members: list[tuple[str, object]]) -> tuple[tuple[str, str], ...]:
+    """Stands in for an object while it is decoded, innermost first, so that no second walk is needed."""
+    if len(dict(members)) < len(members):
         raise ValueError("a key occurs twice in one object")
-    return members
+    found = []
+    for name, member in members:
+        if type(member) is str:
+            if name == "reference":
+                found.append((".reference", member))
+        elif member:
+            found += [(f".{name}{path}", link) for path, link in _links_below(member)]
+    return tuple(found)
+
+
+def _links_below(value: object) -> Sequence[tuple[str, str]]:
+    if type(value) is list:
+        return [(f"[{at}]{path}", link) for at, item in enumerate(value) if item for path, link in _links_below(item)]
+    return value if type(value) is tuple else ()
 
 
 def _reject_constant(name: str) -> None:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import io
+import uuid
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 
 from carestrata import catalog
-from carestrata.operators.relational import aggregate, lookup, project
+from carestrata.operators.relational import aggregate, lookup, project, spread
 from carestrata.reports import pages
 from carestrata.session import settings
 from carestrata.sources.feed import Feed
+from carestrata.sources.folders import list_folder
+from tests.builders import land
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -23,32 +26,50 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@pytest.fixture
+def tables(spark, sample_feed):
+    """The datasets as they are for a feed that is large enough not to be spread first."""
+    return catalog.datasets({"silver_entries": Feed(spark, sample_feed).table("bundle_entries")})
+
+
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 99, 1, 1), "id").rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(spark.range(0, 99, 1, cores), "id"))
+
+
 def test_unpacking_files_does_not_shuffle_and_parses_once(spark, sample_feed):
     plan = plan_of(catalog.datasets({"files": Feed(spark, sample_feed).table("bundle_files")})["silver_entries"])
     assert "Exchange" not in plan
     assert plan.count("from_json") == 1
 
 
-def test_filters_reach_the_scan_and_do_not_repeat_the_parse(spark, sample_feed):
-    plan = plan_of(pages.vital_trend(catalog.from_entries(spark, sample_feed)))
+def test_filters_reach_the_scan_and_do_not_repeat_the_parse(tables):
+    plan = plan_of(pages.vital_trend(tables))
     assert "EqualTo(resource_type,Observation)" in plan
     assert "ReadSchema: struct<resource_type:string,resource:string>" in plan
     assert plan.count("from_json") == 1
 
 
-def test_several_record_types_share_one_scan(spark, sample_feed):
-    plan = plan_of(pages.top_treatments(catalog.from_entries(spark, sample_feed)))
+def test_several_record_types_share_one_scan(tables):
+    plan = plan_of(pages.top_treatments(tables))
     assert plan.count("ReadSchema") == 1
     assert "WindowGroupLimit" in plan
 
 
 @pytest.mark.parametrize("name", ["quarantine", "gold_fact_encounter"])
-def test_no_join_needs_a_broadcast_or_a_nested_loop(spark, sample_feed, name):
+def test_no_join_needs_a_broadcast_or_a_nested_loop(spark, tables, name):
     with settings(spark, NOTHING_IS_SMALL):
-        plan = plan_of(catalog.from_entries(spark, sample_feed)[name])
+        plan = plan_of(tables[name])
     assert not any(operator in plan for operator in ("Broadcast", "Cartesian", "Python"))
 
 
+def test_a_long_folder_listing_is_not_taken_for_a_small_table(spark, tmp_path):
+    listing = list_folder(spark, land(tmp_path, {f"{uuid.uuid4()}.json": "" for _ in range(500)}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert "Broadcast" not in plan_of(lookup(spark.range(10**9), listing, file_name="id"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, how):
     rows = project(spark.range(0, 60_000, 1, 12), key="if(id % 3 = 0, 'hot', string(id))", payload="md5(string(id))")

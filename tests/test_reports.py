@@ -47,6 +47,13 @@ def test_the_year_and_the_measure_are_parameters(tables):
     assert rows_of(pages.vital_trend(tables, "Diastolic BP")) == [(2021, 2, 80.0)]
 
 
+def test_every_report_has_a_display_order(tables):
+    for name in pages.REPORTS.keys() - {"data_quality"}:
+        assert pages.for_display(name, tables).columns
+    shown = pages.for_display("visit_class_costs", tables).collect()
+    assert [row.visit_class for row in shown] == ["Outpatient", None, "Emergency"]
+
+
 def test_impossible_requests_are_refused(tables, empty_feed):
     with pytest.raises(ValueError, match="exactly one fact"):
         chart(tables, ["visits", "claims"])

@@ -34,6 +34,16 @@ def run_in_cuts(spark, job, folder, cuts: list[dict[str, list[dict]]]):
     return result
 
 
+def test_micro_batches_can_split_hot_keys(spark, odd_feed):
+    adaptive = []
+
+    def note_setting(batch, _):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    start_stream(Feed(spark, odd_feed).stream("bundle_entries"), TableStore(spark), note_setting).awaitTermination()
+    assert adaptive == ["true"]
+
+
 def test_claim_totals(spark, tmp_path, expected_of_odd):
     cuts = [{"bundle_entries": rows} for rows in (*thirds("bundle_entries"), ODD["bundle_entries"])]
     assert_same(run_in_cuts(spark, jobs.stream_claim_totals, tmp_path, cuts), expected_of_odd["stream_claim_totals"])

@@ -6,6 +6,7 @@ import json
 from datetime import date
 
 from carestrata import catalog
+from carestrata.gold import dimensions
 from carestrata.quality.jobs import reconciliation_gate, rule_metrics
 from carestrata.silver import jobs as silver
 from carestrata.sources.store import TableStore
@@ -41,6 +42,11 @@ def test_ages_bands_and_deaths(spark):
     assert actual == in_order((f"{born} {died}", *values) for (born, died), values in cases.items())
 
 
+def test_an_unknown_age_can_have_a_band_of_its_own(spark):
+    people = build.tables_of(spark, [build.record("Patient", "p")])["silver_patient"]
+    assert dimensions.patients(people, unknown_band="Unknown").first().age_band == "Unknown"
+
+
 def test_ages_follow_the_as_of_date(spark):
     entries = build.frame(spark, "bundle_entries", build.entry_rows(build.history("p")))
     tables = catalog.datasets({"silver_entries": entries}, as_of=date(2000, 3, 1))
