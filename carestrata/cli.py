@@ -82,6 +82,12 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     _show(run_history(Warehouse(spark, args.warehouse)), args)
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that only earlier versions of the tables need. Nothing is removed."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def _drift(spark: SparkSession, args: Arguments) -> bool:
     """List the files in which the landing folder differs from what was loaded."""
     loaded = Warehouse(spark, args.warehouse).bronze.store.published()["bronze_bundles"]
@@ -188,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--through", type=int, choices=BATCHES, default=BATCHES[-1], help="last batch to do in this run")
 
     command("history", _history, "--warehouse")
-
+    command("unused", _unused, "--warehouse")
     command("drift", _drift, "--landing", "--warehouse")
 
     option = command("check-counts", _check_counts, "--source", "--warehouse", "--output")

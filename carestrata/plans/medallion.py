@@ -132,7 +132,7 @@ class Warehouse:
             return Run(bronze, before)
 
         draft = self.store.draft(empty=not continues)
-        unpacked = self.bronze.store.version(before.facts["bronze_version"] if continues else 0)
+        unpacked = self._bronze_of(draft)
         for stage in STAGES:
             names = [name for name in stage if name in only]
             recounted = {"row_counts": draft.recount(gate.COUNTED_TABLES)} if "reconciliation" in names else {}
@@ -144,15 +144,14 @@ class Warehouse:
     def runs(self) -> list[Run]:
         """Every run that built anything, oldest first."""
         versions = map(self.store.version, range(1, self.store.latest().number + 1))
-        return [Run(self.bronze.store.version(built.facts["bronze_version"]), built) for built in versions]
+        return [Run(self._bronze_of(built), built) for built in versions]
 
     def published(self) -> Datasets:
         """What readers see: the last version that passed, with the bronze table as it was then."""
         version = self.store.published()
         if not version.number:
             raise LookupError(f"No run has been published at {self.root}")
-        bronze = self.bronze.store.version(version.facts["bronze_version"])
-        return catalog.datasets(version, bronze, as_of=date.fromisoformat(version.facts["as_of"]))
+        return catalog.datasets(version, self._bronze_of(version), as_of=date.fromisoformat(version.facts["as_of"]))
 
     def create_views(self) -> None:
         """Make each published table a temporary view of the session, for use in SQL."""
@@ -160,6 +159,14 @@ class Warehouse:
         for name in filter(tables.is_given, catalog.TABLES):
             tables[name].createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions need. The library removes nothing; an operator may."""
+        still_read = map(self._bronze_of, (self.store.latest(), self.store.published()))
+        return self.bronze.store.unused_folders(*still_read) + self.store.unused_folders()
+
+    def _bronze_of(self, built: Version) -> Version:
+        return self.bronze.store.version(built.facts.get("bronze_version", 0))
+
     def _write_stage(self, names: list[str], draft: Draft, whole: Datasets, added: Datasets) -> None:
         pieces = []
         for name in names:

@@ -31,8 +31,10 @@ def write_document(tables: Version, sections: Iterable[str], **extra: object) ->
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
     if inline:
         rows = union_all(project(tables[name], _section=f"'{name}'", _json=as_json) for name in inline)
-        for section, text in sorted(rows.collect()):
+        for section, text in rows.collect():
             inline[section].append(json.loads(text))
+    for section_rows in inline.values():
+        section_rows.sort(key=lambda row: [(value is None, value) for value in row.values()])
     file.create_text(json.dumps(document | inline | extra, indent=1, ensure_ascii=False))
     return path
 

@@ -28,6 +28,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def children(self) -> list[str]:
+        """The names in this folder."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

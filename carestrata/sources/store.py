@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import re
 import threading
 import uuid
 from bisect import bisect_left
@@ -26,6 +27,8 @@ from carestrata.sources.paths import SharedPath
 
 MAX_PARTS = 32
 
+_PART_NAME = re.compile(r"part=v(\d+)-\w+")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -183,6 +186,7 @@ class TableStore:
         self._min_task_rows = min_task_rows
 
     def in_few_tasks(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """`rows` in no more tasks than their number is worth."""
         if self._min_task_rows and row_count < self._min_task_rows * self.spark.sparkContext.defaultParallelism:
             return rows.coalesce(row_count // self._min_task_rows + 1)
         return rows
@@ -220,6 +224,22 @@ class TableStore:
         carried = () if empty else (latest.tables, latest.facts)
         return Draft(self, latest.number + 1, latest.published_number, *carried)
 
+    def unused_folders(self, *also_keep: Version) -> list[str]:
+        """The table parts that neither the newest, the published nor the `also_keep` versions need.
+
+        An operator may remove them once no query is still reading an older version. The parts of a draft that
+        is being written are not listed, and the manifests must all stay.
+        """
+        latest = self.latest()
+        kept = (latest, self.published(), *also_keep)
+        needed = {part for version in kept for table in version.tables.values() for part in table.parts}
+        return [
+            f"{self.root}/{name}/{part}"
+            for name in sorted(latest)
+            for part in sorted(SharedPath(self.spark, f"{self.root}/{name}").children())
+            if part not in needed and (named := _PART_NAME.fullmatch(part)) and int(named[1]) <= latest.number
+        ]
+
 
 def save(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     """Publish `rows` as the table `name` of the store at `output`, and return the stored table."""

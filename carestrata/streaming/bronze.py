@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.catalog import DEFAULT_LABEL, layout
@@ -9,6 +11,7 @@ from carestrata.operators.relational import extend
 from carestrata.session import settings
 from carestrata.silver.entries import bronze_rows
 from carestrata.sources.folders import overlooked_files, read_listed, small_file_settings, stream_folder
+from carestrata.sources.paths import SharedPath
 from carestrata.sources.store import Draft, TableStore, Version
 from carestrata.streaming import runner
 
@@ -19,6 +22,7 @@ class Bronze:
     """The append-only table of files as they arrived. Bad files are kept and counted, as evidence.
 
     A file is known by its name: overwriting it changes nothing here, and renaming it loads it again.
+    Files may come through several landing folders, as long as no name occurs in two of them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = DEFAULT_LABEL):
@@ -36,9 +40,10 @@ class Bronze:
             draft.facts["delivery"] = delivery
 
         arriving = stream_folder(self.spark, landing)
+        folder_id = uuid.uuid5(uuid.NAMESPACE_URL, SharedPath(self.spark, landing).qualified()).hex
         with settings(self.spark, small_file_settings(self.spark)):
             # The warehouse tells new files from old by their parts, so parts must stay as they were written.
-            stream = runner.start_stream(arriving, self.store, append, merge_parts=False)
+            stream = runner.start_stream(arriving, self.store, append, name=folder_id, merge_parts=False)
             try:
                 overlooked = overlooked_files(self.spark, landing)
                 has_overlooked = not overlooked.isEmpty()

@@ -15,27 +15,36 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def start_stream(
-    source: DataFrame, store: TableStore, step: Step, every: str | None = None, merge_parts: bool = True
+    source: DataFrame,
+    store: TableStore,
+    step: Step,
+    every: str | None = None,
+    *,
+    name: str = "feed",
+    merge_parts: bool = True,
 ) -> StreamingQuery:
     """Apply `step` to each micro-batch and commit all the tables it wrote together.
 
     The stream stops once it has caught up, unless `every` (such as "1 minute") says how often to look for
     more. Spark repeats the last micro-batch after a crash; each commit records its batch's number, so a
-    repeat is recognised and skipped. `merge_parts` keeps a long-running stream from piling up small files.
+    repeat is recognised and skipped. Sources that take turns to feed one store each need their own `name`.
+    `merge_parts` keeps a long-running stream from piling up small files.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
+        progress = draft.facts.get("streams", {})
         stream_id = store.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        if draft.facts.get("stream_id", stream_id) != stream_id:
+        known_id, committed_batch = progress.get(name, (stream_id, -1))
+        if known_id != stream_id:
             raise RuntimeError(f"The stream's checkpoint under {store.root} was lost; refresh in full")
-        if batch_id > draft.facts.get("batch_id", -1):
+        if batch_id > committed_batch:
             step(batch, draft)
             if merge_parts:
                 draft.merge_small_parts()
-            draft.commit(stream_id=stream_id, batch_id=batch_id)
+            draft.commit(streams=progress | {name: (stream_id, batch_id)})
 
-    checkpoint = f"{store.root}/_stream/{generation(store.latest())}"
+    checkpoint = f"{store.root}/_stream/{name}-{generation(store.latest())}"
     writer = source.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

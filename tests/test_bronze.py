@@ -58,6 +58,20 @@ def test_a_restart_neither_loses_nor_repeats_a_file(bronze, tmp_path, after):
     assert rows_of(bronze.load(landing)[TABLE].select("file_name", "delivery")) == [("a.json", 1), ("empty.json", 1)]
 
 
+def test_several_landing_folders_feed_one_table(bronze, tmp_path):
+    first, second = (land(tmp_path / name, {f"{name}.json": "1"}) for name in "ab")
+    for folder in (first, second, f"file:{first}/"):
+        loaded = bronze.load(folder)
+    assert rows_of(loaded[TABLE].select("file_name", "delivery")) == [("a.json", 1), ("b.json", 2)]
+
+
+def test_a_large_delivery_is_loaded_in_several_commits(bronze, tmp_path, monkeypatch):
+    monkeypatch.setattr("carestrata.sources.folders.batch_bytes", lambda _: 25)
+    loaded = bronze.load(land(tmp_path / "landing", {f"{number}.json": "x" * 10 for number in range(5)}))
+    assert sorted(loaded.tables[TABLE].parts.values()) == [1, 2, 2]
+    assert rows_of(loaded[TABLE].select("file_name", "delivery")) == [(f"{number}.json", 1) for number in range(5)]
+
+
 def test_an_empty_folder_gives_an_empty_table(bronze, tmp_path):
     assert bronze.load(land(tmp_path / "landing", {}))[TABLE].count() == 0
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from carestrata.session import scratch_folder, shared_folder
-from carestrata.sources.store import Layout, TableStore
+from carestrata.sources.store import Draft, Layout, TableStore
 
 
 @pytest.fixture
@@ -30,6 +30,22 @@ def test_readers_see_only_what_was_committed_and_published(spark, store):
     assert [version["numbers"].count() for version in (first, store.published(), store.latest())] == [3, 3, 5]
 
 
+def test_only_superseded_and_abandoned_parts_are_unused(spark, store):
+    def write() -> tuple[Draft, str]:
+        draft = store.draft()
+        draft.replace("numbers", spark.range(1))
+        return draft, f"{store.root}/numbers/{min(draft.tables['numbers'].parts)}"
+
+    _, abandoned = write()
+    first, superseded = write()
+    first.commit()
+    write()[0].commit()
+    write()[0].commit(publish=False)
+    write()
+    assert store.unused_folders() == sorted([abandoned, superseded])
+    assert store.unused_folders(first) == [abandoned]
+
+
 def test_appends_add_up_their_counts_and_can_be_read_apart(spark, store):
     layout = Layout(counters={"large": "id > 2"}, partition_by=["parity"])
     versions = []

@@ -144,6 +144,8 @@ def test_a_backfill_stops_when_loaded_and_landed_files_differ(spark, tmp_path):
 @pytest.mark.parametrize(
     ("arguments", "printed"),
     [
+        (["history"], "100.25"),
+        (["unused"], "reconciliation/part=v1-"),
         (["report", "visit_class_costs"], "200.5"),
         (["report", "vital_trend", "--measure", "Systolic BP"], "120.0"),
         (["chart", "visits", "--by", "organization", "gender", "--only", "visit_year", "2021"], "Test Clinic"),
