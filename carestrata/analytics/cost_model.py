@@ -79,7 +79,7 @@ def train_and_score(visits: DataFrame, store: TableStore, first_held_out_year: i
     predicting the median training cost.
     """
     visits = checkpoint(extend(visits, held_out=f"visit_year >= {int(first_held_out_year)}"))
-    training = visits.where("NOT held_out")
+    training = visits.where("NOT held_out AND cost_usd < double('inf')")
     model = fit(training)
     draft = store.draft()
     model_folder = f"models/v{draft.number}-{uuid.uuid4().hex[:12]}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from carestrata.operators.graph import IN_TASK_GRAPH_SIZE, connected_components, reachability
 from carestrata.operators.nested_links import link_lists, link_paths
-from carestrata.operators.relational import aggregate, lookup, project
+from carestrata.operators.relational import aggregate, lookup, one_per_element, project
 from carestrata.session import scratch_table
 from carestrata.silver.supporting import ENTRY_KEY, follow_in_file
 
@@ -14,7 +14,8 @@ from carestrata.silver.supporting import ENTRY_KEY, follow_in_file
 def edges(entries: DataFrame) -> DataFrame:
     """One row per link at any depth of each distinct entry, with its path and what it finds in the file."""
     listed = link_paths(entries, *ENTRY_KEY, "resource_type").distinct()
-    links = project(listed, *ENTRY_KEY, "inline_outer(links)", source_type="resource_type").where("path IS NOT NULL")
+    each = one_per_element(listed, "links", "place", "edge")
+    links = project(each, *ENTRY_KEY, "edge.path", "edge.link", source_type="resource_type")
     followed = follow_in_file(links, "link", entries, target_type="resource_type")
     return followed.selectExpr(*ENTRY_KEY, "path", "source_type", "link", "found AS resolved", "target_type")
 

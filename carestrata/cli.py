@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,7 @@ from carestrata.streaming.jobs import STREAMS
 from carestrata.streaming.runner import start_stream
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], bool | None]
 
 _OPTIONS = {
     "--source": {"required": True, "help": "folder of source bundle files"},
@@ -169,14 +170,19 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _described(functions: Mapping[str, Callable[..., DataFrame]]) -> str:
+    return "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in functions.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carestrata", description="Health-record bundles on Spark.")
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit was given")
     parser.add_argument("--rows", type=int, default=50, help="rows of each result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[..., bool | None], *shared_options: str) -> Callable[..., object]:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Command, *shared_options: str, epilog: str | None = None) -> Callable[..., object]:
+        texts = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
+        subparser = commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         subparser.set_defaults(run=run)
         for flag in shared_options:
             subparser.add_argument(flag, **_OPTIONS[flag])
@@ -206,8 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("sample", _sample, "--source", "--output")
     option("--size", type=int, default=SAMPLE_SIZE)
 
-    option = command("report", _report, "--warehouse")
-    option("name", choices=REPORTS)
+    option = command("report", _report, "--warehouse", epilog=_described(REPORTS))
+    option("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
     option("--year", type=int)
     option("--measure", choices=MEASURE_NAMES.values())
 
@@ -228,8 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=STREAMS)
     option("--every", help='keep running, looking for new rows this often, such as "1 minute"')
 
-    option = command("job", _job, "--data")
-    option("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
+    option = command("job", _job, "--data", epilog=_described(JOBS))
+    option("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     option("--output", help="folder to write to; by default a new one in the shared folder")
     option("--as-of", type=date.fromisoformat)
     option("--year", type=int)

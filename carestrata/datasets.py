@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from carestrata.functions.sql import literal
-from carestrata.operators.records import REFERENCE_TYPES, is_parsed, may_mention, of_type
+from carestrata.operators.records import REFERENCE_TYPES, mentioning, of_type
 from carestrata.operators.relational import project, union_all
 from carestrata.session import scratch_table
 from carestrata.silver.typed import TYPED_TABLES, flatten_together
@@ -74,9 +74,9 @@ class Datasets:
 
         Raw entries that cannot hold any are dropped before they are parsed. The job must still filter exactly.
         """
-        if self.is_given(TYPED_TABLES[resource_type].name) or is_parsed(self["patient_entries"]):
+        if self.is_given(TYPED_TABLES[resource_type].name):
             return self
-        entries = self["patient_entries"].where(f"NOT resource_type <=> '{resource_type}' OR {may_mention(*texts)}")
+        entries = mentioning(self["patient_entries"], *texts, unless=f"NOT resource_type <=> '{resource_type}'")
         return Datasets(self._definitions, ChainMap({"patient_entries": entries}, self._given), self.as_of)
 
     def flattened_once(self, resource_types: Sequence[str], *columns: str) -> Datasets:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from carestrata import tasks
 from carestrata.functions.documents import text
 from carestrata.functions.sql import literal
-from carestrata.operators.records import as_text, is_parsed, may_mention, with_document
-from carestrata.operators.relational import extend, project
+from carestrata.operators.records import as_text, is_parsed, mentioning, with_document
+from carestrata.operators.relational import extend, one_per_element, project
 
 # In valid JSON, a quote inside a text is always escaped. So `"reference":` whose first quote has no
 # backslash before it is a member name, and never words inside a value.
@@ -24,11 +24,10 @@ def nested_links(entries: DataFrame, *kept: str, containing: str | None = None)
     Invalid records have no links. `containing` is a text that all links of interest hold; records that
     cannot have such a link are then passed over without being parsed.
     """
-    if containing and not is_parsed(entries):
-        entries = entries.where(may_mention(containing))
+    if containing:
+        entries = mentioning(entries, containing)
     listed = project(_with_valid_text(entries), *kept, links=_escaped_links("_valid_text"))
-    found = listed.selectExpr(*kept, "explode_outer(links) AS link").where("link IS NOT NULL")
-    return project(found, *kept, link=_unescaped("link"))
+    return project(one_per_element(listed, "links", "_place", "link"), *kept, link=_unescaped("link"))
 
 
 def link_lists(entries: DataFrame, *kept: str) -> DataFrame:

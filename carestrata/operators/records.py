@@ -47,9 +47,15 @@ def records(entries: DataFrame, *resource_types: str) -> DataFrame:
     return chosen if is_parsed(entries) else with_document(chosen, "resource", "resource")
 
 
-def may_mention(*texts: str) -> str:
-    """A cheap test on unparsed JSON that is false only if none of `texts` can be in it, even escaped."""
-    return "(" + " OR ".join(f"contains(resource, {literal(text)})" for text in (*texts, "\\")) + ")"
+def mentioning(entries: DataFrame, *texts: str, unless: str = "false") -> DataFrame:
+    """Drop, without parsing them, the entries that cannot hold any of `texts`, even spelled with escapes.
+
+    This only saves work: others may remain, so the caller must still filter exactly. Entries that meet
+    `unless` always stay.
+    """
+    if is_parsed(entries):
+        return entries
+    return entries.where(" OR ".join([unless, *(f"contains(resource, {literal(text)})" for text in (*texts, "\\"))]))
 
 
 def as_text(entries: DataFrame) -> DataFrame:

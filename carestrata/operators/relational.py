@@ -28,6 +28,16 @@ def aggregate(rows: DataFrame, /, *keys: str, **named: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"{value} AS `{name}`") for name, value in named.items()))
 
 
+def one_per_element(rows: DataFrame, elements: str, index: str, element: str, keep_empty: bool = False) -> DataFrame:
+    """Add an `index` and an `element` column, with one row for each element of the list `elements`.
+
+    Before a plain explode, Spark computes the list twice more just to see whether it is empty. An outer
+    explode and a filter give the same rows without that.
+    """
+    exploded = rows.selectExpr("*", f"posexplode_outer({elements}) AS ({index}, {element})")
+    return exploded if keep_empty else exploded.where(f"{index} IS NOT NULL")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -45,15 +55,15 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def latest(rows: DataFrame, /, *keys: str, **also: str) -> DataFrame:
-    """The latest row for each non-null key, plus any further aggregates over all of the key's rows.
+def latest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The latest row for each non-null key.
 
     As an aggregate, this shrinks a key with very many versions to one row per task before the shuffle.
     """
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     winner = f"max_by(struct({others}), struct({', '.join(LOAD_ORDER)}))"
-    return aggregate(keyed, *keys, _latest=winner, **also).select(*keys, "_latest.*", *also)
+    return aggregate(keyed, *keys, _latest=winner).select(*keys, "_latest.*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, how: str = "left", /, **on: str) -> DataFrame:
@@ -66,12 +76,15 @@ def lookup(rows: DataFrame, table: DataFrame, how: str = "left", /, **on: str) -
     of a shuffle of their own, which a side that was just aggregated by the key does not. Joining on the
     keys' bytes, a different expression, gives each side that shuffle.
     """
-    names = {column: f"_key_{position}" for position, column in enumerate(on)}
-    computed = {f"{names[column]}_sought": sql for column, sql in on.items() if not sql.isidentifier()}
-    sought = {names[column]: sql if sql.isidentifier() else f"{names[column]}_sought" for column, sql in on.items()}
-    matches = " AND ".join(f"binary(string({left})) = binary(string({right}))" for right, left in sought.items())
-    keyed = project(rows, "*", **computed) if computed else rows
-    return keyed.join(table.withColumnsRenamed(names), F.expr(matches), how).drop(*sought, *computed)
+    matches, helpers = [], []
+    for position, (column, sought) in enumerate(on.items()):
+        key, computed = f"_key_{position}", f"_sought_{position}"
+        table = table.withColumnRenamed(column, key)
+        if not sought.isidentifier():
+            rows, sought = project(rows, "*", **{computed: sought}), computed
+        matches.append(f"binary(string({sought})) = binary(string({key}))")
+        helpers += [key, computed]
+    return rows.join(table, F.expr(" AND ".join(matches)), how).drop(*helpers)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

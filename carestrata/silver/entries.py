@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from carestrata.functions.documents import list_length, text, value
 from carestrata.functions.text import sha256
 from carestrata.operators.records import with_document
-from carestrata.operators.relational import project
+from carestrata.operators.relational import one_per_element, project
 
 # The type and id of each of a bundle's records, which is far cheaper to take than the records themselves.
 RECORD_HEADS = (
@@ -53,7 +53,7 @@ def unpack(bundles: DataFrame, *kept: str, keep_empty: bool = False) -> DataFram
         entries=value("entry", "array<struct<fullUrl:string,resource:variant>>", "bundle"),
     )
     return project(
-        _one_per_element(listed, "entries", keep_empty),
+        one_per_element(listed, "entries", "entry_index", "entry", keep_empty),
         "file_name",
         "entry_index",
         "bundle_type",
@@ -80,7 +80,7 @@ def unpack_as_text(bundles: DataFrame) -> DataFrame:
     lists = {"address": addresses, "head": RECORD_HEADS, "text": texts}
     listed = project(bundles, "file_name", "bundle_type", patient_id=FILE_PATIENT, **lists)
     return project(
-        _one_per_element(listed, "arrays_zip(address, head, text)"),
+        one_per_element(listed, "arrays_zip(address, head, text)", "entry_index", "entry"),
         "file_name",
         "entry_index",
         "bundle_type",
@@ -96,15 +96,9 @@ def record_heads(bundles: DataFrame, *kept: str) -> DataFrame:
     """file_name, resource_type and resource_id of every entry, for jobs that only count records."""
     listed = project(bundles, "file_name", *kept, heads=RECORD_HEADS)
     return project(
-        _one_per_element(listed, "heads"),
+        one_per_element(listed, "heads", "entry_index", "entry"),
         "file_name",
         *kept,
         resource_type="entry.resourceType",
         resource_id="entry.id",
     )
-
-
-def _one_per_element(rows: DataFrame, elements: str, keep_empty: bool = False) -> DataFrame:
-    """An inner explode, written as an outer one so that Spark does not build the list again to test it."""
-    exploded = rows.selectExpr("*", f"posexplode_outer({elements}) AS (entry_index, entry)")
-    return exploded if keep_empty else exploded.where("entry_index IS NOT NULL")

@@ -6,15 +6,12 @@ place in the shared folder) and returns the stored table. A broken FAIL rule kee
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.catalog import commit_if_sound, from_entries, layout, write_table
-from carestrata.operators.records import of_type
 from carestrata.operators.relational import union_all
-from carestrata.session import in_parallel, scratch_table
 from carestrata.silver import supporting
 from carestrata.silver.entries import parse_bundles, unpack_as_text
 from carestrata.sources.feed import Feed
@@ -109,13 +106,8 @@ def flatten_report_results(spark: SparkSession, data_dir: str, output: str | Non
 
 def flatten_other_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One table for each of the smaller clinical record types, returned together."""
-    flattened = supporting.minor_records(Feed(spark, data_dir).entries())
-    by_type = scratch_table(flattened, "minor-records", ["resource_type"]).select(*flattened.columns)
-    names = {kind: "silver" + re.sub("([A-Z])", r"_\1", kind).lower() for kind in supporting.MINOR_TYPES}
-    draft = TableStore(spark, output).draft()
-    in_parallel(spark, lambda kind: draft.replace(names[kind], of_type(by_type, kind)), names)
-    stored = draft.commit()
-    return union_all(stored[name] for name in names.values())
+    stored = supporting.store_minor_records(Feed(spark, data_dir).entries(), TableStore(spark, output))
+    return union_all(stored[minor.table] for minor in supporting.MINOR_TYPES.values())
 
 
 def prescription_drug_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

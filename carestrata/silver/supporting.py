@@ -6,6 +6,8 @@ after flattening, when a row is a few short columns rather than a whole record.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from carestrata.functions.documents import number, text, time, value
@@ -13,21 +15,31 @@ from carestrata.functions.links import link, patient_of, patient_of_any_type, ta
 from carestrata.functions.sql import choose
 from carestrata.functions.text import base64_bytes, utf8_text
 from carestrata.functions.times import iso_time
-from carestrata.operators.records import records
+from carestrata.operators.records import of_type, records
 from carestrata.operators.relational import LOAD_ORDER, extend, latest, lookup, project
+from carestrata.session import in_parallel, scratch_table
 from carestrata.silver.typed import CLAIM, MEDICATION_REQUEST, first_code, quantity
+from carestrata.sources.store import TableStore, Version
 
 ENTRY_KEY = ("file_name", "entry_index")
 
-# For each of the smaller clinical types: where it says what it is about, and where it says when.
+
+class MinorType(NamedTuple):
+    """One of the smaller clinical types: its table, and the paths that say what a record is about and when."""
+
+    table: str
+    subject: str | None
+    time: str
+
+
 MINOR_TYPES = {
-    "CarePlan": ("category[0].text", "period.start"),
-    "CareTeam": (None, "period.start"),
-    "AllergyIntolerance": ("code.text", "recordedDate"),
-    "Device": ("type.text", "manufactureDate"),
-    "SupplyDelivery": ("suppliedItem.itemCodeableConcept.text", "occurrenceDateTime"),
-    "ImagingStudy": ("procedureCode[0].text", "started"),
-    "MedicationAdministration": ("medicationCodeableConcept.text", "effectiveDateTime"),
+    "CarePlan": MinorType("silver_care_plan", "category[0].text", "period.start"),
+    "CareTeam": MinorType("silver_care_team", None, "period.start"),
+    "AllergyIntolerance": MinorType("silver_allergy", "code.text", "recordedDate"),
+    "Device": MinorType("silver_device", "type.text", "manufactureDate"),
+    "SupplyDelivery": MinorType("silver_supply", "suppliedItem.itemCodeableConcept.text", "occurrenceDateTime"),
+    "ImagingStudy": MinorType("silver_imaging_study", "procedureCode[0].text", "started"),
+    "MedicationAdministration": MinorType("silver_dose", "medicationCodeableConcept.text", "effectiveDateTime"),
 }
 
 
@@ -93,8 +105,8 @@ def report_results(entries: DataFrame) -> DataFrame:
 
 def minor_records(entries: DataFrame) -> DataFrame:
     """Patient, visit, status, subject and time of the records of all `MINOR_TYPES`."""
-    subjects = {name: text(subject) for name, (subject, _) in MINOR_TYPES.items() if subject}
-    times = {name: text(when) for name, (_, when) in MINOR_TYPES.items()}
+    subjects = {name: text(minor.subject) for name, minor in MINOR_TYPES.items() if minor.subject}
+    times = {name: text(minor.time) for name, minor in MINOR_TYPES.items()}
     return project(
         records(entries, *MINOR_TYPES),
         *ENTRY_KEY,
@@ -108,6 +120,15 @@ def minor_records(entries: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def store_minor_records(entries: DataFrame, store: TableStore) -> Version:
+    """Publish one table for each of the `MINOR_TYPES`, all from a single scan of the entries."""
+    flattened = minor_records(entries)
+    by_type = scratch_table(flattened, "minor-records", ["resource_type"]).select(*flattened.columns)
+    draft = store.draft()
+    in_parallel(store.spark, lambda name: draft.replace(MINOR_TYPES[name].table, of_type(by_type, name)), MINOR_TYPES)
+    return draft.commit()
+
+
 def prescribed_drugs(entries: DataFrame) -> DataFrame:
     """The drug of every prescription: its own code or, failing that, the Medication record it links to."""
     columns = ("patient_id", "rx_code", "rx_text", "medication_link")

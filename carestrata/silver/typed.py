@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from carestrata.functions.documents import elements, list_length, number, present, text, time
 from carestrata.functions.links import link, patient_of, search_key, visit_of
 from carestrata.functions.sql import is_in
-from carestrata.functions.times import utc_date
-from carestrata.operators.records import of_type, records
-from carestrata.operators.relational import project
+from carestrata.functions.times import iso_time, utc_date
+from carestrata.operators.records import mentioning, of_type, records
+from carestrata.operators.relational import one_per_element, project
 
 
 @dataclass(frozen=True)
@@ -272,34 +272,44 @@ TYPED_TABLES = {
 
 def observation_components(entries: DataFrame) -> DataFrame:
     """One row for each piece of a many-valued measurement, such as the two blood pressures."""
-    pieces = f"posexplode({elements('component')}) AS (component_index, piece)"
     return project(
-        records(entries, "Observation").selectExpr("resource_id", "resource", pieces),
-        observation_id="resource_id",
-        patient_id=OBSERVATION.fields["patient_id"],
-        component_index="component_index",
+        _observation_pieces(mentioning(entries, "component"), elements("component")),
+        "observation_id",
+        "patient_id",
+        component_index="position",
         code=first_code("code", "piece"),
         code_text=text("code.text", "piece"),
         **quantity("piece"),
         value_code=first_code("valueCodeableConcept", "piece"),
         value_text=text("valueString", "piece"),
-        effective_at=OBSERVATION.fields["effective_at"],
+        effective_at=iso_time("effective"),
     )
 
 
 def readings(entries: DataFrame) -> DataFrame:
     """Observations and their components in one frame, parsing each record once for both."""
-    pieces = f"array_prepend(coalesce({elements('component')}, array()), resource)"
     return project(
-        records(entries, "Observation").selectExpr("resource", f"posexplode({pieces}) AS (position, piece)"),
-        patient_id=OBSERVATION.fields["patient_id"],
-        effective_at=OBSERVATION.fields["effective_at"],
+        _observation_pieces(entries, f"array_prepend(coalesce({elements('component')}, array()), resource)"),
+        "patient_id",
+        effective_at=iso_time("effective"),
         code=first_code("code", "piece"),
         **quantity("piece"),
         is_component="position > 0",
     )
 
 
+def _observation_pieces(entries: DataFrame, pieces: str) -> DataFrame:
+    """One row per `piece` of each observation, with the little that it needs of the whole record."""
+    listed = project(
+        records(entries, "Observation"),
+        observation_id="resource_id",
+        patient_id=patient_of("Observation"),
+        effective=text("effectiveDateTime"),
+        pieces=pieces,
+    )
+    return one_per_element(listed, "pieces", "position", "piece")
+
+
 def flatten_together(entries: DataFrame, resource_types: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Some `columns` of several typed tables from a single scan. A column that a type lacks is null."""
     fields = {}

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata import tasks
 from carestrata.functions.sql import literal
-from carestrata.operators.relational import project
+from carestrata.operators.relational import project, small_table
 from carestrata.session import scratch_table
 from carestrata.sources.feed import batch_bytes
 from carestrata.sources.paths import SharedPath
 
-_HIDDEN = "left(file_name, 1) IN ('.', '_')"
+# Checksums, unfinished copies and the marker that a finished job leaves are not data.
+_BOOKKEEPING = "file_name = '_SUCCESS' OR (startswith(file_name, '.') AND NOT endswith(file_name, '.json'))"
 
-# Spark's file sources trip over some characters in a name: Hadoop cannot open a name with a colon, and
-# for each name with a wildcard character a file stream reads its whole micro-batch once more. They are
-# therefore shown only plain names. A glob cannot repeat a class, so this one nests a copy per position.
-_LONGEST_PLAIN_NAME = 255
-_AWKWARD_CHARACTERS = r"\[\]\{\}\*\?\\:"
-_PLAIN_NAME_GLOB = f"{{,[!{_AWKWARD_CHARACTERS}]" * _LONGEST_PLAIN_NAME + "}" * _LONGEST_PLAIN_NAME
-_PLAIN_NAME = rf"^[^{_AWKWARD_CHARACTERS}]{{1,{_LONGEST_PLAIN_NAME}}}\z"
+# Spark's file sources trip over some names. Most that start with '.' or '_' are skipped, one with a colon
+# cannot be opened, and for each with a wildcard character a stream reads its whole micro-batch once more.
+# They are therefore shown only plain names. A glob cannot repeat a class, so this one nests a copy for
+# each position.
+_AWKWARD = r"\[\]\{\}\*\?\\:"
+_LATER_CHARACTERS = 254
+_PLAIN_NAME = rf"^[^._{_AWKWARD}][^{_AWKWARD}]{{0,{_LATER_CHARACTERS}}}\z"
+_PLAIN_NAME_GLOB = f"[!._{_AWKWARD}]" + f"{{,[!{_AWKWARD}]" * _LATER_CHARACTERS + "}" * _LATER_CHARACTERS
 
 # By default a file stream ignores files a week older than the newest one; late deliveries are older.
 _ANY_AGE = "365000d"
@@ -31,27 +33,28 @@ _COPY_BYTES_PER_TASK = 1 << 30
 def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False, only: str = "true") -> DataFrame:
     """file_name, file_size and modified_at of every data file (or `only` some), as the folder is now.
 
-    Checksums, markers and unfinished copies (names that start with '.' or '_' and are not JSON) are not data.
     The listing is written out. Spark would otherwise take it for the single row that it grows from, and
     broadcast it however long it is.
     """
-    lister = partial(tasks.list_files, SharedPath(spark, folder).qualified(), missing_ok)
+    path = SharedPath(spark, folder)
+    if missing_ok and not path.exists():
+        return small_table(spark, [], "file_name string, file_size bigint, modified_at timestamp")
     schema = "file_name string, file_size bigint, modified_micros bigint"
-    listed = spark.range(1, numPartitions=1).mapInArrow(lister, schema)
+    listed = spark.range(1, numPartitions=1).mapInArrow(partial(tasks.list_files, path.physical()), schema)
     files = project(listed, "file_name", "file_size", modified_at="timestamp_micros(modified_micros)")
-    return scratch_table(files.where(f"(NOT {_HIDDEN} OR endswith(file_name, '.json')) AND ({only})"), "listing")
+    return scratch_table(files.where(f"NOT ({_BOOKKEEPING}) AND ({only})"), "listing")
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of the data files that Spark's file sources do not read: empty, hidden or oddly named ones."""
-    return list_folder(spark, folder, only=f"file_size = 0 OR {_HIDDEN} OR file_name NOT RLIKE {literal(_PLAIN_NAME)}")
+    return list_folder(spark, folder, only=f"file_size = 0 OR file_name NOT RLIKE {literal(_PLAIN_NAME)}")
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     """file_name, modified_at and content of the files in a listing."""
     spark = listing.sparkSession
     shares = listing.select("file_name", "modified_at").repartition(spark.sparkContext.defaultParallelism, "file_name")
-    reader = partial(tasks.read_files, SharedPath(spark, folder).qualified())
+    reader = partial(tasks.read_files, SharedPath(spark, folder).physical())
     read = shares.mapInArrow(reader, "file_name string, modified_at timestamp, content binary")
     return project(read, "file_name", "modified_at", content="string(content)")
 
@@ -91,7 +94,7 @@ def copy_files(names: DataFrame, source: str, target: str, files: int, total_byt
     """Copy the files called file_name byte for byte. Their number and size decide the number of tasks."""
     spark = names.sparkSession
     slices = min(files, max(spark.sparkContext.defaultParallelism, total_bytes // _COPY_BYTES_PER_TASK))
-    copier = partial(tasks.copy_files, SharedPath(spark, source).qualified(), _made_folder(spark, target))
+    copier = partial(tasks.copy_files, SharedPath(spark, source).physical(), _made_folder(spark, target))
     _run(names.select("file_name").repartition(max(slices, 1), "file_name"), copier)
 
 
@@ -107,7 +110,7 @@ def _whole_files(binary_files: DataFrame) -> DataFrame:
 def _made_folder(spark: SparkSession, folder: str) -> str:
     path = SharedPath(spark, folder)
     path.make_folder()
-    return path.qualified()
+    return path.physical()
 
 
 def _run(rows: DataFrame, task: partial) -> None:

@@ -19,6 +19,10 @@ class SharedPath:
         """The absolute address with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    def physical(self) -> str:
+        """The address of an existing path behind any mount table, for tools that do not know Hadoop's."""
+        return self._system.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

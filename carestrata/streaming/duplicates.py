@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from carestrata.functions.sql import row
 from carestrata.functions.text import sha256
-from carestrata.operators.relational import aggregate, lookup, project
+from carestrata.operators.relational import aggregate, lookup, one_per_element, project
 from carestrata.session import checkpoint
 from carestrata.silver.entries import RECORD_HEADS, parse_bundles
 from carestrata.sources.store import Draft
@@ -50,13 +50,13 @@ def _marks(files: DataFrame) -> DataFrame:
     )
     holder = row(delivery="delivery", file_name="file_name", records="bigint(array_size(record_marks))")
     marks = project(listed, holder=holder, marks="array_append(record_marks, text_mark)")
-    return project(marks, "holder", mark="explode_outer(marks)").where("mark IS NOT NULL")
+    return one_per_element(marks, "marks", "place", "mark")
 
 
 def _flagged(repeats: DataFrame) -> DataFrame:
     current = aggregate(repeats, "mark", first_holder="min(first_holder)")
     per_file = aggregate(
-        lookup(repeats.drop("first_holder"), current, mark="mark"),
+        lookup(repeats.drop("first_holder").distinct(), current, mark="mark"),
         "holder",
         repeated_records=f"count_if({_IS_RECORD})",
         first_seen=f"min(first_holder) FILTER (WHERE {_IS_RECORD})",

@@ -2,8 +2,8 @@
 
 Record ids are random, so any load touches every part of the table, and rewriting it each time would cost
 as much as all loads so far. A merge instead appends its rows and notes, for the few records that now have
-several versions, which one is current; no record text is shuffled or read back. Once enough
-records have been corrected, the table is rewritten without the versions they replaced.
+several versions, which one is current; no record text is shuffled or read back. Once enough records have
+been corrected, the table is rewritten without the versions they replaced.
 """
 
 from __future__ import annotations

@@ -128,10 +128,10 @@ class Folder:
         self.system.move(partial, final)
 
 
-def list_files(address: str, missing_ok: bool, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_files(address: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name, size and modification time of each file in a folder."""
     folder = Folder(address)
-    listed = folder.system.get_file_info(fs.FileSelector(folder.path, allow_not_found=missing_ok))
+    listed = folder.system.get_file_info(fs.FileSelector(folder.path))
     for start in range(0, len(listed), _LISTING_BATCH_ROWS):
         files = [info for info in listed[start : start + _LISTING_BATCH_ROWS] if info.is_file]
         yield pa.record_batch(

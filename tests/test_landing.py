@@ -75,6 +75,7 @@ def test_a_half_batch_is_an_error(plan, source, tmp_path, monkeypatch):
 
 def test_files_survive_a_round_trip_through_a_folder(spark, tmp_path):
     texts = {"a b+é𠮷 {1}*.json": "line\r\nline é\n", "empty.json": "", ".dot.json": "{}", "packed.gz": "plain"}
+    texts |= {"_a=b.json": "1", "_metadata": "2", "x" * 255: "3"}
     files = build.frame(spark, "bundle_files", build.file_rows(texts)).drop("delivery")
     write_files(files, f"file:{tmp_path}/new folder")
     (tmp_path / "new folder" / "_SUCCESS").touch()
