@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata.catalog import from_entries
 from carestrata.landing.plan import SAMPLE_SIZE
 from carestrata.profiling import document, files, links, records, schema, sketches
-from carestrata.session import checkpoint, scratch_folder
+from carestrata.session import checkpoint, scratch_folder, scratch_table
 from carestrata.silver.entries import parse_bundles
 from carestrata.sources.feed import Feed
 from carestrata.sources.store import save
@@ -105,12 +105,14 @@ def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_merged_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Infer one nested schema over all bundle files and report each type's fields.
+    """Read all bundle files with one inferred nested schema, and report the shape of each type's fields.
 
-    The records are stored, together with the rescued text of whatever fits no record schema.
+    The records are stored under that schema, together with the rescued text of whatever is no record.
     """
-    rows = schema.records_and_rescued(parse_bundles(Feed(spark, data_dir).files()))
-    return schema.merged_shapes(save(rows, "records_and_rescued", output))
+    rows = scratch_table(schema.records_and_rescued(parse_bundles(Feed(spark, data_dir).files())), "records")
+    shapes = schema.merged_shapes(rows)
+    save(schema.with_merged_schema(rows, shapes), "merged_records", output)
+    return shapes
 
 
 def bundle_profile_document(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

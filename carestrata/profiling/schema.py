@@ -11,16 +11,20 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType, VariantType
 
 from carestrata.functions.documents import members, value
 from carestrata.functions.sql import literal
-from carestrata.operators.relational import aggregate, extend, project, union_all
+from carestrata.operators.relational import extend, project, union_all
 from carestrata.session import checkpoint
 from carestrata.silver.entries import unpack
 
 # Stand in the report's `field` column for whole files and entries that fit no record schema.
 UNREADABLE_FILE, ODD_ENTRY = "(file without an entry list)", "(entry without a record)"
 
+_MAX_MEMBERS = 1000
+_MAX_DEPTH = 16
+
 
 def records_and_rescued(bundles: DataFrame) -> DataFrame:
     """One row per entry, and one for each file that has no entry list.
@@ -72,15 +76,33 @@ def merged_shapes(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_merged_schema(rows: DataFrame) -> DataFrame:
-    """`records_and_rescued` with `resource` as one nested struct, inferred from all the records."""
-    inferred = aggregate(rows, schema="schema_of_variant_agg(resource)").first().schema
-    if not inferred.startswith("OBJECT"):
-        return rows
-    return extend(rows, resource=f"try_cast(resource AS {_as_struct_type(inferred)})")
+def with_merged_schema(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """`records_and_rescued` with `resource` as the one nested struct that their `merged_shapes` describe."""
+    # One field more than a struct may have is enough to know that the records must stay VARIANT.
+    fields = shapes.where("merged_type IS NOT NULL").select("field", "merged_type").distinct().take(_MAX_MEMBERS + 1)
+    inferred = StructType([StructField(name, _parsed_type(merged)) for name, merged in sorted(fields)])
+    return rows.withColumn("resource", rows["resource"].try_cast(_storable(inferred)))
+
+
+def _parsed_type(variant_schema: str) -> DataType:
+    """The type that a VARIANT schema names. It differs from DDL only in saying OBJECT for STRUCT."""
+    ddl = re.sub(r"`[^`]*`|\b(OBJECT)<", lambda found: "STRUCT<" if found[1] else found[0], variant_schema)
+    return DataType.fromDDL(ddl)
 
 
-def _as_struct_type(inferred: str) -> str:
-    """Rename the two types that only VARIANT has, leaving quoted field names alone."""
-    plain = {"OBJECT": "STRUCT", "VOID": "STRING"}
-    return re.sub(r"`[^`]*`|\b(OBJECT|VOID)\b(?!:)", lambda found: plain.get(found[1], found[0]), inferred)
+def _storable(inferred: DataType, depth: int = 0) -> DataType:
+    """The inferred type, with VARIANT for each part that cannot sensibly become columns.
+
+    Those are objects that are empty, that use names as data or have names differing only in case, values
+    that were only ever null, and anything nested very deeply.
+    """
+    if isinstance(inferred, NullType) or depth > _MAX_DEPTH:
+        return VariantType()
+    if isinstance(inferred, ArrayType):
+        return ArrayType(_storable(inferred.elementType, depth + 1))
+    if not isinstance(inferred, StructType):
+        return inferred
+    distinct_names = {name.lower() for name in inferred.names if name}
+    if len(distinct_names) < len(inferred) or not 0 < len(inferred) <= _MAX_MEMBERS:
+        return VariantType()
+    return StructType([StructField(member.name, _storable(member.dataType, depth + 1)) for member in inferred])

@@ -116,12 +116,25 @@ def test_conflicting_shapes_and_unreadable_files_are_rescued(spark):
     files = build.file_rows(build.sound_files("a") | {"page.json": "<html>", "odd.json": '{"entry":[{"resource":5}]}'})
     rows = schema.records_and_rescued(parse_bundles(build.frame(spark, "bundle_files", files)))
 
-    shapes = {(row.resource_type, row.field): row for row in schema.merged_shapes(rows).collect()}
+    report = schema.merged_shapes(rows)
+    shapes = {(row.resource_type, row.field): row for row in report.collect()}
     assert shapes["Location", "address"][2:] == (1, "OBJECT<city: STRING, state: STRING>", "VARIANT", True)
     assert shapes["Patient", "gender"][2:] == (1, "STRING", "STRING", False)
     assert shapes[None, schema.UNREADABLE_FILE].records == shapes[None, schema.ODD_ENTRY].records == 1
 
-    typed = schema.with_merged_schema(rows)
+    typed = schema.with_merged_schema(rows, report)
     patient = typed.where("resource.id = 'a'").selectExpr("resource.gender", "string(resource.address:[0].city)")
     assert rows_of(patient) == [("female", "Testton")]
     assert rows_of(typed.where("misfit IS NOT NULL").select("rescued")) == [("5",), ("<html>",)]
+
+
+def test_records_stored_under_the_merged_schema_keep_every_value(spark, tmp_path):
+    awkward = {"empty": {}, "cases": {"a": 1, "A": 2}, "odd names": {"a.b`": [[1]], "OBJECT<": "x"}, "blank": {"": 1}}
+    awkward["deep"] = json.loads('{"a":' * 30 + "1" + "}" * 30)
+    records = [build.record("Basic", "b", **awkward), build.history("p")[0] | {"maritalStatus": "M"}]
+    records += build.reference_records()
+    feed = build.write_feed(tmp_path, bundle_files=build.file_rows({"a.json": build.bundle(records)}))
+    jobs.infer_merged_schema(spark, feed, f"{feed}/out")
+    stored = TableStore(spark, f"{feed}/out").published()["merged_records"]
+    assert dict(stored.select("resource.gender", "resource.cases").dtypes) == {"gender": "string", "cases": "variant"}
+    assert [json.loads(text) for _, text in rows_of(stored.selectExpr("entry_index", "to_json(resource)"))] == records
