@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from carestrata.datasets import Datasets
+from carestrata.functions.numbers import steady_sum
 from carestrata.functions.times import utc_year
 from carestrata.gold.facts import CONDITION_NAME
 from carestrata.gold.views import current
@@ -17,7 +18,7 @@ def current_visits(tables: Datasets, *columns: str) -> DataFrame:
     """One row per visit id with some of its `columns` and cost_usd, which is null without a billed amount."""
     claims = current(tables, CLAIM, "encounter_id", "claim_type", "total_amount")
     billed = claims.where(f"claim_type = '{VISIT_CLAIM_TYPE}'")
-    costs = aggregate(billed, "encounter_id", cost_usd="sum(total_amount)")
+    costs = aggregate(billed, "encounter_id", cost_usd=steady_sum("total_amount"))
     return current(tables, ENCOUNTER, *columns).join(costs, "encounter_id", "left")
 
 
@@ -28,4 +29,5 @@ def by_condition(tables: Datasets) -> DataFrame:
     diagnosed = project(conditions, "encounter_id", condition=CONDITION_NAME)
     paired = diagnosed.where("condition IS NOT NULL").distinct().join(visits, "encounter_id")
     described = extend(paired, visit_type="type_text", visit_year=utc_year("start_at"))
-    return aggregate(described, "condition", "visit_type", "visit_year", visits="count(*)", cost_usd="sum(cost_usd)")
+    figures = {"visits": "count(*)", "cost_usd": steady_sum("cost_usd")}
+    return aggregate(described, "condition", "visit_type", "visit_year", **figures)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from carestrata.datasets import Datasets
+from carestrata.functions.numbers import steady_mean, steady_sum
 from carestrata.functions.sql import is_in
 from carestrata.functions.times import utc_date
 from carestrata.gold.views import for_measures
@@ -31,7 +32,7 @@ def activity_summary(tables: Datasets) -> DataFrame:
         tables.stacked(list(_ACTIVITY.values()), "patient_id", "total_amount", "start_at"),
         "patient_id",
         **{name: f"count_if(resource_type = '{kind}')" for name, kind in _ACTIVITY.items()},
-        claim_amount_usd="sum(total_amount)",
+        claim_amount_usd=steady_sum("total_amount"),
         first_visit=utc_date("min(start_at)"),
         last_visit=utc_date("max(start_at)"),
     )
@@ -45,7 +46,8 @@ def life_trend(tables: Datasets, measures: tuple[str, ...] = LIFE_MEASURES) -> D
     The window runs over yearly means, so it holds a lifetime's years however many readings a patient has.
     """
     readings = for_measures(tables, *measures)["gold_fact_vitals"].where(is_in("measure", measures))
-    yearly = aggregate(readings, "patient_id", "measure", "measured_year", readings="count(*)", mean="avg(value)")
+    figures = {"readings": "count(*)", "mean": steady_mean("value")}
+    yearly = aggregate(readings, "patient_id", "measure", "measured_year", **figures)
     births = project(tables["patients"], "patient_id", birth_year="year(birth_date)")
     lifetime = "OVER (PARTITION BY patient_id, measure ORDER BY measured_year)"
     return project(

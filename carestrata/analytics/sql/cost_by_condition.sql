@@ -1,4 +1,4 @@
-SELECT condition, visit_type, visit_year, count(*) AS visits, fsum(cost_usd) AS cost_usd
+SELECT condition, visit_type, visit_year, count(*) AS visits, exact_sum(cost_usd) AS cost_usd
 FROM (
     SELECT DISTINCT visit AS encounter_id,
            regexp_replace(r->>'$.code.text', ' \((disorder|finding|situation)\)$', '') AS condition

@@ -9,6 +9,6 @@ SELECT patient_id, gender, age_band, count(*) FILTER (resource_type = 'Encounter
        count(*) FILTER (resource_type = 'Procedure') AS procedures,
        count(*) FILTER (resource_type = 'Immunization') AS vaccines,
        count(*) FILTER (resource_type = 'Observation') AS observations,
-       count(*) FILTER (resource_type = 'Claim') AS claims, fsum(total_amount) AS claim_amount_usd,
+       count(*) FILTER (resource_type = 'Claim') AS claims, exact_sum(total_amount) AS claim_amount_usd,
        min(start_at::DATE) AS first_visit, max(start_at::DATE) AS last_visit
 FROM current_patient LEFT JOIN activity USING (patient_id) GROUP BY ALL

@@ -1,5 +1,5 @@
 WITH yearly AS (
-    SELECT patient_id, measure, measured_year, count(*) AS readings, favg(value) AS mean_value
+    SELECT patient_id, measure, measured_year, count(*) AS readings, exact_mean(value) AS mean_value
     FROM gold_fact_vitals
     WHERE measure IN ('BMI', 'Systolic BP', 'Diastolic BP', 'Glucose')
       AND patient_id IS NOT NULL AND measured_year IS NOT NULL

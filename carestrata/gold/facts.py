@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carestrata.functions.numbers import steady_sum
 from carestrata.functions.sql import is_in, translate
 from carestrata.functions.text import without_tag
 from carestrata.functions.times import minutes_between, utc_date, utc_year
@@ -48,7 +49,7 @@ def visits(encounters: DataFrame, **also: str) -> DataFrame:
 def with_visit_cost(visit_rows: DataFrame, silver_claim: DataFrame) -> DataFrame:
     """Add claim_cost_usd, the sum of each visit's institutional claims; null where none has an amount."""
     billed = silver_claim.where(f"claim_type = '{vocabulary.VISIT_CLAIM_TYPE}'")
-    costs = aggregate(billed, "encounter_id", claim_cost_usd="sum(total_amount)")
+    costs = aggregate(billed, "encounter_id", claim_cost_usd=steady_sum("total_amount"))
     return lookup(visit_rows, costs, encounter_id="encounter_id")
 
 

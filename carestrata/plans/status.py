@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from carestrata.functions.numbers import steady_sum
 from carestrata.operators.relational import aggregate, extend, project, small_table, union_all
 from carestrata.plans.medallion import Run, Warehouse
 from carestrata.sources.store import Version
@@ -69,8 +71,8 @@ def _claim_totals(versions: Sequence[Version]) -> dict[int, float | None]:
     }
     unread = {v.number: v.added_since(extended[v.number]) if v.number in extended else v for v in versions}
     claims = union_all(project(tables[_CLAIMS], "amount_usd", number=str(n)) for n, tables in unread.items())
-    totals = dict(aggregate(claims, "number", total="sum(amount_usd)").collect())
+    totals = dict(aggregate(claims, "number", total=steady_sum("amount_usd")).collect())
     for number, earlier in extended.items():
         if totals.get(earlier.number) is not None:
-            totals[number] = totals[earlier.number] + (totals.get(number) or 0)
+            totals[number] = float(Decimal(str(totals[earlier.number])) + Decimal(str(totals.get(number) or 0)))
     return totals

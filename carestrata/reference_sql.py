@@ -22,6 +22,8 @@ SHORTHANDS = {
         " THEN TRY_CAST(@ || substr('0000-01-01', length(@) + 1) AS TIMESTAMP) END"
     ),
     "as_number": r"CASE WHEN regexp_full_match(@, '[+-]?[\d.]+([eE][+-]?\d+)?') THEN TRY_CAST(@ AS DOUBLE) END",
+    "exact_sum": "sum(@::DECIMAL(18, 4))::DOUBLE",
+    "exact_mean": "sum(@::DECIMAL(18, 4))::DOUBLE / count(@)",
     "link_target": "replace(@, 'urn:uuid:', '')",
     "link_key": "split_part(@, '|', 2)",
     "in_utc": "make_timestamp(epoch_us(@))",
@@ -34,7 +36,7 @@ SHORTHANDS = {
 }
 
 _RECORD_SOURCES = ("any_record", "patient_record", "reference_record")
-_SHORTHAND_CALL = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([^()]*)\)")
+_SHORTHAND_CALL = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(((?:[^()]|\([^()]*\))*)\)")
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -63,5 +65,8 @@ class ReferenceSql:
             ordered[table] = f"{table} AS (\n{texts[table]})"
 
         include(name)
-        statement = "WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM {name}"
-        return _SHORTHAND_CALL.sub(lambda call: SHORTHANDS[call[1]].replace("@", f"({call[2]})"), statement)
+        return _spelled_out("WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM {name}")
+
+
+def _spelled_out(sql: str) -> str:
+    return _SHORTHAND_CALL.sub(lambda call: SHORTHANDS[call[1]].replace("@", f"({_spelled_out(call[2])})"), sql)

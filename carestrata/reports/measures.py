@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from carestrata.datasets import Datasets
+from carestrata.functions.numbers import steady_mean, steady_sum
 from carestrata.functions.sql import is_in, translate
 from carestrata.gold.vocabulary import ALIVE, CLINICAL, DECEASED, MEASURE_NAMES
 from carestrata.operators.ranking import top_with_ties
@@ -35,12 +36,17 @@ def _count(fact: str, condition: str = "true") -> Measure:
     return Measure(fact, f"count_if({condition})", (f"count_if({condition})",), "coalesce(sum({0}), 0)")
 
 
+def _tally(fact: str, counts: str) -> Measure:
+    return Measure(fact, f"sum({counts})", (f"sum({counts})",), "sum({0})")
+
+
 def _sum(fact: str, column: str) -> Measure:
-    return Measure(fact, f"sum({column})", (f"sum({column})",), "sum({0})")
+    return Measure(fact, steady_sum(column), (steady_sum(column),), steady_sum("{0}"))
 
 
 def _mean(fact: str, column: str) -> Measure:
-    return Measure(fact, f"avg({column})", (f"sum({column})", f"count({column})"), "try_divide(sum({0}), sum({1}))")
+    combined = "try_divide(" + steady_sum("{0}") + ", sum({1}))"
+    return Measure(fact, steady_mean(column), (steady_sum(column), f"count({column})"), combined)
 
 
 def _patients(fact: str, condition: str = "true") -> Measure:
@@ -75,16 +81,17 @@ MEASURES = {
     "vaccines_given": _count("treatments", "kind = 'vaccine'"),
     "uses": _count("treatments"),
     "readings": _count("gold_fact_vitals"),
-    # A mean over kilograms and blood pressures together would mean nothing.
+    # A mean or a sum over kilograms and blood pressures together would mean nothing.
     "average_value": _for_one_vital(_mean("gold_fact_vitals", "value")),
+    "total_value": _for_one_vital(_sum("gold_fact_vitals", "value")),
     "claims": _count("gold_fact_claim"),
     "patients_billed": _patients("gold_fact_claim"),
     "claim_amount_usd": _sum("gold_fact_claim", "amount_usd"),
-    "files_loaded": _sum("gold_load_statistics", "files"),
-    "records_loaded": _sum("gold_record_counts", "records"),
-    "records_lost_in_flattening": _sum("reconciliation", "typed_rows_missing"),
-    "duplicate_ids": _sum("reconciliation", "duplicate_resource_ids"),
-    "quarantined_issues": _sum("reconciliation", "quarantined_issues"),
+    "files_loaded": _tally("gold_load_statistics", "files"),
+    "records_loaded": _tally("gold_record_counts", "records"),
+    "records_lost_in_flattening": _tally("reconciliation", "typed_rows_missing"),
+    "duplicate_ids": _tally("reconciliation", "duplicate_resource_ids"),
+    "quarantined_issues": _tally("reconciliation", "quarantined_issues"),
 }
 
 # For each dimension: the key by which facts reach it, and the columns that it lends them.

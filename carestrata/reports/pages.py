@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.datasets import Datasets
+from carestrata.functions.numbers import steady_sum
 from carestrata.functions.sql import NULL_INT, NULL_TEXT, fan_out, is_in, literal, row
 from carestrata.gold.dimensions import BAND_ORDER
 from carestrata.gold.facts import INPUT_TYPES
@@ -95,7 +96,7 @@ def top_organizations(tables: Datasets, year: int = DEFAULT_YEAR, size: int = 10
         yearly.where("organization IS NOT NULL"),
         "organization",
         visits=f"double(sum(visits) FILTER (WHERE visit_year = {literal(year)}))",
-        cost="round(sum(visit_cost_usd), 2)",
+        cost=f"round({steady_sum('visit_cost_usd')}, 2)",
     )
     rankings = totals.unpivot("organization", ["visits", "cost"], "ranking", "value").where("value IS NOT NULL")
     return top_with_ties(rankings.select("ranking", "organization", "value"), size, "value", "ranking")
@@ -155,14 +156,14 @@ def vital_trend(tables: Datasets, measure: str = DEFAULT_MEASURE) -> DataFrame:
 def vitals_by_age(tables: Datasets, measure: str = DEFAULT_MEASURE) -> DataFrame:
     """The average of one measure by age band and gender, and of the blood pressures by age band alone."""
     by, shown = ["measure", "age_band", "gender"], [measure, *BLOOD_PRESSURES]
-    cells = chart(for_measures(tables, *shown), ["readings", "average_value"], by, {"measure": shown})
+    cells = chart(for_measures(tables, *shown), ["readings", "total_value"], by, {"measure": shown})
     return aggregate(
         extend(cells, gender=f"if(measure = {literal(measure)}, gender, NULL)"),
         "measure",
         "age_band",
         "gender",
         readings="sum(readings)",
-        average_value="sum(average_value * readings) / sum(readings)",
+        average_value=f"{steady_sum('total_value')} / sum(readings)",
     )
 
 
@@ -176,7 +177,7 @@ def claims_by_year_type(tables: Datasets) -> DataFrame:
     yearly = chart(tables, ["claims", "claim_amount_usd"], ["claim_type", "billed_year"])
     years = f"explode(if({is_in('billed_year', CHART_YEARS)}, array(billed_year, NULL), array(NULL)))"
     rows = project(yearly, "claim_type", "claims", "claim_amount_usd", billed_year=years)
-    return aggregate(rows, "claim_type", "billed_year", claims="sum(claims)", amount_usd="sum(claim_amount_usd)")
+    return aggregate(rows, "claim_type", "billed_year", claims="sum(claims)", amount_usd=steady_sum("claim_amount_usd"))
 
 
 def claims_by_age_band(tables: Datasets) -> DataFrame:

@@ -5,8 +5,8 @@ FROM (
     FROM current_patient
 ) POSITIONAL JOIN (
     SELECT count(*) AS visits, count(DISTINCT patient_id) AS patients_with_visits,
-           favg(duration_minutes) AS average_visit_minutes, fsum(claim_cost_usd) AS visit_cost_usd,
-           favg(claim_cost_usd) AS average_cost_per_visit
+           exact_mean(duration_minutes) AS average_visit_minutes, exact_sum(claim_cost_usd) AS visit_cost_usd,
+           exact_mean(claim_cost_usd) AS average_cost_per_visit
     FROM plain_visit
 ) POSITIONAL JOIN (
     SELECT count(*) AS diagnoses, count(DISTINCT patient_id) AS patients_affected,
@@ -18,4 +18,4 @@ FROM (
 POSITIONAL JOIN (SELECT count(*) AS procedures_done FROM gold_fact_procedure)
 POSITIONAL JOIN (SELECT count(*) AS vaccines_given FROM gold_fact_immunization)
 POSITIONAL JOIN (SELECT count(*) AS readings FROM gold_fact_vitals)
-POSITIONAL JOIN (SELECT count(*) AS claims, fsum(amount_usd) AS claim_amount_usd FROM gold_fact_claim)
+POSITIONAL JOIN (SELECT count(*) AS claims, exact_sum(amount_usd) AS claim_amount_usd FROM gold_fact_claim)

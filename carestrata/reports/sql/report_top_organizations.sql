@@ -10,7 +10,7 @@ FROM (
     SELECT 'visits' AS ranking, organization, count(*)::DOUBLE AS value
     FROM sited WHERE visit_year = 2021 GROUP BY organization
     UNION ALL
-    SELECT 'cost', organization, round(fsum(claim_cost_usd), 2)
+    SELECT 'cost', organization, round(exact_sum(claim_cost_usd), 2)
     FROM sited WHERE claim_cost_usd IS NOT NULL GROUP BY organization
 )
 QUALIFY rank <= 10

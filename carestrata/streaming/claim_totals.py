@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carestrata.functions.numbers import beyond_hundredths, hundredths
 from carestrata.functions.sql import fan_out, row
 from carestrata.functions.times import utc_year
 from carestrata.operators.records import records
@@ -15,10 +16,6 @@ from carestrata.sources.store import Draft
 VERSIONS, TOTALS = "claim_versions", "claim_totals"
 TOTAL_COLUMNS = ("billed_year", "claim_type", "claims", "amount_usd")
 
-# Sums are kept as decimals, so that taking an amount back leaves no trace. Whatever part of an amount a
-# decimal cannot hold (for real money, nothing) is summed apart as a double.
-_EXACT_AMOUNT = "coalesce(try_cast(claim.amount AS DECIMAL(26, 10)), 0)"
-
 
 def claim_versions(entries: DataFrame) -> DataFrame:
     """Each claim record as its id and a `claim` struct. Of two structs, the later one is the greater."""
@@ -32,7 +29,10 @@ def claim_versions(entries: DataFrame) -> DataFrame:
 
 
 def update_totals(versions: DataFrame, draft: Draft) -> None:
-    """Add the claims that are new or newer to the totals, and take back the versions that they replace."""
+    """Add the claims that are new or newer to the totals, and take back the versions that they replace.
+
+    The totals are kept in whole cents, so that taking an amount back leaves no trace.
+    """
     newest = aggregate(versions, "claim_id", claim="max(claim)")
     if VERSIONS in draft:
         newest = checkpoint(newest)
@@ -50,8 +50,8 @@ def update_totals(versions: DataFrame, draft: Draft) -> None:
         "claim.claim_type",
         claims="sign",
         amounts="if(claim.amount IS NULL, 0, sign)",
-        exact=f"sign * {_EXACT_AMOUNT}",
-        inexact=f"sign * (claim.amount - double({_EXACT_AMOUNT}))",
+        cents=f"sign * {hundredths('claim.amount')}",
+        remainder=f"sign * {beyond_hundredths('claim.amount')}",
     )
     if TOTALS in draft:
         movements = movements.union(draft[TOTALS].select(*movements.columns))
@@ -59,7 +59,7 @@ def update_totals(versions: DataFrame, draft: Draft) -> None:
         movements,
         "billed_year",
         "claim_type",
-        amount_usd="if(sum(amounts) > 0, double(sum(exact)) + sum(inexact), NULL)",
-        **{name: f"sum({name})" for name in ("claims", "amounts", "exact", "inexact")},
+        amount_usd="if(sum(amounts) > 0, sum(cents) / 100 + sum(remainder), NULL)",
+        **{name: f"sum({name})" for name in ("claims", "amounts", "cents", "remainder")},
     )
     draft.replace(TOTALS, totals.where("claims > 0"))

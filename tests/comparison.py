@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -48,29 +47,18 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows sorted by their exact cells first, so that rounding in floats cannot reorder them."""
-
-    def key(row: tuple) -> tuple:
-        exact = [repr(cell) if not isinstance(cell, float) else "" for cell in row]
-        return exact, [float(f"{cell:.9g}") for cell in row if isinstance(cell, float)]
-
-    return sorted(map(tuple, rows), key=key)
+    """Rows sorted in an order that allows nulls."""
+    return sorted(map(tuple, rows), key=lambda row: [repr(cell + 0.0 if type(cell) is float else cell) for cell in row])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns, types and rows, in any order of rows. Floats may differ by summation order."""
+    """The same columns, types and rows, in any order of rows. Even floats must be equal exactly."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert all(map(_same_cell, got, wanted)), f"{got} instead of {wanted}"
+        assert got == wanted, f"{got} instead of {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
-
-
-def _same_cell(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
-    return got == wanted

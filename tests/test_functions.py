@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from carestrata.functions import documents, links, text, times
+from carestrata.functions import documents, links, numbers, text, times
 from carestrata.functions.sql import literal
 from carestrata.operators.records import with_document
 from carestrata.operators.relational import project, small_table
@@ -36,6 +36,17 @@ def test_numbers_are_json_numbers_or_decimal_text(spark):
     check(spark, documents.number(""), numbers | dict.fromkeys(others))
 
 
+def test_sums_of_money_are_exact_and_finer_values_are_not_rounded_away(spark):
+    def total(*values: float | None) -> float | None:
+        rows = small_table(spark, [{"x": value} for value in values], "x double").repartition(3)
+        return project(rows, total=numbers.steady_sum("x")).first().total
+
+    assert total(*[0.1] * 1000, 0.07, -100, None) == 0.07
+    assert total(0.001, 0.00390625) == 0.001 + 0.00390625
+    assert total(1e307, 1e307) == 2e307
+    assert total(None) is None
+
+
 def test_json_null_is_not_present(spark):
     cases = {'{"a":""}': True, '{"a":{}}': True, '{"a":false}': True, '{"a":null}': False, "{}": False, None: False}
     check(spark, documents.present("a"), cases)
