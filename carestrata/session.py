@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ SESSION_DEFAULTS = {
     # Lookups count on adaptive execution to split the partition that holds a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Reference data is broadcast when it is measured, while the job runs, to be under this size.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.checkpoint.compress": "true",
     # One update compiles several hundred classes, which the next one needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -39,6 +42,10 @@ _UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Nothing reads a path before its write has returned, so no marker file need say that it is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# For each setting that `settings` has changed: the blocks that hold it, and its value before the first.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_lock = threading.Lock()
+
 
 def start_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start (or reuse) a session suited to these jobs. Without `master`, spark-submit decides."""
@@ -87,18 +94,28 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Apply session settings for the length of a block.
+
+    Jobs in several threads may hold the same setting. It is put back only when the last of them is done,
+    because a job that was planned under one value can fail if it runs under another.
+    """
+    with _held_lock:
+        for key, value in values.items():
+            holders, original = _held.get((spark, key)) or (0, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+            _held[spark, key] = holders + 1, original
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _held_lock:
+            for key in values:
+                holders, original = _held.pop((spark, key))
+                if holders > 1:
+                    _held[spark, key] = holders - 1, original
+                elif original is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, original)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from carestrata.operators.relational import spread
 from carestrata.sources.paths import SharedPath
@@ -22,12 +23,15 @@ SCHEMAS = {
 }
 
 # A micro-batch takes at most this much input per core, which bounds the work that a restart repeats.
-_BATCH_BYTES_PER_CORE = 512 << 20
+BATCH_BYTES_PER_CORE = 512 << 20
+# By default a file stream ignores files a week older than the newest one; late deliveries are older.
+_ANY_AGE = "365000d"
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The input that one micro-batch may take on this cluster."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes every file, however old, in micro-batches sized for this cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes)
 
 
 class Feed:
@@ -46,8 +50,7 @@ class Feed:
         if SharedPath(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the name of a single file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", batch_bytes(self.spark)).parquet(path)
+        return file_stream(self.spark, SCHEMAS[name]).parquet(path)
 
     def files(self) -> DataFrame:
         """Whole bundle files: file_name, delivery, modified_at, content."""

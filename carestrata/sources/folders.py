@@ -10,7 +10,7 @@ from carestrata import tasks
 from carestrata.functions.sql import literal
 from carestrata.operators.relational import project, small_table
 from carestrata.session import scratch_table
-from carestrata.sources.feed import batch_bytes
+from carestrata.sources.feed import file_stream
 from carestrata.sources.paths import SharedPath
 
 # Checksums, unfinished copies and the marker that a finished job leaves are not data.
@@ -25,8 +25,6 @@ _LATER_CHARACTERS = 254
 _PLAIN_NAME = rf"^[^._{_AWKWARD}][^{_AWKWARD}]{{0,{_LATER_CHARACTERS}}}\z"
 _PLAIN_NAME_GLOB = f"[!._{_AWKWARD}]" + f"{{,[!{_AWKWARD}]" * _LATER_CHARACTERS + "}" * _LATER_CHARACTERS
 
-# By default a file stream ignores files a week older than the newest one; late deliveries are older.
-_ANY_AGE = "365000d"
 _COPY_BYTES_PER_TASK = 1 << 30
 
 
@@ -67,9 +65,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_folder`, as a stream of the files not seen before. It lacks the `overlooked_files`."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", _PLAIN_NAME_GLOB)
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return _whole_files(reader.load(folder, maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes(spark)))
+    reader = file_stream(spark, "path string, modificationTime timestamp, length bigint, content binary")
+    return _whole_files(reader.format("binaryFile").load(folder, pathGlobFilter=_PLAIN_NAME_GLOB))
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:

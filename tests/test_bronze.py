@@ -66,8 +66,9 @@ def test_several_landing_folders_feed_one_table(bronze, tmp_path):
 
 
 def test_a_large_delivery_is_loaded_in_several_commits(bronze, tmp_path, monkeypatch):
-    monkeypatch.setattr("carestrata.sources.folders.batch_bytes", lambda _: 25)
-    loaded = bronze.load(land(tmp_path / "landing", {f"{number}.json": "x" * 10 for number in range(5)}))
+    monkeypatch.setattr("carestrata.sources.feed.BATCH_BYTES_PER_CORE", 25)
+    content = "x" * 10 * bronze.spark.sparkContext.defaultParallelism
+    loaded = bronze.load(land(tmp_path / "landing", {f"{number}.json": content for number in range(5)}))
     assert sorted(loaded.tables[TABLE].parts.values()) == [1, 2, 2]
     assert rows_of(loaded[TABLE].select("file_name", "delivery")) == [(f"{number}.json", 1) for number in range(5)]
 

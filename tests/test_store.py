@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
-from carestrata.session import scratch_folder, shared_folder
+from carestrata.session import scratch_folder, settings, shared_folder
 from carestrata.sources.store import Draft, Layout, TableStore
 
 
@@ -93,6 +94,15 @@ def test_a_second_writer_cannot_replace_a_commit(store):
     assert store.latest().facts == {"writer": "first"}
 
 
+def test_a_setting_stays_until_the_last_job_that_holds_it_is_done(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as second_job:
+        with settings(spark, {key: "3"}):
+            second_job.enter_context(settings(spark, {key: "3"}))
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) is None
+
+
 def _cluster_session(configured: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=configured, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from carestrata import catalog
@@ -49,6 +51,15 @@ def test_claim_totals(spark, tmp_path, expected_of_odd):
     assert_same(run_in_cuts(spark, jobs.stream_claim_totals, tmp_path, cuts), expected_of_odd["stream_claim_totals"])
 
 
+def test_a_late_file_with_an_old_time_is_still_read(spark, tmp_path):
+    for name in "ab":
+        build.grow_feed(tmp_path, "bundle_entries", build.entry_rows([build.claim(name, "v", 1)], name))
+        if name == "b":
+            os.utime(max((tmp_path / "bundle_entries.parquet").iterdir()), (86_400, 86_400))
+        totals = jobs.stream_claim_totals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(totals) == [(2021, "institutional", 2, 2.0)]
+
+
 def test_duplicate_loads(spark, tmp_path, expected_of_odd):
     newest_first = sorted(ODD["bundle_files"], key=lambda row: (row["delivery"], row["file_name"]), reverse=True)
     cuts = [{"bundle_files": rows} for rows in (newest_first[:15], newest_first[15:20], newest_first[20:])]
