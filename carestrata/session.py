@@ -26,8 +26,6 @@ SESSION_DEFAULTS = {
     # Lookups count on adaptive execution to split the partition that holds a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Reference data is broadcast when it is measured, while the job runs, to be under this size.
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.checkpoint.compress": "true",
     # One update compiles several hundred classes, which the next one needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
