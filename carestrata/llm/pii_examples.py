@@ -7,6 +7,7 @@ from one mention to the others, while the lines themselves teach it what is ordi
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 from random import Random
@@ -28,6 +29,8 @@ SECRET_WORDS = ("token", "access_token", "api_key", "API_KEY", "apikey", "secret
 CODE_WORDS = ("commit", "checksum", "sha1", "version", "order", "model", "id", "build", "color", "and")
 ASSIGNMENTS = (' = "{}"', " = '{}'", '="{}"', "={}", " = {}", ": {}", '": "{}"', " {}")
 
+_CUE_TEXTS = [*(cue.partition(" {}")[0] for cue in PERSON_CUES), *SECRET_WORDS]
+_ANY_CUE = re.compile(rf"\b(?:{'|'.join(map(re.escape, _CUE_TEXTS))})(?!\w)", re.IGNORECASE)
 _LINES_PER_EXAMPLE = 3
 _ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits)
 
@@ -36,8 +39,11 @@ _Mention = tuple[str, str, str | None]
 
 
 def planted_examples(lines: Sequence[str], examples: int, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
-    """Texts made of `lines`, which are reused if there are too few, and the spans that were planted in each."""
-    random, lines = Random(seed), lines or [""]
+    """Texts made of `lines`, which are reused if there are too few, and the spans that were planted in each.
+
+    A line that has a cue of its own may hold real personal data, and is left out rather than taken as plain.
+    """
+    random, lines = Random(seed), [line for line in lines if not _ANY_CUE.search(line)] or [""]
     made = []
     for first in range(0, examples * _LINES_PER_EXAMPLE, _LINES_PER_EXAMPLE):
         host = "\n".join(lines[(first + line) % len(lines)] for line in range(_LINES_PER_EXAMPLE))

@@ -23,10 +23,15 @@ from carestrata.llm.text import Characters
 
 _LOWER, _UPPER, _DIGIT, _JOINER = 1, 2, 4, 8
 _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 7, 11, 15, 23], np.arange(25))
-_FEATURE_BITS = 18
+_NO_FEATURE = 0
+# The last features of a variable are cues: they describe the words before it.
+_CUES = 4
 _SWEEPS = 4
+# A feature is learned only if this many texts have it, and a cue only if this share of its uses is personal.
+_MIN_TEXTS, _MIN_CUE_PRECISION = 8, 0.95
 # The penalty on squared weights, and the rate and decays of Adam.
-_PENALTY, _RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.1, 0.25, 0.8, 0.95
+_PENALTY = 0.01
+_RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.6, 0.8, 0.8
 
 
 class Field:
@@ -66,10 +71,11 @@ class Field:
         mentions, _ = pd.factorize(words + owners.view(np.uint64) * MULTIPLIER)
         is_also_plain = np.bincount(mentions, held == _LOWER)[mentions[tokens]] > 0
         shapes = held | kinds[starts] << 4
-        shape, word, before, after = beside(shapes, 0), words[tokens], beside(words, -1), beside(words, 1)
+        shape, word, before, earlier = beside(shapes, 0), words[tokens], beside(words, -1), beside(words, -2)
         left, right = punctuation(starts[tokens] - 1, -1), punctuation(ends[tokens], 1)
         length = _LENGTH_CLASSES.take(self.ends - self.starts, mode="clip").view(np.uint64)
-        self.features = _hashed(
+        of_word = (
+            (word,),
             (shape,),
             (shape, length),
             (shape, is_also_plain.astype(np.uint64)),
@@ -77,19 +83,24 @@ class Field:
             (shape, right),
             (shape, left, beside(shapes, -1)),
             (shape, right, beside(shapes, 1)),
-            (word,),
-            (before,),
-            (before, left),
-            (before, beside(words, -2)),
-            (beside(words, -2), beside(shapes, -1), left),
-            (after,),
         )
+        has_digit = shape & _DIGIT
+        cues = (
+            (has_digit, before),
+            (has_digit, before, left),
+            (has_digit, before, left, earlier),
+            (has_digit, beside(shapes, -1), left, earlier),
+        )
+        self.features = _hashed(*of_word, *cues)
+        # What a word looks like counts once. Otherwise its many bare mentions would outvote the one with a cue.
+        _, firsts, numbers = np.unique(mentions[tokens], return_index=True, return_inverse=True)
+        later = np.flatnonzero(firsts[numbers] != np.arange(len(tokens)))
+        self.features[: len(of_word), later] = _NO_FEATURE
 
         followed = np.flatnonzero((np.diff(tokens) == 1) & (np.diff(self.texts) == 0))
         is_close = self.starts[followed + 1] - self.ends[followed] == 1
-        followed = followed[is_close & (folded[ends[tokens[followed]]] != ord("\n"))]
-        _, firsts, numbers = np.unique(mentions[tokens], return_index=True, return_inverse=True)
-        later = np.flatnonzero(firsts[numbers] != np.arange(len(tokens)))
+        is_close &= folded[ends[tokens[followed]]] != ord("\n")
+        followed = followed[is_close & (numbers[followed] != numbers[followed + 1])]
         self.edges = ((followed, followed + 1), (firsts[numbers[later]], later))
 
 
@@ -109,7 +120,7 @@ def _hashed(*templates: tuple[np.ndarray, ...]) -> np.ndarray:
         hashes = number << 56
         for part in parts:
             hashes = (hashes ^ hashes >> 29 ^ part) * MULTIPLIER
-        rows.append(hashes >> 64 - _FEATURE_BITS)
+        rows.append(hashes)
     return np.stack(rows).view(np.int64)
 
 
@@ -117,16 +128,19 @@ def _hashed(*templates: tuple[np.ndarray, ...]) -> np.ndarray:
 class Tagger:
     """Label 0 is plain, and label `i` is ``kinds[i - 1]``.
 
-    `weights` has a row for each label, and `potentials` a matrix for chain edges and one for skip edges.
+    `weights` has a row for each label, and a column for each of the `features` and one of zeros for all others.
+    `potentials` has a matrix for chain edges and one for skip edges.
     """
 
     kinds: tuple[str, ...]
+    features: pd.Index
     weights: np.ndarray
     potentials: np.ndarray
 
     def spans(self, field: Field, texts: int) -> list[list[Span]]:
         """For each text, its runs of neighbouring tokens whose likeliest label is the same and not plain."""
-        labels = propagate(_evidence(self.weights, field.features), field.edges, self.potentials)[0].argmax(axis=0)
+        columns = self.features.get_indexer(field.features.ravel()).reshape(field.features.shape)
+        labels = propagate(_evidence(self.weights, columns), field.edges, self.potentials)[0].argmax(axis=0)
         opens = np.ones(len(labels), bool)
         before, after = field.edges[0]
         opens[after] = labels[before] != labels[after]
@@ -165,7 +179,7 @@ def propagate(
     return _softmax(scores), expected
 
 
-def fit(texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 80) -> Tagger:
+def fit(texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 100) -> Tagger:
     """Maximise the likelihood of the true `spans` of each text, with beliefs in place of exact marginals."""
     field, kinds = Field(texts), tuple(sorted({span.kind for own in spans for span in own}))
     places, labels = field.texts << 32 | field.starts, np.zeros(len(field.texts), np.int64)
@@ -175,18 +189,36 @@ def fit(texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 80) -> T
     truth = np.eye(len(kinds) + 1)[:, labels]
     true_pairs = np.stack([truth[:, a] @ truth[:, b].T for a, b in field.edges])
 
-    used, features = np.unique(field.features, return_inverse=True)
-    weights, potentials = _Ascent((len(truth), len(used))), _Ascent(true_pairs.shape)
+    features = _telling_features(field, labels > 0)
+    width = len(features) + 1
+    columns = features.get_indexer(field.features.ravel()).reshape(field.features.shape) % width
+    weights, potentials = _Ascent((len(truth), width)), _Ascent(true_pairs.shape)
     for step in range(steps):
-        beliefs, pairs = propagate(_evidence(weights.values, features), field.edges, potentials.values)
-        errors = np.tile(truth - beliefs, len(features))
-        rate = _RATE * (1 - step / steps)
-        weights.step(np.stack([np.bincount(features.ravel(), own, len(used)) for own in errors]), rate)
-        potentials.step(true_pairs - pairs, rate)
+        beliefs, pairs = propagate(_evidence(weights.values, columns), field.edges, potentials.values)
+        errors, rate = np.tile(truth - beliefs, len(columns)), _RATE * (1 - step / steps)
+        weights.step(np.stack([np.bincount(columns.ravel(), own, width) for own in errors]), rate)
+        weights.values[:, -1] = 0
+        potentials.step(_with_tied_diagonal(true_pairs - pairs), rate)
+    return Tagger(kinds, features, weights.values, potentials.values)
+
+
+def _telling_features(field: Field, is_personal: np.ndarray) -> pd.Index:
+    """The features worth a weight. Those of chance neighbours would add up over a word's many mentions."""
+    templates, variables = np.nonzero(field.features != _NO_FEATURE)
+    uses = pd.DataFrame(
+        {
+            "feature": field.features[templates, variables],
+            "text": field.texts[variables],
+            "is_telling": is_personal[variables] | (templates < len(field.features) - _CUES),
+        }
+    ).groupby("feature")
+    is_kept = (uses["text"].nunique() >= _MIN_TEXTS) & (uses["is_telling"].mean() >= _MIN_CUE_PRECISION)
+    return is_kept.index[is_kept]
+
 
-    table = np.zeros((len(truth), 1 << _FEATURE_BITS))
-    table[:, used] = weights.values
-    return Tagger(kinds, table, potentials.values)
+def _with_tied_diagonal(gradients: np.ndarray) -> np.ndarray:
+    """Agreeing is worth the same for every label, so that mere repetition is evidence for none."""
+    return np.where(np.eye(gradients.shape[1]), gradients.trace(axis1=1, axis2=2)[:, None, None], gradients)
 
 
 class _Ascent:
@@ -199,5 +231,5 @@ class _Ascent:
         gradient = gradient - _PENALTY * self.values
         self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
         self._square += (1 - _SQUARE_DECAY) * (gradient**2 - self._square)
-        # The 1 keeps a feature that was seen once or twice from moving as fast as a common one.
-        self.values += rate * self._mean / (np.sqrt(self._square) + 1)
+        # The constant keeps a feature with little evidence from moving as fast as one with much.
+        self.values += rate * self._mean / (np.sqrt(self._square) + 0.5)
