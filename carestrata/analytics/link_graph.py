@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from carestrata.operators.graph import IN_TASK_GRAPH_SIZE, connected_components, reachability
+from carestrata.operators.graph import connected_components, reachability
 from carestrata.operators.nested_links import link_lists, link_paths
 from carestrata.operators.relational import aggregate, lookup, one_per_element, project
 from carestrata.session import scratch_table
@@ -20,7 +20,7 @@ def edges(entries: DataFrame) -> DataFrame:
     return followed.selectExpr(*ENTRY_KEY, "path", "source_type", "link", "found AS resolved", "target_type")
 
 
-def statement_closure(entries: DataFrame, in_task_size: int = IN_TASK_GRAPH_SIZE) -> DataFrame:
+def statement_closure(entries: DataFrame) -> DataFrame:
     """For each insurer statement, the records that it rests on: all that its links lead to within its file."""
     nodes = project(
         link_lists(entries.where("full_url IS NOT NULL"), "file_name", "full_url", "resource_type"),
@@ -31,7 +31,7 @@ def statement_closure(entries: DataFrame, in_task_size: int = IN_TASK_GRAPH_SIZE
         visits="resource_type <=> 'Encounter'",
         conditions="resource_type <=> 'Condition'",
     )
-    reached = reachability(nodes, ("visits", "conditions"), in_task_size)
+    reached = reachability(nodes, ("visits", "conditions"))
     return reached.withColumnsRenamed({"graph": "file_name", "node": "full_url"})
 
 

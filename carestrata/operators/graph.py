@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 
-from carestrata import tasks
 from carestrata.functions.sql import fan_out, row
 from carestrata.operators.relational import aggregate, lookup, project, union_all
-from carestrata.session import scratch_table
+from carestrata.session import counted_scratch_table, scratch_table
 
-# A graph with at most this many nodes plus links (some tens of megabytes) is searched inside one task.
-IN_TASK_GRAPH_SIZE = 200_000
-_LEVELS_PER_MERGE = 8
+# A node with more ways to go than this takes no jumps, only links. That bounds the jumps, not the result.
+_MAX_JUMPS = 16
+_PASSES_PER_MERGE = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,48 +51,79 @@ def _are_stars(pairs: DataFrame) -> bool:
     return degrees.where("is_leaf AND degree > 1").isEmpty()
 
 
-def reachability(nodes: DataFrame, marks: Sequence[str], in_task_size: int = IN_TASK_GRAPH_SIZE) -> DataFrame:
+def reachability(nodes: DataFrame, marks: Sequence[str]) -> DataFrame:
     """Follow links forward from every start node, within many separate graphs.
 
     `nodes` has the columns graph, node, links (an array of node names), is_start and one boolean for each
     of `marks`. A node may take several rows. The result has, for each start: graph, node, the number of
     other nodes `reachable`, the greatest shortest distance `max_hops`, and a count for each mark.
 
-    Graphs measured to be small are searched inside a task, after a single shuffle. The others are searched
-    with one distributed join per hop. Both ways are exact.
+    The work is spread by start and node, never by graph, so one huge graph is no different from many small ones.
     """
-    nodes = scratch_table(nodes.select("graph", "node", "links", "is_start", *marks), "graph-nodes")
-    sizes = aggregate(nodes, "graph", size="sum(1 + array_size(links))")
-    large = scratch_table(sizes.where(f"size > {in_task_size}").select("graph"), "large-graphs")
-    schema = "graph string, node string, reachable bigint, max_hops int"
-    schema += "".join(f", {mark} bigint" for mark in marks)
-    small = lookup(nodes, large, "left_anti", graph="graph")
-    searched = small.groupBy("graph").applyInArrow(tasks.search_graph, schema)
-    if large.isEmpty():
-        return searched
-    return searched.unionByName(_search_by_joins(lookup(nodes, large, "left_semi", graph="graph"), marks))
-
-
-def _search_by_joins(node_rows: DataFrame, marks: Sequence[str]) -> DataFrame:
-    flags = {flag: f"bool_or({flag})" for flag in ("is_start", *marks)}
-    nodes = scratch_table(aggregate(node_rows, "graph", "node", **flags), "graph-nodes")
-    links = project(node_rows, "graph", source="node", target="explode(links)")
-    edges = scratch_table(lookup(links, nodes, "left_semi", graph="graph", node="target").distinct(), "edges")
-
-    frontier = project(nodes.where("is_start"), "graph", start="node", node="node", hops="0")
-    levels = [frontier]
-    for hops in count(1):
-        stepped = lookup(frontier, edges, "inner", graph="graph", source="node")
-        reached = project(stepped, "graph", "start", node="target").distinct()
-        new = reached.join(union_all(levels), ["graph", "start", "node"], "left_anti")
-        frontier = scratch_table(project(new, "*", hops=str(hops)), "frontier")
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-        if len(levels) > _LEVELS_PER_MERGE:
-            levels = [scratch_table(union_all(levels), "reached")]
-
-    marked = lookup(union_all(levels), nodes, graph="graph", node="node")
+    rows = scratch_table(nodes.select("graph", "node", "links", "is_start", *marks), "graph-rows")
+    distinct = aggregate(rows, "graph", "node", **{flag: f"bool_or({flag})" for flag in ("is_start", *marks)})
+    numbered = scratch_table(project(distinct, "*", id="monotonically_increasing_id()"), "graph-nodes")
+    ids = numbered.select("graph", "node", "id")
+    links = project(rows.join(ids, ["graph", "node"]), "graph", source="id", node="explode(links)")
+    edges = scratch_table(project(links.join(ids, ["graph", "node"]), "source", target="id").distinct(), "graph-edges")
+
+    reached = _distances(project(numbered.where("is_start"), start="id"), edges)
     counts = {mark: f"count_if(hops > 0 AND {mark})" for mark in marks}
-    totals = aggregate(marked, "graph", "start", reachable="count(*) - 1", max_hops="max(hops)", **counts)
-    return totals.withColumnRenamed("start", "node")
+    marked = reached.join(project(numbered, *marks, at="id"), "at")
+    totals = aggregate(marked, "start", reachable="count(*) - 1", max_hops="int(max(hops))", **counts)
+    return project(numbered, "graph", "node", start="id").join(totals, "start").drop("start")
+
+
+def _distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fewest `hops` from each `start` to each node that it can be `at`, itself included.
+
+    Each pass follows the links of the nodes whose distance has just changed, which alone is exact (Bellman and
+    Ford). It also takes jumps of 2, 4, 8... links for as long as they help, so that a chain or a cycle takes a
+    logarithmic number of passes. A start is left out of the passes as soon as nothing changes for it.
+    """
+    jumps, level = [_first_jumps(edges)], 0
+    known = project(starts, "start", at="start", hops="0L", way="'link'")
+    changes = []
+    while True:
+        changed = known.where("way <> 'known'")
+        changes.append(changed.drop("way"))
+        if level == len(jumps):
+            jumps.append(_doubled(jumps[-1]))
+        active = known.join(changed.select("start").distinct(), "start", "left_semi")
+        offers = [project(active, "start", "at", before="hops"), _moved(changed, edges, by_link="hops + 1")]
+        if level:
+            offers.append(_moved(active, jumps[level], by_jump=f"hops + {2**level}"))
+        known, counts = counted_scratch_table(
+            _best_offers(union_all(offers)), "distances", changed="way <> 'known'", jumped="way = 'jump'"
+        )
+        if not counts["changed"]:
+            return aggregate(union_all(changes), "start", "at", hops="min(hops)")
+        level = level + 1 if counts["jumped"] else 1
+        if len(changes) == _PASSES_PER_MERGE:
+            changes = [scratch_table(union_all(changes), "distances")]
+
+
+def _moved(known: DataFrame, steps: DataFrame, **hops: str) -> DataFrame:
+    return project(known.join(steps.withColumnRenamed("source", "at"), "at"), "start", at="target", **hops)
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    """The least `hops` offered for each start and node, and the `way` by which that offer came."""
+    ways = offers.columns[2:]
+    best = aggregate(offers, "start", "at", **{way: f"min({way})" for way in ways})
+    hops = f"least({', '.join(ways)})"
+    way = f"CASE {hops} WHEN before THEN 'known' WHEN by_link THEN 'link' ELSE 'jump' END"
+    return project(best, "start", "at", hops=hops, way=way)
+
+
+def _first_jumps(edges: DataFrame) -> DataFrame:
+    """The links between nodes that have a few links of their own."""
+    narrow = edges.groupBy("source").count().where(f"count <= {_MAX_JUMPS}").select("source")
+    onward = edges.join(narrow, "source", "left_semi")
+    return scratch_table(lookup(onward, narrow, "left_semi", source="target"), "jumps")
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    halves = project(jumps, "source", middle="target").join(project(jumps, "target", middle="source"), "middle")
+    ends = aggregate(halves, "source", targets="collect_set(target)").where(f"size(targets) <= {_MAX_JUMPS}")
+    return scratch_table(project(ends, "source", target="explode(targets)"), "jumps")

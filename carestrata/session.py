@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 Item = TypeVar("Item")
@@ -83,6 +84,13 @@ def scratch_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def counted_scratch_table(rows: DataFrame, label: str, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """A `scratch_table`, and how many of its rows meet each condition, counted while it is written."""
+    counted = Observation()
+    counters = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    return scratch_table(rows.observe(counted, *counters), label), counted.get
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write `rows` to a path that must be new."""
     has_documents = any(isinstance(column.dataType, VariantType) for column in rows.schema)
