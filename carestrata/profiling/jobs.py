@@ -107,12 +107,12 @@ def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_merged_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all bundle files with one inferred nested schema, and report the shape of each type's fields.
 
-    The records are stored under that schema, together with the rescued text of whatever is no record.
+    The records are stored under that schema, together with whatever did not fit it.
     """
     rows = scratch_table(schema.records_and_rescued(parse_bundles(Feed(spark, data_dir).files())), "records")
-    shapes = schema.merged_shapes(rows)
-    save(schema.with_merged_schema(rows, shapes), "merged_records", output)
-    return shapes
+    merged = schema.merge_shapes(rows)
+    save(merged.apply(rows), "merged_records", output)
+    return merged.report
 
 
 def bundle_profile_document(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,27 +3,56 @@
 Spark merges the shapes it sees: objects get the union of their members, and numbers the widest type. Where
 shapes cannot be merged, such as an address that is a list in one record and an object in another, the
 merged type is VARIANT, which rescues the value whole instead of turning it into null.
+
+A field that cannot become a column is rescued by itself, into the map `rescued_members` of the records that
+have it. No value is lost, no other field is affected, and the report lists every field with its fate.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType, VariantType
 
 from carestrata.functions.documents import members, value
-from carestrata.functions.sql import literal
-from carestrata.operators.relational import extend, project, union_all
-from carestrata.session import checkpoint
+from carestrata.functions.sql import is_in, literal
+from carestrata.operators.relational import aggregate, extend, project, small_table, union_all
+from carestrata.session import scratch_table
 from carestrata.silver.entries import unpack
 
 # Stand in the report's `field` column for whole files and entries that fit no record schema.
 UNREADABLE_FILE, ODD_ENTRY = "(file without an entry list)", "(entry without a record)"
 
-_MAX_MEMBERS = 1000
-_MAX_DEPTH = 16
+# What one Parquet schema can sensibly hold: fields, different names inside one field, and levels of nesting.
+MAX_FIELDS, MAX_NAMES, MAX_DEPTH = 2000, 1000, 32
+
+_QUOTED = r"`(?:[^`]|``)*+`"
+_MEMBER_NAME = literal(rf"({_QUOTED}|\w++): ")
+_DEPTH = (
+    f"aggregate(regexp_extract_all(regexp_replace(shape, {literal(_QUOTED)}, ''), '[<>]', 0), array(0, 0),"
+    " (at, sign) -> if(sign = '<', array(at[0] + 1, greatest(at[0] + 1, at[1])), array(at[0] - 1, at[1])))[1]"
+)
+
+
+@dataclass(frozen=True)
+class MergedSchema:
+    """The struct that the records are stored as, and a `report` with a row for each record type and field.
+
+    The report has the field's nested `data_type` in that record type, its `merged_type` over all types, its
+    `stored_type`, and whether all or part of it is `rescued` as VARIANT, with the `reason`.
+    """
+
+    stored: StructType
+    report: DataFrame
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """`records_and_rescued` with `resource` as that struct, and all its other members in `rescued_members`."""
+        others = f"map_filter({members()}, (name, member) -> NOT {is_in('name', self.stored.names)})"
+        typed = rows["resource"].try_cast(self.stored) if self.stored.names else rows["resource"]
+        return rows.withColumns({"rescued_members": F.expr(others), "resource": typed})
 
 
 def records_and_rescued(bundles: DataFrame) -> DataFrame:
@@ -45,43 +74,49 @@ def records_and_rescued(bundles: DataFrame) -> DataFrame:
     )
 
 
-def merged_shapes(rows: DataFrame) -> DataFrame:
-    """For each type and field of `records_and_rescued`: its nested type there, and over all types.
-
-    `rescued` is true where the merged type has to keep all or part of the field as VARIANT.
-    """
+def merge_shapes(rows: DataFrame, max_fields: int = MAX_FIELDS) -> MergedSchema:
+    """Infer one schema from all `records_and_rescued`. The `max_fields` most used fields can become columns."""
     fields = rows.selectExpr("resource_type", "misfit", f"explode_outer({members()}) AS (field, member)")
     keys = ["misfit", "field", "resource_type"]
-    shapes = fields.groupingSets([keys, ["field"]], *keys).agg(
+    shapes = fields.join(_unmergeable(fields), "field", "left").groupingSets([keys, ["field"]], *keys).agg(
         F.expr("grouping(resource_type) = 1 AS overall"),
         F.expr("count(*) AS records"),
-        F.expr("schema_of_variant_agg(member) AS data_type"),
+        F.expr("max(flaw) AS flaw"),
+        F.expr("if(max(flaw) IS NULL, schema_of_variant_agg(if(flaw IS NULL, member, NULL)), 'VARIANT') AS data_type"),
     )
-    shapes = checkpoint(shapes)
-    merged = project(shapes.where("overall"), "field", merged_type="data_type")
-    fitted = shapes.where("NOT overall").join(merged, "field")
-    return union_all(
-        [
-            project(
-                fitted,
-                "resource_type",
-                "field",
-                "records",
-                "data_type",
-                "merged_type",
-                rescued=f"merged_type RLIKE {literal('(^|<|: )VARIANT($|[>,])')}",
-            ),
-            project(shapes.where("misfit IS NOT NULL"), "records", field="misfit", rescued="true"),
-        ]
+    shapes = scratch_table(shapes, "shapes")
+    merged = shapes.where("overall AND field IS NOT NULL")
+
+    columns, fates = {}, []
+    for field in merged.where("flaw IS NULL").orderBy(F.desc("records"), "field").take(max_fields):
+        if not field.field or field.field.lower() in columns:
+            fates.append({"field": field.field, "reason": "its name is empty, or a commoner one in another case"})
+            continue
+        stored = _storable(_parsed_type(field.data_type))
+        columns[field.field.lower()] = StructField(field.field, stored)
+        reason = "some of its shapes have no common type" if _has_variant(stored) else None
+        fates.append({"field": field.field, "stored_type": stored.simpleString(), "reason": reason})
+
+    decided = small_table(rows.sparkSession, fates, "field string, stored_type string, reason string")
+    per_field = project(merged, "field", merged_type="data_type").join(decided, "field", "left")
+    reason = "coalesce(flaw, reason, if(stored_type IS NULL, 'it is too rare for a column of its own', NULL))"
+    described = ("resource_type", "field", "records", "data_type", "merged_type", "stored_type")
+    of_fields = project(shapes.where("NOT overall").join(per_field, "field"), *described, reason=reason)
+    of_misfits = project(shapes.where("misfit IS NOT NULL"), "records", field="misfit", reason="'it is no record'")
+    report = extend(union_all([of_fields, of_misfits]), rescued="reason IS NOT NULL")
+    return MergedSchema(StructType([columns[name] for name in sorted(columns)]), report)
+
+
+def _unmergeable(fields: DataFrame) -> DataFrame:
+    """Each `field` whose merged shape could grow without bound, with its `flaw`. No shapes are merged to tell."""
+    shapes = project(fields, "field", shape="schema_of_variant(member)").distinct()
+    measured = project(shapes, "field", depth=_DEPTH, names=f"regexp_extract_all(shape, {_MEMBER_NAME}, 1)")
+    names = project(scratch_table(measured, "member-names"), "field", "depth", name="explode_outer(names)")
+    flaw = (
+        f"CASE WHEN count(DISTINCT name) > {MAX_NAMES} THEN 'it uses names as data'"
+        f" WHEN max(depth) > {MAX_DEPTH} THEN 'it is nested too deeply' END"
     )
-
-
-def with_merged_schema(rows: DataFrame, shapes: DataFrame) -> DataFrame:
-    """`records_and_rescued` with `resource` as the one nested struct that their `merged_shapes` describe."""
-    # One field more than a struct may have is enough to know that the records must stay VARIANT.
-    fields = shapes.where("merged_type IS NOT NULL").select("field", "merged_type").distinct().take(_MAX_MEMBERS + 1)
-    inferred = StructType([StructField(name, _parsed_type(merged)) for name, merged in sorted(fields)])
-    return rows.withColumn("resource", rows["resource"].try_cast(_storable(inferred)))
+    return scratch_table(aggregate(names, "field", flaw=flaw).where("flaw IS NOT NULL"), "unmergeable-fields")
 
 
 def _parsed_type(variant_schema: str) -> DataType:
@@ -90,19 +125,22 @@ def _parsed_type(variant_schema: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
-def _storable(inferred: DataType, depth: int = 0) -> DataType:
-    """The inferred type, with VARIANT for each part that cannot sensibly become columns.
+def _storable(inferred: DataType) -> DataType:
+    """The inferred type, with VARIANT for each part that Parquet cannot hold.
 
-    Those are objects that are empty, that use names as data or have names differing only in case, values
-    that were only ever null, and anything nested very deeply.
+    Those are values that were only ever null, and objects that are empty or whose names are empty or differ
+    only in case.
     """
-    if isinstance(inferred, NullType) or depth > _MAX_DEPTH:
-        return VariantType()
     if isinstance(inferred, ArrayType):
-        return ArrayType(_storable(inferred.elementType, depth + 1))
+        return ArrayType(_storable(inferred.elementType))
     if not isinstance(inferred, StructType):
-        return inferred
-    distinct_names = {name.lower() for name in inferred.names if name}
-    if len(distinct_names) < len(inferred) or not 0 < len(inferred) <= _MAX_MEMBERS:
+        return VariantType() if isinstance(inferred, NullType) else inferred
+    if not 0 < len(inferred) == len({name.lower() for name in inferred.names if name}):
         return VariantType()
-    return StructType([StructField(member.name, _storable(member.dataType, depth + 1)) for member in inferred])
+    return StructType([StructField(member.name, _storable(member.dataType)) for member in inferred])
+
+
+def _has_variant(stored: DataType) -> bool:
+    if isinstance(stored, StructType):
+        return any(_has_variant(member.dataType) for member in stored)
+    return _has_variant(stored.elementType) if isinstance(stored, ArrayType) else isinstance(stored, VariantType)
