@@ -3,6 +3,7 @@
 A file holds *marks*: one for each of its records, and one for its whole text. The earliest file with a
 mark, by (delivery, file_name), is its first holder, and every other holder repeats it. Both facts are only
 ever appended. If an earlier file is read late, the holder that it displaces becomes a repeater.
+Only the files that such a change touches are judged again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from carestrata.functions.text import sha256
 from carestrata.operators.relational import aggregate, lookup, one_per_element, project
 from carestrata.session import checkpoint
 from carestrata.silver.entries import RECORD_HEADS, parse_bundles
-from carestrata.sources.store import Draft
+from carestrata.sources.store import Draft, Version
+from carestrata.streaming.revisions import current, revise
 
 FIRST_HOLDERS, REPEATS, FLAGGED = "first_holders", "repeats", "flagged_files"
 
@@ -32,12 +34,32 @@ def flag_repeats(files: DataFrame, draft: Draft) -> None:
         contenders = contenders.union(checkpoint(project(standing, "*", is_new="false")))
 
     contest = {"first_holder": "min(holder)", "is_new": "min_by(is_new, holder)", "holders": "count(*)"}
-    earliest = checkpoint(aggregate(contenders, "mark", **contest))
+    earliest = checkpoint(aggregate(contenders, "mark", **contest, was_held="NOT bool_and(is_new)"))
     shared = earliest.where("holders > 1").select("mark", "first_holder")
     judged = lookup(contenders.drop("is_new"), shared, "inner", mark="mark")
+    before = draft.store.latest()
     draft.append(REPEATS, judged.where("holder <> first_holder"))
     draft.append(FIRST_HOLDERS, project(earliest.where("is_new"), "mark", holder="first_holder"))
-    draft.replace(FLAGGED, _flagged(draft[REPEATS]))
+
+    repeats = added = draft.added_since(before)[REPEATS]
+    if FIRST_HOLDERS in before:
+        displaced = earliest.where("is_new AND was_held").select("mark")
+        if not displaced.isEmpty():
+            repeats = _repeats_of_touched_files(draft[REPEATS], added, displaced)
+    revise(draft, FLAGGED, _flagged(repeats))
+
+
+def flagged_files(tables: Version) -> DataFrame:
+    """Every file that repeats records of an earlier one."""
+    return current(tables[FLAGGED], "file_name")
+
+
+def _repeats_of_touched_files(repeats: DataFrame, added: DataFrame, displaced: DataFrame) -> DataFrame:
+    """All repeats, with their present first holders, of files with an `added` repeat or a `displaced` mark."""
+    touched = added.unionByName(lookup(repeats, displaced, "left_semi", mark="mark")).select("holder").distinct()
+    own = repeats.join(touched, "holder", "left_semi").select("mark", "holder").distinct()
+    rivals = lookup(repeats, own.select("mark").distinct(), "left_semi", mark="mark")
+    return lookup(own, aggregate(rivals, "mark", first_holder="min(first_holder)"), mark="mark")
 
 
 def _marks(files: DataFrame) -> DataFrame:
@@ -54,9 +76,8 @@ def _marks(files: DataFrame) -> DataFrame:
 
 
 def _flagged(repeats: DataFrame) -> DataFrame:
-    current = aggregate(repeats, "mark", first_holder="min(first_holder)")
     per_file = aggregate(
-        lookup(repeats.drop("first_holder").distinct(), current, mark="mark"),
+        repeats.distinct(),
         "holder",
         repeated_records=f"count_if({_IS_RECORD})",
         first_seen=f"min(first_holder) FILTER (WHERE {_IS_RECORD})",

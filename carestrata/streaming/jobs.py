@@ -37,7 +37,7 @@ def stream_late_reference_links(spark: SparkSession, data_dir: str, output: str
 
 def stream_duplicate_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The files that repeat records of an earlier file."""
-    return _caught_up("duplicate_loads", spark, data_dir, output)[duplicates.FLAGGED]
+    return duplicates.flagged_files(_caught_up("duplicate_loads", spark, data_dir, output))
 
 
 def stream_claim_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

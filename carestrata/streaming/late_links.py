@@ -15,12 +15,13 @@ from carestrata.operators.relational import aggregate, lookup, project, union_al
 from carestrata.session import checkpoint
 from carestrata.silver.typed import ENCOUNTER, ORGANIZATION
 from carestrata.sources.store import Draft, Version
+from carestrata.streaming.revisions import current, revise
 
-ORGANIZATIONS = "organization_arrivals"
-TABLE_OF_STATE = {"quarantined": "quarantined_visits", "resolved": "resolved_visits"}
+ORGANIZATIONS, QUARANTINED, RESOLVED = "organization_arrivals", "quarantined_visits", "resolved_visits"
 
 _VISIT_KEY = ["file_name", "entry_index"]
 _VISIT = (*_VISIT_KEY, "encounter_id", "organization_link", "arrived_at")
+_ASKED = search_key("organization_link")
 
 
 def arrivals(patient_entries: DataFrame, reference_entries: DataFrame) -> DataFrame:
@@ -41,33 +42,45 @@ def arrivals(patient_entries: DataFrame, reference_entries: DataFrame) -> DataFr
 
 
 def resolve(batch: DataFrame, draft: Draft) -> None:
-    """Judge the new visits. The visits held so far are judged again only if organizations came too."""
+    """Judge the new visits, and those held so far whose organization now has an earlier arrival."""
     batch = checkpoint(batch)
-    visits = batch.where("organization_link IS NOT NULL").select(*_VISIT)
-    organizations = batch.where("link_key IS NOT NULL").select("link_key", "arrival")
-
-    is_first = ORGANIZATIONS not in draft
-    rejudge = is_first or not organizations.isEmpty()
-    if rejudge:
-        if not is_first:
-            organizations = organizations.union(draft[ORGANIZATIONS])
-            visits = visits.union(late_visits(draft).select(*_VISIT))
-        draft.replace(ORGANIZATIONS, aggregate(organizations, "link_key", arrival="min(arrival)"))
-
-    matched = lookup(visits, draft[ORGANIZATIONS], link_key=search_key("organization_link"))
-    late = project(
-        matched.where("arrival IS NULL OR arrival.time > arrived_at"),
-        *_VISIT,
-        state="if(arrival IS NULL, 'quarantined', 'resolved')",
-        resolved_at="arrival.time",
-        organization_id="arrival.id",
-    ).distinct()
-    late = checkpoint(late if rejudge else late.join(late_visits(draft), _VISIT_KEY, "left_anti"))
-    write = draft.replace if rejudge else draft.append
-    for state, table in TABLE_OF_STATE.items():
-        write(table, late.where(f"state = '{state}'"))
+    visits = batch.where("organization_link IS NOT NULL").select(*_VISIT).distinct()
+    arrivals_now = aggregate(batch.where("link_key IS NOT NULL"), "link_key", arrival="min(arrival)")
+    if ORGANIZATIONS in draft:
+        visits = visits.join(union_all([draft[QUARANTINED], draft[RESOLVED]]), _VISIT_KEY, "left_anti")
+        known = _earliest_arrivals(draft).withColumnRenamed("arrival", "known")
+        earlier = arrivals_now.join(known, "link_key", "left").where("known IS NULL OR arrival < known")
+        earlier = checkpoint(earlier.drop("known"))
+        if not earlier.isEmpty():
+            draft.append(ORGANIZATIONS, earlier)
+            _judge_again(draft, earlier)
+    else:
+        draft.append(ORGANIZATIONS, arrivals_now)
+
+    late = checkpoint(_judged(visits, _earliest_arrivals(draft)).where("state <> 'on_time'"))
+    draft.append(QUARANTINED, late.where("state = 'quarantined'"))
+    revise(draft, RESOLVED, late.where("state = 'resolved'"))
 
 
 def late_visits(tables: Version) -> DataFrame:
     """Every visit that came before its organization: resolved since, or still in quarantine."""
-    return union_all(tables[name] for name in TABLE_OF_STATE.values())
+    return tables[QUARANTINED].union(current(tables[RESOLVED], *_VISIT_KEY).where("state = 'resolved'"))
+
+
+def _judge_again(draft: Draft, earlier: DataFrame) -> None:
+    """Revise the visits that ask for these keys. The quarantine is rewritten only if it releases some."""
+    released = lookup(draft[QUARANTINED], earlier, "left_semi", link_key=_ASKED)
+    affected = union_all([released, lookup(draft[RESOLVED], earlier, "left_semi", link_key=_ASKED)])
+    revise(draft, RESOLVED, _judged(affected.select(*_VISIT).distinct(), earlier))
+    if not released.isEmpty():
+        draft.replace(QUARANTINED, lookup(draft[QUARANTINED], earlier, "left_anti", link_key=_ASKED))
+
+
+def _earliest_arrivals(tables: Version) -> DataFrame:
+    return aggregate(tables[ORGANIZATIONS], "link_key", arrival="min(arrival)")
+
+
+def _judged(visits: DataFrame, organizations: DataFrame) -> DataFrame:
+    state = "CASE arrival.time > arrived_at WHEN true THEN 'resolved' WHEN false THEN 'on_time' ELSE 'quarantined' END"
+    matched = lookup(visits, organizations, link_key=_ASKED)
+    return project(matched, *_VISIT, state=state, resolved_at="arrival.time", organization_id="arrival.id")

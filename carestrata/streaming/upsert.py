@@ -1,9 +1,9 @@
 """A table of current records, in which a correction sent as a new file replaces the older version.
 
-Record ids are random, so any load touches every part of the table, and rewriting it each time would cost
-as much as all loads so far. A merge instead appends its rows and notes, for the few records that now have
-several versions, which one is current; no record text is shuffled or read back. Once enough records have
-been corrected, the table is rewritten without the versions they replaced.
+Record ids are random, so any load touches every part of the table. Even looking a load's ids up in it would
+cost as much as all loads so far. A merge therefore only appends its rows, and readers pass over the versions
+that were replaced. Each time the table has doubled, it is rewritten without them if they have become many.
+That keeps the work per merged row constant, however long the history.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata.functions.sql import row
 from carestrata.functions.text import sha256
 from carestrata.operators.relational import LOAD_ORDER, aggregate, extend, lookup
+from carestrata.session import scratch_table
 from carestrata.sources.store import Draft, TableStore, Version
 
-RECORDS, CORRECTIONS, QUARANTINE = "records", "corrections", "quarantine"
+RECORDS, QUARANTINE = "records", "quarantine"
 KEY = ["resource_type", "resource_id"]
 
 _HAS_KEY = "resource_type IS NOT NULL AND resource_id IS NOT NULL"
@@ -38,40 +39,27 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         """One row per record, with its text, the text's digest and the time it was first loaded."""
-        return _current(self.store.published()).drop("row_id")
+        tables = self.store.published()
+        return _current(tables, _corrections(tables)).drop("row_id")
 
     def quarantined(self) -> DataFrame:
         """The entries that were set aside because they lack a type or an id."""
-        return self.store.published()[QUARANTINE]
+        return self.store.published()[QUARANTINE].dropDuplicates(_ENTRY_KEY)
 
 
 def merge_load(entries: DataFrame, draft: Draft) -> None:
-    """One merge; it also serves as the step of a stream."""
-    rejected = entries.where(f"NOT ({_HAS_KEY})").dropDuplicates(_ENTRY_KEY)
-    if draft.row_count(QUARANTINE):
-        rejected = rejected.join(draft[QUARANTINE], _ENTRY_KEY, "left_anti").select(*entries.columns)
-    draft.append(QUARANTINE, rejected)
-
+    """One merge, which reads `entries` once; it also serves as the step of a stream."""
     before = draft.store.latest()
     row_id = row(merge=str(draft.number), number="monotonically_increasing_id()")
-    draft.append(RECORDS, extend(entries.where(_HAS_KEY), **_KEPT_FACTS, row_id=row_id))
-
-    merged = draft.added_since(before)[RECORDS].select(*KEY).distinct()
-    touched = _join_on_key(draft[RECORDS], merged, "left_semi") if before.row_count(RECORDS) else draft[RECORDS]
-    corrections = aggregate(
-        touched,
-        *KEY,
-        current_row=f"max_by(row_id, struct({', '.join(LOAD_ORDER)}, row_id))",
-        earliest="min(first_loaded_at)",
-        versions="count(*)",
-    ).where("versions > 1")
-    if draft.row_count(CORRECTIONS):
-        corrections = corrections.unionByName(_join_on_key(draft[CORRECTIONS], merged, "left_anti"))
-    draft.replace(CORRECTIONS, corrections)
+    draft.append(RECORDS, extend(entries, **_KEPT_FACTS, row_id=row_id))
+    draft.append(QUARANTINE, draft.added_since(before)[RECORDS].where(f"NOT ({_HAS_KEY})").select(*entries.columns))
 
-    if draft.row_count(CORRECTIONS) > _REWRITE_AT_SHARE * draft.row_count(RECORDS):
-        draft.replace(RECORDS, _current(draft))
-        draft.drop(CORRECTIONS)
+    rows = draft.row_count(RECORDS)
+    if rows > 2 * draft.facts.setdefault("rows_when_tidied", rows):
+        corrections = _corrections(draft)
+        if (aggregate(corrections, replaced="sum(versions - 1)").first().replaced or 0) > _REWRITE_AT_SHARE * rows:
+            draft.replace(RECORDS, _current(draft, corrections))
+        draft.facts["rows_when_tidied"] = draft.row_count(RECORDS)
 
 
 def split_by_load_time(entries: DataFrame, loads: int) -> list[DataFrame]:
@@ -86,13 +74,19 @@ def split_by_load_time(entries: DataFrame, loads: int) -> list[DataFrame]:
     ]
 
 
-def _join_on_key(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    return lookup(rows, table, how, **{name: name for name in KEY})
+def _corrections(tables: Version) -> DataFrame:
+    """The few records that have several versions. Once stored, Spark can see that no text need be shuffled."""
+    per_record = aggregate(
+        tables[RECORDS].where(_HAS_KEY),
+        *KEY,
+        current_row=f"max_by(row_id, struct({', '.join(LOAD_ORDER)}, row_id))",
+        earliest="min(first_loaded_at)",
+        versions="count(*)",
+    )
+    return scratch_table(per_record.where("versions > 1"), "corrections")
 
 
-def _current(tables: Version) -> DataFrame:
-    stored = tables[RECORDS]
-    if not tables.row_count(CORRECTIONS):
-        return stored
-    current = _join_on_key(stored, tables[CORRECTIONS], "left").where("coalesce(row_id = current_row, true)")
+def _current(tables: Version, corrections: DataFrame) -> DataFrame:
+    stored = tables[RECORDS].where(_HAS_KEY)
+    current = lookup(stored, corrections, **{name: name for name in KEY}).where("coalesce(row_id = current_row, true)")
     return extend(current, first_loaded_at="coalesce(earliest, first_loaded_at)").select(*stored.columns)

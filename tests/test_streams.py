@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -10,7 +11,7 @@ from carestrata import catalog
 from carestrata.session import in_parallel
 from carestrata.sources.feed import Feed
 from carestrata.sources.store import TableStore
-from carestrata.streaming import claim_totals, jobs, typed_tables, upsert
+from carestrata.streaming import claim_totals, duplicates, jobs, late_links, typed_tables, upsert
 from carestrata.streaming.runner import catch_up, start_stream
 from tests import builders as build
 from tests.comparison import assert_same, rows_of
@@ -135,3 +136,56 @@ def test_upserts(spark, tmp_path, expected_of_odd, order):
     assert table.read().where("NOT sha2(resource, 256) <=> resource_sha256").isEmpty()
     unkeyed = (row for row in ODD["bundle_entries"] if None in (row["resource_type"], row["resource_id"]))
     assert table.quarantined().count() == len({(row["file_name"], row["entry_index"]) for row in unkeyed})
+
+
+def test_a_lost_stream_checkpoint_is_an_error_not_a_silent_gap(spark, odd_feed, tmp_path):
+    jobs.stream_claim_totals(spark, odd_feed, str(tmp_path))
+    shutil.rmtree(tmp_path / "_stream")
+    with pytest.raises(Exception, match="checkpoint .* was lost"):
+        jobs.stream_claim_totals(spark, odd_feed, str(tmp_path))
+
+
+def rows_written_by_last(step, store: TableStore, *loads) -> dict[str, int]:
+    for load in loads:
+        before, draft = store.latest(), store.draft()
+        step(load, draft)
+        added = draft.commit().added_since(before)
+    return {name: sum(table.parts.values()) for name, table in added.tables.items() if table.parts}
+
+
+def test_a_small_load_of_files_writes_only_the_flags_that_it_changes(spark):
+    def files(names):
+        texts = {name: build.bundle([build.record("Patient", name[1:])]) for name in names}
+        return build.frame(spark, "bundle_files", build.file_rows(texts))
+
+    store, history = TableStore(spark), files(f"{copy}{number}" for copy in "bc" for number in range(200))
+    written = rows_written_by_last(duplicates.flag_repeats, store, history, files(["a7", "d8"]))
+    assert written == {duplicates.FIRST_HOLDERS: 2, duplicates.REPEATS: 4, duplicates.FLAGGED: 3}
+    assert duplicates.flagged_files(store.published()).count() == 202
+
+
+def test_an_organization_revises_only_the_visits_that_ask_for_it(spark):
+    def arrivals(visits, keys, loaded):
+        sites = [build.record("Organization", key, identifier=build.keyed(key)) for key in keys]
+        rows = build.entry_rows(visits, loaded=1), build.entry_rows(sites, f"{loaded}.json", loaded)
+        return late_links.arrivals(*(build.frame(spark, "bundle_entries", own) for own in rows))
+
+    store, keys = TableStore(spark), [str(number) for number in range(200)]
+    visits = [build.visit(key, serviceProvider=build.search("Organization", key)) for key in keys]
+    small = arrivals([], ["1"], 0).union(arrivals([], ["2"], 3)).union(arrivals([], ["3"], 9))
+    written = rows_written_by_last(late_links.resolve, store, arrivals(visits, keys[:150], 5), small)
+    assert written == {late_links.ORGANIZATIONS: 2, late_links.RESOLVED: 2}
+    late = late_links.late_visits(store.published())
+    assert rows_of(late.groupBy("resolved_at").count().select("count")) == [(1,), (148,), (50,)]
+
+
+def test_a_small_correction_writes_one_row_and_replays_do_not_pile_up(spark):
+    def load(patients, loaded):
+        records = [build.record("Patient", str(number)) for number in range(patients)]
+        return build.frame(spark, "bundle_entries", build.entry_rows(records, loaded=loaded))
+
+    store = TableStore(spark)
+    written = rows_written_by_last(upsert.merge_load, store, load(200, 1), load(40, 2), load(1, 3))
+    assert written == {upsert.RECORDS: 1}
+    rows_written_by_last(upsert.merge_load, store, load(200, 1))
+    assert store.published().row_count(upsert.RECORDS) == 200
