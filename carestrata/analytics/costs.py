@@ -1,16 +1,19 @@
-"""What visits cost. Here each visit, claim and diagnosis counts once, by its latest record."""
+"""What visits and medicines cost. Here each visit, claim, diagnosis and prescription counts once, by its latest record."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from carestrata.datasets import Datasets
+from carestrata.functions.links import link, target
 from carestrata.functions.numbers import steady_sum
 from carestrata.functions.times import utc_year
 from carestrata.gold.facts import CONDITION_NAME
 from carestrata.gold.views import current
 from carestrata.gold.vocabulary import VISIT_CLAIM_TYPE
-from carestrata.operators.relational import aggregate, extend, project
+from carestrata.operators.records import records
+from carestrata.operators.relational import LOAD_ORDER, aggregate, extend, latest, lookup, project
+from carestrata.silver.supporting import prescribed_drugs, prescriptions
 from carestrata.silver.typed import CLAIM, CONDITION, ENCOUNTER
 
 
@@ -31,3 +34,25 @@ def by_condition(tables: Datasets) -> DataFrame:
     described = extend(paired, visit_type="type_text", visit_year=utc_year("start_at"))
     figures = {"visits": "count(*)", "cost_usd": steady_sum("cost_usd")}
     return aggregate(described, "condition", "visit_type", "visit_year", **figures)
+
+
+def by_medicine(entries: DataFrame) -> DataFrame:
+    """Pharmacy claims, their patients and their amount per medicine and year, by the prescription that each names.
+
+    Claims whose prescription is not found are kept, in rows of their own.
+    """
+    claims = project(
+        records(entries, "Claim"),
+        *LOAD_ORDER,
+        "resource_id",
+        **{name: CLAIM.fields[name] for name in ("claim_type", "patient_id", "total_amount")},
+        billed_year=utc_year(CLAIM.fields["billable_start"]),
+        prescription_id=target(link("prescription")),
+    )
+    pharmacy = latest(claims, "resource_id").where("claim_type = 'pharmacy'")
+    drugs = prescribed_drugs(entries, latest(prescriptions(entries), "medication_request_id"))
+    drugs = drugs.select("medication_request_id", "route", "rx_code", "medicine")
+    followed = lookup(pharmacy, drugs, medication_request_id="prescription_id")
+    keys = ("prescription_found", "rx_code", "medicine", "billed_year")
+    figures = {"claims": "count(*)", "patients": "count(DISTINCT patient_id)", "amount_usd": steady_sum("total_amount")}
+    return aggregate(extend(followed, prescription_found="route IS NOT NULL"), *keys, **figures)

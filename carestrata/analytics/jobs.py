@@ -30,6 +30,11 @@ def cost_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.by_condition(from_entries(spark, data_dir))
 
 
+def pharmacy_spend_by_medicine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each pharmacy claim to its prescription, to show what every medicine costs per year."""
+    return costs.by_medicine(Feed(spark, data_dir).entries())
+
+
 def visit_cost_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from earlier years what a visit usually costs; save the model and predict every visit's cost."""
     visits = cost_model.visit_features(from_entries(spark, data_dir))

@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from carestrata.functions.documents import number, text, time, value
+from carestrata.functions.documents import list_length, number, text, time, value
 from carestrata.functions.links import link, patient_of, patient_of_any_type, target, visit_of
-from carestrata.functions.sql import choose
+from carestrata.functions.sql import choose, fan_out, row
 from carestrata.functions.text import base64_bytes, utf8_text
 from carestrata.functions.times import iso_time
-from carestrata.operators.records import of_type, records
-from carestrata.operators.relational import LOAD_ORDER, extend, latest, lookup, project
+from carestrata.operators.records import REFERENCE_TYPES, of_type, records
+from carestrata.operators.relational import LOAD_ORDER, aggregate, extend, latest, lookup, project
 from carestrata.session import in_parallel, scratch_table
 from carestrata.silver.typed import CLAIM, MEDICATION_REQUEST, first_code, quantity
 from carestrata.sources.store import TableStore, Version
@@ -120,28 +120,85 @@ def minor_records(entries: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def store_minor_records(entries: DataFrame, store: TableStore) -> Version:
-    """Publish one table for each of the `MINOR_TYPES`, all from a single scan of the entries."""
+def minor_by_type(entries: DataFrame) -> DataFrame:
+    """The `minor_records` from a single scan of the entries, stored so that each type can be read by itself."""
     flattened = minor_records(entries)
-    by_type = scratch_table(flattened, "minor-records", ["resource_type"]).select(*flattened.columns)
-    draft = store.draft()
+    return scratch_table(flattened, "minor-records", ["resource_type"]).select(*flattened.columns)
+
+
+def store_minor_records(entries: DataFrame, store: TableStore) -> Version:
+    """Commit one table for each of the `MINOR_TYPES`."""
+    by_type, draft = minor_by_type(entries), store.draft()
     in_parallel(store.spark, lambda name: draft.replace(MINOR_TYPES[name].table, of_type(by_type, name)), MINOR_TYPES)
     return draft.commit()
 
 
-def prescribed_drugs(entries: DataFrame) -> DataFrame:
-    """The drug of every prescription: its own code or, failing that, the Medication record it links to."""
-    columns = ("patient_id", "rx_code", "rx_text", "medication_link")
-    prescriptions = project(
-        records(entries, "MedicationRequest"),
+def medications(entries: DataFrame) -> DataFrame:
+    """The drugs that prescriptions link to."""
+    fields = {"status": text("status"), "rx_code": first_code("code"), "medicine": text("code.text")}
+    return project(records(entries, "Medication"), *ENTRY_KEY, medication_id="resource_id", **fields).distinct()
+
+
+def provenance(entries: DataFrame) -> DataFrame:
+    """Who vouches for the records of a file, since when, and for how many."""
+    return project(
+        records(entries, "Provenance"),
         *ENTRY_KEY,
-        medication_request_id="resource_id",
-        **{name: MEDICATION_REQUEST.fields[name] for name in columns},
+        provenance_id="resource_id",
+        recorded_at=time("recorded"),
+        targets=list_length("target"),
+        author_link=link("agent[0].who"),
+        organization_link=link("agent[0].onBehalfOf"),
     ).distinct()
+
+
+def reference_targets(reference_entries: DataFrame) -> DataFrame:
+    """For each `type` and `key`, the `target_id` of the latest record that it finds, and whether `by_identifier`.
+
+    A location is also found by its id, unless some location has that as its identifier.
+    """
+    offers = fan_out(
+        row(key=text("identifier[0].value"), by_identifier="true"),
+        row(key="if(resource_type = 'Location', resource_id, NULL)", by_identifier="false"),
+    )
+    named = {"type": "resource_type", "target_id": "resource_id"}
+    offered = project(records(reference_entries, *REFERENCE_TYPES), *LOAD_ORDER, offers, **named)
+    best = f"max(struct(by_identifier, {', '.join(LOAD_ORDER)}, target_id))"
+    chosen = aggregate(offered.where("key IS NOT NULL"), "type", "key", best=best)
+    return chosen.select("type", "key", "best.target_id", "best.by_identifier")
+
+
+def practitioner_roles(reference_entries: DataFrame) -> DataFrame:
+    """Each role with the doctor, organization and location that its identifiers find. No role is multiplied."""
+    roles = project(
+        records(reference_entries, "PractitionerRole"),
+        *ENTRY_KEY,
+        role_id="resource_id",
+        role_code=first_code("code[0]"),
+        role_text=text("code[0].text"),
+        npi=text("practitioner.identifier.value"),
+        organization_key=text("organization.identifier.value"),
+        location_key=text("location[0].identifier.value"),
+    ).distinct()
+    targets = scratch_table(reference_targets(reference_entries), "reference-targets")
+    for sought, key in zip(REFERENCE_TYPES, ("npi", "organization_key", "location_key")):
+        ids = project(targets.where(f"type = '{sought}'"), "key", **{f"{sought.lower()}_id": "target_id"})
+        roles = lookup(roles, ids, key=key)
+    return roles
+
+
+def prescriptions(entries: DataFrame) -> DataFrame:
+    """What each prescription entry says of its drug, with its place in the order of loading."""
+    fields = {name: MEDICATION_REQUEST.fields[name] for name in ("patient_id", "rx_code", "rx_text", "medication_link")}
+    return project(records(entries, "MedicationRequest"), *LOAD_ORDER, medication_request_id="resource_id", **fields)
+
+
+def prescribed_drugs(entries: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """The drug of every prescription, or of the `chosen` ones: its own code, else the Medication that it links to."""
+    chosen = prescriptions(entries).distinct() if chosen is None else chosen
     drug = {"linked_code": first_code("code"), "linked_text": text("code.text")}
-    followed = follow_in_file(prescriptions, "medication_link", records(entries, "Medication"), **drug)
     return project(
-        followed,
+        follow_in_file(chosen, "medication_link", records(entries, "Medication"), **drug),
         *ENTRY_KEY,
         "medication_request_id",
         "patient_id",
