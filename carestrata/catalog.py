@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-import logging
 from collections import ChainMap
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.datasets import Datasets, Definition
+from carestrata.datasets import Datasets, Definition, unstacked
 from carestrata.gold import dimensions, facts, statistics, views
 from carestrata.gold.vocabulary import DEFAULT_AS_OF
-from carestrata.operators.records import RECORD_GROUP, RECORD_GROUP_SQL
-from carestrata.operators.relational import extend
-from carestrata.quality import gate, quarantine, rules
+from carestrata.operators.records import RECORD_GROUP, RECORD_GROUP_SQL, TYPED_TYPES
+from carestrata.operators.relational import extend, project
+from carestrata.quality import gate, ledger, quarantine, rules, source_gates
+from carestrata.session import scratch_table
 from carestrata.silver import encounters, entries, typed
 from carestrata.sources.feed import Feed
-from carestrata.sources.store import Draft, Layout, TableStore, Version
-
-log = logging.getLogger(__name__)
+from carestrata.sources.store import Layout, TableStore
 
 # Said in the comment of every stored table, so that nobody takes invented patients for real ones.
 DEFAULT_LABEL = "SYNTHETIC"
 
-# Fewer records than this are not worth a task and a file of their own.
-MIN_TASK_ROWS = 50_000
-
 # One bronze row is a whole file. Small row groups, checked for size after every row, keep a reader's
 # batch of rows within memory.
 _WHOLE_FILE_ROWS = {
@@ -54,7 +49,11 @@ def _encounters(t: Datasets) -> DataFrame:
 TABLES = {
     "bronze_bundles": Definition(
         "One row per file as it arrived: its raw text, the parsed document and its metadata.",
-        lambda t: entries.bronze_rows(t["files"]),
+        lambda t: entries.bronze_rows(extend(t["files"], load_number="1")),
+    ),
+    "set_aside_files": Definition(
+        "Files that were taken out of bronze so that the others could be published, with the reason.",
+        lambda t: t["bronze_bundles"].limit(0),
     ),
     "silver_entries": Definition("One row per record, kept whole and tagged with its file's patient.", _entries),
     **{table.name: _typed(table) for table in typed.TYPED_TABLES.values()},
@@ -92,10 +91,15 @@ TABLES = {
         "Records and files per record type.", lambda t: statistics.record_counts(t["silver_entries"])
     ),
     "gold_load_statistics": Definition(
-        "Files, records and megabytes per minute of landing.",
+        "Time, files, records and megabytes of each load.",
         lambda t: statistics.load_statistics(t["bronze_bundles"]),
     ),
-    "load_checks": Definition("Bad files and repeated ids among all that was loaded.", gate.load_checks),
+    "checked_fields": Definition("The links and required fields of the typed records.", quarantine.checked_fields),
+    "file_issues": Definition("Files that are no bundle, and records of unknown type.", ledger.file_issues),
+    "repeated_ids": Definition("The ids that occur more than once within a type.", ledger.repeated_ids),
+    "quarantine_ledger": Definition("Every open issue, with when it was first found.", ledger.open_issues),
+    "load_checks": Definition("Bad files among all that was loaded.", gate.load_checks),
+    "source_checks": Definition("The load against what was sent, and the sums of links.", source_gates.source_checks),
     "reconciliation": Definition("The totals that decide whether a run is published.", gate.reconciliation),
 }
 
@@ -129,27 +133,31 @@ def from_files(spark: SparkSession, data_dir: str) -> Datasets:
     return datasets({"files": Feed(spark, data_dir).files()})
 
 
+def for_checks(files: DataFrame) -> Datasets:
+    """Just enough of the datasets of `files` for the quarantine and the gate, from one parse into narrow rows."""
+    of_file = ("bundle_resource_type", "record_count", "file_size", "load_number", "ingest_ts")
+    unpacked = entries.unpack(datasets({"files": files})["bronze_bundles"], *of_file, keep_empty=True)
+    fields = typed.fields_together(TYPED_TYPES, quarantine.CHECKED_COLUMNS + quarantine.KEY_COLUMNS)
+    narrow = scratch_table(project(unpacked, "* EXCEPT (resource, patient_id)", **fields), "checked-entries")
+    records = narrow.where("entry_index IS NOT NULL")
+    given = {"bronze_bundles": narrow.where("coalesce(entry_index, 0) = 0"), "silver_entries": records}
+    return datasets(given, {"checked_fields": records}, unstacked(records, TYPED_TYPES))
+
+
 def layout(name: str, label: str = DEFAULT_LABEL) -> Layout:
     """How a dataset is stored: with its comment, and counting the violations of its rules on the way."""
     return Layout(
         comment=f"{TABLES[name].description} The data is {label}.",
         counters=rules.violations(name),
+        blockers=rules.blockers(name),
         partition_by=[RECORD_GROUP] if name == "silver_entries" else [],
-        options=_WHOLE_FILE_ROWS if name == "bronze_bundles" else {},
+        options=_WHOLE_FILE_ROWS if name in ("bronze_bundles", "set_aside_files") else {},
     )
 
 
-def commit_if_sound(draft: Draft, **facts_to_keep: object) -> Version:
-    """Commit a draft, and publish it unless one of its tables breaks a rule that stops the run."""
-    failed = rules.failures(rules.judge_stored(draft))
-    if failed:
-        log.warning("Version %d of %s is not published: %s", draft.number, draft.store.root, ", ".join(failed))
-    return draft.commit(publish=not failed, failed_rules=failed, **facts_to_keep)
-
-
 def write_table(tables: Datasets, name: str, output: str | None = None) -> DataFrame:
     """Store one dataset at `output`, with its rule counts, and return it as built, published or not."""
     rows = tables[name]
     draft = TableStore(rows.sparkSession, output).draft()
     draft.replace(name, rows, layout(name))
-    return commit_if_sound(draft)[name]
+    return draft.commit()[name]

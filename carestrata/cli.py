@@ -18,11 +18,12 @@ from carestrata.landing.drift import folder_drift
 from carestrata.landing.plan import BATCHES, SAMPLE_SIZE, batch_progress, with_landing_state
 from carestrata.plans import count_check
 from carestrata.plans.backfill import backfill
-from carestrata.plans.medallion import Warehouse
-from carestrata.plans.status import run_history
+from carestrata.plans.medallion import Run, Warehouse
+from carestrata.plans.recovery import KEPT, recover
+from carestrata.plans.status import run_history, source_gate_history
 from carestrata.profiling.document import profile_bundles
 from carestrata.profiling.files import SizeSpreadSample
-from carestrata.profiling.source import profile_source
+from carestrata.profiling.source import profile_source, section_rows
 from carestrata.quality.rules import results_table
 from carestrata.reports.export import export_model, relationship_health
 from carestrata.reports.measures import MEASURES, chart
@@ -53,10 +54,15 @@ def _copy(spark: SparkSession, args: Arguments) -> None:
     plan = plan_folder(spark, args.source)
     report = copy_batch(plan, args.batch, args.source, args.landing, args.plan_only)
     print(f"{report.copied} {'to copy' if args.plan_only else 'copied'}, {report.skipped} already there")
-    landed = list_folder(spark, args.landing, missing_ok=True)
+    landed = list_folder(spark, args.landing, missing_ok=True).files
     _show(batch_progress(with_landing_state(plan, landed)).orderBy("batch"), args)
 
 
+def _announce(spark: SparkSession, args: Arguments) -> None:
+    """Count a delivery at its source, so that updates are published only once exactly that has been loaded."""
+    Warehouse(spark, args.warehouse).announce(read_folder(spark, args.source), args.delivery)
+
+
 def _update(spark: SparkSession, args: Arguments) -> bool:
     """Load new files, rebuild what they affect, and publish if every stopping rule holds."""
     warehouse = Warehouse(spark, args.warehouse, args.label)
@@ -67,8 +73,7 @@ def _update(spark: SparkSession, args: Arguments) -> bool:
         run = warehouse.build(args.as_of, from_start=args.rebuild)
     _show(run.summary(), args)
     _show(results_table(spark, run.rule_results), args)
-    print("Published." if run.published else f"Not published: {', '.join(run.failed_rules)}")
-    return run.published
+    return _tell_outcome(run)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> bool:
@@ -78,9 +83,22 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
     return warehouse.store.latest().is_published
 
 
+def _recover(spark: SparkSession, args: Arguments) -> bool:
+    """Set aside the files that block publication or were replaced by a later copy, and rebuild from the rest."""
+    recovery = recover(Warehouse(spark, args.warehouse, args.label), args.as_of)
+    _show(recovery.outcomes.where(f"outcome <> '{KEPT}'"), args)
+    return _tell_outcome(recovery.run)
+
+
+def _issues(spark: SparkSession, args: Arguments) -> None:
+    """List the open issues of the last update, published or not, newest first."""
+    _show(Warehouse(spark, args.warehouse).issues().sort("found_at", "file_name", ascending=[False, True]), args)
+
+
 def _history(spark: SparkSession, args: Arguments) -> None:
     """List the runs so far, and what readers saw after each."""
-    _show(run_history(Warehouse(spark, args.warehouse)), args)
+    history = source_gate_history if args.source_gates else run_history
+    _show(history(Warehouse(spark, args.warehouse)), args)
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
@@ -108,7 +126,9 @@ def _check_counts(spark: SparkSession, args: Arguments) -> bool:
 def _profile(spark: SparkSession, args: Arguments) -> None:
     """Profile a folder of bundles into one JSON document."""
     if args.overview:
-        _show(profile_source(spark, args.source, args.output), args)
+        profile = profile_source(spark, args.source, args.output)
+        _show(section_rows(profile), args)
+        print(profile.facts["document"])
     else:
         print(profile_bundles(read_folder(spark, args.source), args.output))
 
@@ -158,6 +178,11 @@ def _job(spark: SparkSession, args: Arguments) -> None:
     _show(job(spark, args.data, **options), args)
 
 
+def _tell_outcome(run: Run) -> bool:
+    print("Published." if run.published else f"Not published: {', '.join(run.failed_rules)}")
+    return run.published
+
+
 def _chosen(function: Callable[..., DataFrame], **options: object) -> dict[str, object]:
     """The options that were given, all of which `function` must take."""
     given = {name: value for name, value in options.items() if value is not None}
@@ -199,7 +224,14 @@ def _parser() -> argparse.ArgumentParser:
     option = command("backfill", _backfill, "--source", "--landing", "--warehouse", "--as-of", "--label")
     option("--through", type=int, choices=BATCHES, default=BATCHES[-1], help="last batch to do in this run")
 
-    command("history", _history, "--warehouse")
+    option = command("announce", _announce, "--source", "--warehouse")
+    option("--delivery", type=int, required=True, help="number of the delivery that the source folder holds")
+
+    option = command("history", _history, "--warehouse")
+    option("--source-gates", action="store_true", help="show each run against what was announced instead")
+
+    command("issues", _issues, "--warehouse")
+    command("recover", _recover, "--warehouse", "--as-of", "--label")
     command("unused", _unused, "--warehouse")
     command("drift", _drift, "--landing", "--warehouse")
 
@@ -207,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--table", default="silver_entries", help="loaded table to count")
 
     option = command("profile", _profile, "--source", "--output")
-    option("--overview", action="store_true", help="only five quick sections, resumable after a stop")
+    option("--overview", action="store_true", help="only a summary and five quick sections, resumable after a stop")
 
     option = command("sample", _sample, "--source", "--output")
     option("--size", type=int, default=SAMPLE_SIZE)

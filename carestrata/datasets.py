@@ -80,17 +80,21 @@ class Datasets:
         return Datasets(self._definitions, ChainMap({"patient_entries": entries}, self._given), self.as_of)
 
     def flattened_once(self, resource_types: Sequence[str], *columns: str) -> Datasets:
-        """For a job that reads many typed tables: flatten their `columns` in one scan, into scratch space.
-
-        The tables keep their other columns by name, so that all definitions still apply, but using one is an error.
-        """
-        typed = [TYPED_TABLES[name] for name in resource_types]
-        if all(self.is_given(table.name) for table in typed):
+        """For a job that reads many typed tables: flatten their `columns` in one scan, into scratch space."""
+        if all(self.is_given(TYPED_TABLES[name].name) for name in resource_types):
             return self
         stored = scratch_table(self.stacked(resource_types, *columns), "typed", ["resource_type"])
-        tables = {}
-        for table in typed:
-            fields = {name: name if name in columns else f"raise_error('{name} was not kept')" for name in table.fields}
-            rows = of_type(stored, table.resource_type)
-            tables[table.name] = project(rows, f"resource_id AS {table.id_column}", **fields, file_name="file_name")
-        return Datasets(self._definitions, ChainMap(tables, self._given), self.as_of)
+        return Datasets(self._definitions, ChainMap(unstacked(stored, resource_types), self._given), self.as_of)
+
+
+def unstacked(stacked: DataFrame, resource_types: Sequence[str]) -> dict[str, DataFrame]:
+    """The typed tables whose rows are in `stacked`, by name.
+
+    They keep the columns that it lacks by name, so that all definitions still apply, but using one is an error.
+    """
+    tables, columns = {}, stacked.columns
+    for table in (TYPED_TABLES[name] for name in resource_types):
+        fields = {name: name if name in columns else f"raise_error('{name} was not kept')" for name in table.fields}
+        rows = of_type(stacked, table.resource_type)
+        tables[table.name] = project(rows, f"resource_id AS {table.id_column}", **fields, file_name="file_name")
+    return tables

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.catalog import from_entries, from_files, write_table
+from carestrata.gold.statistics import landing_statistics
 from carestrata.gold.vocabulary import DEFAULT_AS_OF
+from carestrata.sources.store import save
 
 
 def gold_dim_patient(
@@ -62,6 +64,6 @@ def gold_record_counts(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(from_entries(spark, data_dir), "gold_record_counts", output)
 
 
-def gold_load_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gold_landing_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Files, records and megabytes for each minute in which files landed."""
-    return write_table(from_files(spark, data_dir), "gold_load_statistics", output)
+    return save(landing_statistics(from_files(spark, data_dir)["bronze_bundles"]), "gold_landing_statistics", output)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from carestrata.functions.times import minute_start
-from carestrata.operators.relational import aggregate, project
+from carestrata.operators.relational import aggregate, extend
+
+_VOLUME = {
+    "files": "count(*)",
+    "records": "sum(record_count)",
+    "megabytes": "double(round(CAST(sum(file_size) AS DECIMAL(20)) / 1000000, 1))",
+}
 
 
 def record_counts(entries: DataFrame) -> DataFrame:
@@ -14,11 +20,10 @@ def record_counts(entries: DataFrame) -> DataFrame:
 
 
 def load_statistics(bundles: DataFrame) -> DataFrame:
+    """Files, records and megabytes of each load, with the minute in which it began."""
+    return aggregate(bundles, "load_number", loaded_at=minute_start("min(ingest_ts)"), **_VOLUME)
+
+
+def landing_statistics(bundles: DataFrame) -> DataFrame:
     """Files, records and megabytes for each minute in which files landed."""
-    return aggregate(
-        project(bundles, "record_count", "file_size", loaded_at=minute_start("modified_at")),
-        "loaded_at",
-        files="count(*)",
-        records="sum(record_count)",
-        megabytes="double(round(CAST(sum(file_size) AS DECIMAL(20)) / 1000000, 1))",
-    )
+    return aggregate(extend(bundles, landed_at=minute_start("modified_at")), "landed_at", **_VOLUME)

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.landing.drift import fingerprints
-from carestrata.landing.plan import BATCHES, LANDED, plan_batches, with_landing_state
+from carestrata.landing.plan import BATCHES, LANDED, LANDING_STATE, plan_batches
 from carestrata.operators.relational import aggregate, lookup, project, union_all
 from carestrata.session import checkpoint
-from carestrata.sources.folders import copy_files, list_folder, read_folder
+from carestrata.sources.folders import copy_files, describe_files, list_folder, read_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,22 +33,21 @@ class CopyReport:
 
 def plan_folder(spark: SparkSession, source: str) -> DataFrame:
     """The batch plan for the files in a source folder. Only the listing is read."""
-    listing = project(list_folder(spark, source), "file_name", path="file_name", length="file_size")
-    return plan_batches(checkpoint(listing))
+    return plan_batches(project(list_folder(spark, source).files, "file_name", path="file_name", length="file_size"))
 
 
 def copy_batch(plan: DataFrame, batch: int, source: str, landing: str, plan_only: bool = False) -> CopyReport:
     """Copy the files of one batch of `plan`, except those that have landed with the right size.
 
     Running it again therefore resumes a stopped copy and repairs short files. It raises `IncompleteBatch`
-    unless the whole batch is in the landing folder afterwards.
+    unless the whole batch is in the landing folder afterwards. Only the batch's own names are looked up there.
     """
     if batch not in BATCHES:
         raise ValueError(f"There is no batch {batch}; batches run from {BATCHES[0]} to {BATCHES[-1]}")
     planned = plan.where(f"batch = {batch}")
 
     def current_states() -> DataFrame:
-        return with_landing_state(planned, list_folder(plan.sparkSession, landing, missing_ok=True))
+        return project(describe_files(planned, landing), *planned.columns, state=LANDING_STATE)
 
     states, pending = checkpoint(current_states()), f"state <> '{LANDED}'"
     totals = aggregate(

@@ -17,6 +17,8 @@ SAMPLE_SIZE = 50
 REFERENCE_PREFIXES = ("hospitalInformation", "practitionerInformation")
 
 LANDED, WRONG_SIZE, MISSING = "landed", "wrong_size", "missing"
+# A planned file's state, given its planned length and the file_size that has landed.
+LANDING_STATE = f"CASE file_size = length WHEN true THEN '{LANDED}' WHEN false THEN '{WRONG_SIZE}' ELSE '{MISSING}' END"
 
 
 def archive_files(listing: DataFrame) -> DataFrame:
@@ -49,8 +51,7 @@ def plan_batches(files: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
 def with_landing_state(plan: DataFrame, landed: DataFrame) -> DataFrame:
     """Add each planned file's `state` in the listing `landed` (file_name, file_size)."""
     found = lookup(plan, landed.select("file_name", "file_size"), file_name="file_name")
-    state = f"CASE WHEN file_size IS NULL THEN '{MISSING}' WHEN file_size = length THEN '{LANDED}'"
-    return project(found, *plan.columns, state=f"{state} ELSE '{WRONG_SIZE}' END")
+    return project(found, *plan.columns, state=LANDING_STATE)
 
 
 def batch_progress(states: DataFrame) -> DataFrame:

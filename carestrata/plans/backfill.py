@@ -11,7 +11,6 @@ from carestrata.landing.copy import copy_batch, plan_folder
 from carestrata.landing.plan import BATCHES
 from carestrata.operators.relational import small_table
 from carestrata.plans.medallion import Warehouse
-from carestrata.sources.folders import list_folder
 from carestrata.sources.paths import SharedPath
 from carestrata.sources.store import TableStore
 
@@ -44,8 +43,8 @@ def backfill(
 
     for batch in BATCHES[len(state.facts["finished"]) : through]:
         copied = copy_batch(state["plan"], batch, source, landing)
-        loaded = warehouse.bronze.load(landing, delivery=batch).row_count("bronze_bundles")
-        landed = list_folder(spark, landing).count()
+        bronze = warehouse.bronze.load(landing, delivery=batch)
+        loaded, landed = sum(map(bronze.row_count, bronze)), sum(bronze.facts["landed"].values())
         if loaded != landed:
             raise LoadMismatch(f"After batch {batch}, {landed} files have landed but {loaded} are loaded")
         run = warehouse.build(as_of)

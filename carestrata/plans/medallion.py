@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata import catalog
 from carestrata.datasets import Datasets
 from carestrata.gold.vocabulary import DEFAULT_AS_OF
-from carestrata.operators.relational import small_table
-from carestrata.quality import gate, quarantine, rules
+from carestrata.operators.relational import extend, small_table
+from carestrata.quality import gate, ledger, quarantine, rules, source_gates
 from carestrata.session import in_parallel, scratch_folder
+from carestrata.silver.entries import parse_bundles
 from carestrata.silver.typed import ENCOUNTER, TYPED_TABLES
 from carestrata.sources.store import Draft, TableStore, Version
-from carestrata.streaming import runner
 from carestrata.streaming.bronze import Bronze
 
+Builder = Callable[[Datasets], DataFrame]
+
+LEDGER = "quarantine_ledger"
+GATES = ("reconciliation", "source_checks")
+
 _TYPED = (*(table.name for table in TYPED_TABLES.values()), "silver_observation_component")
 _PLAIN_GOLD = (
     "gold_fact_vitals",
@@ -32,20 +38,20 @@ _PLAIN_GOLD = (
 
 # A row of these tables depends on its own file alone, so a run appends only the rows of the new files.
 # The others look across files (reference data may come late), and are rebuilt from stored, typed columns.
-APPENDED = frozenset({"silver_entries", *_TYPED, *_PLAIN_GOLD})
+APPENDED = frozenset({"silver_entries", "checked_fields", "file_issues", *_TYPED, *_PLAIN_GOLD})
 
 # The tables of a stage read only earlier stages, and are written at the same time.
 STAGES = (
     ("silver_entries", "gold_load_statistics"),
-    ("load_checks", "gold_record_counts", *_TYPED),
+    ("checked_fields", "repeated_ids", "load_checks", "gold_record_counts", *_TYPED, "file_issues"),
     ("quarantine", "silver_encounter", "gold_dim_patient", *_PLAIN_GOLD),
-    ("reconciliation", "gold_fact_encounter"),
+    (*GATES, LEDGER, "gold_fact_encounter"),
 )
 ALL_TABLES = tuple(name for stage in STAGES for name in stage)
 GATE_TABLES = tuple(name for name in ALL_TABLES if not name.startswith(("gold_dim_", "gold_fact_")))
 
-# Steps on the way to other tables. They are stored, but are not among the datasets offered to readers.
-_INTERMEDIATE = (ENCOUNTER.name, "load_checks")
+# Steps on the way to other tables, and accounts for operators. They are not among the datasets made for readers.
+_INTERNAL = (ENCOUNTER.name, "checked_fields", "file_issues", "repeated_ids", "load_checks", "source_checks", LEDGER)
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,8 @@ class Run:
 
     @property
     def delivery(self) -> int:
-        """The last delivery that had been loaded."""
-        return self.bronze.facts["delivery"]
+        """The last delivery that had been loaded or announced."""
+        return self.built.facts["delivery"]
 
     @property
     def published(self) -> bool:
@@ -84,7 +90,7 @@ class Run:
             {"dataset": name, "row_count": version.row_count(name), "published": version.is_published}
             for version in (self.bronze, self.built)
             for name in sorted(version)
-            if name not in _INTERMEDIATE
+            if name not in _INTERNAL
         ]
         return small_table(self.built.store.spark, rows, "dataset string, row_count bigint, published boolean")
 
@@ -102,7 +108,21 @@ class Warehouse:
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.label = label
         self.bronze = Bronze(spark, f"{self.root}/bronze", label)
-        self.store = TableStore(spark, f"{self.root}/tables", catalog.MIN_TASK_ROWS)
+        self.store = TableStore(spark, f"{self.root}/tables", owner="warehouse")
+        self._announced = TableStore(spark, f"{self.root}/announced", owner="warehouse")
+
+    def announce(self, source_files: DataFrame, delivery: int) -> None:
+        """Count the files (with their content) and records of a delivery at its source, before it is copied.
+
+        From the first announcement on, an update is published only if all announced files and records, and no
+        others, have been loaded. Announcing a delivery again replaces its counts.
+        """
+        draft = self._announced.draft()
+        counts = extend(source_gates.type_counts(parse_bundles(source_files)), delivery=str(delivery))
+        if source_gates.EXPECTED in draft:
+            counts = counts.unionByName(draft[source_gates.EXPECTED].where(f"delivery <> {delivery}"))
+        draft.replace(source_gates.EXPECTED, counts)
+        draft.commit(delivery=max(delivery, draft.facts.get("delivery", delivery)))
 
     def update(self, landing: str, as_of: date = DEFAULT_AS_OF, delivery: int | None = None) -> Run:
         """Load the new files of the landing folder, and bring all tables up to date."""
@@ -111,7 +131,7 @@ class Warehouse:
 
     def full_refresh(self, landing: str, as_of: date = DEFAULT_AS_OF) -> Run:
         """Forget everything loaded, and rebuild from what the landing folder holds now."""
-        runner.start_over(self.bronze.store)
+        self.bronze.start_over()
         return self.update(landing, as_of)
 
     def rebuild_from(self, files: DataFrame, only: Collection[str] = ALL_TABLES) -> Run:
@@ -123,23 +143,33 @@ class Warehouse:
         """Bring the derived tables (or `only` some) up to date with bronze.
 
         After a table's definition or a rule has changed, `from_start` derives all rows from bronze again.
+        A build that leaves out any of the `GATES` is never published.
         """
-        bronze, before = self.bronze.store.latest(), self.store.latest()
-        basis = {"bronze_generation": runner.generation(bronze), "built_tables": sorted(only)}
-        inputs = {**basis, "bronze_version": bronze.number, "as_of": as_of.isoformat(), "label": self.label}
+        bronze, announced, before = self.bronze.store.latest(), self._announced.latest(), self.store.latest()
+        generation = bronze.facts.get("generation", 0)
+        basis = {"bronze_generation": generation, "built_tables": sorted(only)}
+        versions = {"bronze_version": bronze.number, "announced_version": announced.number}
+        inputs = {**basis, **versions, "as_of": as_of.isoformat(), "label": self.label}
         continues = not from_start and basis.items() <= before.facts.items()
         if continues and inputs.items() <= before.facts.items():
             return Run(bronze, before)
 
+        delivery = max(version.facts.get("delivery", 0) for version in (bronze, announced))
+        has_ledger = before.row_count(LEDGER) and before.facts["bronze_generation"] == generation
+        builders = {
+            "quarantine": quarantine.CHECKS,
+            LEDGER: [partial(ledger.open_issues, earlier=before[LEDGER] if has_ledger else None, delivery=delivery)],
+        }
         draft = self.store.draft(empty=not continues)
         unpacked = self._bronze_of(draft)
         for stage in STAGES:
             names = [name for name in stage if name in only]
             recounted = {"row_counts": draft.recount(gate.COUNTED_TABLES)} if "reconciliation" in names else {}
-            whole = catalog.datasets(recounted, draft, bronze, as_of=as_of)
+            whole = catalog.datasets(recounted, draft, bronze, announced, as_of=as_of)
             added = catalog.datasets(draft.added_since(before), bronze.added_since(unpacked), as_of=as_of)
-            self._write_stage(names, draft, whole, added)
-        return Run(bronze, catalog.commit_if_sound(draft, **inputs))
+            pieces = {name: builders.get(name, [catalog.TABLES[name].build]) for name in names}
+            self._write_stage(pieces, draft, whole, added)
+        return Run(bronze, draft.commit(publish=set(GATES) <= set(only), delivery=delivery, **inputs))
 
     def runs(self) -> list[Run]:
         """Every run that built anything, oldest first."""
@@ -153,6 +183,10 @@ class Warehouse:
             raise LookupError(f"No run has been published at {self.root}")
         return catalog.datasets(version, self._bronze_of(version), as_of=date.fromisoformat(version.facts["as_of"]))
 
+    def issues(self) -> DataFrame:
+        """The quarantine ledger of the last update, whether or not that was published."""
+        return self.store.latest()[LEDGER]
+
     def create_views(self) -> None:
         """Make each published table a temporary view of the session, for use in SQL."""
         tables = self.published()
@@ -167,16 +201,15 @@ class Warehouse:
     def _bronze_of(self, built: Version) -> Version:
         return self.bronze.store.version(built.facts.get("bronze_version", 0))
 
-    def _write_stage(self, names: list[str], draft: Draft, whole: Datasets, added: Datasets) -> None:
-        pieces = []
-        for name in names:
-            if name not in APPENDED:
-                draft.drop(name)
-            builders = quarantine.CHECKS if name == "quarantine" else [catalog.TABLES[name].build]
-            pieces += [(name, build) for build in builders]
+    def _write_stage(
+        self, tables: Mapping[str, Sequence[Builder]], draft: Draft, whole: Datasets, added: Datasets
+    ) -> None:
+        """Write all pieces of all `tables` at the same time."""
+        for name in tables.keys() - APPENDED:
+            draft.drop(name)
 
-        def write(piece: tuple[str, Callable[[Datasets], DataFrame]]) -> None:
+        def write(piece: tuple[str, Builder]) -> None:
             name, build = piece
             draft.append(name, build(added if name in APPENDED else whole), catalog.layout(name, self.label))
 
-        in_parallel(self.spark, write, pieces)
+        in_parallel(self.spark, write, [(name, build) for name, builders in tables.items() for build in builders])

@@ -42,6 +42,22 @@ def run_history(warehouse: Warehouse) -> DataFrame:
     return small_table(warehouse.spark, rows, f"{_RUN_SCHEMA}, {_PUBLISHED_SCHEMA}")
 
 
+def source_gate_history(warehouse: Warehouse) -> DataFrame:
+    """One row per run: the load against what was announced, its links, and which side of the checks it passed.
+
+    `reconciled` tells whether the run would have been published but for these gates.
+    """
+    counts = ("copied_files", "loaded_files", "types_differing", "links", "links_found", "links_quarantined")
+    schema = f"delivery int, {' bigint, '.join(counts)} bigint, reconciled boolean, published boolean"
+    rows = [small_table(warehouse.spark, [], schema)]
+    for run in warehouse.runs():
+        if "source_checks" in run.built:
+            reconciled = all(name.startswith("source_checks.") for name in run.failed_rules)
+            outcome = {"reconciled": str(reconciled), "published": str(run.published)}
+            rows.append(project(run.built["source_checks"], *counts, delivery=str(run.delivery), **outcome))
+    return union_all(rows)
+
+
 def refresh_inventory(refreshed: Run, loaded_before: DataFrame, changes: DataFrame) -> DataFrame:
     """Each file after a full refresh, with its records, its patient and its `origin`.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -15,30 +16,36 @@ from carestrata.silver.entries import parse_bundles, unpack
 from carestrata.sources.paths import SharedPath
 from carestrata.sources.store import TableStore, Version
 
-# Sections are summaries, but dirty data can make one as long as it likes (a field name per record, say).
-# A longer section stays whole in its table, and the document points there instead of holding it.
-MAX_INLINE_ROWS = 20_000
 
+def write_document(tables: Version, sections: Mapping[str, str], **extra: object) -> str:
+    """Write stored sections as one JSON file beside their tables, unless it is there; return its path.
 
-def write_document(tables: Version, sections: Iterable[str], **extra: object) -> str:
-    """Write the stored `sections` as one JSON file beside their tables, unless it is there; return its path."""
+    `sections` maps each name to the count that orders its rows, largest first. Dirty data can make a section
+    as long as it likes, so rows are sorted on the cluster and reach the file one partition at a time.
+    """
     path = f"{tables.store.root}/profile-{tables.number}.json"
     file = SharedPath(tables.store.spark, path)
-    if file.exists():
-        return path
-    document = {name: {"rows": tables.row_count(name), "table": name} for name in sections}
-    inline = {name: [] for name in document if tables.row_count(name) <= MAX_INLINE_ROWS}
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-    if inline:
-        rows = union_all(project(tables[name], _section=f"'{name}'", _json=as_json) for name in inline)
-        for section, text in rows.collect():
-            inline[section].append(json.loads(text))
-    for section_rows in inline.values():
-        section_rows.sort(key=lambda row: [(value is None, value) for value in row.values()])
-    file.create_text(json.dumps(document | inline | extra, indent=1, ensure_ascii=False))
+    if not file.exists():
+        file.create_text(_document_text(tables, sections, extra))
     return path
 
 
+def _document_text(tables: Version, sections: Mapping[str, str], extra: Mapping[str, object]) -> Iterator[str]:
+    as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+    rows = union_all(
+        project(tables[name], _section=str(place), _rank=f"-({count})", _json=as_json)
+        for place, (name, count) in enumerate(sections.items())
+    )
+    texts = rows.orderBy(*rows.columns).select("_json").toLocalIterator()
+    yield "{" + "".join(f"\n {json.dumps(name)}: {json.dumps(value)}," for name, value in extra.items())
+    for place, name in enumerate(sections):
+        yield f'{"," if place else ""}\n "{name}": ['
+        for number, (text,) in enumerate(islice(texts, tables.row_count(name))):
+            yield f'{"," if number else ""}\n  {text}'
+        yield "\n ]"
+    yield "\n}\n"
+
+
 def profile_bundles(files: DataFrame, output: str | None = None) -> str:
     """Profile `files` (file_name, content), store each section as a table, and return the document's path."""
     spark = files.sparkSession
@@ -47,19 +54,19 @@ def profile_bundles(files: DataFrame, output: str | None = None) -> str:
     bundles = rows.where("coalesce(entry_index, 0) = 0")
     entries = rows.where("entry_index IS NOT NULL")
     uses = checkpoint(records.code_uses(entries))
-    sections: dict[str, Callable[[], DataFrame]] = {
-        "files": lambda: file_profiles.file_summary(bundles),
-        "bundle_types": lambda: aggregate(bundles, "bundle_type", files="count(*)"),
-        "record_types": lambda: records.record_types(entries),
-        "field_fill": lambda: records.field_fill(entries),
-        "code_systems": lambda: records.code_systems(uses),
-        "top_codes": lambda: records.top_codes(uses, records.code_systems(uses)),
-        "observation_values": lambda: records.observation_values(entries),
-        "date_ranges": lambda: records.date_ranges(entries),
-        "patients": lambda: records.patient_demographics(entries),
-        "links": lambda: links.link_kinds(entries),
-        "text_damage": lambda: file_profiles.damage_totals(file_profiles.text_damage(files)),
+    sections: dict[str, tuple[str, Callable[[], DataFrame]]] = {
+        "files": ("files", lambda: file_profiles.file_summary(bundles)),
+        "bundle_types": ("files", lambda: aggregate(bundles, "bundle_type", files="count(*)")),
+        "record_types": ("total", lambda: records.record_types(entries)),
+        "field_fill": ("filled", lambda: records.field_fill(entries)),
+        "code_systems": ("uses", lambda: records.code_systems(uses)),
+        "top_codes": ("uses", lambda: records.top_codes(uses, records.code_systems(uses))),
+        "observation_values": ("observations", lambda: records.observation_values(entries)),
+        "date_ranges": ("with_date", lambda: records.date_ranges(entries)),
+        "patients": ("n", lambda: records.patient_demographics(entries)),
+        "links": ("links", lambda: links.link_kinds(entries)),
+        "text_damage": ("double_encoded", lambda: file_profiles.damage_totals(file_profiles.text_damage(files))),
     }
     draft = TableStore(spark, output).draft(empty=True)
-    in_parallel(spark, lambda name: draft.replace(name, sections[name]()), sections)
-    return write_document(draft.commit(), sections)
+    in_parallel(spark, lambda name: draft.replace(name, sections[name][1]()), sections)
+    return write_document(draft.commit(), {name: count for name, (count, _) in sections.items()})

@@ -16,12 +16,20 @@ from carestrata.sources.folders import list_folder, write_files
 _REPLACEMENT_CHARACTER = "\ufffd"
 _MISREAD_FIRST_BYTE, _MISREAD_SECOND_BYTE = "\u00c3", r"[\x80-\xBF]"
 
+# A patient's file is named given_family_id.json.
+NON_PATIENT_NAME = "regexp_count(file_name, '_') < 2"
+
 _SUMMARY_COLUMNS = (
     "files total_bytes min_kb median_kb max_kb transaction_files batch_files other_files non_patient_names"
     " total_entries min_entries median_entries upper_median_entries max_entries"
 ).split()
 
 
+def upper_median(count: str) -> str:
+    """The middle one of some counts, or the greater of the middle two."""
+    return f"bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY {count} DESC))"
+
+
 def file_summary(bundles: DataFrame) -> DataFrame:
     """One row of sizes, bundle types and entries per file, with exact medians.
 
@@ -39,11 +47,11 @@ def file_summary(bundles: DataFrame) -> DataFrame:
         transaction_files="count_if(bundle_type = 'transaction')",
         batch_files="count_if(bundle_type = 'batch')",
         other_files="count_if((bundle_type IN ('transaction', 'batch')) IS NOT TRUE)",
-        non_patient_names="count_if(regexp_count(file_name, '_') < 2)",
+        non_patient_names=f"count_if({NON_PATIENT_NAME})",
         total_entries="sum(entries)",
         min_entries="min(entries)",
         median_entries="median(entries)",
-        upper_median_entries="bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY entries DESC))",
+        upper_median_entries=upper_median("entries"),
         max_entries="max(entries)",
     )
     middle = Ordering(files.select("file_size", "file_name"), "file_size", "file_name").middle()
@@ -86,7 +94,7 @@ class SizeSpreadSample:
 
     def write_to(self, folder: str) -> None:
         """Write the sampled files to a folder, except those that are there already with the right size."""
-        there = list_folder(self.names.sparkSession, folder, missing_ok=True)
+        there = list_folder(self.names.sparkSession, folder, missing_ok=True).files
         wanted = self.names.join(there, ["file_name", "file_size"], "left_anti")
         write_files(self._files.join(wanted, "file_name", "left_semi"), folder)
 

@@ -1,4 +1,4 @@
-"""A first look at a whole source before loading it, in five sections that survive a restart."""
+"""A first look at a whole source before loading it, in sections that survive a restart."""
 
 from __future__ import annotations
 
@@ -14,13 +14,14 @@ from carestrata.operators.nested_links import links_in
 from carestrata.operators.records import REFERENCE_TYPES, of_type
 from carestrata.operators.relational import aggregate, extend, project, union_all
 from carestrata.profiling.document import write_document
+from carestrata.profiling.files import NON_PATIENT_NAME, upper_median
 from carestrata.profiling.links import IDENTIFIERS, is_search_link, match_search_links
-from carestrata.session import settings
 from carestrata.silver.entries import parse_bundles
-from carestrata.sources.folders import read_folder, small_file_settings
+from carestrata.sources.folders import read_folder
+from carestrata.sources.paths import SharedPath
 from carestrata.sources.store import TableStore, Version
 
-EXTRACT = "extract"
+EXTRACT, SUMMARY = "extract", "summary"
 
 _PROFILED_FIELDS = (
     "struct<resourceType:string, gender:string, birthDate:string, deceasedDateTime:string,"
@@ -39,6 +40,7 @@ def _extract(files: DataFrame) -> DataFrame:
     return project(
         parse_bundles(files),
         "file_name",
+        "file_size",
         "bundle_type",
         "record_count",
         records=value("entry", f"array<struct<resource:{_PROFILED_FIELDS}>>", "bundle") + ".resource",
@@ -87,20 +89,46 @@ SECTIONS = {
 }
 
 
-def profile_source(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Profile the files in the folder `source`; one row per section and item.
+def _summary(extract: DataFrame) -> DataFrame:
+    """One row without a name for all files, and one for each file whose name is not that of a patient's."""
+    files = extend(extract, records="bigint(coalesce(record_count, 0))")
+    overall = aggregate(
+        files,
+        files="count(*)",
+        total_bytes="sum(file_size)",
+        records="coalesce(sum(records), 0)",
+        min_records="min(records)",
+        median_records=upper_median("records"),
+        max_records="max(records)",
+    )
+    alone = {"files": "1L", "total_bytes": "file_size", **dict.fromkeys(overall.columns[2:], "records")}
+    return union_all([project(files.where(NON_PATIENT_NAME), "file_name", "bundle_type", **alone), overall])
+
+
+def profile_source(spark: SparkSession, source: str, output: str | None = None) -> Version:
+    """Profile the files in the folder `source` into the tables `SECTIONS` and `SUMMARY`, and one JSON file.
 
-    Each section is committed at `output` with its run time as soon as it is done, and a later call with the
-    same `output` skips it. The finished profile is also written there as one JSON file.
+    Each section is committed at `output` with its run time as soon as it is done. A later call skips those
+    only if it finds an unfinished profile of the same source; otherwise it reads the source afresh. Readers
+    see only finished profiles.
     """
-    store = TableStore(spark, output)
-    with settings(spark, small_file_settings(spark)):
-        done = _save_once(store, EXTRACT, lambda: _extract(read_folder(spark, source)))
+    store, address = TableStore(spark, output), SharedPath(spark, source).qualified()
+    if store.latest().facts.get("unfinished") != address:
+        store.draft(empty=True).commit(publish=False, unfinished=address, seconds={})
+    done = _save_once(store, EXTRACT, lambda: _extract(read_folder(spark, source)))
     extract = done[EXTRACT]
-    for name, section in SECTIONS.items():
+    for name, section in (SECTIONS | {SUMMARY: _summary}).items():
         done = _save_once(store, name, partial(section, extract))
-    write_document(done, SECTIONS, source=source, seconds=done.facts["seconds"])
-    rows = union_all(extend(done[name], section=literal(name)) for name in SECTIONS)
+    counts = {SUMMARY: "files"} | dict.fromkeys(SECTIONS, "total")
+    document = write_document(done, counts, source=source, seconds=done.facts["seconds"])
+    finished = store.draft()
+    finished.drop(EXTRACT)
+    return finished.commit(unfinished=None, document=document)
+
+
+def section_rows(profile: Version) -> DataFrame:
+    """The `SECTIONS` of a profile together, one row per section and item."""
+    rows = union_all(extend(profile[name], section=literal(name)) for name in SECTIONS)
     return rows.select("section", "item", "total", "other", "first_value", "last_value")
 
 
@@ -110,4 +138,4 @@ def _save_once(store: TableStore, name: str, compute: Callable[[], DataFrame]) -
         return store.latest()
     started = time.perf_counter()
     draft.replace(name, compute())
-    return draft.commit(seconds=draft.facts.get("seconds", {}) | {name: round(time.perf_counter() - started, 2)})
+    return draft.commit(publish=False, seconds=draft.facts["seconds"] | {name: round(time.perf_counter() - started, 2)})

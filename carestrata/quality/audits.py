@@ -34,6 +34,8 @@ LATER_TYPES = (
     "PractitionerRole",
 )
 
+UNBALANCED = "by_identifier + by_id + not_found <> links"
+
 _HANDLING = (
     f"CASE WHEN {is_in('resource_type', TYPED_TYPES)} THEN 'typed'"
     f" WHEN {is_in('resource_type', LATER_TYPES)} THEN 'later' ELSE 'unknown' END"
@@ -80,6 +82,14 @@ def link_balance(tables: Datasets) -> DataFrame:
     """
     links = scratch_table(quarantine.reference_links(tables), "reference-links")
     keys = quarantine.reference_keys(tables)
+    balance = scratch_table(tally_links(links, keys, quarantine.broken_reference_links(links, keys)), "link-balance")
+    if unbalanced := balance.where(UNBALANCED).collect():
+        raise UnbalancedLinks(f"Found and quarantined links do not add up: {unbalanced}")
+    return balance
+
+
+def tally_links(links: DataFrame, keys: DataFrame, issues: DataFrame) -> DataFrame:
+    """For each link field, its `links`, those that find one of the `keys`, and those among the `issues`."""
     field = ("resource_type", "field")
     asked = aggregate(extend(links, asked=search_key("link")), *field, "sought", "asked", n="count(*)")
     routed = project(
@@ -90,27 +100,24 @@ def link_balance(tables: Datasets) -> DataFrame:
         by_id="if(NOT by_identifier, n, 0)",
         by_identifier="if(by_identifier, n, 0)",
     )
-    quarantined = project(quarantine.broken_reference_links(links, keys), *field, not_found="1")
+    quarantined = project(issues, *field, not_found="1")
     names = [{"resource_type": link.resource_type, "field": link.field} for link in quarantine.LINK_FIELDS]
     every_field = small_table(links.sparkSession, names, "resource_type string, field string")
     counts = ("records", "links", "by_identifier", "by_id", "not_found")
     sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
-    balance = scratch_table(aggregate(union_all([routed, quarantined, every_field]), *field, **sums), "link-balance")
-    unbalanced = balance.where("by_identifier + by_id + not_found <> links").collect()
-    if unbalanced:
-        raise UnbalancedLinks(f"Found and quarantined links do not add up: {unbalanced}")
-    return balance
+    return aggregate(union_all([routed, quarantined, every_field]), *field, **sums)
 
 
 def ambiguous_keys(tables: Datasets) -> DataFrame:
-    """The identifiers that several reference rows hold, and the links that ask for each.
+    """The keys that several reference rows hold on one `route`, and the links that ask for each.
 
-    Such a key multiplies every visit that names it, so this is where to look when the gate finds more typed
-    rows than records. One id in several rows is a record sent twice; several ids are a real conflict.
+    The route is 'identifier', or 'id' for locations, which are sought by their id as well. Such a key multiplies
+    every visit that finds it, so this is where to look when the gate finds more typed rows than records. One id
+    in several rows is a record sent twice; several ids are a real conflict.
     """
-    keyed = extend(tables.stacked(REFERENCE_TYPES, "npi", "link_key"), link_key="coalesce(npi, link_key)")
+    offered = extend(quarantine.offered_keys(tables), link_key="key", route="if(is_identifier, 'identifier', 'id')")
     holders = {"holders": "count(*)", "ids": "count(DISTINCT resource_id)", "last_file": "max(file_name)"}
-    shared = aggregate(keyed.where("link_key IS NOT NULL"), "resource_type", "link_key", **holders).where("holders > 1")
+    shared = aggregate(offered, "resource_type", "link_key", "route", **holders).where("holders > 1")
     links = project(quarantine.reference_links(tables), resource_type="sought", link_key=search_key("link"))
     asked = aggregate(links, "resource_type", "link_key", links="count(*)")
     return shared.join(asked, ["resource_type", "link_key"], "left").fillna(0, ["links"])

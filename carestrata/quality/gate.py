@@ -15,7 +15,7 @@ SILVER_TABLE_OF = {name: table.name for name, table in TYPED_TABLES.items()} | {
 COUNTED_TABLES = (*SILVER_TABLE_OF.values(), "quarantine")
 
 # Every visit comes with one note and one insurer statement, so these three counts must agree.
-_PER_VISIT = {
+PER_VISIT = {
     "encounters": "Encounter",
     "document_references": "DocumentReference",
     "explanations_of_benefit": "ExplanationOfBenefit",
@@ -27,7 +27,7 @@ TOTALS = (
     "records_in_bronze",
     "rows_in_silver",
     "patient_files_without_one_patient",
-    *_PER_VISIT,
+    *PER_VISIT,
     "duplicate_resource_ids",
     "typed_rows_missing",
     "quarantined_issues",
@@ -36,7 +36,9 @@ TOTALS = (
 
 def reconciliation(tables: Datasets) -> DataFrame:
     """One row of `TOTALS`, counted from the tables themselves, and whether every gate rule holds."""
-    totals = side_by_side([tables["load_checks"], _table_totals(tables["gold_record_counts"], tables["row_counts"])])
+    of_tables = _table_totals(tables["gold_record_counts"], tables["row_counts"])
+    of_ids = aggregate(tables["repeated_ids"], duplicate_resource_ids="count(*)")
+    totals = side_by_side([tables["load_checks"], of_tables, of_ids])
     broken = " OR ".join(rules.violations("reconciliation").values())
     counts = project(totals, **{name: f"coalesce({name}, 0)" for name in TOTALS})
     return extend(counts, passed=f"NOT ({broken})", checked_at="current_timestamp()")
@@ -44,23 +46,15 @@ def reconciliation(tables: Datasets) -> DataFrame:
 
 def load_checks(tables: Datasets) -> DataFrame:
     """The part of the totals that needs only files and entries, and so can be counted while tables are built."""
-    entries = tables["silver_entries"]
     files = aggregate(
         tables["bronze_bundles"],
         files_in_bronze="count(*)",
         files_not_bundles="count_if(NOT bundle_resource_type <=> 'Bundle')",
         records_in_bronze="sum(record_count)",
     )
-    histories = entries.where("bundle_type = 'transaction'")
+    histories = tables["silver_entries"].where("bundle_type = 'transaction'")
     per_file = aggregate(histories, "file_name", patients="count_if(resource_type = 'Patient')")
-    per_id = aggregate(entries, "resource_type", "resource_id", copies="count(*)")
-    return side_by_side(
-        [
-            files,
-            aggregate(per_file, patient_files_without_one_patient="count_if(patients <> 1)"),
-            aggregate(per_id, duplicate_resource_ids="count_if(copies > 1)"),
-        ]
-    )
+    return side_by_side([files, aggregate(per_file, patient_files_without_one_patient="count_if(patients <> 1)")])
 
 
 def row_counts(tables: Datasets) -> DataFrame:
@@ -83,5 +77,5 @@ def _table_totals(record_counts: DataFrame, table_rows: DataFrame) -> DataFrame:
         rows_in_silver="sum(records)",
         typed_rows_missing=f"sum(abs(records - typed_rows)) FILTER (WHERE {is_in('resource_type', TYPED_TABLES)})",
         quarantined_issues="sum(issues)",
-        **{total: f"sum(records) FILTER (WHERE resource_type = '{name}')" for total, name in _PER_VISIT.items()},
+        **{total: f"sum(records) FILTER (WHERE resource_type = '{name}')" for total, name in PER_VISIT.items()},
     )

@@ -13,7 +13,10 @@ from carestrata.sources.store import TableStore, save
 
 
 def reconciliation_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the silver tables and the quarantine from the bundle files, and reconcile them with the files."""
+    """Build the silver tables and the quarantine from the bundle files, and reconcile them with the files.
+
+    `output` must not be a warehouse that loads from a landing folder; that is refused.
+    """
     run = Warehouse(spark, output).rebuild_from(Feed(spark, data_dir).files(), only=GATE_TABLES)
     return run.built["reconciliation"]
 
@@ -29,23 +32,22 @@ def rule_metrics(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def quarantine_reference_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every link to a doctor, organization or location that finds nothing."""
-    issues = quarantine.unresolved_references(from_entries(spark, data_dir))
-    return save(issues, "quarantine_reference_links", output)
+    return _save_issues(quarantine.unresolved_references(from_entries(spark, data_dir)), "reference_links", output)
 
 
 def quarantine_record_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine clinical records whose visit does not exist, and visits whose patient does not."""
-    return save(quarantine.broken_record_links(from_entries(spark, data_dir)), "quarantine_record_links", output)
+    return _save_issues(quarantine.broken_record_links(from_entries(spark, data_dir)), "record_links", output)
 
 
 def quarantine_required_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine records whose required field is missing or will not convert."""
-    return save(quarantine.missing_fields(from_entries(spark, data_dir)), "quarantine_required_fields", output)
+    return _save_issues(quarantine.missing_fields(from_entries(spark, data_dir)), "required_fields", output)
 
 
 def quarantine_stricter_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine clinical records of unknown patients, patients without gender and uncoded measurements."""
-    return save(quarantine.stricter_checks(from_entries(spark, data_dir)), "quarantine_stricter_checks", output)
+    return _save_issues(quarantine.stricter_checks(from_entries(spark, data_dir)), "stricter_checks", output)
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,3 +97,8 @@ def file_patient_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_document_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visits without exactly one note and one insurer statement, even where the totals agree."""
     return audits.unpaired_visits(Feed(spark, data_dir).entries())
+
+
+def _save_issues(issues: DataFrame, kind: str, output: str | None) -> DataFrame:
+    """The stored table also tells each issue's place in its file."""
+    return save(issues, f"quarantine_{kind}", output).drop("entry_index")

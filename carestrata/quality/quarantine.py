@@ -13,9 +13,10 @@ from carestrata.datasets import Datasets
 from carestrata.functions.links import search_key
 from carestrata.functions.sql import NULL_TEXT, choose, fan_out, literal, row, translate
 from carestrata.functions.text import sha256
-from carestrata.operators.records import REFERENCE_TYPES, VISIT_RECORD_TYPES
+from carestrata.operators.records import REFERENCE_TYPES, VISIT_RECORD_TYPES, of_type, records
 from carestrata.operators.relational import aggregate, extend, lookup, project, union_all
 from carestrata.silver.entries import PATIENT_HEADS
+from carestrata.silver.typed import fields_together
 
 # The values of the quarantine's rule_id column.
 MISSING_RECORD, MISSING_REFERENCE, MISSING_FIELD = "Q2", "Q3", "Q4"
@@ -66,6 +67,12 @@ WANTED_FIELDS = (
     RequiredField("Observation", "code", "code", "Observation has no code"),
 )
 
+_CHECKED_FIELDS = LINK_FIELDS + REQUIRED_FIELDS + WANTED_FIELDS
+CHECKED_COLUMNS = ("patient_id", "encounter_id", *dict.fromkeys(field.column for field in _CHECKED_FIELDS))
+KEY_COLUMNS = ("npi", "link_key", "mode")
+_CHECKED_TYPES = ("Patient", "Encounter", *VISIT_RECORD_TYPES)
+_ENTRY = ("resource_type", "resource_id", "file_name", "entry_index")
+
 # The reason given for a link that finds nothing, by the type of record it seeks.
 NOT_FOUND = {
     "Practitioner": "No practitioner with this NPI in the reference file",
@@ -76,19 +83,29 @@ NOT_FOUND = {
 }
 
 
+def checked_fields(tables: Datasets) -> DataFrame:
+    """The `CHECKED_COLUMNS` of all typed records of patients, with the entry that each came from."""
+    chosen = records(tables.entries_of(*_CHECKED_TYPES))
+    return project(chosen, *_ENTRY, **fields_together(_CHECKED_TYPES, CHECKED_COLUMNS))
+
+
+def offered_keys(tables: Datasets) -> DataFrame:
+    """Each reference row once for each `key` that finds it: its identifier and, for a location, its id."""
+    offers = fan_out(
+        row(key="coalesce(npi, link_key)", is_identifier="true"),
+        row(key="if(resource_type = 'Location', resource_id, NULL)", is_identifier="false"),
+    )
+    return project(tables.stacked(REFERENCE_TYPES, *KEY_COLUMNS), "*", offers).where("key IS NOT NULL")
+
+
 def reference_keys(tables: Datasets) -> DataFrame:
     """One row per (type, key) that a search link can find.
 
     `by_identifier` is false for a key that is only a location's id; `kind_of_place` is true for the id of
     a location that stands for a kind of place.
     """
-    offers = fan_out(
-        row(key="coalesce(npi, link_key)", is_identifier="true"),
-        row(key="if(resource_type = 'Location', resource_id, NULL)", is_identifier="false"),
-    )
-    offered = project(tables.stacked(REFERENCE_TYPES, "npi", "link_key", "mode"), "mode", offers, type="resource_type")
     return aggregate(
-        offered.where("key IS NOT NULL"),
+        extend(offered_keys(tables), type="resource_type"),
         "type",
         "key",
         by_identifier="bool_or(is_identifier)",
@@ -103,8 +120,7 @@ def reference_links(tables: Datasets) -> DataFrame:
         described = row(field=literal(link.field), sought=literal(link.sought), link=link.column)
         by_type.setdefault(link.resource_type, []).append(described)
     links = choose("resource_type", {name: f"array({', '.join(rows)})" for name, rows in by_type.items()})
-    linking = tables.stacked(list(by_type), "patient_id", *dict.fromkeys(link.column for link in LINK_FIELDS))
-    return linking.selectExpr("resource_type", "resource_id", "patient_id", "file_name", f"inline({links})")
+    return of_type(tables["checked_fields"], *by_type).selectExpr(*_ENTRY, "patient_id", f"inline({links})")
 
 
 def broken_reference_links(links: DataFrame, keys: DataFrame) -> DataFrame:
@@ -116,7 +132,7 @@ def broken_reference_links(links: DataFrame, keys: DataFrame) -> DataFrame:
 def broken_record_links(tables: Datasets) -> DataFrame:
     """Records that name a visit which does not exist, and visits that do not name an existing patient."""
     links = extend(
-        tables.stacked(("Encounter", *VISIT_RECORD_TYPES), "patient_id", "encounter_id"),
+        of_type(tables["checked_fields"], "Encounter", *VISIT_RECORD_TYPES),
         sought="if(resource_type = 'Encounter', 'Patient', 'Encounter')",
         link="if(resource_type = 'Encounter', patient_id, encounter_id)",
     )
@@ -135,10 +151,8 @@ def missing_fields(tables: Datasets, required: tuple[RequiredField, ...] = REQUI
     )
     resource_types = list(dict.fromkeys(need.resource_type for need in required))
     checked = project(
-        tables.stacked(resource_types, "patient_id", *(need.column for need in required)),
-        "resource_type",
-        "resource_id",
-        "file_name",
+        of_type(tables["checked_fields"], *resource_types),
+        *_ENTRY,
         fan_out(*checks),
         patient_id="if(resource_type = 'Patient', resource_id, patient_id)",
     )
@@ -160,7 +174,7 @@ def all_issues(tables: Datasets) -> DataFrame:
 
 def stricter_checks(tables: Datasets) -> DataFrame:
     """Issues beyond those of `all_issues`: clinical records without an existing patient, and `WANTED_FIELDS`."""
-    links = extend(tables.stacked(VISIT_RECORD_TYPES, "patient_id"), sought="'Patient'", link="patient_id")
+    links = extend(of_type(tables["checked_fields"], *VISIT_RECORD_TYPES), sought="'Patient'", link="patient_id")
     return _unknown_records(tables, links, "Patient").unionByName(missing_fields(tables, WANTED_FIELDS))
 
 
@@ -224,4 +238,5 @@ def _issues(offending: DataFrame, rule_id: str, field: str, original_value: str,
         original_value=original_value,
         reason=reason,
         file_name="file_name",
+        entry_index="entry_index",
     )

@@ -24,6 +24,14 @@ class Rule:
     action: str
     holds: str
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.table.removeprefix('silver_')}.{self.name}"
+
+    @property
+    def broken(self) -> str:
+        return f"({self.holds}) IS NOT TRUE"
+
 
 @dataclass(frozen=True)
 class RuleResult:
@@ -67,12 +75,26 @@ RULES = (
     ),
     Rule("reconciliation", "no_id_loaded_twice", FAIL, "duplicate_resource_ids = 0"),
     Rule("reconciliation", "no_record_lost_in_flattening", FAIL, "typed_rows_missing = 0"),
+    Rule(
+        "source_checks",
+        "all_copied_files_loaded",
+        FAIL,
+        "copied_files IS NULL OR copied_files = loaded_files + set_aside_files",
+    ),
+    Rule("source_checks", "types_match_profile", FAIL, "types_differing = 0"),
+    Rule("source_checks", "links_add_up", FAIL, "link_fields_unbalanced = 0"),
+    Rule("source_checks", "every_record_accounted_for", FAIL, "unknown_records = unknown_records_quarantined"),
 )
 
 
 def violations(table: str) -> dict[str, str]:
     """For each rule of a table, the condition under which a row breaks it."""
-    return {rule.name: f"({rule.holds}) IS NOT TRUE" for rule in RULES if rule.table == table}
+    return {rule.name: rule.broken for rule in RULES if rule.table == table}
+
+
+def blockers(table: str) -> dict[str, str]:
+    """The full name of each rule of a table that stops publication."""
+    return {rule.name: rule.full_name for rule in RULES if rule.table == table and rule.action == FAIL}
 
 
 def judge(counts: Mapping[str, Mapping[str, int]]) -> list[RuleResult]:
@@ -80,9 +102,8 @@ def judge(counts: Mapping[str, Mapping[str, int]]) -> list[RuleResult]:
     results = []
     for rule in RULES:
         if rule.table in counts:
-            name = f"{rule.table.removeprefix('silver_')}.{rule.name}"
             checked, broken = (counts[rule.table].get(key, 0) for key in ("rows", rule.name))
-            results.append(RuleResult(name, rule.action, checked, broken, rule.action == FAIL and broken > 0))
+            results.append(RuleResult(rule.full_name, rule.action, checked, broken, rule.action == FAIL and broken > 0))
     return results
 
 

@@ -1,9 +1,7 @@
 SELECT *, (SELECT count(*) FROM routed_link WHERE sought = shared.resource_type AND link_key(link) = shared.link_key)
           AS links
 FROM (
-    SELECT resource_type, r->>'$.identifier[0].value' AS link_key, count(*) AS holders,
-           count(DISTINCT resource_id) AS ids, max(file_name) AS last_file
-    FROM reference_record
-    WHERE resource_type IN ('Practitioner', 'Organization', 'Location') AND link_key IS NOT NULL
-    GROUP BY ALL HAVING holders > 1
+    SELECT resource_type, link_key, route, count(*) AS holders, count(DISTINCT resource_id) AS ids,
+           max(file_name) AS last_file
+    FROM offered_key GROUP BY ALL HAVING holders > 1
 ) AS shared

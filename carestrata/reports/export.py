@@ -52,7 +52,7 @@ MODEL = {
 # The tables of the data quality page, exported where the datasets come from a warehouse that has them.
 QUALITY_MODEL = {
     "gold_record_counts": "resource_type string, records bigint, files bigint",
-    "gold_load_statistics": "loaded_at timestamp, files bigint, records bigint, megabytes double",
+    "gold_load_statistics": "load_number int, loaded_at timestamp, files bigint, records bigint, megabytes double",
     "reconciliation": (
         "files_in_bronze bigint, files_not_bundles bigint, records_in_bronze bigint, rows_in_silver bigint,"
         " duplicate_resource_ids bigint, typed_rows_missing bigint, quarantined_issues bigint"

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.catalog import datasets, from_entries
-from carestrata.plans.medallion import GATE_TABLES, Warehouse
+from carestrata.catalog import for_checks, from_entries
 from carestrata.reports import export, pages
 from carestrata.sources.feed import Feed
 from carestrata.sources.store import TableStore
@@ -99,9 +98,8 @@ def report_location_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bundle files and give the numbers of the data quality page, whether or not the gate passes."""
-    run = Warehouse(spark).rebuild_from(Feed(spark, data_dir).files(), only=GATE_TABLES)
-    return pages.data_quality(datasets(run.built, run.bronze))
+    """The numbers that the data quality page would show for the bundle files, whether or not the gate passes."""
+    return pages.data_quality(for_checks(Feed(spark, data_dir).files()))
 
 
 def dashboard_model_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

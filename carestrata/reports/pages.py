@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.datasets import Datasets
+from carestrata.functions.links import search_key
 from carestrata.functions.numbers import steady_sum
 from carestrata.functions.sql import NULL_INT, NULL_TEXT, fan_out, is_in, literal, row
 from carestrata.gold.dimensions import BAND_ORDER
@@ -16,6 +17,7 @@ from carestrata.gold.views import for_measures
 from carestrata.gold.vocabulary import AGE_BANDS, BLOOD_PRESSURES, CHART_YEARS, CLINICAL
 from carestrata.operators.ranking import top_with_ties
 from carestrata.operators.relational import aggregate, extend, project, side_by_side, union_all
+from carestrata.quality.quarantine import reference_keys
 from carestrata.reports.measures import chart
 
 # What the dashboard's year and measure pickers show when it is opened.
@@ -49,8 +51,12 @@ def data_quality(tables: Datasets) -> DataFrame:
 
 
 def location_matches(tables: Datasets) -> DataFrame:
-    """Visits by how their location was found; those found by id are home visits."""
-    return aggregate(tables["silver_encounter"], "location_match", visits="count(*)")
+    """Visits by how their location was found; those found by id are home visits. Each visit record counts once."""
+    links = project(tables["unresolved_encounter"], asked=search_key("location_link"))
+    places = reference_keys(tables).where("type = 'Location'")
+    found = aggregate(links, "asked", visits="count(*)").join(places, F.expr("asked = key"), "left")
+    match = "CASE by_identifier WHEN true THEN 'identifier' WHEN false THEN 'id' END"
+    return aggregate(extend(found, location_match=match), "location_match", visits="sum(visits)")
 
 
 def patient_breakdown(tables: Datasets) -> DataFrame:

@@ -66,32 +66,6 @@ def unpack(bundles: DataFrame, *kept: str, keep_empty: bool = False) -> DataFram
     )
 
 
-def unpack_as_text(bundles: DataFrame) -> DataFrame:
-    """Like `unpack`, with each record as JSON text that keeps the order of its members.
-
-    Copying records out of the file's text is faster than printing their VARIANT, but it is right only if
-    every entry holds an object; a file with any other entry takes the slow way.
-    """
-    copied = "from_json(content, 'entry array<struct<resource:string>>', map('mode', 'FAILFAST')).entry.resource"
-    records = value("entry", "array<struct<resource:variant>>", "bundle") + ".resource"
-    printed = f"transform({records}, record -> if(is_variant_null(record), NULL, to_json(record)))"
-    texts = f"if(forall({RECORD_HEADS}, head -> head IS NOT NULL), {copied}, {printed})"
-    addresses = value("entry", "array<struct<fullUrl:string>>", "bundle") + ".fullUrl"
-    lists = {"address": addresses, "head": RECORD_HEADS, "text": texts}
-    listed = project(bundles, "file_name", "bundle_type", patient_id=FILE_PATIENT, **lists)
-    return project(
-        one_per_element(listed, "arrays_zip(address, head, text)", "entry_index", "entry"),
-        "file_name",
-        "entry_index",
-        "bundle_type",
-        full_url="entry.address",
-        resource_type="entry.head.resourceType",
-        resource_id="entry.head.id",
-        patient_id="patient_id",
-        resource="entry.text",
-    )
-
-
 def record_heads(bundles: DataFrame, *kept: str) -> DataFrame:
     """file_name, resource_type and resource_id of every entry, for jobs that only count records."""
     listed = project(bundles, "file_name", *kept, heads=RECORD_HEADS)

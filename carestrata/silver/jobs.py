@@ -10,20 +10,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.catalog import commit_if_sound, from_entries, layout, write_table
+from carestrata.catalog import from_entries, layout, write_table
+from carestrata.operators.records import as_text
 from carestrata.operators.relational import union_all
+from carestrata.plans import second_wave
 from carestrata.silver import supporting
-from carestrata.silver.entries import parse_bundles, unpack_as_text
+from carestrata.silver.entries import parse_bundles, unpack
 from carestrata.sources.feed import Feed
 from carestrata.sources.store import TableStore, save
 
 
 def silver_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack every bundle file into one row per record, with the record as JSON text."""
-    entries = unpack_as_text(parse_bundles(Feed(spark, data_dir).files()))
+    entries = as_text(unpack(parse_bundles(Feed(spark, data_dir).files())))
     draft = TableStore(spark, output).draft()
     draft.replace("silver_entries", entries, replace(layout("silver_entries"), partition_by=()))
-    return commit_if_sound(draft)["silver_entries"]
+    return draft.commit()["silver_entries"]
 
 
 def silver_practitioner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,6 +112,19 @@ def flatten_other_records(spark: SparkSession, data_dir: str, output: str | None
     return union_all(stored[minor.table] for minor in supporting.MINOR_TYPES.values())
 
 
+def flatten_practitioner_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The roles in the reference data, which say at which organization and place each doctor works."""
+    rows = supporting.practitioner_roles(Feed(spark, data_dir).reference_entries())
+    return save(rows, "silver_practitioner_role", output)
+
+
+def second_wave_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give each of the thirteen supporting record types its table, check all their links, and account for both."""
+    feed = Feed(spark, data_dir)
+    tables = second_wave.build(feed.entries(), feed.reference_entries(), TableStore(spark, output))
+    return tables[second_wave.BALANCE].drop("inside_found")
+
+
 def prescription_drug_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the drug of every prescription, following the link to a Medication record where need be."""
     return supporting.prescribed_drugs(Feed(spark, data_dir).entries())

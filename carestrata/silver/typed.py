@@ -311,7 +311,13 @@ def _observation_pieces(entries: DataFrame, pieces: str) -> DataFrame:
 
 
 def flatten_together(entries: DataFrame, resource_types: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Some `columns` of several typed tables from a single scan. A column that a type lacks is null."""
+    """Some `columns` of several typed tables from a single scan."""
+    chosen = records(entries, *resource_types) if columns else of_type(entries, *resource_types)
+    return project(chosen, "resource_type", "resource_id", "file_name", **fields_together(resource_types, columns))
+
+
+def fields_together(resource_types: Sequence[str], columns: Sequence[str]) -> dict[str, str]:
+    """The SQL of each column for a record of any of these types. A column that a type lacks is null."""
     fields = {}
     for column in columns:
         types_by_field: dict[str, list[str]] = {}
@@ -320,5 +326,4 @@ def flatten_together(entries: DataFrame, resource_types: Sequence[str], columns:
                 types_by_field.setdefault(TYPED_TABLES[name].fields[column], []).append(name)
         cases = (f"WHEN {is_in('resource_type', names)} THEN {sql}" for sql, names in types_by_field.items())
         fields[column] = f"CASE {' '.join(cases)} END"
-    chosen = records(entries, *resource_types) if fields else of_type(entries, *resource_types)
-    return project(chosen, "resource_type", "resource_id", "file_name", **fields)
+    return fields

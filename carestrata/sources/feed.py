@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from carestrata.operators.relational import spread
 from carestrata.sources.paths import SharedPath
@@ -28,10 +27,9 @@ BATCH_BYTES_PER_CORE = 512 << 20
 _ANY_AGE = "365000d"
 
 
-def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader that takes every file, however old, in micro-batches sized for this cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes)
+def batch_bytes(spark: SparkSession) -> int:
+    """The input of one micro-batch on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 class Feed:
@@ -50,7 +48,8 @@ class Feed:
         if SharedPath(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the name of a single file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return file_stream(self.spark, SCHEMAS[name]).parquet(path)
+        reader = self.spark.readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes(self.spark))
+        return reader.schema(SCHEMAS[name]).parquet(path)
 
     def files(self) -> DataFrame:
         """Whole bundle files: file_name, delivery, modified_at, content."""

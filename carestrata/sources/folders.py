@@ -1,84 +1,110 @@
-"""Flat folders of raw files. File contents are read and written by executors only."""
+"""Flat folders of raw files. They are listed, read and written by executors only.
+
+Spark's own file sources would keep every name in the memory of one process, and they skip, repeat or fail on
+empty files and on many legal names. So a listing is a table here, and files are read by the names in it.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata import tasks
 from carestrata.functions.sql import literal
 from carestrata.operators.relational import project, small_table
-from carestrata.session import scratch_table
-from carestrata.sources.feed import file_stream
+from carestrata.session import scratch_folder, write_parquet
+from carestrata.sources import feed
 from carestrata.sources.paths import SharedPath
 
-# Checksums, unfinished copies and the marker that a finished job leaves are not data.
-_BOOKKEEPING = "file_name = '_SUCCESS' OR (startswith(file_name, '.') AND NOT endswith(file_name, '.json'))"
-
-# Spark's file sources trip over some names. Most that start with '.' or '_' are skipped, one with a colon
-# cannot be opened, and for each with a wildcard character a stream reads its whole micro-batch once more.
-# They are therefore shown only plain names. A glob cannot repeat a class, so this one nests a copy for
-# each position.
-_AWKWARD = r"\[\]\{\}\*\?\\:"
-_LATER_CHARACTERS = 254
-_PLAIN_NAME = rf"^[^._{_AWKWARD}][^{_AWKWARD}]{{0,{_LATER_CHARACTERS}}}\z"
-_PLAIN_NAME_GLOB = f"[!._{_AWKWARD}]" + f"{{,[!{_AWKWARD}]" * _LATER_CHARACTERS + "}" * _LATER_CHARACTERS
-
-_COPY_BYTES_PER_TASK = 1 << 30
-
-
-def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False, only: str = "true") -> DataFrame:
-    """file_name, file_size and modified_at of every data file (or `only` some), as the folder is now.
-
-    The listing is written out. Spark would otherwise take it for the single row that it grows from, and
-    broadcast it however long it is.
-    """
+_LISTED = "file_name string, file_size bigint, modified_at timestamp"
+# The only files that are not data: unfinished copies, Hadoop's checksums, and the marker of a finished job.
+_SIDE_FILE = r"(?s)^\.([0-9a-f]{32}\.partial|.+\.crc)\z"
+_BOOKKEEPING = f"file_name RLIKE {literal(_SIDE_FILE)} OR (file_name = '_SUCCESS' AND file_size = 0)"
+
+_BYTES_PER_TASK = 128 << 20
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A stored list of `count` data files of `folder`. It leaves out `skipped` files of bookkeeping."""
+
+    spark: SparkSession
+    folder: str
+    stored_at: str
+    count: int
+    total_bytes: int
+    skipped: int
+
+    @classmethod
+    def of(cls, files: DataFrame, folder: str) -> Listing:
+        """Store `files` and count them on the way. Spark then knows their size, and broadcasts only a short list."""
+        path, counted = scratch_folder(files.sparkSession, "listing"), Observation()
+        totals = (
+            f"count_if(NOT ({_BOOKKEEPING})) AS count",
+            f"coalesce(sum(if({_BOOKKEEPING}, 0, file_size)), 0) AS total_bytes",
+            f"count_if({_BOOKKEEPING}) AS skipped",
+        )
+        write_parquet(files.observe(counted, *map(F.expr, totals)), path)
+        return cls(files.sparkSession, folder, path, **counted.get)
+
+    @property
+    def files(self) -> DataFrame:
+        """file_name, file_size and modified_at."""
+        return self.spark.read.schema(_LISTED).parquet(self.stored_at).where(f"NOT ({_BOOKKEEPING})")
+
+    def without(self, known: DataFrame) -> Listing:
+        """The files whose file_name is not in `known`."""
+        return Listing.of(self.files.join(known, "file_name", "left_anti"), self.folder)
+
+    def read(self) -> DataFrame:
+        """file_name, modified_at and the whole content of every file."""
+        return self._with_content(_shared_out(self.files, self.count, self.total_bytes))
+
+    def stream(self) -> DataFrame:
+        """Like `read`, as a stream whose micro-batches are sized for this cluster."""
+        files_per_batch = max(1, feed.batch_bytes(self.spark) * self.count // max(self.total_bytes, 1))
+        batches = max(1, ceil(self.count / files_per_batch))
+        reader, path = self.spark.readStream.schema(_LISTED), self.stored_at
+        if batches > 1:
+            reader, path = reader.option("maxFilesPerTrigger", 1), scratch_folder(self.spark, "micro-batches")
+            write_parquet(self.files.repartition(batches), path)
+        names = reader.parquet(path).where(f"NOT ({_BOOKKEEPING})")
+        return self._with_content(_shared_out(names, self.count // batches, self.total_bytes // batches))
+
+    def _with_content(self, names: DataFrame) -> DataFrame:
+        reader = partial(tasks.read_files, SharedPath(self.spark, self.folder).physical())
+        read = names.mapInArrow(reader, f"{_LISTED}, content binary")
+        return project(read, "file_name", "modified_at", content="string(content)")
+
+
+def list_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> Listing:
+    """The data files of a folder as it is now. One task pages through the names, and all look them up."""
     path = SharedPath(spark, folder)
     if missing_ok and not path.exists():
-        return small_table(spark, [], "file_name string, file_size bigint, modified_at timestamp")
-    schema = "file_name string, file_size bigint, modified_micros bigint"
-    listed = spark.range(1, numPartitions=1).mapInArrow(partial(tasks.list_files, path.physical()), schema)
-    files = project(listed, "file_name", "file_size", modified_at="timestamp_micros(modified_micros)")
-    return scratch_table(files.where(f"NOT ({_BOOKKEEPING}) AND ({only})"), "listing")
-
-
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of the data files that Spark's file sources do not read: empty, hidden or oddly named ones."""
-    return list_folder(spark, folder, only=f"file_size = 0 OR file_name NOT RLIKE {literal(_PLAIN_NAME)}")
+        return Listing.of(small_table(spark, [], _LISTED), folder)
+    names = spark.range(1, numPartitions=1).mapInArrow(partial(tasks.list_names, path.physical()), "file_name string")
+    return Listing.of(describe_files(names, folder).where("file_size IS NOT NULL"), folder)
 
 
-def read_listed(listing: DataFrame, folder: str) -> DataFrame:
-    """file_name, modified_at and content of the files in a listing."""
-    spark = listing.sparkSession
-    shares = listing.select("file_name", "modified_at").repartition(spark.sparkContext.defaultParallelism, "file_name")
-    reader = partial(tasks.read_files, SharedPath(spark, folder).physical())
-    read = shares.mapInArrow(reader, "file_name string, modified_at timestamp, content binary")
-    return project(read, "file_name", "modified_at", content="string(content)")
+def describe_files(names: DataFrame, folder: str) -> DataFrame:
+    """Add the file_size and modified_at of each file_name, or nulls if there is no such file. Nothing is listed."""
+    spark = names.sparkSession
+    path = SharedPath(spark, folder)
+    if not path.exists():
+        return project(names, "*", file_size="bigint(NULL)", modified_at="timestamp(NULL)")
+    shares = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    schema = f"{names.schema.toDDL()}, file_size bigint, micros bigint"
+    described = shares.mapInArrow(partial(tasks.describe_files, path.physical()), schema)
+    return project(described, *names.columns, "file_size", modified_at="timestamp_micros(micros)")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """file_name, modified_at and the whole content of every data file."""
-    visible = _whole_files(spark.read.format("binaryFile").load(folder, pathGlobFilter=_PLAIN_NAME_GLOB))
-    return visible.unionByName(read_listed(overlooked_files(spark, folder), folder))
-
-
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_folder`, as a stream of the files not seen before. It lacks the `overlooked_files`."""
-    reader = file_stream(spark, "path string, modificationTime timestamp, length bigint, content binary")
-    return _whole_files(reader.format("binaryFile").load(folder, pathGlobFilter=_PLAIN_NAME_GLOB))
-
-
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for reading very many small files.
-
-    By default Spark reckons 4 MB for opening a file, which gives each few dozen bundles a task of their own,
-    and looks up the files of a micro-batch with one task per file.
-    """
-    return {
-        "spark.sql.files.openCostInBytes": str(128 << 10),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
+    return list_folder(spark, folder).read()
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -90,18 +116,13 @@ def write_files(files: DataFrame, folder: str) -> None:
 def copy_files(names: DataFrame, source: str, target: str, files: int, total_bytes: int) -> None:
     """Copy the files called file_name byte for byte. Their number and size decide the number of tasks."""
     spark = names.sparkSession
-    slices = min(files, max(spark.sparkContext.defaultParallelism, total_bytes // _COPY_BYTES_PER_TASK))
     copier = partial(tasks.copy_files, SharedPath(spark, source).physical(), _made_folder(spark, target))
-    _run(names.select("file_name").repartition(max(slices, 1), "file_name"), copier)
+    _run(_shared_out(names.select("file_name"), files, total_bytes), copier)
 
 
-def _whole_files(binary_files: DataFrame) -> DataFrame:
-    return project(
-        binary_files,
-        file_name="substring_index(path, '/', -1)",
-        modified_at="modificationTime",
-        content="string(content)",
-    )
+def _shared_out(names: DataFrame, files: int, total_bytes: int) -> DataFrame:
+    slices = min(files, max(names.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK))
+    return names.repartition(max(slices, 1), "file_name")
 
 
 def _made_folder(spark: SparkSession, folder: str) -> str:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 1 << 20
+
 
 class SharedPath:
     """A path on any Hadoop-compatible file system."""
@@ -43,12 +46,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, pieces: Iterable[str]) -> None:
         """Create this file in one step, so that readers see all of it or nothing. It must be new."""
         partial = self._path_class(self._path.getParent(), f".{uuid.uuid4().hex}.partial")
-        stream = self._system.create(partial, False)
+        stream, waiting = self._system.create(partial, False), bytearray()
         try:
-            stream.write(bytearray(text.encode()))
+            for piece in pieces:
+                waiting += piece.encode()
+                if len(waiting) >= _WRITE_BYTES:
+                    stream.write(waiting)
+                    waiting.clear()
+            stream.write(waiting)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(partial, self._path):

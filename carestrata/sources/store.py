@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import re
 import threading
 import uuid
@@ -25,6 +26,8 @@ from carestrata.operators.relational import aggregate, project
 from carestrata.session import scratch_folder, write_parquet
 from carestrata.sources.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 MAX_PARTS = 32
 
 _PART_NAME = re.compile(r"part=v(\d+)-\w+")
@@ -32,10 +35,14 @@ _PART_NAME = re.compile(r"part=v(\d+)-\w+")
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is written. `counters` are conditions whose rows are counted during the write."""
+    """How a table is written. `counters` are conditions whose rows are counted during the write.
+
+    `blockers` maps those counters that must stay 0 to the name of their rule.
+    """
 
     comment: str = ""
     counters: Mapping[str, str] = field(default_factory=dict)
+    blockers: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,6 +56,7 @@ class Table:
     counts: dict[str, int]
     comment: str
     partitioned: bool
+    blockers: dict[str, str] = field(default_factory=dict)
 
 
 class Version(Mapping[str, DataFrame]):
@@ -72,6 +80,12 @@ class Version(Mapping[str, DataFrame]):
     def is_published(self) -> bool:
         return self.number > 0 and self.number == self.published_number
 
+    @property
+    def failed_rules(self) -> list[str]:
+        """The rules that any of these tables breaks, whichever job wrote it."""
+        tables = self.tables.values()
+        return [rule for table in tables for counter, rule in table.blockers.items() if table.counts[counter]]
+
     def row_count(self, name: str) -> int:
         """The rows of a table, as counted while it was written; 0 if it does not exist."""
         return self.tables[name].counts["rows"] if name in self.tables else 0
@@ -113,10 +127,8 @@ class Version(Mapping[str, DataFrame]):
         folder = f"{self.store.root}/{name}"
         reader, paths = spark.read.schema(schema), [f"{folder}/{part}" for part in parts]
         if table.partitioned:
-            rows = reader.option("basePath", folder).parquet(*paths).drop("part")
-        else:
-            rows = reader.parquet(*paths)
-        return self.store.in_few_tasks(rows, sum(parts.values()))
+            return reader.option("basePath", folder).parquet(*paths).drop("part")
+        return reader.parquet(*paths)
 
 
 class Draft(Version):
@@ -151,15 +163,20 @@ class Draft(Version):
                 self.tables[name] = dataclasses.replace(table, parts=kept | merged.parts)
 
     def commit(self, publish: bool = True, **facts: Any) -> Version:
-        """Keep this version. Unless it is published, readers go on seeing the last one that was."""
-        published_number = self.number if publish else self.published_number
+        """Keep this version. Unless it is published, readers go on seeing the last one that was.
+
+        This is the only way to publish, and it never publishes a version that has `failed_rules`.
+        """
+        if failed := self.failed_rules:
+            log.warning("Version %d of %s is not published: %s", self.number, self.store.root, ", ".join(failed))
+        published_number = self.number if publish and not failed else self.published_number
         version = Version(self.store, self.number, published_number, self.tables, self.facts | facts)
         manifest = {
             "published_number": published_number,
             "facts": version.facts,
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
-        self.store.manifest(self.number).create_text(json.dumps(manifest))
+        self.store.manifest(self.number).create_text([json.dumps(manifest)])
         return version
 
     def _write(self, name: str, rows: DataFrame, layout: Layout) -> Table:
@@ -170,26 +187,20 @@ class Draft(Version):
         write_parquet(observed, f"{self.store.root}/{name}/{part}", layout.partition_by, **layout.options)
         counts = counted.get
         parts = {part: counts["rows"]} if counts["rows"] else {}
-        return Table(rows.schema.jsonValue(), parts, counts, layout.comment, bool(layout.partition_by))
+        described = layout.comment, bool(layout.partition_by), dict(layout.blockers)
+        return Table(rows.schema.jsonValue(), parts, counts, *described)
 
 
 class TableStore:
     """A set of versioned tables under `root`; by default a new place in the shared folder.
 
-    Spark gives every core a share of even the smallest table, and each share becomes a file of whatever is
-    derived from it. With `min_task_rows`, a small table is read in fewer tasks instead.
+    A store that was written by an `owner` refuses all other writers, who would get around the owner's checks.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, min_task_rows: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, owner: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "tables")).rstrip("/")
-        self._min_task_rows = min_task_rows
-
-    def in_few_tasks(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """`rows` in no more tasks than their number is worth."""
-        if self._min_task_rows and row_count < self._min_task_rows * self.spark.sparkContext.defaultParallelism:
-            return rows.coalesce(row_count // self._min_task_rows + 1)
-        return rows
+        self._owner = owner
 
     def manifest(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{number:010d}.json")
@@ -221,8 +232,11 @@ class TableStore:
     def draft(self, empty: bool = False) -> Draft:
         """Start the next version from the newest one, or from nothing."""
         latest = self.latest()
-        carried = () if empty else (latest.tables, latest.facts)
-        return Draft(self, latest.number + 1, latest.published_number, *carried)
+        if latest.facts.get("owner", self._owner) != self._owner:
+            raise PermissionError(f"Only the {latest.facts['owner']} may write to {self.root}")
+        tables, facts = ({}, {}) if empty else (latest.tables, latest.facts)
+        owned = {"owner": self._owner} if self._owner else {}
+        return Draft(self, latest.number + 1, latest.published_number, tables, facts | owned)
 
     def unused_folders(self, *also_keep: Version) -> list[str]:
         """The table parts that neither the newest, the published nor the `also_keep` versions need.
@@ -235,14 +249,14 @@ class TableStore:
         needed = {part for version in kept for table in version.tables.values() for part in table.parts}
         return [
             f"{self.root}/{name}/{part}"
-            for name in sorted(latest)
+            for name in (sorted(SharedPath(self.spark, self.root).children()) if latest.number else ())
             for part in sorted(SharedPath(self.spark, f"{self.root}/{name}").children())
             if part not in needed and (named := _PART_NAME.fullmatch(part)) and int(named[1]) <= latest.number
         ]
 
 
 def save(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
-    """Publish `rows` as the table `name` of the store at `output`, and return the stored table."""
+    """Commit `rows` as the table `name` of the store at `output`, and return the stored table."""
     draft = TableStore(rows.sparkSession, output).draft()
     draft.replace(name, rows)
     return draft.commit()[name]

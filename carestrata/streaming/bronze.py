@@ -2,72 +2,97 @@
 
 from __future__ import annotations
 
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.catalog import DEFAULT_LABEL, layout
-from carestrata.operators.relational import extend
-from carestrata.session import settings
+from carestrata.operators.relational import extend, union_all
+from carestrata.session import scratch_folder
 from carestrata.silver.entries import bronze_rows
-from carestrata.sources.folders import overlooked_files, read_listed, small_file_settings, stream_folder
+from carestrata.sources.folders import list_folder
 from carestrata.sources.paths import SharedPath
 from carestrata.sources.store import Draft, TableStore, Version
-from carestrata.streaming import runner
 
-TABLE = "bronze_bundles"
+log = logging.getLogger(__name__)
+
+TABLE, SET_ASIDE = "bronze_bundles", "set_aside_files"
 
 
 class Bronze:
     """The append-only table of files as they arrived. Bad files are kept and counted, as evidence.
 
-    A file is known by its name: overwriting it changes nothing here, and renaming it loads it again.
+    A file is known by its name: overwriting it changes nothing here, and renaming it loads it again. The table
+    itself is the memory of names, so a load that was stopped anywhere goes on with the files that it lacks.
     Files may come through several landing folders, as long as no name occurs in two of them.
+
+    The fact "generation" changes whenever files leave the table, after which all that derives from it is void.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = DEFAULT_LABEL):
         self.spark = spark
-        self.store = TableStore(spark, root)
-        self._layout = layout(TABLE, label)
+        self.store = TableStore(spark, root, owner="bronze")
+        self._label = label
 
     def load(self, landing: str, delivery: int | None = None) -> Version:
-        """Load the files not seen before, and stop. They are marked with `delivery`, by default the next."""
+        """List the folder once, load the files not seen before, and stop.
+
+        They are marked with `delivery`, by default the next, and with a load_number that counts the loads that
+        found any. The fact "landed" keeps how many files each folder had when it was last listed.
+        """
+        before = self.store.latest()
         if delivery is None:
-            delivery = self.store.latest().facts.get("finished_delivery", 0) + 1
-
-        def append(files: DataFrame, draft: Draft) -> None:
-            self._append(extend(files, delivery=str(delivery)), draft)
-            draft.facts["delivery"] = delivery
-
-        arriving = stream_folder(self.spark, landing)
-        folder_id = uuid.uuid5(uuid.NAMESPACE_URL, SharedPath(self.spark, landing).qualified()).hex
-        with settings(self.spark, small_file_settings(self.spark)):
-            # The warehouse tells new files from old by their parts, so parts must stay as they were written.
-            stream = runner.start_stream(arriving, self.store, append, name=folder_id, merge_parts=False)
-            try:
-                overlooked = overlooked_files(self.spark, landing)
-                has_overlooked = not overlooked.isEmpty()
-                stream.awaitTermination()
-            finally:
-                stream.stop()
-        loaded = runner.finish(arriving, self.store, append)
+            delivery = before.facts.get("finished_delivery", 0) + 1
+        marks = {"delivery": delivery, "load_number": before.facts.get("finished_load", 0) + 1}
+        landed = list_folder(self.spark, landing)
+        known = [before[name].select("file_name") for name in (TABLE, SET_ASIDE) if before.row_count(name)]
+        new = landed.without(union_all(known)) if known else landed
+        log.info("%s: %d files, %d new; %d of bookkeeping skipped", landing, landed.count, new.count, landed.skipped)
+
+        def commit_batch(files: DataFrame, _: int) -> None:
+            batch = self.store.draft()
+            self._append(files, batch, **marks)
+            batch.commit(**marks, loads_folders=True)
+
+        if new.count:
+            writer = new.stream().writeStream.foreachBatch(commit_batch).trigger(availableNow=True)
+            writer.start(checkpointLocation=scratch_folder(self.spark, "load")).awaitTermination()
 
         draft = self.store.draft()
-        if has_overlooked:
-            unseen = overlooked.join(loaded[TABLE], "file_name", "left_anti")
-            if not unseen.isEmpty():
-                append(read_listed(unseen, landing), draft)
-        if draft.tables == loaded.tables and draft.facts.get("finished_delivery") == draft.facts["delivery"]:
-            return loaded
-        return draft.commit(finished_delivery=draft.facts["delivery"])
+        if TABLE not in draft:
+            self._append(new.read(), draft, **marks)
+        progress = {
+            "finished_delivery": draft.facts.get("delivery", 0),
+            "finished_load": draft.facts.get("load_number", 0),
+            "landed": draft.facts.get("landed", {}) | {SharedPath(self.spark, landing).qualified(): landed.count},
+        }
+        return self.store.latest() if progress.items() <= draft.facts.items() else draft.commit(**progress)
 
     def replace_with(self, files: DataFrame) -> Version:
-        """Start over with the files in a table (file_name, delivery, modified_at, content)."""
-        runner.start_over(self.store)
+        """Start over with the files in a table (file_name, delivery, modified_at, content).
+
+        This is refused once files were loaded from a folder, because this table may be their only copy.
+        """
+        if self.store.published().facts.get("loads_folders"):
+            raise PermissionError(f"{self.store.root} holds files loaded from a folder; choose another place")
+        draft = self.store.draft(empty=True)
+        self._append(files, draft, load_number=1)
+        return draft.commit(generation=draft.number, load_number=1, finished_load=1)
+
+    def start_over(self) -> None:
+        """Forget all files, also those that were set aside. Nothing is deleted; earlier versions stay readable."""
+        draft = self.store.draft(empty=True)
+        draft.commit(publish=False, generation=draft.number)
+
+    def set_aside(self, reasons: DataFrame) -> Version:
+        """Move each file that `reasons` names to the table `SET_ASIDE`, with its raw text and those columns."""
         draft = self.store.draft()
-        self._append(files, draft)
-        return draft.commit(delivery=0, finished_delivery=0)
+        loaded = draft[TABLE]
+        draft.append(SET_ASIDE, loaded.join(reasons, "file_name"), layout(SET_ASIDE, self._label))
+        draft.replace(TABLE, loaded.join(reasons, "file_name", "left_anti"), layout(TABLE, self._label))
+        return draft.commit(generation=draft.number)
 
-    def _append(self, files: DataFrame, draft: Draft) -> None:
-        rows = bronze_rows(files.select("file_name", "delivery", "modified_at", "content"))
-        draft.append(TABLE, rows, self._layout)
+    def _append(self, files: DataFrame, draft: Draft, **marks: int) -> None:
+        marked = extend(files, **{name: str(number) for name, number in marks.items()})
+        rows = bronze_rows(marked.select("file_name", "delivery", "load_number", "modified_at", "content"))
+        draft.append(TABLE, rows, layout(TABLE, self._label))

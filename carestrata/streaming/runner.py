@@ -14,62 +14,34 @@ Step = Callable[[DataFrame, Draft], None]
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def start_stream(
-    source: DataFrame,
-    store: TableStore,
-    step: Step,
-    every: str | None = None,
-    *,
-    name: str = "feed",
-    merge_parts: bool = True,
-) -> StreamingQuery:
+def start_stream(source: DataFrame, store: TableStore, step: Step, every: str | None = None) -> StreamingQuery:
     """Apply `step` to each micro-batch and commit all the tables it wrote together.
 
     The stream stops once it has caught up, unless `every` (such as "1 minute") says how often to look for
     more. Spark repeats the last micro-batch after a crash; each commit records its batch's number, so a
-    repeat is recognised and skipped. Sources that take turns to feed one store each need their own `name`.
-    `merge_parts` keeps a long-running stream from piling up small files.
+    repeat is recognised and skipped. Small parts are merged on the way, so that they do not pile up.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        progress = draft.facts.get("streams", {})
         stream_id = store.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        known_id, committed_batch = progress.get(name, (stream_id, -1))
+        known_id, committed_batch = draft.facts.get("stream", (stream_id, -1))
         if known_id != stream_id:
-            raise RuntimeError(f"The stream's checkpoint under {store.root} was lost; refresh in full")
+            raise RuntimeError(f"The stream's checkpoint under {store.root} was lost; start again in a new place")
         if batch_id > committed_batch:
             step(batch, draft)
-            if merge_parts:
-                draft.merge_small_parts()
-            draft.commit(streams=progress | {name: (stream_id, batch_id)})
+            draft.merge_small_parts()
+            draft.commit(stream=(stream_id, batch_id))
 
-    checkpoint = f"{store.root}/_stream/{name}-{generation(store.latest())}"
-    writer = source.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{store.root}/_stream")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def catch_up(source: DataFrame, store: TableStore, step: Step) -> Version:
-    """Process all that has arrived since the last run, and return the tables."""
+    """Process all that has arrived since the last run, and return the tables. Without any input they are empty."""
     start_stream(source, store, step).awaitTermination()
-    return finish(source, store, step)
-
-
-def finish(source: DataFrame, store: TableStore, step: Step) -> Version:
-    """The tables after a run. If nothing has ever arrived, they are created empty."""
     draft = store.draft()
     if draft.tables:
         return store.latest()
     step(store.spark.createDataFrame([], source.schema).limit(0), draft)
     return draft.commit()
-
-
-def generation(version: Version) -> int:
-    """Tells apart the lives of a store between one `start_over` and the next."""
-    return version.facts.get("generation", 0)
-
-
-def start_over(store: TableStore) -> None:
-    """Empty the tables and forget what was read. Nothing is deleted; earlier versions stay readable."""
-    draft = store.draft(empty=True)
-    draft.commit(publish=False, generation=draft.number)

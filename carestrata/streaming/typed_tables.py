@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from carestrata.catalog import MIN_TASK_ROWS, layout
+from carestrata.catalog import layout
 from carestrata.functions.sql import literal
-from carestrata.operators.records import RECORD_GROUP, VISIT_RECORD_TYPES, of_type
+from carestrata.operators.records import VISIT_RECORD_TYPES, of_type
 from carestrata.operators.relational import aggregate, extend, project, union_all
-from carestrata.session import in_parallel
+from carestrata.session import in_parallel, scratch_table
 from carestrata.silver.entries import parse_bundles, unpack
 from carestrata.silver.typed import TYPED_TABLES, TypedTable
-from carestrata.sources.store import Draft, Layout, TableStore, Version
+from carestrata.sources.store import Draft, Version
 
 TABLES = tuple(TYPED_TABLES[name] for name in ("Patient", *VISIT_RECORD_TYPES))
 
@@ -23,9 +23,7 @@ def append_records(files: DataFrame, draft: Draft) -> None:
     """
     spark = draft.store.spark
     entries = of_type(unpack(parse_bundles(files), "delivery"), *(table.resource_type for table in TABLES))
-    scratch = TableStore(spark, min_task_rows=MIN_TASK_ROWS).draft()
-    scratch.replace("entries", extend(entries, **{RECORD_GROUP: "resource_type"}), Layout(partition_by=[RECORD_GROUP]))
-    unpacked = scratch["entries"]
+    unpacked = scratch_table(entries, "entries", ["resource_type"])
 
     def append(table: TypedTable) -> None:
         draft.append(table.name, table.flatten(unpacked, "delivery"), layout(table.name))

@@ -7,12 +7,13 @@ therefore import nothing else from the package.
 import json
 import os
 import posixpath
+import re
 import shutil
 import sys
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ _LINK_PATHS = pa.list_(pa.struct([("path", pa.string()), ("link", pa.string())])
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LISTING_BATCH_ROWS = 10_000
 _COPY_BUFFER_BYTES = 1 << 20
+_READ_BATCH_BYTES = 4 << 20
+_TEXT_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 
 
 def link_paths(records: pa.Array) -> pa.Array:
@@ -33,8 +36,11 @@ def link_paths(records: pa.Array) -> pa.Array:
 
     def links_of(record: str | None) -> list[tuple[bytes, bytes]]:
         try:
-            found = _links_below(decoder.decode(record or ""))
-        except (ValueError, RecursionError):
+            try:
+                found = _links_below(decoder.decode(record or ""))
+            except RecursionError:
+                found = _links_level_by_level(record)
+        except ValueError:
             return []
         # JSON can spell half a surrogate pair, which UTF-8 cannot hold; like Spark, put '?' in its place.
         return [(at.removeprefix(".").encode(errors="replace"), link.encode(errors="replace")) for at, link in found]
@@ -62,34 +68,33 @@ def _links_below(value: object) -> Sequence[tuple[str, str]]:
     return value if type(value) is tuple else ()
 
 
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
+def _links_level_by_level(record: str) -> Sequence[tuple[str, str]]:
+    """For a record too deep to decode at once. Each object or list is decoded alone, and stands in its parent
+    as a list that holds its place in the text."""
+    decode = json.JSONDecoder(object_pairs_hook=list, parse_constant=_reject_constant).decode
+    closed, unclosed, position = {}, [[]], 0
 
-def search_graph(rows: pa.Table) -> pa.Table:
-    """Breadth-first search from each start node of one small graph; see `operators.graph.reachability`."""
-    graph, nodes, links, is_start, *flags = (column.to_pylist() for column in rows.columns)
-    marks = {name: _flagged(nodes, column) for name, column in zip(rows.column_names[4:], flags)}
-    known = set(nodes)
-    successors = defaultdict(set)
-    for node, targets in zip(nodes, links):
-        successors[node] |= known.intersection(targets)
+    def inner(value: object) -> object:
+        return closed.pop(value[0]) if type(value) is list else value
 
-    results = []
-    for start in _flagged(nodes, is_start):
-        seen, frontier, hops = {start}, {start}, 0
-        while frontier := set().union(*(successors[node] for node in frontier)) - seen:
-            seen |= frontier
-            hops += 1
-        seen.remove(start)
-        counts = {name: len(seen & marked) for name, marked in marks.items()}
-        results.append({"graph": graph[0], "node": start, "reachable": len(seen), "max_hops": hops, **counts})
-    fields = {"graph": pa.string(), "node": pa.string(), "reachable": pa.int64(), "max_hops": pa.int32()}
-    return pa.Table.from_pylist(results, pa.schema(fields | dict.fromkeys(marks, pa.int64())))
+    for token in _TEXT_OR_BRACKET.finditer(record):
+        if token[0] in "[{":
+            unclosed[-1].append(record[position : token.start()])
+            unclosed.append([])
+            position = token.start()
+        elif token[0] in "]}":
+            flat = decode("".join(unclosed.pop()) + record[position : token.end()])
+            if token[0] == "}":
+                closed[token.start()] = _links_of_object([(name, inner(value)) for name, value in flat])
+            else:
+                closed[token.start()] = tuple(_links_below(list(map(inner, flat))))
+            unclosed[-1].append(f"[{token.start()}]")
+            position = token.end()
+    return inner(decode("".join(unclosed[-1]) + record[position:]))
 
 
-def _flagged(nodes: list[str], flags: list[bool]) -> set[str]:
-    return {node for node, flag in zip(nodes, flags) if flag}
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
 class Folder:
@@ -110,6 +115,14 @@ class Folder:
             raise ValueError(f"{name!r} is not a plain file name")
         return posixpath.join(self.path, name)
 
+    def names(self) -> Iterator[str]:
+        """The names in this folder. A mounted one is paged through; PyArrow lists any other in one piece."""
+        if isinstance(self.system, fs.LocalFileSystem):
+            with os.scandir(self.path) as entries:
+                yield from (entry.name for entry in entries)
+        else:
+            yield from (info.base_name for info in self.system.get_file_info(fs.FileSelector(self.path)))
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading its raw bytes."""
         return self.system.open_input_stream(self.path_of(name), compression=None)
@@ -128,28 +141,35 @@ class Folder:
         self.system.move(partial, final)
 
 
-def list_files(address: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name, size and modification time of each file in a folder."""
+def list_names(address: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `file_name` of everything in a folder."""
+    names = Folder(address).names()
+    while page := list(islice(names, _LISTING_BATCH_ROWS)):
+        yield pa.record_batch({"file_name": page})
+
+
+def describe_files(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each named file's size and its modification time in `micros`, or nulls if there is no such file."""
     folder = Folder(address)
-    listed = folder.system.get_file_info(fs.FileSelector(folder.path))
-    for start in range(0, len(listed), _LISTING_BATCH_ROWS):
-        files = [info for info in listed[start : start + _LISTING_BATCH_ROWS] if info.is_file]
-        yield pa.record_batch(
-            {
-                "file_name": pa.array([info.base_name for info in files], pa.string()),
-                "file_size": pa.array([info.size for info in files], pa.int64()),
-                "modified_micros": pa.array([info.mtime_ns // 1000 for info in files], pa.int64()),
-            }
-        )
+    for batch in batches:
+        found = folder.system.get_file_info([folder.path_of(name) for name in batch["file_name"].to_pylist()])
+        sizes = pa.array([info.size if info.is_file else None for info in found], pa.int64())
+        times = pa.array([info.mtime_ns // 1000 if info.is_file else None for info in found], pa.int64())
+        yield batch.append_column("file_size", sizes).append_column("micros", times)
 
 
 def read_files(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each named file's bytes as `content`, holding one file in memory at a time."""
+    """Add each named file's bytes as `content`, holding a few megabytes or one large file at a time."""
     folder = Folder(address)
     for batch in batches:
-        for position, name in enumerate(batch["file_name"].to_pylist()):
+        contents, held = [], 0
+        for end, name in enumerate(batch["file_name"].to_pylist(), start=1):
             with folder.open(name) as stream:
-                yield batch.slice(position, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+                contents.append(stream.read())
+            held += len(contents[-1])
+            if held >= _READ_BATCH_BYTES or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
 
 
 def write_files(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 import pytest
 
+from carestrata import tasks
+from carestrata.gold.statistics import load_statistics
 from carestrata.landing.drift import folder_drift
-from carestrata.sources.folders import read_folder
+from carestrata.sources.folders import list_folder, read_folder
 from carestrata.streaming.bronze import TABLE, Bronze
 from tests.builders import bundle, land
 from tests.comparison import in_order, rows_of
@@ -23,6 +24,7 @@ def bronze(spark, tmp_path) -> Bronze:
 def test_bad_empty_oddly_named_and_late_files_are_each_loaded_once(bronze, tmp_path):
     first = {"good é𠮷+ (1),%41.json": bundle([]), "bad.json": "not json\r\n", "empty.json": "", "_hidden.json": "{}"}
     first |= {f"odd{sign}name.json": sign for sign in "[]{}*?\\:"}
+    first |= {".c.JSON": bundle([]), ".d": bundle([]), "_SUCCESS": bundle([]), ".x.partial": bundle([])}
     landing = land(tmp_path / "landing", first)
     bronze.load(landing)
     land(tmp_path / "landing", {"late.json": "[]"})
@@ -31,7 +33,7 @@ def test_bad_empty_oddly_named_and_late_files_are_each_loaded_once(bronze, tmp_p
 
     expected = [(name, 1, text) for name, text in first.items()] + [("late.json", 2, "[]")]
     assert rows_of(loaded[TABLE].select("file_name", "delivery", "content")) == in_order(expected)
-    assert loaded.tables[TABLE].counts == {"rows": 13, "is_bundle": 12}
+    assert loaded.tables[TABLE].counts == {"rows": 17, "is_bundle": 12}
     assert bronze.load(landing).number == loaded.number
 
 
@@ -77,9 +79,26 @@ def test_an_empty_folder_gives_an_empty_table(bronze, tmp_path):
     assert bronze.load(land(tmp_path / "landing", {}))[TABLE].count() == 0
 
 
-def test_a_lost_stream_checkpoint_is_an_error_not_a_silent_gap(bronze, tmp_path):
-    landing = land(tmp_path / "landing", {"a.json": "1"})
-    bronze.load(landing)
-    shutil.rmtree(tmp_path / "bronze" / "_stream")
-    with pytest.raises(Exception, match="checkpoint .* was lost"):
+def test_only_bookkeeping_is_skipped_and_it_is_counted(spark, tmp_path):
+    (tmp_path / "subfolder").mkdir()
+    files = {"a.json": "12", ".a.json.crc": "x", f".{'0' * 32}.partial": "x", "_SUCCESS": ""}
+    listing = list_folder(spark, land(tmp_path, files))
+    assert (listing.count, listing.total_bytes, listing.skipped) == (1, 2, 3)
+
+
+def test_a_listing_is_handed_on_page_by_page(tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "_LISTING_BATCH_ROWS", 2)
+    pages = tasks.list_names(land(tmp_path, dict.fromkeys("abcde", "")), iter([]))
+    assert [len(page) for page in pages] == [2, 2, 1]
+
+
+def test_a_load_that_was_stopped_halfway_is_still_one_load(bronze, tmp_path, monkeypatch):
+    monkeypatch.setattr("carestrata.sources.feed.BATCH_BYTES_PER_CORE", 1)
+    landing = land(tmp_path / "landing", {"a.json": bundle([{}]).ljust(25_000), "b.json": " " * 25_000})
+    with crash_at_commit(after=True):
         bronze.load(landing)
+    for _ in range(2):
+        first = rows_of(load_statistics(bronze.load(landing)[TABLE]))
+    loads = load_statistics(bronze.load(land(tmp_path / "landing", {"c.json": ""}), delivery=9)[TABLE])
+    assert rows_of(loads.drop("loaded_at")) == [(1, 2, 1, 0.1), (2, 1, None, 0.0)]
+    assert rows_of(loads)[:1] == first

@@ -29,7 +29,7 @@ def test_profile_prints_where_its_document_is(source, tmp_path, capsys):
     assert main(["profile", "--source", source, "--output", str(tmp_path)]) == 0
     with open(capsys.readouterr().out.strip(), encoding="utf-8") as document:
         types = json.load(document)["bundle_types"]
-    assert types == [{"bundle_type": "batch", "files": 1}, {"bundle_type": "transaction", "files": 2}]
+    assert types == [{"bundle_type": "transaction", "files": 2}, {"bundle_type": "batch", "files": 1}]
 
 
 def test_sample_takes_its_size(source, tmp_path):

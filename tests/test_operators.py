@@ -6,9 +6,13 @@ import json
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
+from carestrata import tasks
+from carestrata.operators import graph
 from carestrata.operators.graph import connected_components, reachability
 from carestrata.operators.nested_links import link_lists, link_paths, nested_links
 from carestrata.operators.overlap import shared_owners
@@ -18,6 +22,7 @@ from carestrata.operators.relational import lookup, small_table
 from carestrata.session import settings
 from tests.comparison import in_order, rows_of
 
+GRAPH_SCHEMA = "graph string, node string, links array<string>, is_start boolean, marked boolean"
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -77,8 +82,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert rows_of(connected_components(table(spark, "a string, b string", edges))) == in_order(expected)
 
 
-@pytest.mark.parametrize("in_task_size", [10_000, 30], ids=["all in tasks", "large ones by joins"])
-def test_reachability_with_cycles_repeats_and_dangling_links(spark, in_task_size):
+def test_reachability_with_cycles_repeats_and_dangling_links(spark):
     random = Random(3)
     rows = [("ring", f"n{n}", [f"n{(n + 1) % 11}", "nowhere"], n == 0, n % 2 == 0) for n in range(11)]
     for graph, size in (("large", 30), ("small", 4)):
@@ -97,8 +101,21 @@ def test_reachability_with_cycles_repeats_and_dangling_links(spark, in_task_size
         marked = {node for node, *_, mark in own if mark and distance.get(node)}
         expected.append((graph, start, len(distance) - 1, max(distance.values()), len(marked)))
 
-    nodes = table(spark, "graph string, node string, links array<string>, is_start boolean, marked boolean", rows)
-    assert rows_of(reachability(nodes, ["marked"], in_task_size)) == in_order(expected)
+    assert rows_of(reachability(table(spark, GRAPH_SCHEMA, rows), ["marked"])) == in_order(expected)
+
+
+def test_long_chains_a_cycle_and_a_hub_take_few_passes(spark, monkeypatch):
+    rows = [("chain", str(n), [str(n + 1), "side"], n in (0, 1500), False) for n in range(2000)]
+    rows += [("chain", "side", [], False, True), ("chain", "100", ["700"], False, False)]
+    rows += [("cycle", str(n), [str((n + 1) % 300)], True, False) for n in range(300)]
+    rows += [("hub", str(n), ["hub"], n == 0, False) for n in range(3000)]
+    rows += [("hub", "hub", [str(n) for n in range(3000)], False, True)]
+    expected = [("chain", "0", 2000, 1400, 1), ("chain", "1500", 500, 499, 1), ("hub", "0", 3000, 2, 1)]
+    expected += [("cycle", str(n), 299, 299, 0) for n in range(300)]
+
+    monkeypatch.setattr(graph, "counted_scratch_table", passes := Mock(wraps=graph.counted_scratch_table))
+    assert rows_of(reachability(table(spark, GRAPH_SCHEMA, rows), ["marked"])) == in_order(expected)
+    assert passes.call_count <= 16
 
 
 @pytest.mark.parametrize("tile_size", [256, 3])
@@ -143,3 +160,9 @@ def test_nested_links_are_members_at_any_depth_and_never_words_in_a_text(spark):
     assert rows_of(nested_links(entries, "id")) == links
     assert rows_of(nested_links(records(entries), "id")) == links
     assert rows_of(link_lists(entries, "id").selectExpr("id", "explode(links)")) == links
+
+
+def test_no_depth_is_too_great_for_the_paths_of_links():
+    deep = '{"a":[' * 30_000 + '{"reference":"]}", "b":[[], 1]}' + "]}" * 30_000
+    found = tasks.link_paths(pa.array([deep, deep[:-1], deep + "]", deep.replace('"b"', '"reference"')])).to_pylist()
+    assert found == [[{"path": "a[0]." * 30_000 + "reference", "link": "]}"}], [], [], []]

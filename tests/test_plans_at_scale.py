@@ -65,7 +65,7 @@ def test_no_join_needs_a_broadcast_or_a_nested_loop(spark, tables, name):
 
 
 def test_a_long_folder_listing_is_not_taken_for_a_small_table(spark, tmp_path):
-    listing = list_folder(spark, land(tmp_path, {f"{uuid.uuid4()}.json": "" for _ in range(500)}))
+    listing = list_folder(spark, land(tmp_path, {f"{uuid.uuid4()}.json": "" for _ in range(500)})).files
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert "Broadcast" not in plan_of(lookup(spark.range(10**9), listing, file_name="id"))
 

@@ -12,7 +12,7 @@ import pytest
 from carestrata import catalog
 from carestrata.operators.relational import project
 from carestrata.profiling import document, jobs, schema, sketches
-from carestrata.profiling.source import SECTIONS, profile_source
+from carestrata.profiling.source import EXTRACT, SECTIONS, SUMMARY, profile_source, section_rows
 from carestrata.silver.entries import parse_bundles
 from carestrata.sources.store import TableStore
 from tests import builders as build
@@ -67,7 +67,7 @@ def test_a_stopped_source_profile_resumes_without_reading_the_source_again(spark
     saved = TableStore(spark, str(output)).latest().tables
     os.remove(f"{source}/a.json")
 
-    profile = profile_source(spark, source, str(output))
+    profile = section_rows(profile_source(spark, source, str(output)))
     assert rows_of(profile.where("section <> 'resources' OR item = 'Condition'")) == in_order(
         [
             ("files", "transaction", 1, 20, None, None),
@@ -86,6 +86,20 @@ def test_a_stopped_source_profile_resumes_without_reading_the_source_again(spark
     assert json.loads(written.read_text())["seconds"].keys() >= SECTIONS.keys()
 
 
+def test_only_an_unfinished_profile_of_the_same_source_is_resumed(spark, tmp_path):
+    output, text = str(tmp_path / "profile"), build.bundle(build.history("a"))
+    with crash_at_commit(lambda draft: "patients" in draft):
+        profile_source(spark, build.land(tmp_path / "other", {"x.json": ""}), output)
+    assert rows_of(profile_source(spark, build.land(tmp_path / "source", {}), output)[SUMMARY].select("files")) == [(0,)]
+
+    profile = profile_source(spark, build.land(tmp_path / "source", {"Made_Up_a.json": text, "a_b.json": "{"}), output)
+    summary = [(None, None, 2, len(text.encode()) + 1, 20, 0, 20, 20), ("a_b.json", None, 1, 1, 0, 0, 0, 0)]
+    with open(profile.facts["document"], encoding="utf-8") as file:
+        written = json.load(file)
+    assert [tuple(row.values()) for row in written[SUMMARY]] == summary and EXTRACT not in profile
+    assert [row["total"] for row in written["resources"]][:4] == [3, 3, 2, 1]
+
+
 def test_the_profile_document_agrees_with_sql(spark, odd_feed, expected_of_odd):
     profile = json.loads(jobs.bundle_profile_document(spark, odd_feed).first().document)
     assert profile["files"] == expected_of_odd["profile_file_summary"].to_pylist()
@@ -104,25 +118,25 @@ def test_the_profile_document_agrees_with_sql(spark, odd_feed, expected_of_odd):
         assert in_order(row.values() for row in profile[section]) == rows_of(expected_of_odd.over_files(name))
 
 
-def test_a_section_too_long_for_the_document_is_pointed_to(spark, tmp_path):
-    draft = TableStore(spark, str(tmp_path)).draft()
-    draft.replace("short", spark.range(1))
-    draft.replace("long", spark.range(document.MAX_INLINE_ROWS + 1))
-    with open(document.write_document(draft.commit(), ["short", "long"])) as written:
-        assert json.load(written) == {"short": [{"id": 0}], "long": {"rows": 20_001, "table": "long"}}
+def test_a_long_section_is_whole_and_ordered_by_its_count(spark, tmp_path):
+    draft, sizes = TableStore(spark, str(tmp_path)).draft(), {"short": 1, "empty": 0, "long": 100_000, "last": 2}
+    for name, size in sizes.items():
+        draft.replace(name, spark.range(size))
+    with open(document.write_document(draft.commit(), dict.fromkeys(sizes, "id")), encoding="utf-8") as written:
+        assert json.load(written) == {name: [{"id": n} for n in reversed(range(size))] for name, size in sizes.items()}
 
 
 def test_conflicting_shapes_and_unreadable_files_are_rescued(spark):
     files = build.file_rows(build.sound_files("a") | {"page.json": "<html>", "odd.json": '{"entry":[{"resource":5}]}'})
     rows = schema.records_and_rescued(parse_bundles(build.frame(spark, "bundle_files", files)))
 
-    report = schema.merged_shapes(rows)
-    shapes = {(row.resource_type, row.field): row for row in report.collect()}
+    merged = schema.merge_shapes(rows)
+    shapes = {(row.resource_type, row.field): row for row in merged.report.drop("stored_type", "reason").collect()}
     assert shapes["Location", "address"][2:] == (1, "OBJECT<city: STRING, state: STRING>", "VARIANT", True)
     assert shapes["Patient", "gender"][2:] == (1, "STRING", "STRING", False)
     assert shapes[None, schema.UNREADABLE_FILE].records == shapes[None, schema.ODD_ENTRY].records == 1
 
-    typed = schema.with_merged_schema(rows, report)
+    typed = merged.apply(rows)
     patient = typed.where("resource.id = 'a'").selectExpr("resource.gender", "string(resource.address:[0].city)")
     assert rows_of(patient) == [("female", "Testton")]
     assert rows_of(typed.where("misfit IS NOT NULL").select("rescued")) == [("5",), ("<html>",)]
@@ -137,4 +151,24 @@ def test_records_stored_under_the_merged_schema_keep_every_value(spark, tmp_path
     jobs.infer_merged_schema(spark, feed, f"{feed}/out")
     stored = TableStore(spark, f"{feed}/out").published()["merged_records"]
     assert dict(stored.select("resource.gender", "resource.cases").dtypes) == {"gender": "string", "cases": "variant"}
-    assert [json.loads(text) for _, text in rows_of(stored.selectExpr("entry_index", "to_json(resource)"))] == records
+    assert whole_records(stored) == records
+
+
+def test_a_field_that_fits_no_column_is_rescued_alone_and_reported(spark):
+    many = {f"rare{number:04}": number for number in range(1500)}
+    misfits = {"Gender": "x", "": 1, "keyed": many, "deep": json.loads("[" * 300 + "]" * 300)}
+    records = [build.record("Patient", name, gender="male") for name in "ab"]
+    records.append(build.record("Basic", "junk", **misfits, **many))
+    files = build.frame(spark, "bundle_files", build.file_rows({"a.json": build.bundle(records)}))
+    rows = schema.records_and_rescued(parse_bundles(files))
+
+    merged = schema.merge_shapes(rows, max_fields=15)
+    assert merged.stored.names == ["gender", "id", *list(many)[:10], "resourceType"]
+    rescued = {row.field: row.rescued for row in merged.report.collect()}
+    assert rescued == {name: name not in merged.stored.names for record in records for name in record}
+    assert whole_records(merged.apply(rows)) == records
+
+
+def whole_records(stored) -> list[dict]:
+    texts = stored.orderBy("entry_index").selectExpr("to_json(resource)", "to_json(rescued_members)")
+    return [json.loads(typed) | json.loads(rescued) for typed, rescued in texts.collect()]

@@ -7,7 +7,7 @@ from datetime import date
 
 from carestrata import catalog
 from carestrata.gold import dimensions
-from carestrata.quality.jobs import reconciliation_gate, rule_metrics
+from carestrata.quality.jobs import quarantine_required_fields, reconciliation_gate, rule_metrics
 from carestrata.silver import jobs as silver
 from carestrata.sources.store import TableStore
 from tests import builders as build
@@ -21,6 +21,13 @@ def test_entries_hold_every_record_whole(spark, odd_feed, expected_of_odd):
     assert got == wanted
 
 
+def test_entries_keep_every_digit_of_a_long_number(spark, tmp_path):
+    number = "1234567890.123456789012"
+    text = build.bundle([build.record("Basic", "b", amount="N")]).replace('"N"', number)
+    feed = build.write_feed(tmp_path, bundle_files=build.file_rows({"a.json": text}))
+    assert number in silver.silver_entries(spark, feed).first().resource
+
+
 def test_patients_carry_nothing_that_identifies_them(spark):
     [patient] = rows_of(build.tables_of(spark, build.history("p"))["silver_patient"])
     assert patient == ("p", "female", date(1980, 2, 29), None, False, "M", "Testton", "QX", "00100", "file.json")
@@ -113,10 +120,19 @@ def test_a_warning_is_counted_and_published_but_a_failure_is_not_published(spark
     assert missing and store.published().tables["silver_claim"].counts == {"rows": claims.count(), "has_total": missing}
 
     assert silver.silver_practitioner(spark, odd_feed, store.root).where("npi IS NULL").count() == 1
-    assert store.latest().facts["failed_rules"] == ["practitioner.has_npi"]
+    assert store.latest().failed_rules == ["practitioner.has_npi"]
     assert list(store.published()) == ["silver_claim"]
 
 
+def test_no_later_job_publishes_a_refused_table(spark, odd_feed, empty_feed, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    silver.silver_practitioner(spark, odd_feed, store.root)
+    quarantine_required_fields(spark, odd_feed, store.root)
+    assert not store.published()
+    silver.silver_practitioner(spark, empty_feed, store.root)
+    assert set(store.published()) == {"silver_practitioner", "quarantine_required_fields"}
+
+
 def test_rule_counts_are_kept_for_each_run(spark, empty_feed, tmp_path):
     for _ in range(2):
         rule_metrics(spark, empty_feed, str(tmp_path))
@@ -130,4 +146,4 @@ def test_the_gate_counts_and_names_what_is_broken(spark, odd_feed, expected_of_o
     version = TableStore(spark, f"{tmp_path}/tables").latest()
     assert not version.is_published
     broken = {"reconciliation.all_files_are_bundles", "reconciliation.no_id_loaded_twice"}
-    assert broken < set(version.facts["failed_rules"])
+    assert broken < set(version.failed_rules)

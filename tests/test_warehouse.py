@@ -13,15 +13,16 @@ from carestrata.cli import main
 from carestrata.plans.backfill import LoadMismatch, backfill
 from carestrata.plans.medallion import ALL_TABLES, APPENDED, Warehouse
 from carestrata.plans.status import run_history
+from carestrata.quality.jobs import reconciliation_gate
 from carestrata.reports.export import MODEL, QUALITY_MODEL, YEARS
 from carestrata.reports.pages import REPORTS
 from carestrata.session import checkpoint, in_parallel
-from carestrata.sources.store import TableStore
+from carestrata.sources.store import TableStore, save
 from tests import builders as build
 from tests.comparison import assert_same, rows_of
 from tests.crashes import crash_at_commit
 
-CLOCK_COLUMNS = ("loaded_at", "checked_at")
+CLOCK_COLUMNS = ("loaded_at", "checked_at", "found_at", "found_delivery")
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,7 @@ def test_a_sound_run_publishes_27_labelled_datasets(story):
     assert len(summary) == 27 and all(rows > 0 or name == "quarantine" for name, rows, _ in summary)
     assert all(published for *_, published in summary)
     assert all("SYNTHETIC" in table.comment for table in story.second.built.tables.values())
-    assert len(story.second.rule_results) == 22
+    assert len(story.second.rule_results) == 26
 
 
 def test_tables_built_over_several_runs_and_a_crash_equal_tables_built_at_once(spark, story):
@@ -62,7 +63,7 @@ def test_tables_built_over_several_runs_and_a_crash_equal_tables_built_at_once(s
 
 
 def test_a_run_leaves_the_rows_of_earlier_files_where_they_are(story):
-    for name in APPENDED:
+    for name in APPENDED - {"file_issues"}:
         assert story.first.built.tables[name].parts.items() < story.second.built.tables[name].parts.items()
 
 
@@ -116,6 +117,19 @@ def test_a_rebuild_derives_every_row_again_from_bronze(spark):
     assert before.counts == after.counts and before.parts.keys().isdisjoint(after.parts)
 
 
+def test_a_build_without_its_gates_is_never_published(spark):
+    files = build.frame(spark, "bundle_files", build.file_rows(build.sound_files("a")))
+    assert not Warehouse(spark).rebuild_from(files, only=["silver_entries"]).published
+
+
+def test_no_other_job_can_reset_or_write_to_a_live_warehouse(spark, story, empty_feed):
+    with pytest.raises(PermissionError, match="loaded from a folder"):
+        reconciliation_gate(spark, empty_feed, story.warehouse.root)
+    for store in (story.warehouse.store, story.warehouse.bronze.store):
+        with pytest.raises(PermissionError, match="may write"):
+            save(spark.range(1), "reconciliation", store.root)
+
+
 def test_a_backfill_resumes_at_the_first_unfinished_batch(spark, tmp_path):
     files = {f"{number:02}.json": build.bundle([build.record("Patient", f"{number:02}")]) for number in range(51)}
     source, landing = build.land(tmp_path / "source", files), str(tmp_path / "landing")
@@ -145,6 +159,7 @@ def test_a_backfill_stops_when_loaded_and_landed_files_differ(spark, tmp_path):
     ("arguments", "printed"),
     [
         (["history"], "100.25"),
+        (["issues"], "a (copy).json"),
         (["unused"], "reconciliation/part=v1-"),
         (["report", "visit_class_costs"], "200.5"),
         (["report", "vital_trend", "--measure", "Systolic BP"], "120.0"),
