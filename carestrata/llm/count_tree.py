@@ -14,14 +14,19 @@ import numpy as np
 from carestrata.llm.arrays import owners_of
 from carestrata.llm.clusters import is_similar
 
-GROUPS = 256
+MIN_GROUPS = 64
 FAN_OUT = 8
 
 
 def count_vectors(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """One row for each set, with its number of elements in each group."""
-    slots = owners_of(offsets) * GROUPS + hashes % GROUPS
-    return np.bincount(slots, minlength=(len(offsets) - 1) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
+    """One row for each set, with its number of elements in each group.
+
+    A set has about two elements per group. With many, the counts of unrelated sets would be nearly equal too.
+    """
+    sets = len(offsets) - 1
+    groups = max(MIN_GROUPS, len(hashes) // sets // 2)
+    slots = owners_of(offsets) * groups + hashes % groups
+    return np.bincount(slots, minlength=sets * groups).astype(np.int32).reshape(sets, groups)
 
 
 class CountTree:

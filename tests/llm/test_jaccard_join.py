@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from carestrata.llm.count_tree import CountTree
+from carestrata.llm.count_tree import CountTree, count_vectors
 from carestrata.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import in_order, rows_of
 from tests.llm.samples import ODD_TEXTS, are_similar, documents, edited, first_of_group, prose, shingles_of, words_of
@@ -21,6 +21,14 @@ def test_the_tree_finds_exactly_the_points_that_the_bound_admits():
         assert sorted(tree.candidates(row)) == np.flatnonzero(5 * bounds >= 4 * (sizes + sizes[row] - bounds)).tolist()
 
 
+@pytest.mark.parametrize("size", [20, 20_000])
+def test_the_bound_rules_out_unrelated_sets_of_any_size(size):
+    sets = np.random.default_rng(2).integers(1 << 62, size=(40, size))
+    sets[1, size // 10 :] = sets[0, size // 10 :]
+    tree = CountTree(count_vectors(np.arange(41) * size, sets.ravel()), Fraction(4, 5))
+    assert sorted(tree.candidates(0)) == [0, 1]
+
+
 @pytest.mark.parametrize("tile_sets", [256, 4], ids=["whole cells", "tiny tiles"])
 def test_groups_equal_brute_force(spark, tile_sets):
     random = Random(2)
@@ -28,7 +36,8 @@ def test_groups_equal_brute_force(spark, tile_sets):
     chain, numbered = [prose(random, 60)], [f"w{number}" for number in range(200)]
     for _ in range(12):
         chain.append(edited(random, chain[-1], 1))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, long, edited(random, long, 300), hot.upper(), "É b", "é b", "É\tB", "É b c"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, long, edited(random, long, 300), hot.upper()]
+    texts += ["É b", "é b", "É\tB", "É b c"]
     texts += [edited(random, hot, random.randint(0, 3)) for _ in range(80)]
     texts += [f"{passage} {prose(random, random.randint(3, 30))}" for _ in range(40)]
     # 40 of 50 shingles are exactly enough, and 39 of 49 are not.
