@@ -117,3 +117,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where two link if their 5-word shingles have a Jaccard similarity of 0.8."""
     return jaccard_join.near_duplicate_groups(documents(spark, data_dir))
+
+
+JOBS = (
+    document_quality,
+    repeated_bytes,
+    language_model_scores,
+    embedding_duplicates,
+    repeated_paragraphs,
+    source_mix,
+    packed_sequences,
+    document_languages,
+    personal_data,
+    near_duplicate_documents,
+)

@@ -25,7 +25,7 @@ PERSON_CUES = (
 # Phrases around a capitalised word that is no person.
 THING_CUES = ("{}", "{}", "in {}", "the {}", "from {}", "this is {}", "made by {}", "{} Ltd.", "Title: {}", "See {}.")
 # Words that name a credential, words that name a harmless code, and the ways to assign a value to either.
-SECRET_WORDS = ("token", "access_token", "api_key", "API_KEY", "apikey", "secret", "client_secret", "password", "Bearer")
+SECRET_WORDS = ("token", "access_token", "api_key", "apikey", "secret", "client_secret", "password", "passwd", "Bearer")
 CODE_WORDS = ("commit", "checksum", "sha1", "version", "order", "model", "id", "build", "color", "and")
 ASSIGNMENTS = (' = "{}"', " = '{}'", '="{}"', "={}", " = {}", ": {}", '": "{}"', " {}")
 

@@ -81,7 +81,8 @@ def near_duplicate_vectors(
     pivots = choose_pivots(_matrix(sample.toArrow()["embedding"]), shape.pivots, threshold)
 
     schema = f"{distinct.schema.toDDL()}, nearest array<short>, lists array<long>"
-    blocks = _blocks(stored(distinct.mapInArrow(partial(_described_rows, pivots, shape), schema), "index"), tile_vectors)
+    described = stored(distinct.mapInArrow(partial(_described_rows, pivots, shape), schema), "index")
+    blocks = _blocks(described, tile_vectors)
     found = blocks.mapInArrow(partial(_link_rows, shape, threshold), "node long, links long, linked_to long")
     found = stored(found, "vector-links")
     roots = connected_components(project(found, a="node", b="linked_to"))

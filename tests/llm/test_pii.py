@@ -51,7 +51,8 @@ def found_in(tagger, text: str) -> list[tuple[str, str]]:
 
 def test_patterns_match_as_their_plain_forms_do():
     random = Random(2)
-    parts = [*"@@..--+ (a1é٣", "b.c", "255", "256", "0007", "1.2.3", "4111 1111-", "11111111", "+1 555", "4111" + "1" * 12]
+    parts = [*"@@..--+ (a1é٣", "b.c", "255", "256", "0007", "1.2.3"]
+    parts += ["4111 1111-", "11111111", "+1 555", "4111" + "1" * 12]
     texts = ["".join(random.choices(parts, k=random.randrange(16))) for _ in range(20_000)]
     expected = list(map(plain_matches, texts))
     assert list(map(pattern_spans, texts)) == expected

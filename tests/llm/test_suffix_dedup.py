@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from itertools import pairwise
@@ -10,6 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from carestrata.llm import jobs
+from carestrata.llm.__main__ import main
 from carestrata.llm.suffix_array import common_prefixes, suffix_array
 from carestrata.llm.suffix_dedup import remove_repeated_bytes
 from tests.comparison import in_order, rows_of
@@ -67,5 +70,14 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_what_they_share(spark):
     assert sorted(len(row.kept) for row in cleaned.collect()) == [1, len(shared) + 1]
 
 
+def test_the_job_from_the_command_line_equals_brute_force(spark, sample_feed, tmp_path):
+    main(["repeated_bytes", "--data", sample_feed, "--output", f"{tmp_path}/out"])
+    rows = rows_of(jobs.documents(spark, sample_feed).select("doc_id", "text"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(rows, 100)
+    ]
+
+
 def test_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
