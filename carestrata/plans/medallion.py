@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata import catalog
 from carestrata.datasets import Datasets
 from carestrata.gold.vocabulary import DEFAULT_AS_OF
-from carestrata.operators.relational import extend, small_table
+from carestrata.operators.relational import aggregate, extend, small_table
 from carestrata.quality import gate, ledger, quarantine, rules, source_gates
 from carestrata.session import in_parallel, scratch_folder
 from carestrata.silver.entries import parse_bundles
@@ -37,8 +37,10 @@ _PLAIN_GOLD = (
 )
 
 # A row of these tables depends on its own file alone, so a run appends only the rows of the new files.
-# The others look across files (reference data may come late), and are rebuilt from stored, typed columns.
 APPENDED = frozenset({"silver_entries", "checked_fields", "file_issues", *_TYPED, *_PLAIN_GOLD})
+# These are sums over files, by the given keys, so a run adds the sums of the new files to the earlier ones.
+# All others look across files (reference data may come late), and are rebuilt from narrow stored columns.
+SUMMED = {"gold_record_counts": ("resource_type",), "load_checks": ()}
 
 # The tables of a stage read only earlier stages, and are written at the same time.
 STAGES = (
@@ -205,11 +207,16 @@ class Warehouse:
         self, tables: Mapping[str, Sequence[Builder]], draft: Draft, whole: Datasets, added: Datasets
     ) -> None:
         """Write all pieces of all `tables` at the same time."""
+        earlier_sums = {name: draft[name] for name in SUMMED if name in tables and name in draft}
         for name in tables.keys() - APPENDED:
             draft.drop(name)
 
         def write(piece: tuple[str, Builder]) -> None:
             name, build = piece
-            draft.append(name, build(added if name in APPENDED else whole), catalog.layout(name, self.label))
+            rows = build(added if name in APPENDED or name in earlier_sums else whole)
+            if name in earlier_sums:
+                sums = {column: f"sum({column})" for column in rows.columns if column not in SUMMED[name]}
+                rows = aggregate(rows.unionByName(earlier_sums[name]), *SUMMED[name], **sums)
+            draft.append(name, rows, catalog.layout(name, self.label))
 
         in_parallel(self.spark, write, [(name, build) for name, builders in tables.items() for build in builders])
