@@ -1,4 +1,4 @@
-"""What visits and medicines cost. Here each visit, claim, diagnosis and prescription counts once, by its latest record."""
+"""What visits and medicines cost. Each visit, claim, diagnosis and prescription counts once, by its latest record."""
 
 from __future__ import annotations
 

@@ -90,7 +90,7 @@ def test_only_an_unfinished_profile_of_the_same_source_is_resumed(spark, tmp_pat
     output, text = str(tmp_path / "profile"), build.bundle(build.history("a"))
     with crash_at_commit(lambda draft: "patients" in draft):
         profile_source(spark, build.land(tmp_path / "other", {"x.json": ""}), output)
-    assert rows_of(profile_source(spark, build.land(tmp_path / "source", {}), output)[SUMMARY].select("files")) == [(0,)]
+    assert profile_source(spark, build.land(tmp_path / "source", {}), output)[SUMMARY].first().files == 0
 
     profile = profile_source(spark, build.land(tmp_path / "source", {"Made_Up_a.json": text, "a_b.json": "{"}), output)
     summary = [(None, None, 2, len(text.encode()) + 1, 20, 0, 20, 20), ("a_b.json", None, 1, 1, 0, 0, 0, 0)]
