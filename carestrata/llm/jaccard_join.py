@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carestrata.llm.arrays import from_lists, offsets_of, row_sums, to_lists
+from carestrata.llm.batches import small_batches
 from carestrata.llm.clusters import TILE_SETS, as_ratio, least_of_component, similar_components
 from carestrata.llm.corpus import KEY, KEY_OF_ROW, TEXT_BYTES, packed, stored
 from carestrata.llm.count_tree import CountTree, count_vectors
-from carestrata.llm.text import Words, shingle_sets, small_batches
+from carestrata.llm.text import Words, shingle_sets
 from carestrata.operators.relational import aggregate, project
 
 # Exact copies are one node from the start.

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carestrata.llm.arrays import hash_spans, offsets_of, owners_of, ranges, row_sums, true_runs
-from carestrata.llm.corpus import VALID_TEXT, per_text, stored, uniform
-from carestrata.llm.text import Characters, small_batches
+from carestrata.llm.batches import per_text, small_batches
+from carestrata.llm.corpus import VALID_TEXT, stored, uniform
+from carestrata.llm.text import Characters
 from carestrata.operators.relational import aggregate, project
 
 UNDETERMINED = "und"

@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carestrata.llm.arrays import offsets_of, row_sums, to_lists
+from carestrata.llm.batches import small_batches
 from carestrata.llm.corpus import TEXT_BYTES, packed, quoted, stored
 from carestrata.llm.maxent import CELLS, WIDTH, Maxent
-from carestrata.llm.text import Words, small_batches
+from carestrata.llm.text import Words
 from carestrata.operators.relational import aggregate, project
 
 SMOOTHING = 0.1

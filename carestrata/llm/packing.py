@@ -28,8 +28,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from carestrata.llm.batches import small_batches
 from carestrata.llm.corpus import VALID_TEXT
-from carestrata.llm.text import small_batches
 from carestrata.llm.tokenizing import Encoder
 from carestrata.operators.relational import project
 

@@ -30,9 +30,10 @@ from carestrata.llm.arrays import (
     row_sums,
     to_lists,
 )
+from carestrata.llm.batches import small_batches
 from carestrata.llm.clusters import TILE_SETS, as_ratio, least_of_component, similar_components
 from carestrata.llm.corpus import KEY, KEY_SCHEMA, keyed, stored
-from carestrata.llm.text import NEWLINE, Words, shingle_sets, small_batches
+from carestrata.llm.text import NEWLINE, Words, shingle_sets
 from carestrata.llm.windows import (
     MAX_WINDOW,
     SPANS,

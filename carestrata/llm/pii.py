@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.corpus import VALID_TEXT, per_text, uniform
+from carestrata.llm.batches import per_text
+from carestrata.llm.corpus import VALID_TEXT, uniform
 from carestrata.llm.pii_examples import planted_examples
 from carestrata.llm.pii_patterns import Span, pattern_spans
 from carestrata.llm.skip_chain import Field, Tagger, fit

@@ -31,9 +31,9 @@ from carestrata.llm.arrays import (
     ranges,
     to_binary,
 )
+from carestrata.llm.batches import small_batches
 from carestrata.llm.corpus import KEY, KEY_SCHEMA, keyed, stored
 from carestrata.llm.suffix_array import common_prefixes, suffix_array
-from carestrata.llm.text import small_batches
 from carestrata.llm.windows import (
     MAX_WINDOW,
     SPANS,

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carestrata.llm.arrays import closes_run, from_lists, mix, opens_run, owners_of, to_lists
+from carestrata.llm.batches import small_batches
 from carestrata.llm.corpus import KEY, KEY_SCHEMA, stored
-from carestrata.llm.text import small_batches
 from carestrata.operators.relational import aggregate
 
 SPANS = "array<struct<start: long, end: long>>"

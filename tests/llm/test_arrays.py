@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carestrata.llm.arrays import hash_spans, offsets_of
-from carestrata.llm.text import Words, shingle_sets, slices
+from carestrata.llm.batches import slices
+from carestrata.llm.text import Words, shingle_sets
 from carestrata.llm.windows import winnow
 from tests.llm.samples import shingles_of, words_of
 
