@@ -25,7 +25,8 @@ _LISTED = "file_name string, file_size bigint, modified_at timestamp"
 _SIDE_FILE = r"(?s)^\.([0-9a-f]{32}\.partial|.+\.crc)\z"
 _BOOKKEEPING = f"file_name RLIKE {literal(_SIDE_FILE)} OR (file_name = '_SUCCESS' AND file_size = 0)"
 
-_BYTES_PER_TASK = 128 << 20
+# A task gets between these amounts of work, where opening a file counts like reading some bytes of it.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES, _OPENING_BYTES = 8 << 20, 128 << 20, 8 << 10
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,9 @@ def copy_files(names: DataFrame, source: str, target: str, files: int, total_byt
 
 
 def _shared_out(names: DataFrame, files: int, total_bytes: int) -> DataFrame:
-    slices = min(files, max(names.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK))
-    return names.repartition(max(slices, 1), "file_name")
+    work, cores = total_bytes + files * _OPENING_BYTES, names.sparkSession.sparkContext.defaultParallelism
+    slices = max(min(cores, work // _MIN_TASK_BYTES), work // _MAX_TASK_BYTES)
+    return names.repartition(max(1, min(slices, files)), "file_name")
 
 
 def _made_folder(spark: SparkSession, folder: str) -> str:
