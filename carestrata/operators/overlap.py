@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from carestrata.operators.relational import aggregate, project
+from carestrata.operators.relational import aggregate, lookup, project
 
 # A task is handed about this many of one owner's items against as many others at a time.
 TILE_SIZE = 256
@@ -20,12 +20,13 @@ def shared_owners(holdings: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     pairs are never stored or shuffled per owner.
     """
     slices = aggregate(holdings, "owner", slices=f"int(ceil(count(*) / {tile_size}))")
-    sliced = project(holdings.join(slices, "owner"), "*", slice="pmod(hash(item), slices)")
-    lists = aggregate(sliced, "owner", "slice", items="array_sort(collect_list(item))")
-    left = project(lists, "owner", left_slice="slice", left_items="items")
+    sliced = project(lookup(holdings, slices, "inner", owner="owner"), "*", slice="pmod(hash(item), slices)")
+    lists = aggregate(sliced, "owner", "slice", "slices", items="array_sort(collect_list(item))")
+    partners = "explode(sequence(slice, slices - 1))"
+    left = project(lists, "owner", left_slice="slice", right_slice=partners, left_items="items")
     right = project(lists, "owner", right_slice="slice", right_items="items")
     tiles = project(
-        left.join(right, "owner").where("left_slice <= right_slice"),
+        left.join(right, ["owner", "right_slice"]),
         "left_items",
         right_items="if(left_slice = right_slice, NULL, right_items)",
     )
