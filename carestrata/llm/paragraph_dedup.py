@@ -25,6 +25,7 @@ from carestrata.llm.arrays import (
     hash_runs,
     matrix_rows,
     mix,
+    offsets_of,
     owners_of,
     ranges,
     row_sums,
@@ -49,6 +50,8 @@ from carestrata.llm.windows import (
 )
 from carestrata.operators.relational import aggregate, project
 
+_PLACE = "struct(doc, version, start, end)"
+
 
 class Banding(NamedTuple):
     """A signature of `bands` bands, each of `rows` MinHashes."""
@@ -90,48 +93,53 @@ def remove_repeated_paragraphs(
     if not 1 <= min_words <= MAX_WINDOW:
         raise ValueError(f"A paragraph must have 1 to {MAX_WINDOW} words, not {min_words}")
     texts, banding = keyed(docs), tune_bands(threshold, recall, permutations)
-    lines = _similar_lines(texts, min_words, shingle_words, banding, threshold, tile_sets)
-    spans = aggregate(lines.union(_pasted_passages(texts, min_words)), *KEY, spans="flatten(collect_list(spans))")
+    schema = f"{KEY_SCHEMA}, start long, end long, node long, size long, bands array<long>"
+    lines = stored(texts.mapInArrow(partial(_line_rows, min_words, shingle_words, banding), schema), "paragraphs")
+    nodes, runs = _colliding_nodes(lines), colliding_runs(texts, partial(_word_runs, min_words))
+
+    # Texts are fetched once, for both kinds of verification.
+    wanted = aggregate(nodes, *KEY, spans="collect_list(struct(start, end))").join(runs, KEY, "full")
+    suspects = stored(texts.dropDuplicates(KEY).join(wanted, KEY), "suspect-texts")
+    schema = "node long, shingles array<long>, bands array<long>"
+    sets = suspects.where("spans IS NOT NULL").mapInArrow(partial(_set_rows, shingle_words, banding), schema)
+    cells = project(nodes, "node", "size", cell="explode(cells)")
+    roots = similar_components(cells, stored(sets, "paragraph-sets"), _band_index, as_ratio(threshold), tile_sets)
+    passages = repeated_spans(runs, _first_floating(suspects, min_words), min_words)
+    spans = aggregate(_later_lines(lines, roots).union(passages), *KEY, spans="flatten(collect_list(spans))")
 
-    rows = keyed(docs, "bigint(doc_id) AS doc_id", "text IS NULL AS is_null")
-    marked = rows.join(stored(spans, "removed-words"), KEY, "left").drop(*KEY)
-    schema = f"doc_id long, n_words long, n_removed_words long, spans {SPANS}, text binary"
-    cut = marked.mapInArrow(_cut_rows, schema)
+    marked = keyed(docs, "bigint(doc_id) AS doc_id", "text IS NULL AS is_null").join(spans, KEY, "left").drop(*KEY)
+    cut = marked.mapInArrow(_cut_rows, f"doc_id long, n_words long, n_removed_words long, spans {SPANS}, text binary")
     return cut.withColumn("text", cut.text.cast("string"))
 
 
-def _similar_lines(
-    texts: DataFrame, min_words: int, width: int, banding: Banding, threshold: float, tile_sets: int
-) -> DataFrame:
-    """The `spans` of the lines that are not the first of their group. Lines with one shingle set are one node."""
-    schema = f"{KEY_SCHEMA}, start long, end long, node long, size long, bands array<long>"
-    lines = stored(texts.mapInArrow(partial(_line_rows, min_words, width, banding), schema), "paragraphs")
-    place = "struct(doc, version, start, end)"
+def _colliding_nodes(lines: DataFrame) -> DataFrame:
+    """The first place and the `cells` of each node that shares a band with another.
 
+    Lines with one shingle set are one node. A band's bucket is named for its least node, so the many buckets of
+    one group of near copies mostly become a single cell.
+    """
     banded = project(lines, "node", band="explode(bands)")
     buckets = aggregate(banded, "band", cell="min(node)", last="max(node)").where("cell < last").drop("last")
-    colliding = banded.join(stored(buckets, "buckets"), "band")
-    colliding = stored(aggregate(colliding, "node", cells="collect_set(cell)"), "colliding-paragraphs")
-    nodes = aggregate(lines.join(colliding, "node"), "node", "size", "cells", place=f"min({place})")
-    nodes = stored(nodes.select("node", "size", "cells", "place.*"), "paragraph-nodes")
+    colliding = aggregate(banded.join(stored(buckets, "buckets"), "band"), "node", cells="collect_set(cell)")
+    nodes = aggregate(lines, "node", size="min(size)", place=f"min({_PLACE})").join(colliding, "node")
+    return stored(nodes.select("node", "size", "cells", "place.*"), "paragraph-nodes")
 
-    wanted = aggregate(nodes, *KEY, spans="collect_list(struct(start, end))")
-    schema = "node long, shingles array<long>, bands array<long>"
-    sets = texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(partial(_set_rows, width, banding), schema)
-    cells = project(nodes, "node", "size", cell="explode(cells)")
-    roots = similar_components(cells, stored(sets, "paragraph-sets"), _band_index, as_ratio(threshold), tile_sets)
 
-    later = lines.join(least_of_component(lines, roots, first=place), "node").where(f"first < {place}")
-    return project(later, *KEY, spans="array(struct(start, end))").distinct()
+def _later_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `spans` of the lines that are not the first of their group."""
+    later = lines.join(least_of_component(lines, roots, first=_PLACE), "node").where(f"first < {_PLACE}")
+    return stored(project(later, *KEY, spans="array(struct(start, end))").distinct(), "later-paragraphs")
 
 
-def _pasted_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """The `spans` covered by floating paragraphs that equal an earlier one."""
-    colliding = colliding_runs(texts, partial(_word_runs, min_words))
-    schema = f"{KEY_SCHEMA}, run long, words long"
-    floating = texts.join(colliding, KEY).mapInArrow(partial(_floating_rows, min_words), schema)
-    firsts = aggregate(floating, "words", place="min(struct(doc, version, run))")
-    return repeated_spans(colliding, firsts.select("place.*"), min_words)
+def _first_floating(suspects: DataFrame, min_words: int) -> DataFrame:
+    """The first of all equal floating paragraphs, each as a `run` of one. Whole equal runs are merged beforehand."""
+    schema = f"{KEY_SCHEMA}, run long, paragraphs array<long>"
+    runs = suspects.where("runs IS NOT NULL").mapInArrow(partial(_floating_rows, min_words), schema)
+    runs = project(runs, "*", fingerprint="xxhash64(paragraphs)")
+    distinct = aggregate(runs, "fingerprint", first="min(struct(doc, version, run, paragraphs))").select("first.*")
+    each = project(distinct, *KEY, "run", "posexplode(paragraphs) AS (step, paragraph)")
+    place = f"struct(doc, version, run + step * {pack_runs(1, 0)}L AS run)"
+    return aggregate(each, "paragraph", first=f"min({place})").select("first.*")
 
 
 def band_keys(offsets: np.ndarray, shingles: np.ndarray, banding: Banding) -> np.ndarray:
@@ -199,10 +207,10 @@ def _floating_rows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         words = Words(batch["text"])
         offsets, runs = from_lists(batch["runs"])
         starts, counts, _ = unpack_runs(runs)
-        owners, starts = np.repeat(owners_of(offsets), counts), ranges(starts, counts)
-        fingerprints = hash_runs(words.hashes(), min_words)[words.bounds[owners] + starts].view(np.int64)
-        keys = batch.select(KEY).take(owners)
-        yield pa.record_batch([*keys.columns, pack_runs(starts, 1), fingerprints], [*KEY, "run", "words"])
+        owners = owners_of(offsets)
+        hashes = hash_runs(words.hashes(), min_words)[ranges(words.bounds[owners] + starts, counts)]
+        columns = [pack_runs(starts, 1), to_lists(offsets_of(counts), hashes.view(np.int64))]
+        yield pa.record_batch([*batch.select(KEY).take(owners).columns, *columns], [*KEY, "run", "paragraphs"])
 
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
