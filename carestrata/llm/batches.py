@@ -1,4 +1,4 @@
-"""Handing texts to a task's Python code in batches of bounded size."""
+"""Handing rows to a task's Python code in batches of bounded size."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import offsets_of
+from carestrata.llm.arrays import offsets_of, opens_run
 from carestrata.llm.corpus import VALID_TEXT
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
@@ -34,6 +34,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) ->
             yield batch[part]
 
 
+def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, which are sorted by `block`, in tables that end only where a block does."""
+    waiting = []
+    for batch in batches:
+        last = np.flatnonzero(opens_run(batch["block"].to_numpy()))[-1]
+        if last:
+            yield pa.Table.from_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that `function` makes of `text`, which it is given one slice at a time."""
 

@@ -11,14 +11,17 @@ Only the second step can be quadratic, in sets that share a cell without being c
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carestrata.llm.arrays import from_lists, offsets_of, ranges, row_sums
+from carestrata.llm.arrays import from_lists, offsets_of, opens_run, ranges, row_sums
+from carestrata.llm.batches import whole_blocks
 from carestrata.llm.corpus import stored
 from carestrata.operators.graph import connected_components
 from carestrata.operators.relational import aggregate, lookup, project
@@ -53,8 +56,9 @@ def similar_components(
     """
 
     def links(placed: DataFrame) -> DataFrame:
-        tiles = placed.join(sets, "node").groupBy("cell", "tile")
-        return tiles.applyInArrow(lambda tile: _link_tile(tile, index, threshold), "a long, b long")
+        rows = project(placed, "node", "known", "asks", block="xxhash64(cell, tile)").join(sets, "node")
+        tiles = rows.repartition("block").sortWithinPartitions("block", "asks", ascending=False)
+        return tiles.mapInArrow(partial(_link_rows, index, threshold), "a long, b long")
 
     weighed = project(cells, "cell", "node", weight=f"greatest(size, {_TILE_SHINGLES // tile_sets})")
     sizes = aggregate(weighed, "cell", sets="count(*)", tiles=f"ceil(sum(weight) / {_TILE_SHINGLES})")
@@ -87,14 +91,22 @@ def _strays_against_all(members: DataFrame, roots: DataFrame) -> DataFrame:
     return project(strays, *placed, asks="true").union(project(everyone, *placed, asks="false"))
 
 
-def _link_tile(tile: pa.Table, index: CandidateIndex, threshold: Fraction) -> pa.Table:
-    """Enough links between `known` components to connect each set that `asks` with all that are similar to it."""
-    tile = tile.sort_by([("asks", "descending")])
+def _link_rows(
+    index: CandidateIndex, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for table in whole_blocks(batches):
+        borders = [*np.flatnonzero(opens_run(table["block"].to_numpy())).tolist(), len(table)]
+        merged = np.concatenate([_merged(table[start:end], index, threshold) for start, end in pairwise(borders)])
+        known = table["known"].to_numpy()
+        yield pa.record_batch({"a": known[merged != known], "b": merged[merged != known]})
+
+
+def _merged(tile: pa.Table, index: CandidateIndex, threshold: Fraction) -> np.ndarray:
+    """The `known` components after each set that `asks` (those come first) is connected with all similar ones."""
     offsets, shingles = from_lists(tile["shingles"])
-    sizes, known = np.diff(offsets), tile["known"].to_numpy()
+    sizes, components = np.diff(offsets), tile["known"].to_numpy().copy()
     distinct, shingles = np.unique(shingles, return_inverse=True)
-    held_by = np.full(len(distinct), -1)
-    candidates_of, components = index(tile), known.copy()
+    candidates_of, held_by = index(tile), np.full(len(distinct), -1)
     for row in range(np.count_nonzero(tile["asks"].to_numpy())):
         if (components[row:] == components[row]).all():
             break
@@ -107,8 +119,7 @@ def _link_tile(tile: pa.Table, index: CandidateIndex, threshold: Fraction) -> pa
         shared = row_sums(offsets_of(sizes[others]), is_shared)
         linked = components[np.append(others[is_similar(shared, sizes[row] + sizes[others], threshold)], row)]
         components[np.isin(components, linked)] = linked.min()
-    moved = components != known
-    return pa.table({"a": known[moved], "b": components[moved]})
+    return components
 
 
 def least_of_component(rows: DataFrame, roots: DataFrame, **values: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carestrata.llm.arrays import from_lists, matrix_rows, opens_run, owners_of, ranges
+from carestrata.llm.batches import whole_blocks
 from carestrata.llm.clusters import least_of_component
 from carestrata.llm.corpus import stored, uniform
 from carestrata.operators.graph import connected_components
@@ -149,22 +150,9 @@ def _described_rows(
         yield batch.append_column("lists", matrix_rows(lists))
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same sorted rows, in tables that end only where a block does."""
-    waiting = []
-    for batch in batches:
-        last = np.flatnonzero(opens_run(batch["block"].to_numpy()))[-1]
-        if last:
-            yield pa.Table.from_batches([*waiting, batch[:last]])
-            waiting = []
-        waiting.append(batch[last:])
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _link_rows(shape: IndexShape, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector with links: how many rows it is linked with, and the least node that it reaches here."""
-    for table in _whole_blocks(batches):
+    for table in whole_blocks(batches):
         matrix, copies = _matrix(table["embedding"]), table["copies"].to_numpy()
         norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
         nodes, node_of = np.unique(table["node"].to_numpy(), return_inverse=True)
