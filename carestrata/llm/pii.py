@@ -1,6 +1,6 @@
 """Finding and masking personal data.
 
-Addresses and numbers are found by their form (`pii_patterns`). Names and credentials have no telling form, and
+Some of it is found by its form (`pii_patterns`). Names, credentials and account numbers have no telling form, and
 are found by a skip-chain conditional random field (`skip_chain`). Both run where a document is read, unshuffled.
 """
 
@@ -28,7 +28,7 @@ _SAMPLE_LINE = r"r'[^\n]{1,1000}'"
 
 
 def fit_tagger(docs: DataFrame, sample_lines: int = 4500, examples: int = 1500) -> Tagger:
-    """Train a tagger of names and secrets for this corpus without labels; see `pii_examples`.
+    """Train a tagger of names, secrets and numbers for this corpus without labels; see `pii_examples`.
 
     It learns from at most `sample_lines` lines of at most 1,000 characters. Where texts with true spans are at
     hand, `skip_chain.fit` learns from those instead, and learns whatever kinds they have.

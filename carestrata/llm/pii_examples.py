@@ -23,9 +23,13 @@ PERSON_CUES = (
     "Señor {}", "Señora {}", "Sra. {}", "me llamo {}",
 )
 # Phrases around a capitalised word that is no person.
-THING_CUES = ("{}", "{}", "in {}", "the {}", "from {}", "this is {}", "made by {}", "{} Ltd.", "Title: {}", "See {}.")
-# Words that name a credential, words that name a harmless code, and the ways to assign a value to either.
+THING_CUES = (
+    "{}", "{}", "in {}", "the {}", "from {}", "this is {}", "made by {}", "{} Ltd.", "Title: {}", "See {}.",
+    "das ist {}",
+)
+# Words that name a credential, a person's number or a harmless code, and the ways to assign a value to them.
 SECRET_WORDS = ("token", "access_token", "api_key", "apikey", "secret", "client_secret", "password", "passwd", "Bearer")
+NUMBER_WORDS = ("account", "card", "IBAN", "MRN", "passport", "SSN")
 CODE_WORDS = ("commit", "checksum", "sha1", "version", "order", "model", "id", "build", "color", "and")
 ASSIGNMENTS = (' = "{}"', " = '{}'", '="{}"', "={}", " = {}", ": {}", '": "{}"', " {}")
 
@@ -50,7 +54,8 @@ def planted_examples(lines: Sequence[str], examples: int, seed: int = 0) -> tupl
         mentions = _proper_noun(random, THING_CUES, None)
         if random.random() < 0.6:
             mentions += _proper_noun(random, PERSON_CUES, "name")
-        mentions += _code(random, *random.choice([(SECRET_WORDS, "secret"), (CODE_WORDS, None)]))
+        mentions += _assigned(random, _key(random), *random.choice([(SECRET_WORDS, "secret"), (CODE_WORDS, None)]))
+        mentions += _assigned(random, _number(random), *random.choice([(NUMBER_WORDS, "number"), (CODE_WORDS, None)]))
         made.append(_plant(random, host, mentions))
     return [text for text, _ in made], [spans for _, spans in made]
 
@@ -65,9 +70,17 @@ def _proper_noun(random: Random, cues: Sequence[str], kind: str | None) -> list[
     return mentions
 
 
-def _code(random: Random, words: Sequence[str], kind: str | None) -> list[_Mention]:
+def _key(random: Random) -> str:
     value = "".join(random.choices(random.choice(_ALPHABETS), k=random.choice((7, 11, 15, 19, 31, 39, 63))))
-    value = random.choice(("", "", "", "sk-", "key_")) + value + random.choice(string.digits)
+    return random.choice(("", "", "", "sk-", "key_")) + value + random.choice(string.digits)
+
+
+def _number(random: Random) -> str:
+    form = random.choice(("#######", "###-##-####", "X########", "#" * 12, "#" * 16, "XY" + "#" * 20))
+    return "".join(random.choice(string.digits) if sign == "#" else sign for sign in form)
+
+
+def _assigned(random: Random, value: str, words: Sequence[str], kind: str | None) -> list[_Mention]:
     mentions = [(random.choice(words) + random.choice(ASSIGNMENTS), value, kind)]
     return mentions + [("{}", value, kind)] * random.choice((0, 0, 1, 2))
 

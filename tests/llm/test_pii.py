@@ -91,6 +91,8 @@ def test_held_out_mentions_are_found_and_clean_prose_is_left_alone(tagger):
         "mit Frau {} am": ("name", "Müller-Lüdenscheid"),
         'set token = "{}" there': ("secret", "0f" * 20),
         "use password={} now": ("secret", "hunter2hunter2"),
+        "see MRN: {} again": ("number", "0012345"),
+        "by card {} today": ("number", "4111111111111111 1225"),
     }
     for phrase, (kind, value) in cases.items():
         assert found_in(tagger, f"{prose(random, 40)} {phrase.format(value)} {prose(random, 40)}") == [(kind, value)]
