@@ -20,17 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carestrata.llm.arrays import (
-    from_lists,
-    hash_runs,
-    matrix_rows,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    row_sums,
-    to_lists,
-)
+from carestrata.llm.arrays import from_lists, hash_runs, matrix_rows, mix, offsets_of, ranges, row_sums, to_lists
 from carestrata.llm.batches import small_batches
 from carestrata.llm.clusters import TILE_SETS, as_ratio, least_of_component, similar_components
 from carestrata.llm.corpus import KEY, KEY_SCHEMA, keyed, stored
@@ -41,10 +31,12 @@ from carestrata.llm.windows import (
     Runs,
     colliding_runs,
     flat_spans,
+    fold_echoes,
     merge_spans,
     pack_runs,
     repeated_spans,
     span_lists,
+    undecided_runs,
     unpack_runs,
     winnow,
 )
@@ -199,15 +191,15 @@ def _set_rows(width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -
 def _word_runs(min_words: int, texts: pa.Array) -> Runs:
     words, gram = Words(texts), (min_words + 2) // 3
     hashes = words.hashes()
-    return winnow(lambda start, stop: hash_runs(hashes[start : stop + gram - 1], gram), words.bounds, gram, min_words)
+    runs = winnow(lambda start, stop: hash_runs(hashes[start : stop + gram - 1], gram), words.bounds, gram, min_words)
+    return fold_echoes(runs, hashes, words.bounds, min_words)
 
 
 def _floating_rows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
-        offsets, runs = from_lists(batch["runs"])
+        owners, runs = undecided_runs(batch["runs"])
         starts, counts, _ = unpack_runs(runs)
-        owners = owners_of(offsets)
         hashes = hash_runs(words.hashes(), min_words)[ranges(words.bounds[owners] + starts, counts)]
         columns = [pack_runs(starts, 1), to_lists(offsets_of(counts), hashes.view(np.int64))]
         yield pa.record_batch([*batch.select(KEY).take(owners).columns, *columns], [*KEY, "run", "paragraphs"])

@@ -24,7 +24,6 @@ from carestrata.llm.arrays import (
     closes_run,
     eight_bytes,
     from_binary,
-    from_lists,
     offsets_of,
     opens_run,
     owners_of,
@@ -40,9 +39,11 @@ from carestrata.llm.windows import (
     Runs,
     colliding_runs,
     flat_spans,
+    fold_echoes,
     pack_runs,
     repeated_spans,
     span_lists,
+    undecided_runs,
     unpack_runs,
     winnow,
 )
@@ -123,15 +124,15 @@ def _byte_runs(gram: int, window: int, texts: pa.Array) -> Runs:
             hashes += parts[skipped : skipped + stop - start]
         return hashes
 
-    return winnow(gram_hashes, offsets, gram, window)
+    return fold_echoes(winnow(gram_hashes, offsets, gram, window), data, offsets, window)
 
 
 def _segment_rows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         offsets, data = from_binary(batch["text"])
-        run_offsets, all_runs = from_lists(batch["runs"])
+        all_owners, all_runs = undecided_runs(batch["runs"])
         cuts = range(_SEGMENTS_PER_BATCH, len(all_runs), _SEGMENTS_PER_BATCH)
-        for owners, runs in zip(np.split(owners_of(run_offsets), cuts), np.split(all_runs, cuts)):
+        for owners, runs in zip(np.split(all_owners, cuts), np.split(all_runs, cuts)):
             starts, counts, leads = unpack_runs(runs)
             sizes = counts + window - 1
             texts = to_binary(offsets_of(sizes), data[ranges(offsets[owners] + starts, sizes)])

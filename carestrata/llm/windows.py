@@ -16,13 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carestrata.llm.arrays import closes_run, from_lists, mix, opens_run, owners_of, to_lists
+from carestrata.llm.arrays import closes_run, from_lists, mix, opens_run, owners_of, to_lists, true_runs
 from carestrata.llm.batches import small_batches
 from carestrata.llm.corpus import KEY, KEY_SCHEMA, stored
 from carestrata.operators.relational import aggregate
 
 SPANS = "array<struct<start: long, end: long>>"
 MAX_WINDOW = (1 << 12) - 1
+# In place of a lead, this marks a run whose windows are already known to be repeats.
+_ECHO = MAX_WINDOW
+_MIN_ECHOES = 8
 # Windows are scanned this many at a time, which stays in the processor's cache.
 _BLOCK = 1 << 15
 _PLACE_IN_BLOCK = (1 << 16) - 1
@@ -75,6 +78,30 @@ def winnow(gram_hashes: Callable[[int, int], np.ndarray], bounds: np.ndarray, gr
     return Runs(texts, starts - bounds[texts], counts, places[chosen] - starts, anchors[chosen])
 
 
+def fold_echoes(runs: Runs, units: np.ndarray, bounds: np.ndarray, window: int) -> Runs:
+    """Merge the runs that merely echo the one before them. A text like "aaaa" would otherwise have one per unit."""
+    follows = (np.diff(runs.text) == 0) & (np.diff(runs.anchor) == 0) & (np.diff(runs.count) == 0)
+    originals, lasts = true_runs(follows)
+    is_long = lasts - originals >= _MIN_ECHOES
+    is_kept, folded = np.ones(len(runs.text), bool), []
+    for original, last in zip(originals[is_long], lasts[is_long]):
+        text, period = runs.text[last], runs.count[last]
+        stretch = units[bounds[text] :][runs.start[original] : runs.start[last] + period + window - 1]
+        if np.array_equal(stretch[period:], stretch[:-period]):
+            is_kept[original + 1 : last + 1] = False
+            end = runs.start[last] + period
+            starts = range(runs.start[original + 1], end, MAX_WINDOW)
+            folded += [(text, start, min(end - start, MAX_WINDOW), _ECHO, runs.anchor[last]) for start in starts]
+    return Runs(*np.hstack((np.stack(runs)[:, is_kept], np.transpose(folded)))) if folded else runs
+
+
+def undecided_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The owning rows and the runs in a column of `colliding_runs`, except those that are known to be repeats."""
+    offsets, runs = from_lists(column)
+    is_undecided = unpack_runs(runs)[2] != _ECHO
+    return owners_of(offsets)[is_undecided], runs[is_undecided]
+
+
 def colliding_runs(texts: DataFrame, runs_of: Callable[[pa.Array], Runs]) -> DataFrame:
     """For each of the keyed `texts` that has any, its `runs` whose anchor is also that of another run."""
     rows = texts.mapInArrow(partial(_run_rows, runs_of), f"{KEY_SCHEMA}, anchor long, run long, collides boolean")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from carestrata.llm.arrays import hash_spans, offsets_of
 from carestrata.llm.batches import slices
 from carestrata.llm.text import Words, shingle_sets
-from carestrata.llm.windows import winnow
+from carestrata.llm.windows import fold_echoes, winnow
 from tests.llm.samples import shingles_of, words_of
 
 quickly = settings(deadline=None, database=None, derandomize=True)
@@ -51,3 +51,11 @@ def test_every_window_is_in_one_run_with_its_leftmost_least_gram():
     ]
     starts = [start for low, high in pairwise(bounds) for start in range(low, high - 11)]
     assert found == [(start, start + hashes[start : start + 10].argmin()) for start in starts]
+
+
+def test_echoes_are_folded_only_where_the_text_really_repeats():
+    hashes, bounds = np.tile([1, 2, 3], 100_000) << 20, np.array([0, 300_000])
+    runs = winnow(lambda start, stop: hashes[start:stop], bounds, gram=1, window=12)
+    folded = fold_echoes(runs, hashes, bounds, 12)
+    assert len(folded.count) < 100 and folded.count.sum() == runs.count.sum()
+    assert fold_echoes(runs, np.arange(300_000), bounds, 12) is runs

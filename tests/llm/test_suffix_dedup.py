@@ -70,6 +70,11 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_what_they_share(spark):
     assert sorted(len(row.kept) for row in cleaned.collect()) == [1, len(shared) + 1]
 
 
+def test_of_megabytes_of_one_phrase_only_the_first_stays(spark):
+    cleaned = remove_repeated_bytes(documents(spark, [(1, "a" * 10**7), (2, "né " * 10**6 + "!"), (3, "é n" * 500)]))
+    assert rows_of(cleaned.select("doc_id", "kept")) == [(1, b"a"), (2, "né !".encode()), (3, b"")]
+
+
 def test_the_job_from_the_command_line_equals_brute_force(spark, sample_feed, tmp_path):
     main(["repeated_bytes", "--data", sample_feed, "--output", f"{tmp_path}/out"])
     rows = rows_of(jobs.documents(spark, sample_feed).select("doc_id", "text"))
