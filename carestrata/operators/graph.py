@@ -13,6 +13,8 @@ from carestrata.session import counted_scratch_table, scratch_table
 # A node with more ways to go than this takes no jumps, only links. That bounds the jumps, not the result.
 _MAX_JUMPS = 16
 _PASSES_PER_MERGE = 16
+# The first pass follows this many links in one plan, which is all that a shallow graph needs.
+_FIRST_HOPS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -77,30 +79,41 @@ def reachability(nodes: DataFrame, marks: Sequence[str]) -> DataFrame:
 def _distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest `hops` from each `start` to each node that it can be `at`, itself included.
 
-    Each pass follows the links of the nodes whose distance has just changed, which alone is exact (Bellman and
-    Ford). It also takes jumps of 2, 4, 8... links for as long as they help, so that a chain or a cycle takes a
+    Each further pass follows the links of the nodes whose distance has just changed, which alone is exact (Bellman
+    and Ford). It also takes jumps of 2, 4, 8... links for as long as they help, so that a chain or a cycle takes a
     logarithmic number of passes. A start is left out of the passes as soon as nothing changes for it.
     """
-    jumps, level = [_first_jumps(edges)], 0
-    known = project(starts, "start", at="start", hops="0L", way="'link'")
-    changes = []
-    while True:
-        changed = known.where("way <> 'known'")
-        changes.append(changed.drop("way"))
+    outcomes = {"changed": "way <> 'known'", "jumped": "way = 'jump'"}
+    known, counts = counted_scratch_table(_nearby(starts, edges), "distances", **outcomes)
+    changes, jumps, level = [known.drop("way")], [], 0
+    while counts["changed"]:
         if level == len(jumps):
-            jumps.append(_doubled(jumps[-1]))
+            jumps.append(_doubled(jumps[-1] if jumps else _first_jumps(edges)))
+        changed = known.where(outcomes["changed"])
         active = known.join(changed.select("start").distinct(), "start", "left_semi")
-        offers = [project(active, "start", "at", before="hops"), _moved(changed, edges, by_link="hops + 1")]
-        if level:
-            offers.append(_moved(active, jumps[level], by_jump=f"hops + {2**level}"))
-        known, counts = counted_scratch_table(
-            _best_offers(union_all(offers)), "distances", changed="way <> 'known'", jumped="way = 'jump'"
-        )
-        if not counts["changed"]:
-            return aggregate(union_all(changes), "start", "at", hops="min(hops)")
-        level = level + 1 if counts["jumped"] else 1
+        offers = [
+            project(active, "start", "at", before="hops"),
+            _moved(changed, edges, by_link="hops + 1"),
+            _moved(active, jumps[level], by_jump=f"hops + {2 << level}"),
+        ]
+        known, counts = counted_scratch_table(_best_offers(union_all(offers)), "distances", **outcomes)
+        changes.append(known.where(outcomes["changed"]).drop("way"))
+        level = level + 1 if counts["jumped"] else 0
         if len(changes) == _PASSES_PER_MERGE:
             changes = [scratch_table(union_all(changes), "distances")]
+    return aggregate(union_all(changes), "start", "at", hops="min(hops)") if jumps else changes[0]
+
+
+def _nearby(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distances of up to `_FIRST_HOPS`. Only the links of the farthest nodes are yet to be followed."""
+    # Spark would add this filter only where a frontier is joined on, and then not see that its two uses are one.
+    edges = edges.where("source IS NOT NULL AND target IS NOT NULL")
+    frontiers = [project(starts, "start", at="start")]
+    for _ in range(_FIRST_HOPS):
+        frontiers.append(_moved(frontiers[-1], edges).distinct())
+    walks = union_all(project(frontier, "*", hops=f"{hops}L") for hops, frontier in enumerate(frontiers))
+    shortest = aggregate(walks, "start", "at", hops="min(hops)")
+    return project(shortest, "*", way=f"if(hops = {_FIRST_HOPS}, 'link', 'known')")
 
 
 def _moved(known: DataFrame, steps: DataFrame, **hops: str) -> DataFrame:

@@ -118,6 +118,14 @@ def test_long_chains_a_cycle_and_a_hub_take_few_passes(spark, monkeypatch):
     assert passes.call_count <= 16
 
 
+@pytest.mark.parametrize(("depth", "most_passes"), [(4, 1), (5, 2), (6, 3)])
+def test_a_shallow_graph_is_searched_in_one_pass(spark, monkeypatch, depth, most_passes):
+    rows = [("file", str(n), [str(n + 1), "0"], n == 0, n == depth) for n in range(depth + 1)]
+    monkeypatch.setattr(graph, "counted_scratch_table", passes := Mock(wraps=graph.counted_scratch_table))
+    assert rows_of(reachability(table(spark, GRAPH_SCHEMA, rows), ["marked"])) == [("file", "0", depth, depth, 1)]
+    assert passes.call_count <= most_passes
+
+
 @pytest.mark.parametrize("tile_size", [256, 3])
 def test_shared_owners_with_an_owner_of_everything(spark, tile_size):
     random = Random(4)
