@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.landing.drift import fingerprints
 from carestrata.landing.plan import BATCHES, LANDED, LANDING_STATE, plan_batches
-from carestrata.operators.relational import aggregate, lookup, project, union_all
+from carestrata.operators.relational import aggregate, lookup_once, project, union_all
 from carestrata.session import checkpoint
 from carestrata.sources.folders import copy_files, describe_files, list_folder, read_folder
 
@@ -73,4 +73,4 @@ def copy_receipts(reports: Sequence[CopyReport], landing: str) -> DataFrame:
     """For each of several runs and each of its files: the action, and the size and digest of what landed."""
     actions = union_all(project(report.files, f"{run} AS run", "*") for run, report in enumerate(reports, start=1))
     landed = fingerprints(read_folder(actions.sparkSession, landing)).withColumnRenamed("text_sha256", "sha256")
-    return lookup(actions, landed, file_name="file_name")
+    return lookup_once(actions, landed, file_name="file_name")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from carestrata.functions.text import percent_decoded
 from carestrata.operators.ranking import Ordering, evenly_spaced
-from carestrata.operators.relational import aggregate, extend, lookup, project, union_all
+from carestrata.operators.relational import aggregate, extend, lookup_once, project, union_all
 
 BATCHES = range(1, 6)
 SAMPLE_SIZE = 50
@@ -50,7 +50,7 @@ def plan_batches(files: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
 
 def with_landing_state(plan: DataFrame, landed: DataFrame) -> DataFrame:
     """Add each planned file's `state` in the listing `landed` (file_name, file_size)."""
-    found = lookup(plan, landed.select("file_name", "file_size"), file_name="file_name")
+    found = lookup_once(plan, landed.select("file_name", "file_size"), file_name="file_name")
     return project(found, *plan.columns, state=LANDING_STATE)
 
 

@@ -73,16 +73,30 @@ def lookup(rows: DataFrame, table: DataFrame, how: str = "left", /, **on: str) -
 
     Nothing is hinted: Spark broadcasts `table` only if its size is under the broadcast threshold. Beyond
     that, adaptive execution splits the partition of a hot key, but only when both sides come straight out
-    of a shuffle of their own, which a side that was just aggregated by the key does not. Joining on the
-    keys' bytes, a different expression, gives each side that shuffle.
+    of a shuffle of their own, which a side that was just aggregated by the key does not. Joining on a
+    one-to-one function of the keys, a different expression, gives each side that shuffle.
     """
+    return _joined(rows, table, how, on, may_be_hot=True)
+
+
+def lookup_once(rows: DataFrame, table: DataFrame, how: str = "left", /, **on: str) -> DataFrame:
+    """A `lookup` for rows that ask for each key about once. No key is hot, so earlier shuffles can be reused."""
+    return _joined(rows, table, how, on, may_be_hot=False)
+
+
+def _joined(rows: DataFrame, table: DataFrame, how: str, on: Mapping[str, str], may_be_hot: bool) -> DataFrame:
     matches, helpers = [], []
     for position, (column, sought) in enumerate(on.items()):
         key, computed = f"_key_{position}", f"_sought_{position}"
         table = table.withColumnRenamed(column, key)
         if not sought.isidentifier():
             rows, sought = project(rows, "*", **{computed: sought}), computed
-        matches.append(f"binary(string({sought})) = binary(string({key}))")
+        if not may_be_hot:
+            matches.append(f"{sought} = {key}")
+        elif (key, "bigint") in table.dtypes and (sought, "bigint") in rows.dtypes:
+            matches.append(f"~{sought} = ~{key}")
+        else:
+            matches.append(f"binary(string({sought})) = binary(string({key}))")
         helpers += [key, computed]
     return rows.join(table, F.expr(" AND ".join(matches)), how).drop(*helpers)
 

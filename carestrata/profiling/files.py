@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from carestrata.functions.sql import literal
 from carestrata.landing.plan import SAMPLE_SIZE
 from carestrata.operators.ranking import Ordering, evenly_spaced
-from carestrata.operators.relational import aggregate, extend, lookup, project, side_by_side
+from carestrata.operators.relational import aggregate, extend, lookup_once, project, side_by_side
 from carestrata.session import checkpoint, scratch_table
 from carestrata.silver.entries import parse_bundles, record_heads
 from carestrata.sources.folders import list_folder, write_files
@@ -104,7 +104,7 @@ class SizeSpreadSample:
         per_file = aggregate(heads, "file_name", "resource_type", records="count(*)")
         in_sample = "sum(if(sampled, records, 0))"
         return aggregate(
-            lookup(per_file, project(self.names, "file_name", sampled="true"), file_name="file_name"),
+            lookup_once(per_file, project(self.names, "file_name", sampled="true"), file_name="file_name"),
             "resource_type",
             sample_records=in_sample,
             sample_files="count(sampled)",

@@ -11,7 +11,7 @@ from carestrata.functions.links import patient_of_any_type, search_key, visit_of
 from carestrata.functions.sql import choose, fan_out, is_in, literal, row, translate
 from carestrata.operators.nested_links import nested_links
 from carestrata.operators.records import REFERENCE_TYPES, TYPED_TYPES, VISIT_RECORD_TYPES, of_type, records
-from carestrata.operators.relational import aggregate, extend, lookup, project, small_table, union_all
+from carestrata.operators.relational import aggregate, extend, lookup_once, project, small_table, union_all
 from carestrata.quality import quarantine, rules
 from carestrata.quality.gate import SILVER_TABLE_OF
 from carestrata.session import scratch_table
@@ -93,7 +93,7 @@ def tally_links(links: DataFrame, keys: DataFrame, issues: DataFrame) -> DataFra
     field = ("resource_type", "field")
     asked = aggregate(extend(links, asked=search_key("link")), *field, "sought", "asked", n="count(*)")
     routed = project(
-        lookup(asked, keys, type="sought", key="asked"),
+        lookup_once(asked, keys, type="sought", key="asked"),
         *field,
         records="n",
         links="if(asked IS NOT NULL, n, 0)",
@@ -129,7 +129,7 @@ def location_routes(entries: DataFrame, keys: DataFrame) -> DataFrame:
     places = project(links.where(f"startswith(link, '{_LOCATION_SEARCH}')"), "resource_type", asked=search_key("link"))
     asked = aggregate(places, "resource_type", "asked", n="count(*)")
     return aggregate(
-        lookup(asked, keys.where("type = 'Location'"), key="asked"),
+        lookup_once(asked, keys.where("type = 'Location'"), key="asked"),
         "resource_type",
         links="sum(n)",
         by_identifier="sum(if(by_identifier, n, 0))",

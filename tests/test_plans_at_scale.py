@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from carestrata import catalog
-from carestrata.operators.relational import aggregate, lookup, project, spread
+from carestrata.operators.relational import aggregate, lookup, lookup_once, project, spread
 from carestrata.reports import pages
 from carestrata.session import settings
 from carestrata.sources.feed import Feed
@@ -70,10 +70,18 @@ def test_a_long_folder_listing_is_not_taken_for_a_small_table(spark, tmp_path):
         assert "Broadcast" not in plan_of(lookup(spark.range(10**9), listing, file_name="id"))
 
 
+def test_keys_that_are_asked_for_once_are_not_shuffled_again(spark):
+    counted = aggregate(project(spark.range(1000), key="string(id % 99)"), "key", n="count(*)")
+    summed = aggregate(project(spark.range(500), "id", key="string(id % 77)"), "key", total="sum(id)")
+    with settings(spark, NOTHING_IS_SMALL):
+        assert plan_of(lookup_once(counted, summed, key="key")).count("hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, how):
-    rows = project(spark.range(0, 60_000, 1, 12), key="if(id % 3 = 0, 'hot', string(id))", payload="md5(string(id))")
-    table = aggregate(project(spark.range(1000), key="string(id)"), "key", n="count(*)")
+def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, how, key_type):
+    rows = project(spark.range(0, 60_000, 1, 12), key=f"{key_type}(if(id % 3 = 0, -1, id))", payload="md5(string(id))")
+    table = aggregate(project(spark.range(1000), key=f"{key_type}(id % 1000)"), "key", n="count(*)")
     small_limits = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
