@@ -7,6 +7,9 @@ if their whole descriptions share enough pivots.
 
 Pairs never become rows. A long list is cut into tiles, each pair of tiles is compared inside a task, and only
 counts and a spanning set of links come out. A pair is counted in the first of the lists that it shares.
+
+Near copies make lists long. Those that lie close around one centre all link with each other, so they form a
+clique that is counted without comparing its members. Their tiles meet only the rest of a list.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from carestrata.llm.batches import whole_blocks
 from carestrata.llm.clusters import least_of_component
 from carestrata.llm.corpus import stored, uniform
 from carestrata.operators.graph import connected_components
-from carestrata.operators.relational import aggregate, project
+from carestrata.operators.relational import aggregate, lookup, project
 
 MAX_PIVOTS = 4096
 TILE_VECTORS = 256
@@ -34,6 +37,9 @@ TILE_VECTORS = 256
 _PIVOT_SPACING = 3
 # A task works on arrays of about this many numbers at a time.
 _WORK_SIZE = 1 << 21
+# A clique is narrower by this much of a cosine than it could be, which is far more than any rounding error.
+_CLIQUE_MARGIN = 1e-9
+_LIST = ["space", "list"]
 
 
 @dataclass(frozen=True)
@@ -83,9 +89,12 @@ def near_duplicate_vectors(
 
     schema = f"{distinct.schema.toDDL()}, nearest array<short>, lists array<long>"
     described = stored(distinct.mapInArrow(partial(_described_rows, pivots, shape), schema), "index")
-    blocks = _blocks(described, tile_vectors)
+    lists = stored(aggregate(_postings(described), *_LIST, size="count(*)").where("size > 1"), "inverted-lists")
+    cliques = _cliques(described, lists.where(f"size > {tile_vectors}"), threshold)
+    postings = _postings(described.join(cliques.select("node", "clique"), "node", "left"))
+    blocks = _blocks(postings, lists, shape, tile_vectors)
     found = blocks.mapInArrow(partial(_link_rows, shape, threshold), "node long, links long, linked_to long")
-    found = stored(found, "vector-links")
+    found = stored(found.union(_links_within(cliques)), "vector-links")
     roots = connected_components(project(found, a="node", b="linked_to"))
 
     members = stored(rows.select("vec_id", "node"), "vector-nodes")
@@ -110,15 +119,63 @@ def choose_pivots(sample: np.ndarray, count: int, threshold: float) -> np.ndarra
     return pivots
 
 
-def _blocks(described: DataFrame, tile_vectors: int) -> DataFrame:
-    """The postings of all lists of two or more, once for each pair of tiles that they are in, sorted by that."""
-    postings = project(described, "* EXCEPT (lists)", list="explode(lists)")
-    sizes = aggregate(postings, "space", "list", size="count(*)").where("size > 1")
-    lists = stored(project(sizes, "space", "list", tiles=f"ceil(size / {tile_vectors})"), "inverted-lists")
-    tiled = project(postings.join(lists, ["space", "list"]), "*", tile="pmod(xxhash64(node, list), tiles)")
-    paired = project(tiled, "*", other="explode(sequence(0, tiles - 1))")
+def _postings(described: DataFrame) -> DataFrame:
+    return project(described, "* EXCEPT (lists)", list="explode(lists)")
+
+
+def _dot(a: str, b: str) -> str:
+    return f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0d, (total, term) -> total + term)"
+
+
+def _cliques(described: DataFrame, long_lists: DataFrame, threshold: float) -> DataFrame:
+    """The node, copies and `clique` of each vector within half a link's angle of the centre of its longest list.
+
+    The centre is the median in each direction, so the strangers in a list do not pull it away from its copies.
+    """
+    crowded = _postings(described).join(long_lists, _LIST)
+    homes = aggregate(crowded, "node", clique="max_by(xxhash64(space, list), struct(size, list))")
+    norm = f"sqrt({_dot('embedding', 'embedding')})"
+    members = project(described.join(homes, "node"), "node", "copies", "clique", "embedding", norm=norm)
+    # A vector whose squares could overflow or vanish joins no clique, and is compared like any other.
+    members = stored(members, "crowded-vectors").where("norm BETWEEN 1e-100 AND 1e100")
+    parts = project(members, "clique", "norm", "posexplode(embedding) AS (axis, x)")
+    medians = aggregate(parts, "clique", "axis", x="percentile_approx(x / norm, 0.5, 100)")
+    centres = aggregate(medians, "clique", centre="sort_array(collect_list(struct(axis, x))).x")
+    least = math.cos(math.acos(threshold) / 2) + _CLIQUE_MARGIN
+    is_near = f"{_dot('embedding', 'centre')} > {least!r}d * norm * sqrt({_dot('centre', 'centre')})"
+    near = lookup(members, centres, "inner", clique="clique").where(is_near)
+    return stored(near.select("node", "copies", "clique"), "cliques")
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = aggregate(cliques, "clique", rows="sum(copies)", least="min(node)")
+    return project(lookup(cliques, totals, "inner", clique="clique"), "node", links="rows - copies", linked_to="least")
+
+
+def _blocks(postings: DataFrame, lists: DataFrame, shape: IndexShape, tile_vectors: int) -> DataFrame:
+    """The postings of all `lists`, once for each pair of tiles that must meet, sorted by that.
+
+    Two vectors need not meet in a list if they share a bond: a clique, or a pivot that puts them in an earlier
+    list. Those with the commonest bond of a long list get its last tiles, which meet only the `free_tiles`.
+    """
+    key = [f"list div {shape.pivots**place} % {shape.pivots}" for place in range(shape.key)]
+    earlier = f"filter(slice(nearest, 1, {shape.posted}), p -> p < {key[0]} AND p NOT IN ({', '.join(key)}))"
+    bonds = f"array_compact(array_append(CAST({earlier} AS ARRAY<BIGINT>), clique))"
+    crowded = project(postings.join(lists.where(f"size > {tile_vectors}"), _LIST), *_LIST, bond=f"explode({bonds})")
+    counts = aggregate(crowded, *_LIST, "bond", n="count(*)")
+    commonest = aggregate(counts, *_LIST, bond="max_by(bond, struct(n, bond))", bonded="max(n)")
+    sized = lists.join(commonest, _LIST, "left").fillna(0, ["bonded"])
+    tiles = {"free_tiles": f"ceil((size - bonded) / {tile_vectors})", "bonded_tiles": f"ceil(bonded / {tile_vectors})"}
+    layouts = stored(project(sized.where("bonded < size"), *_LIST, "bond", **tiles), "list-tiles")
+
+    draw = "xxhash64(node, list)"
+    is_bonded = f"bond IS NOT NULL AND array_contains({bonds}, bond)"
+    tile = f"if({is_bonded}, free_tiles + pmod({draw}, bonded_tiles), pmod({draw}, free_tiles))"
+    tiled = project(postings.join(layouts, _LIST), "*", tile=tile)
+    paired = project(tiled, "*", other="explode(sequence(0, free_tiles + if(tile < free_tiles, bonded_tiles, 0) - 1))")
     block = "xxhash64(space, list, least(tile, other), greatest(tile, other))"
-    blocks = project(paired, "node", "embedding", "copies", "nearest", "list", "tile", "other", block=block)
+    kept = ("node", "embedding", "copies", "nearest", "list", "tile", "other")
+    blocks = project(paired, *kept, clique="coalesce(clique, node)", block=block)
     return blocks.repartition("block").sortWithinPartitions("block", "tile")
 
 
@@ -168,8 +225,8 @@ def _link_rows(shape: IndexShape, threshold: float, batches: Iterator[pa.RecordB
 
 
 def _candidates(table: pa.Table, shape: IndexShape, numbers_per_pair: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs of rows that meet in a block, share no earlier list, and share enough pivots."""
-    tiles, others = table["tile"].to_numpy(), table["other"].to_numpy()
+    """Batches of the pairs of rows that meet in a block, share no clique or earlier list, and share enough pivots."""
+    tiles, others, cliques = (table[name].to_numpy() for name in ("tile", "other", "clique"))
     opens_block = opens_run(table["block"].to_numpy())
     block_ends, tile_ends = _run_ends(opens_block), _run_ends(opens_block | opens_run(tiles))
     first_partners = np.where(tiles == others, np.arange(len(table)) + 1, tile_ends)
@@ -182,7 +239,7 @@ def _candidates(table: pa.Table, shape: IndexShape, numbers_per_pair: int) -> It
     cuts = np.flatnonzero(opens_run(np.cumsum(partners) * numbers_per_pair // _WORK_SIZE))
     for rows in np.split(np.arange(len(table)), cuts[1:]):
         a, b = np.repeat(rows, partners[rows]), ranges(first_partners[rows], partners[rows])
-        is_first = _shared_pivots(up_to_key, a, b) == shape.key
+        is_first = (_shared_pivots(up_to_key, a, b) == shape.key) & (cliques[a] != cliques[b])
         a, b = a[is_first], b[is_first]
         is_alike = _shared_pivots(nearest, a, b) >= shape.min_shared
         yield a[is_alike], b[is_alike]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from carestrata.llm import pivot_index
 from carestrata.llm.pivot_index import IndexShape, near_duplicate_vectors
 from tests.comparison import in_order, rows_of
 from tests.llm.samples import first_of_group
@@ -51,6 +52,28 @@ def test_a_hot_cluster_over_many_tiles_against_brute_force(spark, dimensions):
     assert found.n_links.sum() >= 0.99 * (is_close.sum() - len(points))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    points = list(random.normal(size=(200, 32)))
+    points += [at_cosine(random, points[0], 0.9999) * random.uniform(0.5, 2) for _ in range(3000)] + points[:2] * 3
+    points += [at_cosine(random, points[0], 0.9801) for _ in range(5)]
+    units = np.array(points) / np.linalg.norm(points, axis=1, keepdims=True)
+    make_blocks, compared = pivot_index._blocks, []
+
+    def counted_blocks(*arguments) -> DataFrame:
+        blocks = make_blocks(*arguments)
+        compared.append(blocks.count())
+        return blocks
+
+    monkeypatch.setattr(pivot_index, "_blocks", counted_blocks)
+    rows = [(n, point.tolist(), 7) for n, point in enumerate(points)]
+    found = near_duplicate_vectors(vectors(spark, rows), tile_vectors=64).toPandas().sort_values("vec_id")
+    assert found.n_links.tolist() == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert (found.component_id == 0).sum() == 1 + 3000 + 3 + 5
+    # A vector is in ten lists. With all pairs of tiles, it would travel about fifty times for each.
+    assert compared[0] <= 12 * len(points)
+
+
 def test_odd_rows(spark):
     usual = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [1.0, math.nan, 3.0], [1.0, 2.0, -math.inf]]
