@@ -29,6 +29,7 @@ _MIN_ECHOES = 8
 # Windows are scanned this many at a time, which stays in the processor's cache.
 _BLOCK = 1 << 15
 _PLACE_IN_BLOCK = (1 << 16) - 1
+_REMEMBERED_ANCHORS = 1 << 20
 
 
 class Runs(NamedTuple):
@@ -104,22 +105,47 @@ def undecided_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def colliding_runs(texts: DataFrame, runs_of: Callable[[pa.Array], Runs]) -> DataFrame:
     """For each of the keyed `texts` that has any, its `runs` whose anchor is also that of another run."""
-    rows = texts.mapInArrow(partial(_run_rows, runs_of), f"{KEY_SCHEMA}, anchor long, run long, collides boolean")
+    rows = texts.mapInArrow(partial(run_rows, runs_of), f"{KEY_SCHEMA}, anchor long, run long, collides boolean")
     counted = rows.selectExpr(*KEY, "run", "collides OR count(*) OVER (PARTITION BY anchor) > 1 AS collides")
     return stored(aggregate(counted.where("collides"), *KEY, runs="collect_set(run)"), "colliding-runs")
 
 
-def _run_rows(runs_of: Callable[[pa.Array], Runs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Recent:
+    """A set of hashes in fixed memory. It may forget a member, but never claims one that it was not given."""
+
+    def __init__(self):
+        self._slots = np.arange(_REMEMBERED_ANCHORS) + 1
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        return self._slots[hashes & _REMEMBERED_ANCHORS - 1] == hashes
+
+    def add(self, hashes: np.ndarray) -> None:
+        self._slots[hashes & _REMEMBERED_ANCHORS - 1] = hashes
+
+
+def run_rows(runs_of: Callable[[pa.Array], Runs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `run` of one task's texts, whether it `collides` within the task, and the `anchor` that it is sent to.
+
+    Two runs prove a collision, so a task sends about that many to an anchor. The others are scattered, and so no
+    anchor floods a task, however common it is.
+    """
+    sent_once, sent_twice = _Recent(), _Recent()
     for batch in small_batches(batches):
         runs = runs_of(batch["text"])
         keys, packed = batch.select(KEY).take(runs.text), pack_runs(runs.start, runs.count, runs.lead)
         order = np.argsort(runs.anchor)
         opens = opens_run(runs.anchor[order])
+        firsts = order[opens]
+        distinct = runs.anchor[firsts]
+        was_sent, is_proven = sent_once.holds(distinct), sent_twice.holds(distinct)
+        sent_once.add(distinct[~is_proven])
+        sent_twice.add(distinct[was_sent])
+
         collides = np.empty(len(order), bool)
         collides[order] = ~(opens & closes_run(opens))
-        # One run speaks for each anchor of a batch. The others are scattered, so that no anchor floods a task.
+        collides[firsts] |= was_sent | is_proven
         anchors = mix((keys["version"].to_numpy() + packed).view(np.uint64)).view(np.int64)
-        anchors[order[opens]] = runs.anchor[order[opens]]
+        anchors[firsts[~is_proven]] = distinct[~is_proven]
         yield pa.record_batch([*keys.columns, anchors, packed, collides], [*KEY, "anchor", "run", "collides"])
 
 
