@@ -1,8 +1,11 @@
 """Training a language model on a whole corpus, and scoring documents with it.
 
-A text's tokens are its words, with A-Z read as a-z, and then one end. Tokens are binned into cells by
-frequency. A token's probability is that of its cell given the history (see `maxent`), times its share of the
-cell by smoothed counts. These probabilities add up to 1 over all known tokens and one unknown.
+A text's tokens are its words, with A-Z read as a-z, and then one end. Tokens are binned into cells by topic and
+then by frequency. A token's probability is that of its cell given the history (see `maxent`), times its share of
+the cell by smoothed counts. These probabilities add up to 1 over all known tokens and one unknown.
+
+A text's topic is its commonest token, such as "the" or "und", and a token takes the topic in which it was counted
+most. So words of one language or kind of text share cells, and even a rare word tells what is likely to follow.
 
 Every token is counted, and the counts stay a table. Tasks hold only the most frequent tokens, and the others
 are joined to the table. Weights are trained by iterative parameter mixing (McDonald et al., 2010): in each pass
@@ -22,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carestrata.llm.arrays import offsets_of, row_sums, to_lists
+from carestrata.llm.arrays import offsets_of, opens_run, owners_of, row_sums, to_lists
 from carestrata.llm.batches import small_batches
 from carestrata.llm.corpus import TEXT_BYTES, packed, quoted, stored
 from carestrata.llm.maxent import CELLS, WIDTH, Maxent
@@ -31,6 +34,9 @@ from carestrata.operators.relational import aggregate, project
 
 SMOOTHING = 0.1
 _END = 0
+# A topic is the low bits of its token. So many of the largest have cells of their own, and the rest share theirs.
+_TOPIC_BITS, _MAIN_TOPICS = 16, WIDTH - 1
+_TOPIC_MASK = (1 << _TOPIC_BITS) - 1
 # A task counts this many tokens together before it hands their counts to Spark.
 _TOKENS_PER_COUNT = 1 << 22
 # Moves travel in blocks of this many rows of weights, and are averaged over this many tasks at a time.
@@ -39,17 +45,18 @@ _MOVES = "block int, visits binary, moves binary"
 
 
 class Vocabulary:
-    """The most frequent tokens, most frequent first, of a corpus of `total` tokens of `distinct` kinds.
+    """The `frequent` rows (token, count, topic), by falling count, of `total` tokens of `distinct` kinds.
 
     Each array has one more entry at its end, which stands for all other tokens.
     """
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, total: int, distinct: int, history_tokens: int):
+    def __init__(self, frequent: pa.Table, total: int, distinct: int, history_tokens: int):
+        tokens, counts, topics = (frequent[name].to_numpy() for name in ("token", "count", "topic"))
         self.total = total
         self.denominator = total + SMOOTHING * (distinct + 1)
         self._index = pd.Index(tokens)
         others = total - counts.sum() + SMOOTHING * (distinct + 1 - len(tokens))
-        self.cells = np.append(_equal_bins(counts, CELLS - 1), CELLS - 1)
+        self.cells = np.append(_cells(counts, topics), CELLS - 1)
         self.cell_shares = np.bincount(self.cells, np.append(counts + SMOOTHING, others), CELLS) / self.denominator
         self.log_shares = np.log10((np.append(counts, 0) + SMOOTHING) / self.denominator)
         # In a history, a token too rare to have weights of its own stands for its cell.
@@ -61,8 +68,17 @@ class Vocabulary:
         return self._index.get_indexer(tokens)
 
 
+def _cells(counts: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """The cell of each token. They are binned topic by topic, from the largest, and keep their order within one."""
+    places = np.argsort(np.argsort(-np.bincount(topics, counts), kind="stable"))
+    order = np.argsort(np.minimum(places[topics], _MAIN_TOPICS), kind="stable")
+    cells = np.empty(len(order), np.int64)
+    cells[order] = _equal_bins(counts[order], CELLS - 1)
+    return cells
+
+
 def _equal_bins(counts: np.ndarray, bins: int) -> np.ndarray:
-    """Bin falling counts so that each bin has an equal part of what the earlier ones left, or a single count."""
+    """Bin counts in turn so that each bin has an equal part of what the earlier ones left, or a single count."""
     before, borders = offsets_of(counts), [0]
     for left in range(bins, 1, -1):
         start = min(borders[-1], len(counts))
@@ -84,8 +100,8 @@ def train(docs: DataFrame, frequent_tokens: int = 1 << 19, table_bits: int = 14,
     Every row counts, also a repeated one. Counts are exact; weights vary a little with the partitioning.
     """
     texts = project(docs, fold=f"pmod(xxhash64(doc_id, octet_length(text)), {folds})", text=TEXT_BYTES)
-    counted = texts.select("text").mapInArrow(_count_rows, "token long, count long")
-    counts = stored(aggregate(counted, "token", count="sum(count)"), "token-counts")
+    counted = texts.select("text").mapInArrow(_count_rows, "token long, count long, vote long")
+    counts = stored(aggregate(counted, "token", count="sum(count)", topic=f"max(vote) & {_TOPIC_MASK}"), "token-counts")
     vocabulary = _vocabulary(counts, frequent_tokens, history_tokens=1 << table_bits - 2)
     maxent = Maxent(vocabulary.cell_shares, table_bits)
     average = partial(_average_rows, maxent.visits.size)
@@ -110,7 +126,7 @@ def _vocabulary(counts: DataFrame, size: int, history_tokens: int) -> Vocabulary
     frequent = counts.where(f"count >= {admitted[-1].least}" if admitted else "false").toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     total, distinct = sum(part.total for part in bins), sum(part.distinct for part in bins)
-    return Vocabulary(frequent["token"].to_numpy(), frequent["count"].to_numpy(), total, distinct, history_tokens)
+    return Vocabulary(frequent, total, distinct, history_tokens)
 
 
 def score(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -144,14 +160,27 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.bounds + np.arange(len(words.bounds)), tokens
 
 
+def _votes(groups: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """The commonest of the `topics` in each of the `groups`, numbered from 0, with its count in the bits above it."""
+    pairs, counts = np.unique(groups << _TOPIC_BITS | topics, return_counts=True)
+    firsts = np.flatnonzero(opens_run(pairs >> _TOPIC_BITS))
+    return np.maximum.reduceat(counts << _TOPIC_BITS | pairs & _TOPIC_MASK, firsts)
+
+
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(parts), return_counts=True)), ["token", "count"])
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        tokens, topics = zip(*parts)
+        numbers, distinct = pd.factorize(np.concatenate(tokens))
+        votes = _votes(numbers, np.concatenate(topics))
+        return pa.record_batch({"token": distinct, "count": np.bincount(numbers), "vote": votes})
 
     waiting = []
     for batch in small_batches(batches):
-        waiting.append(_tokens(batch["text"])[1])
-        if sum(map(len, waiting)) >= _TOKENS_PER_COUNT:
+        offsets, tokens = _tokens(batch["text"])
+        texts = owners_of(offsets)
+        topics = (_votes(texts, tokens & _TOPIC_MASK) & _TOPIC_MASK).astype(np.uint16)
+        waiting.append((tokens, topics[texts]))
+        if sum(len(tokens) for tokens, _ in waiting) >= _TOKENS_PER_COUNT:
             yield counted(waiting)
             waiting = []
     if waiting:

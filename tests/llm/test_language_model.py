@@ -47,6 +47,18 @@ def test_held_out_text_is_likelier_than_by_unigrams_and_than_shuffled(spark):
     assert natural.score > 0.7 * natural.base_score and shuffled.score < shuffled.base_score
 
 
+def test_rare_words_tell_the_language_of_the_words_after_them(spark):
+    random = Random(4)
+
+    def text(language: int) -> str:
+        return " ".join(f"l{language}w{random.randrange(5000) * (random.random() > 0.05)}" for _ in range(200))
+
+    model = train(documents(spark, [(doc_id, text(doc_id % 4)) for doc_id in range(1200)]))
+    for row in score(documents(spark, enumerate(map(text, range(4)))), model).collect():
+        # Knowing the language makes each word four times as likely, and there is nothing else to know.
+        assert 10 ** ((row.score - row.base_score) / row.n_tokens) > 2.5
+
+
 def test_probabilities_add_up_to_one_after_any_history():
     random = np.random.default_rng(3)
     shares = random.dirichlet(np.ones(CELLS)) * (np.arange(CELLS) < 200)
