@@ -72,7 +72,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs and passages of 50 words or more that repeat earlier ones."""
+    """Each document without the paragraphs, and the passages of 50 words or more, that repeat earlier ones."""
     cleaned = paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir))
     return project(cleaned, "doc_id", "n_words", "n_removed_words", "bigint(size(spans)) AS n_spans", "text")
 

@@ -1,7 +1,11 @@
 """Removing paragraphs that nearly or exactly repeat earlier ones, found by MinHash.
 
-A paragraph is a line of at least `min_words` words. Its MinHash signature is cut into bands, paragraphs that
-collide in a band are verified by exact Jaccard similarity, and of each connected group the first stays.
+Every word is in a paragraph. A line of at least `paragraph_words` words is one by itself. A stretch of shorter
+lines is one too, and so is each group of lines of that many words into which it can be cut. A stretch of fewer
+words, such as a heading, may recur by chance, so it is a repeat only if the words beside it recur with it.
+
+A paragraph's MinHash signature is cut into bands, paragraphs that collide in a band are verified by exact
+Jaccard similarity, and of each connected group the first stays.
 
 A passage that was pasted into the middle of a line, or runs over several short ones, is like no whole line.
 So every run of `min_words` words is a floating paragraph as well. These have one band of one MinHash (see
@@ -13,14 +17,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carestrata.llm.arrays import from_lists, hash_runs, matrix_rows, mix, offsets_of, ranges, row_sums, to_lists
+from carestrata.llm.arrays import (
+    from_lists,
+    hash_runs,
+    hash_spans,
+    matrix_rows,
+    mix,
+    offsets_of,
+    ranges,
+    row_sums,
+    to_lists,
+)
 from carestrata.llm.batches import small_batches
 from carestrata.llm.clusters import TILE_SETS, as_ratio, least_of_component, similar_components
 from carestrata.llm.corpus import KEY, KEY_SCHEMA, keyed, stored
@@ -73,27 +87,30 @@ def remove_repeated_paragraphs(
     recall: float = 0.998,
     permutations: int = 64,
     tile_sets: int = TILE_SETS,
+    paragraph_words: int = 20,
 ) -> DataFrame:
-    """Remove each line that is similar to an earlier one, and each passage that occurred earlier word for word.
+    """Remove each paragraph that is similar to an earlier one, and each passage that occurred earlier word for word.
 
-    Both must have at least `min_words` words. A-Z count as a-z, and white space only separates. Two lines right
-    at the threshold are found with the chance `recall`, and more similar ones more surely.
+    A passage has at least `min_words` words. Lines of fewer than `paragraph_words` are compared together with their
+    neighbours, and so short a text as a whole. A-Z count as a-z, and white space only separates. Two paragraphs
+    right at the threshold are found with the chance `recall`, and more similar ones more surely.
 
     Gives for each row: doc_id, n_words, n_removed_words, the removed `spans` (word positions, end exclusive),
     and the `text` that is left. A text without repeats is unchanged, and a null text stays null.
     """
     if not 1 <= min_words <= MAX_WINDOW:
-        raise ValueError(f"A paragraph must have 1 to {MAX_WINDOW} words, not {min_words}")
+        raise ValueError(f"A passage must have 1 to {MAX_WINDOW} words, not {min_words}")
     texts, banding = keyed(docs), tune_bands(threshold, recall, permutations)
     schema = f"{KEY_SCHEMA}, start long, end long, node long, size long, bands array<long>"
-    lines = stored(texts.mapInArrow(partial(_line_rows, min_words, shingle_words, banding), schema), "paragraphs")
+    lines = stored(texts.mapInArrow(partial(_line_rows, paragraph_words, shingle_words, banding), schema), "paragraphs")
     nodes, runs = _colliding_nodes(lines), colliding_runs(texts, partial(_word_runs, min_words))
 
     # Texts are fetched once, for both kinds of verification.
     wanted = aggregate(nodes, *KEY, spans="collect_list(struct(start, end))").join(runs, KEY, "full")
     suspects = stored(texts.dropDuplicates(KEY).join(wanted, KEY), "suspect-texts")
     schema = "node long, shingles array<long>, bands array<long>"
-    sets = suspects.where("spans IS NOT NULL").mapInArrow(partial(_set_rows, shingle_words, banding), schema)
+    set_rows = partial(_set_rows, paragraph_words, shingle_words, banding)
+    sets = suspects.where("spans IS NOT NULL").mapInArrow(set_rows, schema)
     cells = project(nodes, "node", "size", cell="explode(cells)")
     roots = similar_components(cells, stored(sets, "paragraph-sets"), _band_index, as_ratio(threshold), tile_sets)
     passages = repeated_spans(runs, _first_floating(suspects, min_words), min_words)
@@ -118,8 +135,9 @@ def _colliding_nodes(lines: DataFrame) -> DataFrame:
 
 
 def _later_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
-    """The `spans` of the lines that are not the first of their group."""
-    later = lines.join(least_of_component(lines, roots, first=_PLACE), "node").where(f"first < {_PLACE}")
+    """The `spans` of the paragraphs that begin after the first of their group ends. None repeats a part of itself."""
+    is_later = "struct(first.doc, first.version, first.end AS start) <= struct(doc, version, start)"
+    later = lines.join(least_of_component(lines, roots, first=_PLACE), "node").where(is_later)
     return stored(project(later, *KEY, spans="array(struct(start, end))").distinct(), "later-paragraphs")
 
 
@@ -151,16 +169,48 @@ def _band_index(tile: pa.Table) -> Callable[[int], np.ndarray]:
     return lambda row: np.flatnonzero((bands == bands[row]).any(axis=1))
 
 
-def _line_rows(
-    min_words: int, width: int, banding: Banding, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _paragraphs(words: Words, least: int) -> Iterator[tuple[int, int]]:
+    """The start and end of each line of `least` words or more, and of the paragraphs that the others form."""
+    borders = np.union1d(0, np.searchsorted(words.starts, np.flatnonzero(words.data == NEWLINE)))
+    for first, last in pairwise(np.searchsorted(borders, words.bounds).tolist()):
+        lines = pairwise(borders[first : last + 1].tolist())
+        for is_long, stretch in groupby(lines, lambda line: line[1] - line[0] >= least):
+            yield from stretch if is_long else _merged_lines(list(stretch), least)
+
+
+def _merged_lines(lines: list[tuple[int, int]], least: int) -> Iterator[tuple[int, int]]:
+    """A whole stretch of short lines, and its groups of `least` words or more if it has several."""
+    cuts, stop = [lines[0][0]], lines[-1][1]
+    for _, end in lines:
+        if cuts[-1] + least <= end <= stop - least:
+            cuts.append(end)
+    yield cuts[0], stop
+    if len(cuts) > 1:
+        yield from pairwise([*cuts, stop])
+
+
+def _paragraph_sets(
+    words: Words, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `shingle_sets` of paragraphs, filled up to `least` words with those before them, or else after them.
+
+    A filled set is salted with the paragraph's own words, so that borrowed words alone never make it similar.
+    """
+    hashes = words.hashes()
+    firsts = np.maximum(np.minimum(starts, ends - least), words.bounds[owners])
+    stops = np.minimum(np.maximum(ends, firsts + least), words.bounds[owners + 1])
+    offsets, shingles = shingle_sets(hashes, firsts, stops, width)
+    salts, is_filled = np.zeros(len(starts), np.uint64), stops - firsts > ends - starts
+    salts[is_filled] = hash_spans(hashes, starts[is_filled], ends[is_filled])
+    return offsets, shingles ^ np.repeat(salts, np.diff(offsets))
+
+
+def _line_rows(least: int, width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
-        ends = np.searchsorted(words.starts, np.flatnonzero(words.data == NEWLINE))
-        starts = np.append(0, ends[:-1])
-        starts, ends = starts[ends - starts >= min_words], ends[ends - starts >= min_words]
+        starts, ends = np.fromiter(_paragraphs(words, least), (np.int64, 2)).T
         owners = np.searchsorted(words.bounds, starts, "right") - 1
-        offsets, shingles = shingle_sets(words.hashes(), starts, ends, width)
+        offsets, shingles = _paragraph_sets(words, owners, starts, ends, least, width)
         yield pa.record_batch(
             {
                 **{name: batch[name].take(owners) for name in KEY},
@@ -173,12 +223,12 @@ def _line_rows(
         )
 
 
-def _set_rows(width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_rows(least: int, width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
         owners, starts, ends = flat_spans(batch["spans"])
         before = words.bounds[owners]
-        offsets, shingles = shingle_sets(words.hashes(), before + starts, before + ends, width)
+        offsets, shingles = _paragraph_sets(words, owners, before + starts, before + ends, least, width)
         yield pa.record_batch(
             {
                 "node": row_sums(offsets, shingles).view(np.int64),

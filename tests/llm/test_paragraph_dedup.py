@@ -10,22 +10,40 @@ from carestrata.llm.paragraph_dedup import band_keys, remove_repeated_paragraphs
 from tests.llm.samples import ODD_TEXTS, are_similar, documents, edited, first_of_group, prose, shingles_of, words_of
 
 
+def paragraphs_of(text: str | None) -> list[range]:
+    """The word positions of each long line, each stretch of short lines, and each of its groups."""
+    found, groups, start = set(), [], 0
+    for size in [*(len(words_of(line)) for line in (text or "").split("\n")), None]:
+        line = range(start, start + (size or 0))
+        start = line.stop
+        if size is not None and size < 20:
+            groups.append(range(groups.pop().start, line.stop) if groups and len(groups[-1]) < 20 else line)
+            continue
+        if len(groups) > 1 and len(groups[-1]) < 20:
+            groups[-2:] = [range(groups[-2].start, groups[-1].stop)]
+        found.update([line, *groups, range(groups[0].start, groups[-1].stop)] if groups else [line])
+        groups = []
+    return sorted(filter(None, found), key=lambda places: (places.start, places.stop))
+
+
 def brute_force(texts: list[str | None]) -> list[set[int]]:
     """The positions of the removed words of each text."""
     removed, seen, lines = [set() for _ in texts], set(), []
     for own, text in zip(removed, texts):
-        words, start = words_of(text), 0
+        words = words_of(text)
         for first in range(len(words) - 49):
             if tuple(words[first : first + 50]) in seen:
                 own.update(range(first, first + 50))
             seen.add(tuple(words[first : first + 50]))
-        for line in map(words_of, (text or "").split("\n")):
-            if len(line) >= 50:
-                lines.append((shingles_of(line), own, range(start, start + len(line))))
-            start += len(line)
-    for number, first in enumerate(first_of_group([line[0] for line in lines], are_similar)):
-        if first != number:
-            lines[number][1].update(lines[number][2])
+        for places in paragraphs_of(text):
+            line = words[places.start : places.stop]
+            shingles = shingles_of(line)
+            if len(line) < min(20, len(words)):
+                shingles = {(tuple(line), shingle) for shingle in shingles_of(words[: max(places.stop, 20)][-20:])}
+            lines.append((shingles, own, places))
+    for (_, own, places), first in zip(lines, first_of_group([line[0] for line in lines], are_similar)):
+        if lines[first][1] is not own or lines[first][2].stop <= places.start:
+            own.update(places)
     return removed
 
 
@@ -54,6 +72,9 @@ def test_similar_lines_and_pasted_passages_equal_brute_force(spark):
     texts += [f"{prose(random, 9)}\n{edited(random, paragraph, random.randint(1, 4))}" for _ in range(60)]
     texts += [f"{prose(random, 70)} {passage} {prose(random, 70)}" for _ in range(10)]
     texts += [f"{prose(random, 60)} n{number}\n{footer}" for number in range(3)] + [f"{prose(random, 55)}\n" * 2]
+    for longest in (2, 12, 30, 45):
+        ragged = "\n".join(prose(random, random.randint(0, longest)) for _ in range(30))
+        texts += [ragged, edited(random, ragged, 2), f"{prose(random, 7)}\n{edited(random, ragged, 4)}"]
     random.shuffle(texts)
 
     rows = [*enumerate(texts), (None, paragraph), (0, texts[0])]
@@ -68,6 +89,28 @@ def test_similar_lines_and_pasted_passages_equal_brute_force(spark):
         assert removed or row.text == original
 
 
+def test_copies_made_of_short_lines_go_and_new_short_lines_stay(spark):
+    random = Random(3)
+    medium, long, tiny, fresh, other = (prose(random, size) for size in (20, 49, 6, 30, 30))
+    verses = [prose(random, 8) for _ in range(12)]
+    # The edit is in the middle, so that no 50 words in a row are left as they were.
+    near_copy = [*verses[:6], f"changed {verses[6].partition(' ')[2]}", *verses[7:]]
+    mixed = "\n".join(prose(random, size) for size in (3, 21, 2, 20))
+    unchanged = [f"Title\n{medium}\nEnd", long, tiny, "\n".join(verses), mixed, prose(random, 90).replace(" ", "\n")]
+    unchanged += [f"{prose(random, 30)}\n{tiny}" for _ in range(2)]
+    cases = [(text, text) for text in unchanged] + [
+        ("\n".join(near_copy), ""),
+        (mixed, ""),
+        (tiny, ""),
+        (f"Heading\n{medium}\nBye", "Heading\nBye"),
+        (f"{fresh}\n{long.rpartition(' ')[0]} changed", fresh),
+        ("\n".join([other, *verses[3:6]]), other),
+        ("\n".join([verses[0]] * 6), "\n".join([verses[0]] * 3)),
+    ]
+    cleaned = remove_repeated_paragraphs(documents(spark, enumerate(text for text, _ in cases)))
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [left for _, left in cases]
+
+
 def test_lines_stay_lines(spark):
     def spelled_out(pattern: str) -> str:
         """Each letter stands for 20 words of its own, and the star for 50."""
