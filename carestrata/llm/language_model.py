@@ -41,6 +41,10 @@ _TOPIC_MASK = (1 << _TOPIC_BITS) - 1
 _TOKENS_PER_COUNT = 1 << 22
 # Moves travel in blocks of this many rows of weights, and are averaged over this many tasks at a time.
 _BLOCK_ROWS, _TASKS_PER_AVERAGE = 256, 1024
+# A table gets a row for about this many tokens of the corpus, and a task learns from as many for each row it moves.
+_TOKENS_PER_ROW = 64
+# All weights together take from 16 to 64 MB.
+_MIN_TABLE_BITS, _MAX_TABLE_BITS = 14, 16
 _MOVES = "block int, visits binary, moves binary"
 
 
@@ -50,7 +54,7 @@ class Vocabulary:
     Each array has one more entry at its end, which stands for all other tokens.
     """
 
-    def __init__(self, frequent: pa.Table, total: int, distinct: int, history_tokens: int):
+    def __init__(self, frequent: pa.Table, total: int, distinct: int):
         tokens, counts, topics = (frequent[name].to_numpy() for name in ("token", "count", "topic"))
         self.total = total
         self.denominator = total + SMOOTHING * (distinct + 1)
@@ -59,9 +63,6 @@ class Vocabulary:
         self.cells = np.append(_cells(counts, topics), CELLS - 1)
         self.cell_shares = np.bincount(self.cells, np.append(counts + SMOOTHING, others), CELLS) / self.denominator
         self.log_shares = np.log10((np.append(counts, 0) + SMOOTHING) / self.denominator)
-        # In a history, a token too rare to have weights of its own stands for its cell.
-        ranks = np.arange(len(self.cells))
-        self.symbols = 1 + np.where(ranks < min(history_tokens, len(tokens)), CELLS + ranks, self.cells)
 
     def ranks(self, tokens: np.ndarray) -> np.ndarray:
         """The position of each token, or -1 for one of the others."""
@@ -93,21 +94,28 @@ class LanguageModel:
     maxent: Maxent
 
 
-def train(docs: DataFrame, frequent_tokens: int = 1 << 19, table_bits: int = 14, folds: int = 3) -> LanguageModel:
+def train(
+    docs: DataFrame, frequent_tokens: int = 1 << 19, table_bits: int | None = None, folds: int = 3
+) -> LanguageModel:
     """Count every token of `docs`, then learn from every token once, in as many passes as there are `folds`.
 
-    Tasks hold at most `frequent_tokens` tokens, and 512 bytes of weights for each of ``2 ** table_bits`` rows.
+    Tasks hold at most `frequent_tokens` tokens, and 1 KB of weights for each of ``2 ** table_bits`` rows.
+    Without `table_bits`, the rows grow with the corpus until the weights take 64 MB.
     Every row counts, also a repeated one. Counts are exact; weights vary a little with the partitioning.
     """
     texts = project(docs, fold=f"pmod(xxhash64(doc_id, octet_length(text)), {folds})", text=TEXT_BYTES)
     counted = texts.select("text").mapInArrow(_count_rows, "token long, count long, vote long")
     counts = stored(aggregate(counted, "token", count="sum(count)", topic=f"max(vote) & {_TOPIC_MASK}"), "token-counts")
-    vocabulary = _vocabulary(counts, frequent_tokens, history_tokens=1 << table_bits - 2)
+    vocabulary = _vocabulary(counts, frequent_tokens)
+    if table_bits is None:
+        table_bits = min(max((vocabulary.total // _TOKENS_PER_ROW).bit_length(), _MIN_TABLE_BITS), _MAX_TABLE_BITS)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, vocabulary.total // (folds * cores * _TOKENS_PER_ROW << table_bits))
     maxent = Maxent(vocabulary.cell_shares, table_bits)
     average = partial(_average_rows, maxent.visits.size)
     for fold in range(folds):
         descend = partial(_move_rows, vocabulary, maxent)
-        moves = texts.where(f"fold = {fold}").select("text").mapInArrow(descend, _MOVES)
+        moves = texts.where(f"fold = {fold}").select("text").coalesce(tasks).mapInArrow(descend, _MOVES)
         moves = project(moves, "*", team=f"spark_partition_id() div {_TASKS_PER_AVERAGE}")
         moves = moves.repartition("block", "team").mapInArrow(average, _MOVES)
         moves = moves.repartition("block").mapInArrow(average, _MOVES)
@@ -117,7 +125,7 @@ def train(docs: DataFrame, frequent_tokens: int = 1 << 19, table_bits: int = 14,
     return LanguageModel(counts, vocabulary, maxent)
 
 
-def _vocabulary(counts: DataFrame, size: int, history_tokens: int) -> Vocabulary:
+def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
     """Collect the tokens above the least count that admits at most `size`, found in a logarithmic histogram."""
     binned = project(counts, "count", bin="floor(16 * log2(count))")
     bins = aggregate(binned, "bin", least="min(count)", distinct="count(*)", total="sum(count)").collect()
@@ -126,7 +134,7 @@ def _vocabulary(counts: DataFrame, size: int, history_tokens: int) -> Vocabulary
     frequent = counts.where(f"count >= {admitted[-1].least}" if admitted else "false").toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     total, distinct = sum(part.total for part in bins), sum(part.distinct for part in bins)
-    return Vocabulary(frequent, total, distinct, history_tokens)
+    return Vocabulary(frequent, total, distinct)
 
 
 def score(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -160,6 +168,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.bounds + np.arange(len(words.bounds)), tokens
 
 
+def _symbols(tokens: np.ndarray) -> np.ndarray:
+    """What each token stands as in a history: its own hash, however rare it is, and never 0."""
+    return tokens.view(np.uint64) | 1
+
+
 def _votes(groups: np.ndarray, topics: np.ndarray) -> np.ndarray:
     """The commonest of the `topics` in each of the `groups`, numbered from 0, with its count in the bits above it."""
     pairs, counts = np.unique(groups << _TOPIC_BITS | topics, return_counts=True)
@@ -191,8 +204,7 @@ def _move_rows(vocabulary: Vocabulary, start: Maxent, batches: Iterator[pa.Recor
     moved = copy.deepcopy(start)
     for batch in small_batches(batches):
         offsets, tokens = _tokens(batch["text"])
-        ranks = vocabulary.ranks(tokens)
-        moved.learn(offsets, vocabulary.symbols[ranks], vocabulary.cells[ranks])
+        moved.learn(offsets, _symbols(tokens), vocabulary.cells[vocabulary.ranks(tokens)])
     yield _blocks((moved.visits - start.visits).ravel(), moved.weights - start.weights)
 
 
@@ -231,7 +243,7 @@ def _score_rows(vocabulary: Vocabulary, maxent: Maxent, batches: Iterator[pa.Rec
     for batch in small_batches(batches):
         offsets, tokens = _tokens(batch["text"])
         ranks = vocabulary.ranks(tokens)
-        gains = maxent.log_gains(offsets, vocabulary.symbols[ranks], vocabulary.cells[ranks])
+        gains = maxent.log_gains(offsets, _symbols(tokens), vocabulary.cells[ranks])
         others = row_sums(offsets, ranks < 0)
         yield pa.record_batch(
             {

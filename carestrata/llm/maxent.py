@@ -3,6 +3,7 @@
 The cells are `WIDTH` classes of `WIDTH` cells each, and the softmax is factored into one over the classes and
 one over the cells of the right class (Goodman, "Classes for Fast Maximum Entropy Training", 2001). A feature
 of the history is hashed to one row of `WIDTH` weights, so a token touches a few short rows and nothing else.
+Each feature is taken twice: of the tokens themselves, and of their cells, which rare tokens learn from together.
 Weights multiply the cells' overall shares, so that with all weights 0 the model is the unigram model.
 """
 
@@ -18,6 +19,7 @@ WIDTH = 16
 CELLS = WIDTH * WIDTH
 # How far back the tokens of each feature lie: bigram, trigram, and bigrams that skip one and two tokens.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+_TABLES = 2 * len(FEATURES)
 
 _BATCH_TOKENS = 1 << 15
 # The precision of a Gaussian prior on each weight, which keeps a rare feature from being learned by heart.
@@ -34,7 +36,7 @@ class Maxent:
         self._class_shares = class_shares.astype(np.float32)
         self._cell_shares = (shares / np.maximum(class_shares, 1e-300)[:, None]).astype(np.float32)
         self._bits = table_bits
-        self.weights = np.zeros((2, len(FEATURES), 1 << table_bits, WIDTH), np.float32)
+        self.weights = np.zeros((2, _TABLES, 1 << table_bits, WIDTH), np.float32)
         self.visits = np.zeros(self.weights.shape[:-1])
 
     def log_gains(self, offsets: np.ndarray, symbols: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -58,24 +60,27 @@ class Maxent:
             errors[np.arange(len(chosen)), chosen] += 1
             for weights, visits, used in zip(self.weights[factor], self.visits[factor], rows):
                 uses = np.bincount(used, minlength=len(visits))
+                touched, places = np.flatnonzero(uses), np.cumsum(uses > 0)[used] - 1
                 visits += uses
                 # About a Newton step, damped because all features move on the same errors at once.
-                curvature = _PRIOR_PRECISION + (visits + (len(FEATURES) - 1) * uses) / WIDTH
-                steps = _sum_by_row(used, errors, len(weights))
+                curvature = _PRIOR_PRECISION + (visits[touched] + (_TABLES - 1) * uses[touched]) / WIDTH
+                steps = _sum_by_row(places, errors, len(touched))
                 steps /= curvature.astype(np.float32)[:, None]
-                weights += steps.clip(-_MAX_STEP, _MAX_STEP, out=steps)
-                weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=weights)
+                steps.clip(-_MAX_STEP, _MAX_STEP, out=steps)
+                steps += weights.take(touched, axis=0)
+                weights[touched] = steps.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=steps)
 
     def _decisions(self, offsets: np.ndarray, symbols: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
         """For each batch and factor: the rows of each feature, the shares of the choices, and the one chosen."""
         lengths, before = np.diff(offsets), {}
+        views = np.stack((symbols.astype(np.uint64), cells.astype(np.uint64) + 1))
         for distance in set().union(*FEATURES):
-            before[distance] = np.roll(symbols.astype(np.uint64), distance)
-            before[distance][ranges(offsets[:-1], np.minimum(lengths, distance))] = 0
+            before[distance] = np.roll(views, distance, axis=1)
+            before[distance][:, ranges(offsets[:-1], np.minimum(lengths, distance))] = 0
         for start in range(0, len(cells), _BATCH_TOKENS):
             part = slice(start, start + _BATCH_TOKENS)
             classes, members = np.divmod(cells[part], WIDTH)
-            histories = [[before[distance][part] for distance in feature] for feature in FEATURES]
+            histories = [[before[back][view, part] for back in feature] for view in (0, 1) for feature in FEATURES]
             class_shares = np.broadcast_to(self._class_shares, (len(classes), WIDTH))
             yield part, 0, [self._rows(history) for history in histories], class_shares, classes
             rows = [self._rows([*history, classes.astype(np.uint64)]) for history in histories]

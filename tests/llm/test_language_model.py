@@ -59,6 +59,15 @@ def test_rare_words_tell_the_language_of_the_words_after_them(spark):
         assert 10 ** ((row.score - row.base_score) / row.n_tokens) > 2.5
 
 
+def test_words_too_rare_for_the_vocabulary_have_contexts_of_their_own(spark):
+    def pairs(shift: int) -> list[str]:
+        return [f"rare{n} next{(n + shift) % 4}" for n in range(200)]
+
+    model = train(documents(spark, enumerate(pairs(0) * 30)), frequent_tokens=5)
+    seen, swapped = (score(documents(spark, enumerate(pairs(n))), model).orderBy("doc_id").collect() for n in (0, 1))
+    assert all(right.score > wrong.score + math.log10(2) for right, wrong in zip(seen, swapped))
+
+
 def test_probabilities_add_up_to_one_after_any_history():
     random = np.random.default_rng(3)
     shares = random.dirichlet(np.ones(CELLS)) * (np.arange(CELLS) < 200)
