@@ -54,7 +54,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def spans_of(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
-    field = Field(texts)
+    field = Field(texts, tagger.features)
     found = []
     for text, has_digit, tagged in zip(texts, field.has_digit, tagger.spans(field, len(texts))):
         matched = pattern_spans(text) if has_digit or "@" in text else []

@@ -22,6 +22,11 @@ PERSON_CUES = (
     "Monsieur {}", "Madame {}", "Mme {}", "je m'appelle {}",
     "Señor {}", "Señora {}", "Sra. {}", "me llamo {}",
 )
+# Those after which even a word without a capital is a name, unlike in "written by hand".
+SURE_PERSON_CUES = (
+    "Mr. {}", "Mrs. {}", "Mx. {}", "Dr. {}", "Prof. {}", "Sra. {}", "my name is {}", "Name: {}", "Patient: {}",
+    "ich heiße {}", "mein Name ist {}", "je m'appelle {}", "me llamo {}",
+)
 # Phrases around a capitalised word that is no person.
 THING_CUES = (
     "{}", "{}", "in {}", "the {}", "from {}", "this is {}", "made by {}", "{} Ltd.", "Title: {}", "See {}.",
@@ -48,6 +53,7 @@ def planted_examples(lines: Sequence[str], examples: int, seed: int = 0) -> tupl
     A line that has a cue of its own may hold real personal data, and is left out rather than taken as plain.
     """
     random, lines = Random(seed), [line for line in lines if not _ANY_CUE.search(line)] or [""]
+    ordinary = [word for line in lines for word in line.split() if word.rstrip(",.").isalpha() and word == word.lower()]
     made = []
     for first in range(0, examples * _LINES_PER_EXAMPLE, _LINES_PER_EXAMPLE):
         host = "\n".join(lines[(first + line) % len(lines)] for line in range(_LINES_PER_EXAMPLE))
@@ -56,7 +62,9 @@ def planted_examples(lines: Sequence[str], examples: int, seed: int = 0) -> tupl
             mentions += _proper_noun(random, PERSON_CUES, "name")
         mentions += _assigned(random, _key(random), *random.choice([(SECRET_WORDS, "secret"), (CODE_WORDS, None)]))
         mentions += _assigned(random, _number(random), *random.choice([(NUMBER_WORDS, "number"), (CODE_WORDS, None)]))
-        made.append(_plant(random, host, mentions))
+        mentions += _lower_case_noun(random, *random.choice([(SURE_PERSON_CUES, "name"), (THING_CUES, None)]))
+        mentions += _worded_secret(random)
+        made.append(_plant(random, host, mentions, ordinary))
     return [text for text, _ in made], [spans for _, spans in made]
 
 
@@ -65,11 +73,16 @@ def _proper_noun(random: Random, cues: Sequence[str], kind: str | None) -> list[
     words = words[: random.choice((1, 1, 2, 2, 2, 3))]
     mentions = [(random.choice(cues), " ".join(words), kind)]
     for _ in range(random.choice((0, 0, 1, 1, 2, 3, 8))):
-        again = random.choice((words[-1], words[-1], words[0], words[-1].upper(), " ".join(words)))
+        again = random.choice((words[-1], words[-1], words[0], words[-1].upper(), words[-1].lower(), " ".join(words)))
         mentions.append((random.choice(("{}", "{}", "{}", "{},", "{}.", "{}'s", "\n{}")), again, kind))
     return mentions
 
 
+def _lower_case_noun(random: Random, cues: Sequence[str], kind: str | None) -> list[_Mention]:
+    ended = [cue + ending for cue in cues for ending in ("", "", ",", ".")]
+    return [(phrase, noun.lower(), kind) for phrase, noun, _ in _proper_noun(random, ended, kind)]
+
+
 def _key(random: Random) -> str:
     value = "".join(random.choices(random.choice(_ALPHABETS), k=random.choice((7, 11, 15, 19, 31, 39, 63))))
     return random.choice(("", "", "", "sk-", "key_")) + value + random.choice(string.digits)
@@ -85,11 +98,22 @@ def _assigned(random: Random, value: str, words: Sequence[str], kind: str | None
     return mentions + [("{}", value, kind)] * random.choice((0, 0, 1, 2))
 
 
-def _plant(random: Random, host: str, mentions: list[_Mention]) -> tuple[str, list[Span]]:
+def _worded_secret(random: Random) -> list[_Mention]:
+    """Mere letters are a secret where they are assigned, but not in "password reset" or "color: red"."""
+    secret, other = ("".join(random.choices(string.ascii_lowercase, k=random.randint(4, 20))) for _ in range(2))
+    signs = [assignment for assignment in ASSIGNMENTS if assignment != " {}"]
+    decoy = random.choice((random.choice(SECRET_WORDS) + " {}", random.choice(CODE_WORDS) + random.choice(signs)))
+    return [(random.choice(SECRET_WORDS) + random.choice(signs), secret, "secret"), (decoy, other, None)]
+
+
+def _plant(random: Random, host: str, mentions: list[_Mention], ordinary: Sequence[str]) -> tuple[str, list[Span]]:
     parts: list[_Mention] = [("{}", word, None) for word in host.split(" ")]
     for phrase, value, kind in mentions:
         # A plain word after each keeps two mentions from running together.
         filler = "".join(random.choices(string.ascii_lowercase, k=4))
+        if ordinary and value.islower():
+            # Only the corpus's own words can teach where a name without capitals ends.
+            filler = random.choice(ordinary)
         parts.insert(random.randint(0, len(parts)), (f"{phrase} {filler}", value, kind))
     text, spans = "", []
     for phrase, value, kind in parts:

@@ -5,7 +5,8 @@ in any letter case and however far away (Sutton and McCallum, "Collective Segmen
 Entities in Information Extraction", 2004). So "Dr. Okafor" on the first page makes a bare "OKAFOR" on the
 last a name too. Those edges form loops, and beliefs are found by loopy belief propagation.
 
-Only tokens with a capital or a digit are variables. All others are taken to be plain and serve as context.
+A token is a variable if it has a capital or a digit, if it is one of the words right after a learned cue, or if
+it is another mention of such a token. Nothing speaks for the others, so they are plain and serve as context.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 7, 11, 15, 23], np.arange(25))
 _NO_FEATURE = 0
 # The last features of a variable are cues: they describe the words before it.
 _CUES = 4
+# A cue makes variables of this many words in a row.
+_CUED_WORDS = 4
+# A single space, packed as the first of three signs.
+_ONE_SPACE = ord(" ") << 32
 _SWEEPS = 4
 # A feature is learned only if this many texts have it, and a cue only if this share of its uses is personal.
 _MIN_TEXTS, _MIN_CUE_PRECISION = 8, 0.95
@@ -35,9 +40,12 @@ _RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.6, 0.8, 0.8
 
 
 class Field:
-    """The variables of several texts: their places, their hashed `features` and the `edges` between them."""
+    """The variables of several texts: their places, their hashed `features` and the `edges` between them.
 
-    def __init__(self, texts: list[str]):
+    Cues are looked up among the `known` features. Without those, every token is a variable.
+    """
+
+    def __init__(self, texts: list[str], known: pd.Index | None = None):
         characters = Characters(texts)
         kinds = characters.translate(_character_kind, np.uint8)
         folded = characters.translate(lambda character: ord(character.lower()[0]) % 0xFFFF, np.uint16)
@@ -45,17 +53,11 @@ class Field:
         bounds = np.searchsorted(starts, characters.offsets)
         owners, words = owners_of(bounds), hash_spans(folded, starts, ends)
         held = np.bitwise_or.reduceat(kinds, starts)
-        tokens = np.flatnonzero(held & (_UPPER | _DIGIT))
-
-        self.texts = owners[tokens]
-        self.starts = starts[tokens] - characters.offsets[self.texts]
-        self.ends = ends[tokens] - characters.offsets[self.texts]
-        self.has_digit = np.bincount(self.texts, held[tokens] & _DIGIT, len(texts)) > 0
+        shapes, is_bare = (held | kinds[starts] << 4).astype(np.uint64), held & (_UPPER | _DIGIT) == 0
 
         def beside(values: np.ndarray, step: int) -> np.ndarray:
-            others = tokens + step
-            is_inside = (others >= bounds[self.texts]) & (others < bounds[self.texts + 1])
-            return (values.take(others, mode="clip") * is_inside).astype(np.uint64)
+            others = np.arange(len(values)) + step
+            return np.roll(values, -step) * ((others >= bounds[owners]) & (others < bounds[owners + 1]))
 
         def punctuation(places: np.ndarray, step: int) -> np.ndarray:
             """Up to three characters from `places` on, as far as the next token or the end of the text."""
@@ -67,12 +69,38 @@ class Field:
                 is_open &= sign != ord("\n")
             return signs
 
+        # A cue is learned apart for values with a digit, with a capital, and with neither.
+        form = (held & _DIGIT | is_bare).astype(np.uint64)
+        before, earlier, left = beside(words, -1), beside(words, -2), punctuation(starts - 1, -1)
+        shape_before = beside(shapes, -1)
+        cues = _hashed(
+            (form, before),
+            (form, before, left),
+            (form, before, left, earlier),
+            (form, shape_before, left, earlier),
+        )
+        # The shape of its neighbour is too little to single out a word that looks like any other.
+        cues[-1, is_bare] = _NO_FEATURE
+        is_cued = is_bare.copy()
+        if known is not None:
+            is_cued &= (known.get_indexer(cues[:-1].ravel()).reshape(cues[:-1].shape) >= 0).any(axis=0)
+        after_cue = np.zeros(len(words), np.uint64)
+        for place in range(1, _CUED_WORDS + 1):
+            after_cue[is_cued & (after_cue == 0)] = place
+            is_cued = np.roll(is_cued, 1) & is_bare & (left == _ONE_SPACE)
+
         # The same word in the same text has one number, whatever its case.
         mentions, _ = pd.factorize(words + owners.view(np.uint64) * MULTIPLIER)
-        is_also_plain = np.bincount(mentions, held == _LOWER)[mentions[tokens]] > 0
-        shapes = held | kinds[starts] << 4
-        shape, word, before, earlier = beside(shapes, 0), words[tokens], beside(words, -1), beside(words, -2)
-        left, right = punctuation(starts[tokens] - 1, -1), punctuation(ends[tokens], 1)
+        stands_out = ~is_bare | (after_cue > 0)
+        tokens = np.flatnonzero(np.bincount(mentions, stands_out)[mentions])
+        self.texts = owners[tokens]
+        self.starts = starts[tokens] - characters.offsets[self.texts]
+        self.ends = ends[tokens] - characters.offsets[self.texts]
+        self.has_digit = np.bincount(self.texts, held[tokens] & _DIGIT, len(texts)) > 0
+
+        is_also_plain = np.bincount(mentions, ~stands_out)[mentions[tokens]] > 0
+        shape, word = shapes[tokens] | after_cue[tokens] << 8, words[tokens]
+        left, right = left[tokens], punctuation(ends[tokens], 1)
         length = _LENGTH_CLASSES.take(self.ends - self.starts, mode="clip").view(np.uint64)
         of_word = (
             (word,),
@@ -81,19 +109,13 @@ class Field:
             (shape, is_also_plain.astype(np.uint64)),
             (shape, left),
             (shape, right),
-            (shape, left, beside(shapes, -1)),
-            (shape, right, beside(shapes, 1)),
-        )
-        has_digit = shape & _DIGIT
-        cues = (
-            (has_digit, before),
-            (has_digit, before, left),
-            (has_digit, before, left, earlier),
-            (has_digit, beside(shapes, -1), left, earlier),
+            (shape, left, shape_before[tokens]),
+            (shape, right, beside(shapes, 1)[tokens]),
         )
-        self.features = _hashed(*of_word, *cues)
+        self.features = np.vstack((_hashed(*of_word, first=_CUES + 1), cues[:, tokens]))
         # What a word looks like counts once. Otherwise its many bare mentions would outvote the one with a cue.
-        _, firsts, numbers = np.unique(mentions[tokens], return_index=True, return_inverse=True)
+        numbers, outstanding = pd.factorize(mentions[tokens])[0], np.flatnonzero(stands_out[tokens])
+        firsts = outstanding[np.unique(numbers[outstanding], return_index=True)[1]]
         later = np.flatnonzero(firsts[numbers] != np.arange(len(tokens)))
         self.features[: len(of_word), later] = _NO_FEATURE
 
@@ -101,7 +123,13 @@ class Field:
         is_close = self.starts[followed + 1] - self.ends[followed] == 1
         is_close &= folded[ends[tokens[followed]]] != ord("\n")
         followed = followed[is_close & (numbers[followed] != numbers[followed + 1])]
-        self.edges = ((followed, followed + 1), (firsts[numbers[later]], later))
+        self.chain, self.edges = (followed, followed + 1), []
+        # A mere further mention takes nothing from its neighbours, which would add up over a common word's uses.
+        followed = followed[stands_out[tokens[followed]] & stands_out[tokens[followed + 1]]]
+        # An ordinary word says less about its neighbour or its other mentions, so its edges are kinds of their own.
+        for a, b in ((followed, followed + 1), (firsts[numbers[later]], later)):
+            bare_ends = is_bare[tokens[a]].astype(int) + is_bare[tokens[b]]
+            self.edges += [(a[bare_ends == count], b[bare_ends == count]) for count in range(3)]
 
 
 def _character_kind(character: str) -> int:
@@ -114,9 +142,9 @@ def _character_kind(character: str) -> int:
     return _LOWER if unicodedata.category(character)[0] in "LM" else 0
 
 
-def _hashed(*templates: tuple[np.ndarray, ...]) -> np.ndarray:
+def _hashed(*templates: tuple[np.ndarray, ...], first: int = 1) -> np.ndarray:
     rows = []
-    for number, parts in enumerate(templates, 1):
+    for number, parts in enumerate(templates, first):
         hashes = number << 56
         for part in parts:
             hashes = (hashes ^ hashes >> 29 ^ part) * MULTIPLIER
@@ -129,7 +157,7 @@ class Tagger:
     """Label 0 is plain, and label `i` is ``kinds[i - 1]``.
 
     `weights` has a row for each label, and a column for each of the `features` and one of zeros for all others.
-    `potentials` has a matrix for chain edges and one for skip edges.
+    `potentials` has a matrix for each kind of chain edge and of skip edge.
     """
 
     kinds: tuple[str, ...]
@@ -142,7 +170,7 @@ class Tagger:
         columns = self.features.get_indexer(field.features.ravel()).reshape(field.features.shape)
         labels = propagate(_evidence(self.weights, columns), field.edges, self.potentials)[0].argmax(axis=0)
         opens = np.ones(len(labels), bool)
-        before, after = field.edges[0]
+        before, after = field.chain
         opens[after] = labels[before] != labels[after]
         found = [[] for _ in range(texts)]
         for first, last in zip(np.flatnonzero(opens & (labels > 0)), np.flatnonzero(closes_run(opens) & (labels > 0))):
@@ -181,15 +209,16 @@ def propagate(
 
 def fit(texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 100) -> Tagger:
     """Maximise the likelihood of the true `spans` of each text, with beliefs in place of exact marginals."""
-    field, kinds = Field(texts), tuple(sorted({span.kind for own in spans for span in own}))
-    places, labels = field.texts << 32 | field.starts, np.zeros(len(field.texts), np.int64)
-    for text, own in enumerate(spans):
-        for kind, start, end in own:
-            labels[slice(*np.searchsorted(places, [text << 32 | start, text << 32 | end]))] = kinds.index(kind) + 1
+    whole, kinds = Field(texts), tuple(sorted({span.kind for own in spans for span in own}))
+    telling = _telling_features(whole, _labels(whole, spans, kinds) > 0)
+    field = Field(texts, telling)
+    labels = _labels(field, spans, kinds)
     truth = np.eye(len(kinds) + 1)[:, labels]
     true_pairs = np.stack([truth[:, a] @ truth[:, b].T for a, b in field.edges])
 
     features = _telling_features(field, labels > 0)
+    # A cue must hold among all tokens, not only among those that became variables.
+    features = features[features.isin(telling) | ~features.isin(field.features[-_CUES:].ravel())]
     width = len(features) + 1
     columns = features.get_indexer(field.features.ravel()).reshape(field.features.shape) % width
     weights, potentials = _Ascent((len(truth), width)), _Ascent(true_pairs.shape)
@@ -202,6 +231,14 @@ def fit(texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 100) ->
     return Tagger(kinds, features, weights.values, potentials.values)
 
 
+def _labels(field: Field, spans: Sequence[Sequence[Span]], kinds: tuple[str, ...]) -> np.ndarray:
+    places, labels = field.texts << 32 | field.starts, np.zeros(len(field.texts), np.int64)
+    for text, own in enumerate(spans):
+        for kind, start, end in own:
+            labels[slice(*np.searchsorted(places, [text << 32 | start, text << 32 | end]))] = kinds.index(kind) + 1
+    return labels
+
+
 def _telling_features(field: Field, is_personal: np.ndarray) -> pd.Index:
     """The features worth a weight. Those of chance neighbours would add up over a word's many mentions."""
     templates, variables = np.nonzero(field.features != _NO_FEATURE)

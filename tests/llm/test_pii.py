@@ -100,6 +100,19 @@ def test_held_out_mentions_are_found_and_clean_prose_is_left_alone(tagger):
     assert not any(spans_of(tagger, clean))
 
 
+def test_words_without_capitals_are_found_by_a_cue_or_by_another_mention(tagger):
+    random = Random(7)
+    cases = {
+        "we met Dr. Okafor today, and then okafor left": [("name", "Okafor"), ("name", "okafor")],
+        "we sailed to Okafor today, and then okafor sank": [],
+        "so my name is jo smith, and smith is short": [("name", "jo smith"), ("name", "smith")],
+        'set password = "correcthorse" there': [("secret", "correcthorse")],
+        "so my name is 山田太郎, thanks": [("name", "山田太郎")],
+        'a password reset, written by hand, with color = "darkgreen"': [],
+    }
+    assert {text: found_in(tagger, f"{prose(random, 40)} {text} {prose(random, 40)}") for text in cases} == cases
+
+
 def test_redaction_masks_spans_and_changes_nothing_else(spark, tagger):
     long = prose(Random(6), 200_000)
     cases = {text: text for text in ODD_TEXTS} | {
