@@ -6,6 +6,7 @@ merged type is VARIANT, which rescues the value whole instead of turning it into
 
 A field that cannot become a column is rescued by itself, into the map `rescued_members` of the records that
 have it. No value is lost, no other field is affected, and the report lists every field with its fate.
+A field too wide or deep in one record type is rescued for that type only; the others keep shape and column.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ UNREADABLE_FILE, ODD_ENTRY = "(file without an entry list)", "(entry without a r
 # What one Parquet schema can sensibly hold: fields, different names inside one field, and levels of nesting.
 MAX_FIELDS, MAX_NAMES, MAX_DEPTH = 2000, 1000, 32
 
+# The record type as a key that joins also where it is null.
+_TYPE_KEY = "to_json(array(resource_type))"
 _QUOTED = r"`(?:[^`]|``)*+`"
 _MEMBER_NAME = literal(rf"({_QUOTED}|\w++): ")
 _DEPTH = (
@@ -42,17 +45,22 @@ class MergedSchema:
     """The struct that the records are stored as, and a `report` with a row for each record type and field.
 
     The report has the field's nested `data_type` in that record type, its `merged_type` over all types, its
-    `stored_type`, and whether all or part of it is `rescued` as VARIANT, with the `reason`.
+    `stored_type`, and whether all or part of it is `rescued` as VARIANT, with the `reason`. For some record
+    types, `exempt` has the `exempt_fields` that their columns were not made for, so that they are rescued whole.
     """
 
     stored: StructType
     report: DataFrame
+    exempt: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """`records_and_rescued` with `resource` as that struct, and all its other members in `rescued_members`."""
-        others = f"map_filter({members()}, (name, member) -> NOT {is_in('name', self.stored.names)})"
+        is_other = f"NOT {is_in('name', self.stored.names)} OR array_contains(exempt_fields, name) IS TRUE"
+        others = f"map_filter({members()}, (name, member) -> {is_other})"
+        marked = extend(rows, type_key=_TYPE_KEY).join(self.exempt, "type_key", "left")
         typed = rows["resource"].try_cast(self.stored) if self.stored.names else rows["resource"]
-        return rows.withColumns({"rescued_members": F.expr(others), "resource": typed})
+        applied = marked.withColumns({"rescued_members": F.expr(others), "resource": typed})
+        return applied.drop(*self.exempt.columns)
 
 
 def records_and_rescued(bundles: DataFrame) -> DataFrame:
@@ -77,12 +85,29 @@ def records_and_rescued(bundles: DataFrame) -> DataFrame:
 def merge_shapes(rows: DataFrame, max_fields: int = MAX_FIELDS) -> MergedSchema:
     """Infer one schema from all `records_and_rescued`. The `max_fields` most used fields can become columns."""
     fields = rows.selectExpr("resource_type", "misfit", f"explode_outer({members()}) AS (field, member)")
-    keys = ["misfit", "field", "resource_type"]
-    shapes = fields.join(_unmergeable(fields), "field", "left").groupingSets([keys, ["field"]], *keys).agg(
-        F.expr("grouping(resource_type) = 1 AS overall"),
-        F.expr("count(*) AS records"),
-        F.expr("max(flaw) AS flaw"),
-        F.expr("if(max(flaw) IS NULL, schema_of_variant_agg(if(flaw IS NULL, member, NULL)), 'VARIANT') AS data_type"),
+    fields = extend(fields, type_key=_TYPE_KEY)
+    in_type, across_types = _unmergeable(fields)
+    judged = fields.join(in_type, ["type_key", "field"], "left").join(across_types, "field", "left")
+    # Each value is merged twice: within its record type, and overall.
+    twice = project(
+        project(judged, "*", overall="explode(array(false, true))"),
+        "overall",
+        "field",
+        "member",
+        misfit="if(overall, NULL, misfit)",
+        resource_type="if(overall, NULL, resource_type)",
+        flaw="coalesce(own_flaw, if(overall, shared_flaw, NULL))",
+    )
+    shape = "schema_of_variant_agg(if(flaw IS NULL, member, NULL))"
+    shapes = aggregate(
+        twice,
+        "overall",
+        "misfit",
+        "field",
+        "resource_type",
+        records="count(*)",
+        data_type=f"if(any(flaw IS NULL), {shape}, 'VARIANT')",
+        flaw="if(any(flaw IS NULL), NULL, max(flaw))",
     )
     shapes = scratch_table(shapes, "shapes")
     merged = shapes.where("overall AND field IS NOT NULL")
@@ -98,25 +123,34 @@ def merge_shapes(rows: DataFrame, max_fields: int = MAX_FIELDS) -> MergedSchema:
         fates.append({"field": field.field, "stored_type": stored.simpleString(), "reason": reason})
 
     decided = small_table(rows.sparkSession, fates, "field string, stored_type string, reason string")
-    per_field = project(merged, "field", merged_type="data_type").join(decided, "field", "left")
-    reason = "coalesce(flaw, reason, if(stored_type IS NULL, 'it is too rare for a column of its own', NULL))"
+    per_field = project(merged, "field", merged_type="data_type", shared_flaw="flaw").join(decided, "field", "left")
+    too_rare = "if(stored_type IS NULL, 'it is too rare for a column of its own', NULL)"
+    reason = f"coalesce(flaw, shared_flaw, reason, {too_rare})"
     described = ("resource_type", "field", "records", "data_type", "merged_type", "stored_type")
     of_fields = project(shapes.where("NOT overall").join(per_field, "field"), *described, reason=reason)
     of_misfits = project(shapes.where("misfit IS NOT NULL"), "records", field="misfit", reason="'it is no record'")
     report = extend(union_all([of_fields, of_misfits]), rescued="reason IS NOT NULL")
-    return MergedSchema(StructType([columns[name] for name in sorted(columns)]), report)
+    struct = StructType([columns[name] for name in sorted(columns)])
+    exempt = aggregate(in_type.where(is_in("field", struct.names)), "type_key", exempt_fields="collect_list(field)")
+    return MergedSchema(struct, report, exempt)
 
 
-def _unmergeable(fields: DataFrame) -> DataFrame:
-    """Each `field` whose merged shape could grow without bound, with its `flaw`. No shapes are merged to tell."""
-    shapes = project(fields, "field", shape="schema_of_variant(member)").distinct()
-    measured = project(shapes, "field", depth=_DEPTH, names=f"regexp_extract_all(shape, {_MEMBER_NAME}, 1)")
-    names = project(scratch_table(measured, "member-names"), "field", "depth", name="explode_outer(names)")
+def _unmergeable(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fields whose merged shape could grow without bound. No shapes are merged to tell.
+
+    First come those with an `own_flaw` in one record type, then those with a `shared_flaw` over the other types.
+    """
+    keys = ["type_key", "field"]
+    shapes = project(fields, *keys, shape="schema_of_variant(member)").distinct()
+    measured = project(shapes, *keys, depth=_DEPTH, names=f"regexp_extract_all(shape, {_MEMBER_NAME}, 1)")
+    names = project(scratch_table(measured, "member-names"), *keys, "depth", name="explode_outer(names)")
     flaw = (
         f"CASE WHEN count(DISTINCT name) > {MAX_NAMES} THEN 'it uses names as data'"
         f" WHEN max(depth) > {MAX_DEPTH} THEN 'it is nested too deeply' END"
     )
-    return scratch_table(aggregate(names, "field", flaw=flaw).where("flaw IS NOT NULL"), "unmergeable-fields")
+    in_type = scratch_table(aggregate(names, *keys, own_flaw=flaw).where("own_flaw IS NOT NULL"), "unmergeable-in-type")
+    across_types = aggregate(names.join(in_type, keys, "left_anti"), "field", shared_flaw=flaw)
+    return in_type, scratch_table(across_types.where("shared_flaw IS NOT NULL"), "unmergeable-fields")
 
 
 def _parsed_type(variant_schema: str) -> DataType:

@@ -169,6 +169,24 @@ def test_a_field_that_fits_no_column_is_rescued_alone_and_reported(spark):
     assert whole_records(merged.apply(rows)) == records
 
 
+def test_junk_in_one_record_type_leaves_the_shapes_and_columns_of_the_others(spark):
+    # The junk is made up for the test: too wide, too deep, and too wide only over two types together.
+    wide, deep = {f"k{n}": n for n in range(1001)}, json.loads("[" * 40 + "]" * 40)
+    records = [build.record("Condition", "c", code={"text": "x"}), build.record("Basic", "b", code=wide)]
+    records += [{"id": "untyped", "code": deep}]
+    records += [build.record(kind, "h", half={f"{kind}{n}": n for n in range(600)}) for kind in ("Left", "Right")]
+    files = build.frame(spark, "bundle_files", build.file_rows({"a.json": build.bundle(records)}))
+    rows = schema.records_and_rescued(parse_bundles(files))
+
+    merged = schema.merge_shapes(rows)
+    shapes = {(row.resource_type, row.field): (row.data_type, row.rescued) for row in merged.report.collect()}
+    assert shapes["Condition", "code"] == ("OBJECT<text: STRING>", False)
+    assert shapes["Basic", "code"] == shapes[None, "code"] == ("VARIANT", True)
+    assert shapes["Left", "half"][0].startswith("OBJECT<Left0: ") and shapes["Left", "half"][1]
+    assert merged.stored.names == ["code", "id", "resourceType"]
+    assert whole_records(merged.apply(rows)) == records
+
+
 def whole_records(stored) -> list[dict]:
     texts = stored.orderBy("entry_index").selectExpr("to_json(resource)", "to_json(rescued_members)")
     return [json.loads(typed) | json.loads(rescued) for typed, rescued in texts.collect()]
