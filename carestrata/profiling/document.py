@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from itertools import islice
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from carestrata import tasks
 from carestrata.operators.relational import aggregate, project, union_all
 from carestrata.profiling import files as file_profiles
 from carestrata.profiling import links, records
-from carestrata.session import checkpoint, in_parallel, scratch_table
+from carestrata.session import checkpoint, in_parallel, scratch_folder, scratch_table
 from carestrata.silver.entries import parse_bundles, unpack
 from carestrata.sources.paths import SharedPath
 from carestrata.sources.store import TableStore, Version
@@ -21,29 +22,28 @@ def write_document(tables: Version, sections: Mapping[str, str], **extra: object
     """Write stored sections as one JSON file beside their tables, unless it is there; return its path.
 
     `sections` maps each name to the count that orders its rows, largest first. Dirty data can make a section
-    as long as it likes, so rows are sorted on the cluster and reach the file one partition at a time.
+    as long as it likes, so executors sort and print the rows, and one task then joins their files as bytes.
     """
-    path = f"{tables.store.root}/profile-{tables.number}.json"
-    file = SharedPath(tables.store.spark, path)
-    if not file.exists():
-        file.create_text(_document_text(tables, sections, extra))
-    return path
+    spark, folder, name = tables.store.spark, tables.store.root, f"profile-{tables.number}.json"
+    if not SharedPath(spark, f"{folder}/{name}").exists():
+        members = {key: json.dumps(value) for key, value in extra.items()}
+        target, parts = SharedPath(spark, folder).physical(), _printed_sections(tables, sections)
+        join = partial(tasks.join_document, target, name, members, parts)
+        spark.range(1, numPartitions=1).mapInArrow(join, "files bigint").collect()
+    return f"{folder}/{name}"
 
 
-def _document_text(tables: Version, sections: Mapping[str, str], extra: Mapping[str, object]) -> Iterator[str]:
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+def _printed_sections(tables: Version, sections: Mapping[str, str]) -> dict[str, str | None]:
+    """For each section, the folder of its rows as JSON text in ordered part files, or None if it has no rows."""
+    spark, as_json = tables.store.spark, "to_json(struct(*), map('ignoreNullFields', 'false'))"
     rows = union_all(
-        project(tables[name], _section=str(place), _rank=f"-({count})", _json=as_json)
+        project(tables[name], section=str(place), _rank=f"-({count})", _json=as_json)
         for place, (name, count) in enumerate(sections.items())
     )
-    texts = rows.orderBy(*rows.columns).select("_json").toLocalIterator()
-    yield "{" + "".join(f"\n {json.dumps(name)}: {json.dumps(value)}," for name, value in extra.items())
-    for place, name in enumerate(sections):
-        yield f'{"," if place else ""}\n "{name}": ['
-        for number, (text,) in enumerate(islice(texts, tables.row_count(name))):
-            yield f'{"," if number else ""}\n  {text}'
-        yield "\n ]"
-    yield "\n}\n"
+    path, texts = scratch_folder(spark, "profile-parts"), rows.orderBy(*rows.columns).drop("_rank")
+    texts.write.partitionBy("section").text(path, compression="none", lineSep=tasks.ITEM_SEPARATOR)
+    folders = {name: SharedPath(spark, f"{path}/section={place}") for place, name in enumerate(sections)}
+    return {name: folder.physical() if tables.row_count(name) else None for name, folder in folders.items()}
 
 
 def profile_bundles(files: DataFrame, output: str | None = None) -> str:

@@ -11,7 +11,7 @@ import re
 import shutil
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import islice
 from urllib.parse import urlsplit
@@ -22,11 +22,14 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ITEM_SEPARATOR = ",\n  "
+
 _LINK_PATHS = pa.list_(pa.struct([("path", pa.string()), ("link", pa.string())]))
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LISTING_BATCH_ROWS = 10_000
 _COPY_BUFFER_BYTES = 1 << 20
 _READ_BATCH_BYTES = 4 << 20
+_PART_NUMBERS = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
 _TEXT_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 
 
@@ -190,3 +193,30 @@ def copy_files(origin: str, destination: str, batches: Iterator[pa.RecordBatch])
             with source.open(name) as reader, target.create(name) as writer:
                 shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
         yield pa.record_batch({"files": [batch.num_rows]})
+
+
+def join_document(
+    address: str, name: str, members: Mapping[str, str], lists: Mapping[str, str | None], _: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write one JSON object of `members`, which are JSON texts, and of `lists`, which are folders of part files."""
+    with Folder(address).create(name) as document:
+        document.write(("{" + "".join(f"\n {json.dumps(key)}: {text}," for key, text in members.items())).encode())
+        for place, (key, parts) in enumerate(lists.items()):
+            document.write(f"{',' if place else ''}\n {json.dumps(key)}: [".encode())
+            if parts:
+                document.write(b"\n  ")
+                _append_parts(Folder(parts), document)
+            document.write(b"\n ]")
+        document.write(b"\n}\n")
+    yield pa.record_batch({"files": [1]})
+
+
+def _append_parts(folder: Folder, document: pa.NativeFile) -> None:
+    """Copy the part files in their order, without the separator after the very last item."""
+    parts, held = filter(None, map(_PART_NUMBERS.fullmatch, folder.names())), b""
+    for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2]))):
+        with folder.open(part[0]) as stream:
+            while chunk := stream.read(_COPY_BUFFER_BYTES):
+                held += chunk
+                document.write(held[: -len(ITEM_SEPARATOR)])
+                held = held[-len(ITEM_SEPARATOR) :]

@@ -13,6 +13,7 @@ from carestrata import catalog
 from carestrata.operators.relational import project
 from carestrata.profiling import document, jobs, schema, sketches
 from carestrata.profiling.source import EXTRACT, SECTIONS, SUMMARY, profile_source, section_rows
+from carestrata.session import settings
 from carestrata.silver.entries import parse_bundles
 from carestrata.sources.store import TableStore
 from tests import builders as build
@@ -126,6 +127,19 @@ def test_a_long_section_is_whole_and_ordered_by_its_count(spark, tmp_path):
         assert json.load(written) == {name: [{"id": n} for n in reversed(range(size))] for name, size in sizes.items()}
 
 
+@pytest.mark.parametrize("names", ["a", "abc"])
+def test_a_document_is_joined_from_many_parts_without_fetching_rows(spark, tmp_path, monkeypatch, names):
+    draft = TableStore(spark, str(tmp_path)).draft()
+    for name in names:
+        draft.replace(name, spark.range(500))
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", lambda _: pytest.fail("rows left the executors"))
+    small_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "40"}
+    with settings(spark, small_parts):
+        path = document.write_document(draft.commit(), dict.fromkeys(names, "id"), note="é")
+    with open(path, encoding="utf-8") as written:
+        assert json.load(written) == {"note": "é"} | dict.fromkeys(names, [{"id": n} for n in reversed(range(500))])
+
+
 def test_conflicting_shapes_and_unreadable_files_are_rescued(spark):
     files = build.file_rows(build.sound_files("a") | {"page.json": "<html>", "odd.json": '{"entry":[{"resource":5}]}'})
     rows = schema.records_and_rescued(parse_bundles(build.frame(spark, "bundle_files", files)))
