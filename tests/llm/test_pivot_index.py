@@ -13,6 +13,7 @@ from tests.comparison import in_order, rows_of
 from tests.llm.samples import first_of_group
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32(), "node": pa.int8()})
+SIZES = (1000, 10**5, 10**6, 10**8, 35 * 10**7, 10**9)
 
 
 def vectors(spark, rows) -> DataFrame:
@@ -26,14 +27,21 @@ def at_cosine(random: np.random.Generator, vector: np.ndarray, cosine: float) ->
     return cosine * unit + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
-@pytest.mark.parametrize("size", [1000, 10**8], ids=["small index", "index for a hundred million"])
-def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, size):
+def test_the_tried_sizes_reach_every_shape():
+    assert set(map(IndexShape.for_size, SIZES)) == {IndexShape.for_size(int(1.01**power)) for power in range(3000)}
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, size, record_property):
     random = np.random.default_rng(1)
     bases = random.normal(size=(1500, 64))
     partners = [at_cosine(random, base, 0.9801 if n < 1000 else 0.9799) for n, base in enumerate(bases)]
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*bases, *partners])]
     found = near_duplicate_vectors(vectors(spark, rows), shape=IndexShape.for_size(size)).where("NOT kept").collect()
     assert all(row.component_id == row.vec_id - 1500 < 1000 and row.n_links == 1 for row in found)
+    units = np.array([*bases, *partners]) / np.linalg.norm([*bases, *partners], axis=1, keepdims=True)
+    assert np.triu(units @ units.T >= 0.98, 1).sum() == 1000
+    record_property("pairs_found", len(found))
     assert len(found) >= 970
 
 
