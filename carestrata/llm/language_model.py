@@ -118,7 +118,7 @@ def train(
         moves = texts.where(f"fold = {fold}").select("text").coalesce(tasks).mapInArrow(descend, _MOVES)
         moves = project(moves, "*", team=f"spark_partition_id() div {_TASKS_PER_AVERAGE}")
         moves = moves.repartition("block", "team").mapInArrow(average, _MOVES)
-        moves = moves.repartition("block").mapInArrow(average, _MOVES)
+        moves = stored(moves.repartition("block").mapInArrow(average, _MOVES), "mean-moves")
         visits, mean_moves = _averaged(maxent.visits.size, moves.toArrow().to_batches())
         maxent.visits += visits.reshape(maxent.visits.shape)
         maxent.weights += mean_moves.reshape(maxent.weights.shape)

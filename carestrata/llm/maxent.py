@@ -39,6 +39,16 @@ class Maxent:
         self.weights = np.zeros((2, _TABLES, 1 << table_bits, WIDTH), np.float32)
         self.visits = np.zeros(self.weights.shape[:-1])
 
+    def __getstate__(self) -> dict:
+        """Only trained rows travel to tasks, in half precision like the moves that come back."""
+        used = self.visits > 0
+        return vars(self) | {"used": used, "visits": self.visits[used], "weights": self.weights[used].astype("f2")}
+
+    def __setstate__(self, state: dict) -> None:
+        used = state.pop("used")
+        vars(self).update(state, visits=np.zeros(used.shape), weights=np.zeros((*used.shape, WIDTH), np.float32))
+        self.visits[used], self.weights[used] = state["visits"], state["weights"]
+
     def log_gains(self, offsets: np.ndarray, symbols: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """For each token, the natural log of how much likelier its history makes its cell.
 
