@@ -4,9 +4,11 @@ Pairs never become rows. They are tried inside a task, in tiles of bounded size,
 that are already known to be connected. A cell of a million near copies thus costs about a million comparisons:
 
 1. Each tile of a cell is clustered by itself. Some sets also join a second tile, which ties the tiles together.
-2. In a cell of several tiles, the sets that did not end up in its largest component meet every tile.
+2. Where a cell of several tiles is still divided, its sets are dealt into new cells by their rarest shingles.
+   Similar sets are sure to meet again there, while those that only share boilerplate part ways.
+3. In each new cell, enough sets to be in every pair that may still link meet every tile.
 
-Only the second step can be quadratic, in sets that share a cell without being connected.
+Only the last step can be quadratic, in sets that share even their rarest shingles without being connected.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ CandidateIndex = Callable[[pa.Table], Callable[[int], np.ndarray]]
 TILE_SETS = 256
 _TILE_SHINGLES = 1 << 21
 _SECOND_TILE_ONE_IN = 8
+_IS_DIVIDED = "min(known) < max(known)"
 
 
 def as_ratio(threshold: float) -> Fraction:
@@ -52,11 +55,12 @@ def similar_components(
     """Map each `node` to `root`, the least node that it reaches by links. Roots themselves get no row.
 
     `cells` has distinct rows of cell, node and size. `sets` has node, shingles and whatever `index` reads.
-    Two sets link if they share a cell, `index` offers one for the other, and they are similar.
+    Two sets link if they are similar and `index` offers one for the other. Any two such sets must share a cell.
     """
 
     def links(placed: DataFrame) -> DataFrame:
-        rows = project(placed, "node", "known", "asks", block="xxhash64(cell, tile)").join(sets, "node")
+        # Spark sizes exploded rows by the small file that they come from, and would gather them for a broadcast.
+        rows = project(placed, "node", "known", "asks", block="xxhash64(cell, tile)").join(sets.hint("merge"), "node")
         tiles = rows.repartition("block").sortWithinPartitions("block", "asks", ascending=False)
         return tiles.mapInArrow(partial(_link_rows, index, threshold), "a long, b long")
 
@@ -70,25 +74,62 @@ def similar_components(
     roots = connected_components(links(project(members, "cell", "node", tile=tile, known="node", asks="true")))
 
     split = members.where("tiles > 1")
-    if split.isEmpty():
+    if split.isEmpty() or (unsettled := _unsettled_sets(split, roots, sets)).isEmpty():
         return roots
-    further = stored(links(_strays_against_all(split, roots)), "further-links")
+    further = stored(links(_askers_against_all(_rare_cells(unsettled, threshold))), "further-links")
     return roots if further.isEmpty() else connected_components(further.union(roots.select("node", "root")))
 
 
-def _strays_against_all(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair each tile of the sets outside a cell's largest component with each tile of the whole cell."""
-    labelled = project(members.join(roots, "node", "left"), "*", known="coalesce(root, node)")
-    parts = aggregate(labelled, "cell", "known", weight="sum(weight)")
-    stray_tiles = f"ceil((sum(weight) - max(weight)) / {_TILE_SHINGLES})"
-    cells = aggregate(parts, "cell", largest="max_by(known, struct(weight, known))", stray_tiles=stray_tiles)
-    rows = stored(lookup(labelled, cells.where("stray_tiles > 0"), "inner", cell="cell"), "unsettled-cells")
+def _unsettled_sets(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of the cells that hold several components, each with the one that it is `known` to be in."""
+    labelled = project(members.join(roots, "node", "left"), "cell", "node", "weight", known="coalesce(root, node)")
+    divided = aggregate(labelled, "cell", is_divided=_IS_DIVIDED).where("is_divided")
+    nodes = lookup(labelled, divided, "left_semi", cell="cell").drop("cell").distinct()
+    sized = project(sets, "node", "shingles", size="bigint(size(shingles))")
+    return stored(sized.join(nodes, "node"), "unsettled-sets")
 
-    first = "pmod(xxhash64(node, cell, 2), stray_tiles) * tiles"
-    strays = project(rows.where("known <> largest"), "*", tile=f"explode(sequence({first}, {first} + tiles - 1))")
-    everyone = project(rows, "*", tile="explode(sequence(home, stray_tiles * tiles - 1, tiles))")
+
+def _rare_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Cells such that any two similar `sets` of different components share one in which the smaller `leads`.
+
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    Counted from a set's commonest shingle, the rarest one that it shares with another ranks at least as high as
+    their overlap. At a threshold t, that is at least t of either set, and 2t / (1 + t) of the smaller.
+    Shingles with the same least holder and about as many holders make one cell, so near copies need only a few.
+    """
+    held = project(sets, "node", "known", "weight", "size", shingle="explode(shingles)")
+    cell = "xxhash64(min(node), floor(log2(count(*))))"
+    shared = aggregate(held, "shingle", holders="count(*)", cell=cell, is_divided=_IS_DIVIDED).where("is_divided")
+    rank = "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))"
+    ranked = project(lookup(held, shared.hint("merge"), "inner", shingle="shingle"), "*", rank=rank)
+    part, whole = threshold.as_integer_ratio()
+    rarest = ranked.where(f"rank * {whole} >= size * {part}")
+    leads = f"bool_or(rank * {whole + part} >= size * {2 * part})"
+    return stored(aggregate(rarest, "cell", "node", "known", "weight", leads=leads), "rare-cells")
+
+
+def _askers_against_all(members: DataFrame) -> DataFrame:
+    """Pair each tile of a cell's asking sets with each tile of the whole cell.
+
+    A pair that may link has a set that leads, and one outside the cell's largest component. The lighter kind asks.
+    """
+    parts = aggregate(members, "cell", "known", total="sum(weight)", leaders="sum(if(leads, weight, 0))")
+    cells = aggregate(
+        parts,
+        "cell",
+        largest="max_by(known, struct(total, known))",
+        leaders_ask="sum(leaders) < sum(total) - max(total)",
+        asking_tiles=f"ceil(least(sum(leaders), sum(total) - max(total)) / {_TILE_SHINGLES})",
+        tiles=f"ceil(sum(total) / {_TILE_SHINGLES})",
+    )
+    rows = stored(lookup(members, cells.where("asking_tiles > 0"), "inner", cell="cell"), "unsettled-cells")
+
+    first, home = "pmod(xxhash64(node, cell, 2), asking_tiles) * tiles", "pmod(xxhash64(cell, node), tiles)"
+    askers = rows.where("if(leaders_ask, leads, known <> largest)")
+    askers = project(askers, "*", tile=f"explode(sequence({first}, {first} + tiles - 1))")
+    everyone = project(rows, "*", tile=f"explode(sequence({home}, asking_tiles * tiles - 1, tiles))")
     placed = ("cell", "node", "tile", "known")
-    return project(strays, *placed, asks="true").union(project(everyone, *placed, asks="false"))
+    return project(askers, *placed, asks="true").union(project(everyone, *placed, asks="false"))
 
 
 def _link_rows(

@@ -105,9 +105,9 @@ def remove_repeated_paragraphs(
     lines = stored(texts.mapInArrow(partial(_line_rows, paragraph_words, shingle_words, banding), schema), "paragraphs")
     nodes, runs = _colliding_nodes(lines), colliding_runs(texts, partial(_word_runs, min_words))
 
-    # Texts are fetched once, for both kinds of verification.
+    # Texts are fetched once, for both kinds of verification. Lists of runs are far larger in memory than on disk.
     wanted = aggregate(nodes, *KEY, spans="collect_list(struct(start, end))").join(runs, KEY, "full")
-    suspects = stored(texts.dropDuplicates(KEY).join(wanted, KEY), "suspect-texts")
+    suspects = stored(texts.dropDuplicates(KEY).join(wanted.hint("merge"), KEY), "suspect-texts")
     schema = "node long, shingles array<long>, bands array<long>"
     set_rows = partial(_set_rows, paragraph_words, shingle_words, banding)
     sets = suspects.where("spans IS NOT NULL").mapInArrow(set_rows, schema)
