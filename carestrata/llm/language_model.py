@@ -109,15 +109,18 @@ def train(
     vocabulary = _vocabulary(counts, frequent_tokens)
     if table_bits is None:
         table_bits = min(max((vocabulary.total // _TOKENS_PER_ROW).bit_length(), _MIN_TABLE_BITS), _MAX_TABLE_BITS)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * max(1, vocabulary.total // (folds * cores * _TOKENS_PER_ROW << table_bits))
+    # A task moves nearly every row however little it reads, so the tokens, not the cores, decide how many there are.
+    tasks = max(1, math.ceil(vocabulary.total / (folds * _TOKENS_PER_ROW << table_bits)))
+    if tasks > (cores := docs.sparkSession.sparkContext.defaultParallelism):
+        tasks -= tasks % cores
     maxent = Maxent(vocabulary.cell_shares, table_bits)
     average = partial(_average_rows, maxent.visits.size)
     for fold in range(folds):
         descend = partial(_move_rows, vocabulary, maxent)
         moves = texts.where(f"fold = {fold}").select("text").coalesce(tasks).mapInArrow(descend, _MOVES)
-        moves = project(moves, "*", team=f"spark_partition_id() div {_TASKS_PER_AVERAGE}")
-        moves = moves.repartition("block", "team").mapInArrow(average, _MOVES)
+        if tasks > _TASKS_PER_AVERAGE:
+            moves = project(moves, "*", team=f"spark_partition_id() div {_TASKS_PER_AVERAGE}")
+            moves = moves.repartition("block", "team").mapInArrow(average, _MOVES)
         moves = stored(moves.repartition("block").mapInArrow(average, _MOVES), "mean-moves")
         visits, mean_moves = _averaged(maxent.visits.size, moves.toArrow().to_batches())
         maxent.visits += visits.reshape(maxent.visits.shape)

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from carestrata.llm import language_model
 from carestrata.llm.language_model import score, train
 from carestrata.llm.maxent import CELLS, Maxent
 from tests.comparison import rows_of
@@ -68,6 +69,26 @@ def test_words_too_rare_for_the_vocabulary_have_contexts_of_their_own(spark):
     assert all(right.score > wrong.score + math.log10(2) for right, wrong in zip(seen, swapped))
 
 
+def test_the_moves_that_tasks_send_follow_the_size_of_the_corpus(spark, monkeypatch):
+    move_rows = language_model._move_rows
+
+    def bytes_sent(texts: int) -> int:
+        sent = spark.sparkContext.accumulator(0)
+
+        def counted(*arguments):
+            for batch in move_rows(*arguments):
+                sent.add(batch.nbytes)
+                yield batch
+
+        monkeypatch.setattr(language_model, "_move_rows", counted)
+        docs = documents(spark, [(doc_id, prose(Random(doc_id), 150)) for doc_id in range(texts)])
+        model = train(docs.repartition(16), table_bits=8, folds=1)
+        assert (model.maxent.visits.sum(axis=-1) == model.vocabulary.total).all()
+        return sent.value
+
+    assert 3 <= round(bytes_sent(500) / bytes_sent(100)) <= 5
+
+
 def test_probabilities_add_up_to_one_after_any_history():
     random = np.random.default_rng(3)
     shares = random.dirichlet(np.ones(CELLS)) * (np.arange(CELLS) < 200)
