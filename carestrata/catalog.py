@@ -106,6 +106,7 @@ TABLES = {
 VIEWS = {
     "patient_entries": Definition("The entries that supply patients' records.", lambda t: t["silver_entries"]),
     "reference_entries": Definition("The entries that supply reference data.", lambda t: t["silver_entries"]),
+    quarantine.UNCHECKED: Definition("The fields that no update has checked yet.", lambda t: t["checked_fields"]),
     "row_counts": Definition("The rows of each table that the gate counts.", gate.row_counts),
     "readings": Definition("Observations and their components together.", views.readings),
     "patients": Definition("One row per patient id, by its latest record.", views.patients),

@@ -166,9 +166,11 @@ class Warehouse:
         unpacked = self._bronze_of(draft)
         for stage in STAGES:
             names = [name for name in stage if name in only]
-            recounted = {"row_counts": draft.recount(gate.COUNTED_TABLES)} if "reconciliation" in names else {}
-            whole = catalog.datasets(recounted, draft, bronze, announced, as_of=as_of)
             added = catalog.datasets(draft.added_since(before), bronze.added_since(unpacked), as_of=as_of)
+            given = {"row_counts": draft.recount(gate.COUNTED_TABLES)} if "reconciliation" in names else {}
+            if continues and "quarantine" in names:
+                given |= {quarantine.EARLIER: before["quarantine"], quarantine.UNCHECKED: added["checked_fields"]}
+            whole = catalog.datasets(given, draft, bronze, announced, as_of=as_of)
             pieces = {name: builders.get(name, [catalog.TABLES[name].build]) for name in names}
             self._write_stage(pieces, draft, whole, added)
         return Run(bronze, draft.commit(publish=set(GATES) <= set(only), delivery=delivery, **inputs))

@@ -1,6 +1,9 @@
 """The quarantine: one row for each thing wrong with a record, with the original value and a reason.
 
 Quarantining explains; it does not remove. The records stay in their typed tables.
+
+More files can mend a link but never break one. So an update checks the records that are new, and looks again
+only at the links in the `EARLIER` quarantine.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from carestrata.silver.typed import fields_together
 # The values of the quarantine's rule_id column.
 MISSING_RECORD, MISSING_REFERENCE, MISSING_FIELD = "Q2", "Q3", "Q4"
 
+# The quarantine of the last update, and the checked_fields added since. Without the former, all are unchecked.
+EARLIER, UNCHECKED = "earlier_quarantine", "unchecked_fields"
+
 
 @dataclass(frozen=True)
 class LinkField:
@@ -113,14 +119,14 @@ def reference_keys(tables: Datasets) -> DataFrame:
     )
 
 
-def reference_links(tables: Datasets) -> DataFrame:
+def reference_links(tables: Datasets, of: str = "checked_fields") -> DataFrame:
     """One row per record and `LINK_FIELDS` entry of its type, with `field`, `sought` and `link` (or null)."""
     by_type: dict[str, list[str]] = {}
     for link in LINK_FIELDS:
         described = row(field=literal(link.field), sought=literal(link.sought), link=link.column)
         by_type.setdefault(link.resource_type, []).append(described)
     links = choose("resource_type", {name: f"array({', '.join(rows)})" for name, rows in by_type.items()})
-    return of_type(tables["checked_fields"], *by_type).selectExpr(*_ENTRY, "patient_id", f"inline({links})")
+    return of_type(tables[of], *by_type).selectExpr(*_ENTRY, "patient_id", f"inline({links})")
 
 
 def broken_reference_links(links: DataFrame, keys: DataFrame) -> DataFrame:
@@ -132,11 +138,12 @@ def broken_reference_links(links: DataFrame, keys: DataFrame) -> DataFrame:
 def broken_record_links(tables: Datasets) -> DataFrame:
     """Records that name a visit which does not exist, and visits that do not name an existing patient."""
     links = extend(
-        of_type(tables["checked_fields"], "Encounter", *VISIT_RECORD_TYPES),
+        of_type(tables[UNCHECKED], "Encounter", *VISIT_RECORD_TYPES),
         sought="if(resource_type = 'Encounter', 'Patient', 'Encounter')",
         link="if(resource_type = 'Encounter', patient_id, encounter_id)",
     )
-    return _unknown_records(tables, links.where("sought = 'Patient' OR link IS NOT NULL"), "Encounter", "Patient")
+    links = _with_broken(tables, links.where("sought = 'Patient' OR link IS NOT NULL"), MISSING_RECORD)
+    return _unknown_records(tables, links, "Encounter", "Patient")
 
 
 def missing_fields(tables: Datasets, required: tuple[RequiredField, ...] = REQUIRED_FIELDS) -> DataFrame:
@@ -151,7 +158,7 @@ def missing_fields(tables: Datasets, required: tuple[RequiredField, ...] = REQUI
     )
     resource_types = list(dict.fromkeys(need.resource_type for need in required))
     checked = project(
-        of_type(tables["checked_fields"], *resource_types),
+        of_type(tables[UNCHECKED], *resource_types),
         *_ENTRY,
         fan_out(*checks),
         patient_id="if(resource_type = 'Patient', resource_id, patient_id)",
@@ -161,10 +168,16 @@ def missing_fields(tables: Datasets, required: tuple[RequiredField, ...] = REQUI
 
 def unresolved_references(tables: Datasets) -> DataFrame:
     """Links to doctors, organizations and locations that find nothing in the reference data."""
-    return broken_reference_links(reference_links(tables), reference_keys(tables))
+    links = _with_broken(tables, reference_links(tables, UNCHECKED), MISSING_REFERENCE)
+    return broken_reference_links(links, reference_keys(tables))
+
+
+def all_missing_fields(tables: Datasets) -> DataFrame:
+    """The `missing_fields`, and those that were found earlier, which no other file can mend."""
+    return union_all([missing_fields(tables), *_earlier(tables, MISSING_FIELD)])
 
 
-CHECKS = (unresolved_references, broken_record_links, missing_fields)
+CHECKS = (unresolved_references, broken_record_links, all_missing_fields)
 
 
 def all_issues(tables: Datasets) -> DataFrame:
@@ -221,6 +234,17 @@ def duplicate_ids(entries: DataFrame) -> DataFrame:
     ).where("copies > 1")
 
 
+def _earlier(tables: Datasets, rule_id: str) -> list[DataFrame]:
+    return [tables[EARLIER].where(f"rule_id = '{rule_id}'")] if tables.is_given(EARLIER) else []
+
+
+def _with_broken(tables: Datasets, links: DataFrame, rule_id: str) -> DataFrame:
+    """The `links`, and those that a rule quarantined earlier."""
+    sought = translate("reason", {reason: name for name, reason in NOT_FOUND.items()})
+    columns = (*_ENTRY, "patient_id", "field", "original_value AS link")
+    return union_all([links, *(project(issues, *columns, sought=sought) for issues in _earlier(tables, rule_id))])
+
+
 def _unknown_records(tables: Datasets, links: DataFrame, *sought_types: str) -> DataFrame:
     known = project(tables.entries_of(*sought_types), type="resource_type", id="resource_id").distinct()
     lost = lookup(links, known, "left_anti", type="sought", id="link")

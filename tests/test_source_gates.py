@@ -11,6 +11,7 @@ from carestrata.cli import main
 from carestrata.plans.medallion import LEDGER, Warehouse
 from carestrata.plans.recovery import recover
 from carestrata.plans.status import source_gate_history
+from carestrata.sources.store import Draft
 from carestrata.streaming.bronze import SET_ASIDE
 from tests import builders as build
 from tests.comparison import in_order, rows_of
@@ -73,6 +74,31 @@ def test_the_ledger_of_a_failed_update_dates_each_open_issue_once(story):
     assert rows_of(before.where("rule_id = 'Q6'")) == rows_of(story.issues.where("rule_id = 'Q6'"))
 
 
+def test_an_update_checks_only_new_records_and_open_issues_and_misses_none(spark, tmp_path, monkeypatch):
+    warehouse, only = Warehouse(spark), ("silver_entries", "checked_fields", "quarantine")
+    early = [build.visit("v1"), build.visit("v2", "nobody"), build.record("Patient", "undated")]
+    early += [build.claim("c1", "late", 1), build.claim("c2", "never", 1), build.record("Encounter", "bare")]
+    early += [build.visit("v3", serviceProvider=build.search("Organization", "nowhere"))]
+    late = [*build.reference_records(), PATIENT | {"id": "p"}, build.visit("late"), build.claim("c3", "lost", 1)]
+    warehouse.bronze.load(build.land(tmp_path, {"early.json": build.bundle(early)}))
+    first = warehouse.build(only=only).built
+    warehouse.bronze.load(build.land(tmp_path, {"late.json": build.bundle([*late, build.claim("c4", "v1", 1)])}))
+
+    read, append = set(), Draft.append
+
+    def noted(draft, name, rows, layout):
+        read.update(rows.inputFiles())
+        append(draft, name, rows, layout)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Draft, "append", noted)
+        issues = warehouse.build(only=only).built["quarantine"]
+    assert read.isdisjoint(first["checked_fields"].inputFiles())
+    assert rows_of(issues) == rows_of(warehouse.build(only=only, from_start=True).built["quarantine"])
+    assert {row.rule_id for row in first["quarantine"].exceptAll(issues).collect()} == {"Q2", "Q3"}
+    assert {row.resource_id for row in issues.collect()} == {"v2", "v3", "undated", "bare", "c2", "c3"}
+
+
 def test_recovery_sets_files_aside_for_good_and_publishes_the_rest(story):
     assert rows_of(story.recovery.report()) == [
         ("a.json", 20, "kept", None, True, 20),
